@@ -114,7 +114,7 @@ def integer_range_report(spark: SparkSession, bronze_path: str) -> DataFrame:
 
 def _fed_fields(source: str) -> dict[str, Field]:
     """For each source column that is stored, the silver column that takes it."""
-    fields = {field.name: field for field in _TARGETS[source].fields}
+    fields = {field.name: field for field in (*_TARGETS[source].fields, *tables.COMMENTS.fields)}
     names = {column: _RENAMED.get(column, column) for column in SOURCE_COLUMNS[source]}
     return {column: fields[name] for column, name in names.items() if name in fields}
 

@@ -71,28 +71,39 @@ def rejects_table(source: str) -> str:
     return f"{source}_rejects"
 
 
-def ingest_extract(bronze: TableStore, source: str, path: str) -> None:
+def ingest_extract(
+    bronze: TableStore, source: str, path: str, expected_rows: int | None = None
+) -> None:
     """Append an extract to a bronze table, and its damaged rows to that table's rejects.
 
-    Every row goes to exactly one of the two. Each remembers the extracts it has taken, so
+    Every row goes to exactly one of the two, and an extract that does not hold the sender's count
+    of ``expected_rows`` is refused whole. Each table remembers the extracts it has taken, so
     ingesting one again, also after a stop between the two, doubles nothing.
     """
-    good = bronze.create(source, SOURCE_COLUMNS[source])
-    bad = bronze.create(rejects_table(source), {**good.columns, "reason": "string", "raw": "string"})
 
-    def append(stored, rows):
+    def append(name: str, rows: DataFrame) -> None:
+        stored = bronze.create(name, dict(rows.dtypes))
         taken = stored.properties.get("extracts", [])
         if path not in taken:
             bronze.publish(stored.plus(stored.write(rows)), extracts=[*taken, path])
 
     with cached(read_extract(bronze.spark, path, source)) as rows:
+        if expected_rows is not None and (found := rows.count()) != expected_rows:
+            raise ValueError(f"{path} holds {found} rows instead of {expected_rows}")
         run_together(
             bronze.spark,
-            lambda: append(good, rows.where("reason IS NULL")),
-            lambda: append(bad, rows.where("reason IS NOT NULL")),
+            lambda: append(source, rows.where("reason IS NULL").drop("reason", "raw")),
+            lambda: append(rejects_table(source), rows.where("reason IS NOT NULL")),
         )
 
 
+def read_ingested(bronze: TableStore, source: str) -> DataFrame:
+    """All rows ever ingested for a source, with ``rejected`` telling which were set aside."""
+    accepted = bronze.read(source).selectExpr("*", "false AS rejected")
+    rejected = bronze.read(rejects_table(source)).selectExpr("*", "true AS rejected")
+    return accepted.unionByName(rejected, allowMissingColumns=True)
+
+
 def _damage(columns: Mapping[str, str], key: str) -> str:
     """SQL that lists what is wrong with a row, or is null."""
     faults = {"_raw.unparsed_row IS NOT NULL": "wrong number of fields"}
