@@ -16,6 +16,10 @@ stored (table_name, run) AS (
            ]), min(run)
     FROM entries_by_run GROUP BY pay_bill_type, source_id
 )
-SELECT table_name, count(*) FILTER (run = 1) AS rows_first, count(*) AS rows_final
-FROM stored
+SELECT table_name, count(*) FILTER (run = 1) AS rows_first, count(run) AS rows_final
+FROM unnest([
+    'statuses', 'work_weeks', 'line_types', 'comments', 'timecards', 'payroll_details',
+    'other_payments_pay', 'other_payments_bill', 'spine', 'pay_details'
+]) refreshed (table_name)
+LEFT JOIN stored USING (table_name)
 GROUP BY table_name
