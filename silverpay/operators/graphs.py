@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         members = materialize(_to_root(members, "root", roots, "node").unionByName(roots))
         shrunk = _to_root(_to_root(edges, "a", roots, "b"), "b", roots, "a")
         edges = materialize(_distinct_edges(shrunk))
-    return members.unionByName(members.selectExpr("root AS node", "root").distinct())
+    return members.selectExpr("root AS node", "root").distinct().unionByName(members)
 
 
 def _jump(walks: DataFrame) -> DataFrame:

@@ -86,7 +86,8 @@ def _sorted_blocks(rows: DataFrame, order: Sequence[str], *extra: str) -> DataFr
 
     Spark picks new block bounds for every action, so the result is checkpointed.
     """
-    return freeze(rows.orderBy(*order).selectExpr("*", "spark_partition_id() AS _block", *extra))
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return freeze(ordered.selectExpr("*", "spark_partition_id() AS _block", *extra))
 
 
 def _over_earlier(aggregate: str, keys: Sequence[str], order: Sequence[str]) -> Column:

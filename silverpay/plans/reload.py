@@ -50,8 +50,8 @@ def drop_layer(silver: TableStore) -> list[str]:
     if it is stopped and started again.
     """
     pay_details = open_table(silver, PAY_DETAILS)
-    if not pay_details.properties.get(STALE_SPINE):
-        silver.publish(pay_details, **{STALE_SPINE: open_table(silver, SPINE).version})
+    if silver.exists(SPINE.name) and not pay_details.properties.get(STALE_SPINE):
+        silver.publish(pay_details, **{STALE_SPINE: silver.snapshot(SPINE.name).version})
     return [table.name for table in ALL_TABLES if table != PAY_DETAILS and silver.drop(table.name)]
 
 
@@ -60,6 +60,7 @@ def drop_and_rebuild(bronze: Bronze, silver: TableStore, load_time: datetime) ->
 
     Ids run from 1 in the order of the natural keys, so the same bronze always gives the same ids.
     """
+    open_table(silver, SPINE)
     drop_layer(silver)
     run_together(
         silver.spark,

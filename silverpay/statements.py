@@ -11,6 +11,13 @@ from importlib.resources import files
 
 def statement(name: str) -> str:
     """The runnable statement for a query, named as in ``reports/timecard_totals``."""
-    package = files(__package__)
-    terms, query = (package.joinpath(f"{n}.sql").read_text("utf-8") for n in ("terms", name))
-    return f"{terms}SELECT * FROM (\n{query})"
+    return with_terms(_read(name))
+
+
+def with_terms(query: str) -> str:
+    """Make the common terms available to a query."""
+    return f"{_read('terms')}SELECT * FROM (\n{query})"
+
+
+def _read(name: str) -> str:
+    return files(__package__).joinpath(f"{name}.sql").read_text("utf-8")
