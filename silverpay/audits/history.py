@@ -12,7 +12,7 @@ from silverpay.conform.lists import status_list
 from silverpay.functions.money import cents
 from silverpay.model.codes import IS_PAY_OR_BILL_LINE
 from silverpay.operators.joins import join_list
-from silverpay.operators.ordering import has_crowded_key, running
+from silverpay.operators.ordering import gathered, has_crowded_key, running
 from silverpay.sources.bronze import Bronze
 from silverpay.sources.schemas import content_columns
 
@@ -24,19 +24,21 @@ def payroll_change_log(spark: SparkSession, bronze_path: str) -> DataFrame:
     """
     rows = Bronze(spark, bronze_path).table("payroll_details")
     watched = sorted(content_columns("payroll_details"))
+    crowded = has_crowded_key(rows, ["payroll_detail_id"])
+    # A copy follows its own version and is dropped below; only crowds of copies must go first.
     versions = running(
-        rows.drop("landed_at").distinct(),
+        rows.distinct() if crowded else rows,
         "max",
         F.expr(f"struct(row_version, {', '.join(watched)})"),
         "previous",
         keys=["payroll_detail_id"],
         order=["row_version"],
-        crowded=has_crowded_key(rows, ["payroll_detail_id"]),
+        crowded=crowded,
     )
     changed = ", ".join(f"IF({name} <=> previous.{name}, NULL, '{name}')" for name in watched)
     now = "IF(is_deleted, 0, coalesce(amount, 0))"
     before = "IF(previous.is_deleted, 0, coalesce(previous.amount, 0))"
-    return versions.where("previous IS NOT NULL").selectExpr(
+    return versions.where("previous.row_version < row_version").selectExpr(
         "payroll_detail_id",
         "row_version",
         "previous.row_version AS previous_version",
@@ -53,7 +55,8 @@ def timecard_status_history(spark: SparkSession, bronze_path: str) -> DataFrame:
     crowded = has_crowded_key(rows, ["timecard_id"])
     scan = partial(running, keys=["timecard_id"], order=["row_version"], crowded=crowded)
 
-    versions = scan(rows.distinct(), "max", F.struct("row_version", "status_id"), "previous")
+    versions = gathered(rows, ["timecard_id"], crowded).distinct()
+    versions = scan(versions, "max", F.struct("row_version", "status_id"), "previous")
     opens = F.expr("int(previous IS NULL OR previous.status_id IS DISTINCT FROM status_id)")
     periods = (
         scan(versions.withColumn("opens", opens), "sum", F.col("opens"), "opened")

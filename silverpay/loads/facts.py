@@ -20,12 +20,13 @@ from silverpay.model import tables
 from silverpay.model.spec import Table
 from silverpay.operators.constraints import with_defaults
 from silverpay.operators.inserts import open_table
-from silverpay.operators.joins import join_list, lookup
+from silverpay.operators.joins import join_list, lookup_in_place
 from silverpay.operators.merge import IS_NEWER, merged
 from silverpay.operators.versions import latest_versions, latest_versions_where
 from silverpay.sources.bronze import Bronze, landed_since
 from silverpay.storage.scratch import cached
-from silverpay.storage.store import Snapshot, TableStore
+from silverpay.storage.snapshot import Snapshot
+from silverpay.storage.store import TableStore
 
 
 @dataclass(frozen=True)
@@ -93,8 +94,8 @@ def backfill_created_dates(
 ) -> None:
     """Make one range of creation dates, both ends included, match bronze's current records.
 
-    Only partitions in which a row changes are rewritten. For a table laid out by
-    ``bronze_created_date`` these are single days; by default they are months.
+    Only files in which a row changes are rewritten. In a table laid out by ``bronze_created_date``
+    a file holds one date, so no other date is touched; by default a file holds one month.
     """
     stored, key = open_table(silver, fact.table), fact.table.key
     start, end = (moment(datetime.combine(day, time())) for day in (first, last + timedelta(1)))
@@ -102,8 +103,10 @@ def backfill_created_dates(
 
     with cached(latest_versions_where(bronze.table(fact.source), key, in_range)) as records:
         add_comments(silver, records)
+        days = [first + timedelta(later) for later in range((last - first).days + 1)]
         left_range = (
-            stored.rows()
+            stored.partitions([first.replace(day=1), *days])
+            .rows()
             .where(F.col("bronze_created_date").between(first, last))
             .join(records, key, "left_anti")
             .withColumn("is_absent", F.lit(True))
@@ -131,8 +134,8 @@ def fact_rows(
         ids.append(dimension.key)
     if tables.COMMENTS in dimensions_of(fact):
         hashes = (records if usage is None else usage).select(comment_key().alias("comment_hash"))
-        dictionary = _id_map(silver, tables.COMMENTS)
-        rows = lookup(rows, dictionary, "comment_hash", spread_by=fact.table.key, usage=hashes)
+        texts = _id_map(silver, tables.COMMENTS)
+        rows = lookup_in_place(rows, texts, "comment_hash", row_id=fact.table.key, usage=hashes)
         ids.append(tables.COMMENTS.key)
     return with_defaults(rows, fact.table, load_time).withColumns(
         {"fingerprint": fingerprint(["fingerprint", *ids]), "is_absent": F.expr(fact.absent_if)}

@@ -20,7 +20,8 @@ from silverpay.operators.inserts import (
     with_rows,
 )
 from silverpay.operators.merge import merged
-from silverpay.storage.store import Snapshot, TableStore
+from silverpay.storage.snapshot import Snapshot
+from silverpay.storage.store import TableStore
 
 ENTRY_KEY = SPINE.source_key
 
@@ -62,7 +63,7 @@ def extend_spine(silver: TableStore, entries: DataFrame, **properties: Any) -> N
 
 
 def refresh_spine(silver: TableStore) -> None:
-    """Extend the spine by the entries of the fact partitions written since its last refresh."""
+    """Extend the spine by the entries of the fact files written since its last refresh."""
     seen = open_table(silver, SPINE).properties.get("fact_versions")
     unseen, versions = _written_since(silver, seen)
     if versions != seen:

@@ -46,9 +46,10 @@ def row_rules(table: Table) -> list[RowRule]:
 
 def with_defaults(rows: DataFrame, table: Table, load_time: datetime) -> DataFrame:
     """Add the columns that have a default and are missing. An explicit null is left alone."""
+    whole_second = moment(load_time.replace(microsecond=0))
     return rows.withColumns(
         {
-            field.name: moment(load_time) if field.default == LOAD_TIME else F.expr(field.default)
+            field.name: whole_second if field.default == LOAD_TIME else F.expr(field.default)
             for field in table.fields
             if field.default is not None and field.name not in rows.columns
         }
@@ -70,17 +71,37 @@ def screen(candidates: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
     return candidates.where(f"NOT ({rejected})"), findings
 
 
-def violation_counts(table: Table, rules: list[RowRule]) -> dict[str, str]:
-    """For each of these rules and each unique key, the aggregate that counts offending rows."""
-    counts = {rule.reason: f"count_if({rule.broken_if})" for rule in rules}
-    for key in map(", ".join, table.unique_keys):
-        counts[f"{key} is repeated"] = f"count({key}) - count(DISTINCT {key})"
-    return counts
+def count_violations(rows: DataFrame, table: Table, rules: list[RowRule]) -> DataFrame:
+    """For each of these rules and each unique key, a row of ``rule`` and its ``violations``.
+
+    One pass serves all keys. An integer key is checked as one bit of a 64-bit word, so for ids that
+    lie close together only a small fraction of the rows is shuffled.
+    """
+    words, groups, counts = {}, [], {}
+    for number, key in enumerate(table.unique_keys):
+        word, (*prefix, last) = f"_word{number}", key
+        is_integer = table.field(last).kind.endswith("int")
+        words[word] = F.expr(f"shiftright({last}, 6)" if is_integer else last)
+        groups.append([*prefix, word])
+        bit = f"shiftleft(1L, int({last} & 63))" if is_integer else "1L"
+        filled = " AND ".join(f"{name} IS NOT NULL" for name in key)
+        repeats = f"count_if({filled}) - bit_count(bit_or(IF({filled}, {bit}, 0L)))"
+        counts[f"{', '.join(key)} is repeated"] = f"IF(grouping({word}) = 0, {repeats}, 0)"
+    for rule in rules:
+        counts[rule.reason] = f"IF(grouping(_word0) = 0, count_if({rule.broken_if}), 0)"
+
+    totals = (f"'{rule}', coalesce(sum(_count{n}), 0)" for n, rule in enumerate(counts))
+    return (
+        rows.withColumns(words)
+        .groupingSets(groups, *(name for group in groups for name in group))
+        .agg(*(F.expr(f"{count} AS _count{n}") for n, count in enumerate(counts.values())))
+        .selectExpr(f"map({', '.join(totals)}) AS counts")
+        .selectExpr("explode(counts) AS (rule, violations)")
+    )
 
 
 def audit(rows: DataFrame, table: Table) -> None:
     """Raise ``ConstraintViolation`` if a key is repeated or a row should have been rejected."""
-    counts = violation_counts(table, [rule for rule in row_rules(table) if rule.rejects])
-    found = rows.selectExpr(*counts.values()).first()
-    if broken := {reason: count for reason, count in zip(counts, found) if count}:
+    counts = count_violations(rows, table, [rule for rule in row_rules(table) if rule.rejects])
+    if broken := {rule: count for rule, count in counts.collect() if count}:
         raise ConstraintViolation(table.name, broken)

@@ -16,7 +16,8 @@ from silverpay.model.spec import Table
 from silverpay.operators.constraints import audit, screen
 from silverpay.operators.ordering import number_rows
 from silverpay.session import run_together
-from silverpay.storage.store import Snapshot, TableStore
+from silverpay.storage.snapshot import Snapshot
+from silverpay.storage.store import TableStore
 
 log = logging.getLogger(__name__)
 

@@ -78,3 +78,17 @@ def lookup(
     )
     joined = dealt.drop("_slices").join(repeated.drop("_slices"), [key, "_slice"], "left")
     return joined.drop("_slice")
+
+
+def lookup_in_place(
+    rows: DataFrame, dimension: DataFrame, key: str, *, row_id: str, usage: DataFrame | None = None
+) -> DataFrame:
+    """``lookup`` for wide rows that are already partitioned by their unique ``row_id``.
+
+    Only ids and filled keys travel to the dimension and back; the wide rows stay where they are.
+    """
+    if spark_will_broadcast(dimension):
+        return rows.join(dimension, key, "left")
+    keys = rows.select(row_id, key).where(f"{key} IS NOT NULL")
+    found = lookup(keys, dimension, key, spread_by=row_id, usage=usage)
+    return rows.join(found.drop(key), row_id, "left")

@@ -1,4 +1,4 @@
-"""Merging rows into a stored table by key, rewriting only the partitions that change."""
+"""Merging rows into a stored table by key, rewriting only the files in which a row changes."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from silverpay.model.spec import Table
 from silverpay.operators.inserts import with_rows
 from silverpay.operators.joins import spark_will_broadcast
 from silverpay.storage.scratch import cached
-from silverpay.storage.store import Snapshot
+from silverpay.storage.snapshot import FILE_TAG, Snapshot
 
 IS_NEWER = "new.row_version > old.row_version"
 
@@ -38,7 +38,7 @@ def merged(
     if stored.is_empty:
         return with_rows(stored, table, incoming.alias("new").where(f"NOT ({remove_if})"))
 
-    key, old = table.key, stored.rows()
+    key, old = table.key, stored.rows().selectExpr("*", f"{FILE_TAG} AS _file")
     known = f"old.{key} IS NOT NULL"
     values = {name: f"new.{name}" for name in table.columns}
     for name, value in (on_replace or {}).items():
@@ -58,19 +58,22 @@ def merged(
             .selectExpr(
                 *(f"{values.get(name, f'old.`{name}`')} AS `{name}`" for name in stored.columns),
                 f"{remove_if} AS _removed",
-                f"IF({known}, old.{stored.partition_by}, new.{stored.partition_by}) AS _left",
+                f"old.{stored.partition_by} AS _partition",
+                "old._file",
             )
         )
         return _rewritten(stored, table, caches.enter_context(cached(changes)))
 
 
 def _rewritten(stored: Snapshot, table: Table, changes: DataFrame) -> Snapshot:
-    """Rewrite the partitions that changed rows leave or enter. Only their values are collected."""
-    entered = f"IF(_removed, _left, {stored.partition_by})"
-    values = changes.selectExpr(f"explode(array(_left, {entered}))").distinct().collect()
-    if not values:
+    """Write the changes, and the other rows of the files they outdate. An insert outdates none.
+
+    One row per outdated file is collected.
+    """
+    tags = changes.select("_partition", "_file").distinct().collect()
+    if not tags:
         return stored
-    touched = stored.partitions(value for (value,) in values)
-    kept = touched.rows().join(changes.select(table.key), table.key, "left_anti")
-    written = changes.where("NOT _removed").drop("_removed", "_left")
-    return with_rows(stored.minus(touched), table, kept.unionByName(written))
+    outdated = stored.tagged_files(tags)
+    kept = outdated.rows().join(changes.where("_file IS NOT NULL"), table.key, "left_anti")
+    written = changes.where("NOT _removed").drop("_removed", "_partition", "_file")
+    return with_rows(stored.minus(outdated), table, kept.unionByName(written))

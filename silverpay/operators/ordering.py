@@ -45,6 +45,14 @@ def has_crowded_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     return not crowded_keys(rows, keys).isEmpty()
 
 
+def gathered(rows: DataFrame, keys: Sequence[str], crowded: bool) -> DataFrame:
+    """Bring each key's rows together, so that one shuffle serves a grouping and a window after it.
+
+    Rows with a crowded key are left as they are, to be thinned out before any shuffle.
+    """
+    return rows if crowded else rows.repartition(*keys)
+
+
 def running(
     rows: DataFrame,
     aggregate: str,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from silverpay.conform.lists import status_list
 from silverpay.model import codes
-from silverpay.operators.ordering import has_crowded_key, running
+from silverpay.operators.ordering import gathered, has_crowded_key, running
 from silverpay.sources.bronze import Bronze
 from silverpay.sources.schemas import (
     FACT_SOURCES,
@@ -54,7 +54,7 @@ def repeated_keys(bronze: Bronze, sources: Iterable[str]) -> DataFrame:
     ``out_of_order`` marks ids of which a lower version landed after a higher one: those that a load
     would get wrong by keeping the row that came last.
     """
-    record = ["table_name", "source_id"]
+    record = ["source_id", "table_name"]
     rows = reduce(
         DataFrame.union,
         (
@@ -67,17 +67,18 @@ def repeated_keys(bronze: Bronze, sources: Iterable[str]) -> DataFrame:
             for source in sources
         ),
     )
+    crowded = has_crowded_key(rows, record)
     versions = running(
-        rows.groupBy(*record, "row_version", "landed_at").count(),
+        gathered(rows, record, crowded).groupBy(*record, "row_version", "landed_at").count(),
         "max",
         F.col("landed_at"),
         "lower_version_landed_at",
         keys=record,
         order=["row_version"],
-        crowded=has_crowded_key(rows, record),
+        crowded=crowded,
     )
     return (
-        versions.groupBy(*record)
+        versions.groupBy("table_name", "source_id")
         .agg(
             F.expr("sum(count) AS row_count"),
             F.expr("count(*) AS version_count"),

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from silverpay.model.spec import Table
 from silverpay.sources.bronze import Bronze
-from silverpay.storage.store import Snapshot, TableStore
+from silverpay.storage.snapshot import Snapshot
+from silverpay.storage.store import TableStore
 
 
 @dataclass(frozen=True)

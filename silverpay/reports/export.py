@@ -15,7 +15,8 @@ from silverpay.session import run_together
 from silverpay.sources.bronze import Bronze
 from silverpay.sources.delimited import WRITE_OPTIONS, read_options
 from silverpay.storage.scratch import cached, scratch_store
-from silverpay.storage.store import Snapshot, TableStore
+from silverpay.storage.snapshot import Snapshot
+from silverpay.storage.store import TableStore
 
 EXPORT = "payroll_export"
 EXPORT_REJECTS = "payroll_export_rejects"

@@ -42,9 +42,9 @@ def read_options() -> dict[str, Any]:
     }
 
 
-def write_delimited(rows: DataFrame, path: str) -> None:
-    """Write rows to a new folder, one file per task."""
-    rows.write.options(**WRITE_OPTIONS).csv(path)
+def write_delimited(rows: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
+    """Write rows to a new folder, in files small enough to be read by one task each."""
+    rows.write.options(**WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_extract(spark: SparkSession, path: str, source: str) -> DataFrame:

@@ -28,10 +28,13 @@ class Folder:
 
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder, without the hidden and marker files Spark skips."""
-        if not self.exists(name):
-            return []
-        found = (entry.getPath().getName() for entry in self._files.listStatus(self._path(name)))
-        return sorted(entry for entry in found if not entry.startswith(("_", ".")))
+        return sorted(self.sizes(name))
+
+    def sizes(self, name: str = "") -> dict[str, int]:
+        """The bytes of each of those entries."""
+        entries = self._files.listStatus(self._path(name)) if self.exists(name) else []
+        found = ((entry.getPath().getName(), entry.getLen()) for entry in entries)
+        return {entry: size for entry, size in found if not entry.startswith(("_", "."))}
 
     def make(self, name: str = "") -> None:
         self._files.mkdirs(self._path(name))

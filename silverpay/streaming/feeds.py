@@ -10,7 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from silverpay.functions.literals import ddl
 from silverpay.sources.schemas import SOURCE_COLUMNS
-from silverpay.storage.store import Snapshot, TableStore
+from silverpay.storage.store import TableStore
+
+# Every batch adds at least one file to each table that it changes.
+BATCHES_PER_COMPACTION = 50
 
 
 def read_feed(
@@ -24,45 +27,52 @@ def read_feed(
     )
 
 
-def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
-    """A writer for a job that needs no batch id, because applying rows twice changes nothing."""
-    return stream.writeStream.foreachBatch(lambda batch, _: apply(batch))
+def batch_writer(
+    stream: DataFrame, apply: Callable[[DataFrame], None], store: TableStore, *tables: str
+) -> DataStreamWriter:
+    """A writer that applies each batch, and now and then compacts the tables that this writes."""
 
+    def run(batch: DataFrame, number: int) -> None:
+        apply(batch)
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            for name in tables:
+                store.compact(name)
 
-def for_each_named_batch(
-    stream: DataFrame, apply: Callable[[DataFrame, str], None]
-) -> DataStreamWriter:
-    """A writer that passes each batch with a name that only a replay of that batch will have.
+    return stream.writeStream.foreachBatch(run)
 
-    The name holds the query's id, since batch numbers start again with every new checkpoint.
-    """
-    context = stream.sparkSession.sparkContext
 
-    def named(batch: DataFrame, number: int) -> None:
-        apply(batch, f"{context.getLocalProperty('sql.streaming.queryId')}/{number}")
+def running_batch(spark: SparkSession) -> str:
+    """A name for the batch being applied that only a replay of that batch will have too.
 
-    return stream.writeStream.foreachBatch(named)
+    It holds the query's id, since batch numbers start again with every new checkpoint.
+    """
+    query, number = map(
+        spark.sparkContext.getLocalProperty, ("sql.streaming.queryId", "streaming.sql.batchId")
+    )
+    if query is None or number is None:
+        raise RuntimeError("this thread is not applying a streaming batch")
+    return f"{query}/{number}"
 
 
 def add_once(
     store: TableStore,
-    totals: Snapshot,
+    table_name: str,
     increments: DataFrame,
-    batch_name: str,
     *,
     keys: Sequence[str],
     maxima: Sequence[str] = (),
     keep_if: str = "true",
 ) -> None:
-    """Add a batch's increments to a small table of totals, unless it has them already.
+    """Add the running batch's increments to a small table of totals, unless it has them already.
 
     The batch's name is published with the new totals, which makes the addition exactly-once.
     Columns other than ``keys`` are summed, except for the ``maxima``.
     """
+    totals, batch_name = store.snapshot(table_name), running_batch(store.spark)
     if totals.properties.get("last_batch") == batch_name:
         return
     measures = (
-        F.expr(f"{'max' if name in maxima else 'sum'}({name}) AS {name}")
+        F.expr(f"max({name})" if name in maxima else f"coalesce(sum({name}), 0)").alias(name)
         for name in totals.columns
         if name not in keys
     )

@@ -15,7 +15,7 @@ from silverpay.operators.joins import lookup
 from silverpay.operators.merge import IS_NEWER, merged
 from silverpay.operators.versions import latest_versions
 from silverpay.storage.store import TableStore
-from silverpay.streaming.feeds import for_each_batch
+from silverpay.streaming.feeds import batch_writer
 
 # The highest version so far of every timecard.
 HEADERS = Table(
@@ -57,18 +57,19 @@ def header_join_writer(
 
     Spark's own stream join cannot do this: it never revises a row that it has emitted.
     """
-    open_table(store, LINES_WITH_HEADERS)
-    return for_each_batch(lines_and_headers(lines, timecards), partial(apply_header_join, store))
+    names = [open_table(store, table).name for table in (HEADERS, LINES_WITH_HEADERS)]
+    both = _lines_and_headers(lines, timecards)
+    return batch_writer(both, partial(_apply_header_join, store), store, *names)
 
 
-def lines_and_headers(lines: DataFrame, timecards: DataFrame) -> DataFrame:
+def _lines_and_headers(lines: DataFrame, timecards: DataFrame) -> DataFrame:
     """Both feeds as one, in which headers are the rows without a ``payroll_detail_id``."""
     lines = lines.withColumns({"amount": cents("amount"), "month": month_of("created_at")})
     headers = timecards.withColumn("month", month_of("week_start")).select(*HEADERS.columns)
     return lines.select(_LINE_COLUMNS).unionByName(headers, allowMissingColumns=True)
 
 
-def apply_header_join(store: TableStore, batch: DataFrame) -> None:
+def _apply_header_join(store: TableStore, batch: DataFrame) -> None:
     """Store the batch's headers, then join its lines and the stored lines that they outdate."""
     arrived = latest_versions(batch.where("payroll_detail_id IS NULL"), HEADERS.key)
     headers = store.publish(

@@ -30,7 +30,7 @@ from silverpay.operators.versions import latest_versions
 from silverpay.session import run_together
 from silverpay.storage.scratch import cached
 from silverpay.storage.store import TableStore
-from silverpay.streaming.feeds import for_each_batch
+from silverpay.streaming.feeds import batch_writer
 
 # Gives the load time of each batch.
 Clock = Callable[[], datetime]
@@ -52,7 +52,7 @@ def comment_writer(silver: TableStore, lines: DataFrame, payments: DataFrame) ->
     """Add the comments of both streams to the dictionary as they first appear."""
     open_table(silver, tables.COMMENTS)
     texts = lines.select("comments").union(payments.select("comments"))
-    return for_each_batch(texts, partial(add_comments, silver))
+    return batch_writer(texts, partial(add_comments, silver), silver, tables.COMMENTS.name)
 
 
 def spine_writer(silver: TableStore, lines: DataFrame, payments: DataFrame) -> DataStreamWriter:
@@ -61,20 +61,22 @@ def spine_writer(silver: TableStore, lines: DataFrame, payments: DataFrame) -> D
     entries = lines.selectExpr(
         f"{PAYROLL_LINE}S AS pay_bill_type", "payroll_detail_id AS source_id"
     ).union(payment_entries(payments).select(ENTRY_KEY))
-    return for_each_batch(entries, lambda batch: extend_spine(silver, batch.distinct()))
+    return batch_writer(
+        entries, lambda batch: extend_spine(silver, batch.distinct()), silver, tables.SPINE.name
+    )
 
 
 def payroll_writer(silver: TableStore, lines: DataFrame, clock: Clock) -> DataStreamWriter:
     """Keep the payroll fact at each line's highest version."""
-    open_table(silver, tables.PAYROLL_DETAILS)
-    return for_each_batch(lines, lambda batch: apply_lines(silver, batch, clock()))
+    names = [open_table(silver, table).name for table in (tables.PAYROLL_DETAILS, tables.COMMENTS)]
+    return batch_writer(lines, lambda batch: apply_lines(silver, batch, clock()), silver, *names)
 
 
 def payment_writer(silver: TableStore, payments: DataFrame, clock: Clock) -> DataStreamWriter:
     """Keep the pay fact and the bill fact at each payment's highest version."""
-    open_table(silver, tables.OTHER_PAYMENTS_PAY)
-    open_table(silver, tables.OTHER_PAYMENTS_BILL)
-    return for_each_batch(payments, lambda batch: apply_payments(silver, batch, clock()))
+    written = (PAY_SIDES.table, BILL_SIDES.table, PAYMENT_VERSIONS, tables.COMMENTS)
+    names = [open_table(silver, table).name for table in written]
+    return batch_writer(payments, lambda rows: apply_payments(silver, rows, clock()), silver, *names)
 
 
 def apply_lines(silver: TableStore, batch: DataFrame, load_time: datetime) -> None:

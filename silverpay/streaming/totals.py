@@ -7,6 +7,7 @@ totals done and completes the second write.
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,8 +22,9 @@ from silverpay.model.spec import Field, Table
 from silverpay.operators.inserts import open_table
 from silverpay.operators.merge import IS_NEWER, merged
 from silverpay.operators.versions import latest_versions
-from silverpay.storage.store import Snapshot, TableStore
-from silverpay.streaming.feeds import add_once, for_each_named_batch
+from silverpay.storage.snapshot import Snapshot
+from silverpay.storage.store import TableStore
+from silverpay.streaming.feeds import add_once, batch_writer
 
 WEEKLY_TOTALS = "weekly_totals"
 _WEEKLY_COLUMNS = {
@@ -74,12 +76,7 @@ _VERSION_COLUMNS = {
 def weekly_totals_writer(store: TableStore, lines: DataFrame, weeks: DataFrame) -> DataStreamWriter:
     """Keep line counts, hours and amounts per work week and record type."""
     store.create(WEEKLY_TOTALS, _WEEKLY_COLUMNS)
-    return for_each_named_batch(weekly_lines(lines), partial(apply_weekly_lines, store, weeks))
-
-
-def weekly_lines(lines: DataFrame) -> DataFrame:
-    """The little that the weekly totals need of each payroll row."""
-    return lines.select(
+    contributions = lines.select(
         "payroll_detail_id",
         "row_version",
         "record_type",
@@ -89,70 +86,37 @@ def weekly_lines(lines: DataFrame) -> DataFrame:
         cents("amount").alias("amount"),
         month_of("created_at").alias("created_month"),
     )
-
-
-def apply_weekly_lines(
-    store: TableStore, weeks: DataFrame, batch: DataFrame, batch_name: str
-) -> None:
-    """Move the totals by what the rewritten partitions hold now, less what they held before."""
-    before = open_table(store, WEEKLY_LINES)
-    lines = with_week(latest_versions(batch, WEEKLY_LINES.key), weeks, "shift_date")
-    after = merged(before, WEEKLY_LINES, lines, replace_if=IS_NEWER)
-    if after == before:
-        return
-    add_once(
-        store,
-        store.create(WEEKLY_TOTALS, _WEEKLY_COLUMNS),
-        _signed(after.minus(before), 1).union(_signed(before.minus(after), -1)),
-        batch_name,
-        keys=["week_id", "record_type"],
-        keep_if="line_count > 0",
-    )
-    store.publish(after)
+    apply = partial(_apply_contributions, store, weeks)
+    return batch_writer(contributions, apply, store, WEEKLY_LINES.name)
 
 
 def landing_monitor_writer(
-    store: TableStore, lines: DataFrame, late_after: str = "24 HOURS"
+    store: TableStore, lines: DataFrame, late_after: timedelta = timedelta(hours=24)
 ) -> DataStreamWriter:
     """Count deliveries, replayed copies and late versions per day of the source change."""
     store.create(LANDING_COUNTS, _LANDING_COLUMNS)
-    return for_each_named_batch(deliveries(lines, late_after), partial(apply_deliveries, store))
-
-
-def deliveries(lines: DataFrame, late_after: str = "24 HOURS") -> DataFrame:
-    """The little that the monitor needs of each payroll row."""
-    return lines.select(
+    store.create(LANDED_VERSIONS, _VERSION_COLUMNS, partition_by="change_month")
+    deliveries = lines.select(
         "payroll_detail_id",
         "row_version",
         "landed_at",
         F.expr("CAST(changed_at AS date) AS change_date"),
         month_of("changed_at").alias("change_month"),
-        F.expr(f"landed_at - changed_at > INTERVAL {late_after} AS is_late"),
+        F.expr(f"landed_at - changed_at > INTERVAL {late_after.total_seconds()} SECONDS AS is_late"),
     )
+    return batch_writer(deliveries, partial(_apply_deliveries, store), store, LANDED_VERSIONS)
 
 
-def apply_deliveries(store: TableStore, batch: DataFrame, batch_name: str) -> None:
-    """Count every row as a replay, then count each version not seen before as an original.
-
-    A copy has the change time of its original, so only the batch's own months are searched.
-    """
-    seen = store.create(LANDED_VERSIONS, _VERSION_COLUMNS, partition_by="change_month")
-    months = [month for (month,) in batch.select("change_month").distinct().collect()]
-    identity = ["payroll_detail_id", "row_version"]
-    versions = batch.drop("landed_at").distinct()
-    new = seen.write(versions.join(seen.partitions(months).rows(), identity, "left_anti"), identity)
-
-    delivered = batch.selectExpr("change_date", "1", "0", "1", "0", "landed_at")
-    originals = new.rows().selectExpr("change_date", "0", "1", "-1", "int(is_late)", "NULL")
-    add_once(
-        store,
-        store.create(LANDING_COUNTS, _LANDING_COLUMNS),
-        delivered.union(originals).toDF(*_LANDING_COLUMNS),
-        batch_name,
-        keys=["change_date"],
-        maxima=["last_landed_at"],
-    )
-    store.publish(seen.plus(new))
+def _apply_contributions(store: TableStore, weeks: DataFrame, batch: DataFrame) -> None:
+    """Move the totals by what the merge's new files hold, less what the files they replace held."""
+    before = open_table(store, WEEKLY_LINES)
+    lines = with_week(latest_versions(batch, WEEKLY_LINES.key), weeks, "shift_date")
+    after = merged(before, WEEKLY_LINES, lines, replace_if=IS_NEWER)
+    if after != before:
+        moves = _signed(after.minus(before), 1).union(_signed(before.minus(after), -1))
+        keys = ["week_id", "record_type"]
+        add_once(store, WEEKLY_TOTALS, moves, keys=keys, keep_if="line_count > 0")
+        store.publish(after)
 
 
 def _signed(lines: Snapshot, sign: int) -> DataFrame:
@@ -163,7 +127,29 @@ def _signed(lines: Snapshot, sign: int) -> DataFrame:
             "week_id",
             "record_type",
             f"{sign} AS line_count",
-            f"{sign} * coalesce(hours, 0) AS hours",
-            f"{sign} * coalesce(amount, 0) AS amount",
+            f"{sign} * hours AS hours",
+            f"{sign} * amount AS amount",
         )
     )
+
+
+def _apply_deliveries(store: TableStore, batch: DataFrame) -> None:
+    """Count every row as a replay, then count each version not seen before as an original.
+
+    A copy has the change time of its original, so only the batch's own months are searched.
+    """
+    seen = store.snapshot(LANDED_VERSIONS)
+    months = [month for (month,) in batch.select("change_month").distinct().collect()]
+    identity = ["payroll_detail_id", "row_version"]
+    versions = batch.drop("landed_at").distinct()
+    new = seen.write(versions.join(seen.partitions(months).rows(), identity, "left_anti"), identity)
+
+    delivered = batch.selectExpr(
+        "change_date", "1 AS delivered_rows", "1 AS replayed_rows", "landed_at AS last_landed_at"
+    )
+    originals = new.rows().selectExpr(
+        "change_date", "1 AS versions", "-1 AS replayed_rows", "int(is_late) AS late_versions"
+    )
+    counts = delivered.unionByName(originals, allowMissingColumns=True)
+    add_once(store, LANDING_COUNTS, counts, keys=["change_date"], maxima=["last_landed_at"])
+    store.publish(seen.plus(new))

@@ -32,10 +32,10 @@ def test_written_rows_are_invisible_until_published(spark, silver):
     stored = silver.save("t", spark.range(2))
     draft = stored.plus(stored.write(spark.range(2, 5)))
     assert TableStore(spark, silver.root.url()).read("t").count() == 2
-    assert len(silver.unused_folders("t")) == 1
+    assert len(silver.unused_paths("t")) == 1
     silver.publish(draft)
     assert TableStore(spark, silver.root.url()).read("t").count() == 5
-    assert silver.unused_folders("t") == []
+    assert silver.unused_paths("t") == []
 
 
 def test_a_write_that_fails_in_a_task_leaves_the_table_as_it_was(spark, silver):
@@ -79,11 +79,11 @@ def test_partitions_are_read_and_replaced_alone(spark, silver):
 
 
 def test_a_column_is_added_once_in_any_case_without_rewriting(spark, silver):
-    folders = silver.save("t", spark.range(1)).folders
+    folders = silver.save("t", spark.range(1)).parts
     assert silver.add_column("t", "Is_New", "boolean")
     assert not silver.add_column("t", "IS_NEW", "boolean")
     later = TableStore(spark, silver.root.url()).snapshot("t")
-    assert tuples(later.rows()) == [(0, None)] and later.folders == folders
+    assert tuples(later.rows()) == [(0, None)] and later.parts == folders
 
 
 def test_a_dropped_table_can_be_made_anew_and_its_past_read(spark, silver):
@@ -97,7 +97,7 @@ def test_compaction_keeps_rows_and_properties(spark, silver):
     stored = silver.save("t", spark.range(2))
     silver.publish(stored.plus(stored.write(spark.range(2, 4))), mark="m")
     compacted = silver.compact("t")
-    assert (len(compacted.folders), compacted.properties) == (1, {"mark": "m"})
+    assert (len(compacted.parts), compacted.properties) == (1, {"mark": "m"})
     assert tuples(compacted.rows()) == tuples(spark.range(4))
 
 

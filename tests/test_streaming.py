@@ -7,8 +7,7 @@ from silverpay.conform.calendar import calendar_weeks
 from silverpay.rehearsals import stream_comments_dictionary, stream_spine_append
 from silverpay.rehearsals.runs import Stopped, StoppingStore
 from silverpay.statements import statement
-from silverpay.streaming import headers, loads, totals
-from silverpay.streaming.feeds import read_feed
+from silverpay.streaming import feeds, headers, loads, totals
 from tests.support import FEB, JAN, assert_same, run_sql, tuples
 
 
@@ -21,8 +20,8 @@ def drain(spark, landing, silver, tmp_path):
 
     def run(make_writer, *sources, stop_at=None, checkpoint="checkpoint"):
         def once(store):
-            feeds = (read_feed(spark, f"{landing.path}/{name}.parquet", name) for name in sources)
-            writer = make_writer(store, *feeds).trigger(availableNow=True)
+            streams = (feeds.read_feed(spark, f"{landing.path}/{s}.parquet", s) for s in sources)
+            writer = make_writer(store, *streams).trigger(availableNow=True)
             writer.start(checkpointLocation=str(tmp_path / checkpoint)).awaitTermination()
 
         if stop_at:
@@ -144,3 +143,12 @@ def test_lines_pick_up_headers_that_arrive_or_change_later(landing, silver, drai
     assert joined() == [(2, 20)]
     landing.add("timecards", {"id": 7, "row_version": 3})
     assert joined() == [(3, None)]
+
+
+def test_a_long_running_stream_packs_its_small_files(landing, silver, drain, monkeypatch):
+    monkeypatch.setattr(feeds, "BATCHES_PER_COMPACTION", 2)
+    for id_ in (1, 2):
+        landing.add("payroll_details", {"id": id_})
+        drain(loads.spine_writer, "payroll_details", "other_payments")
+    assert tuples(silver.read("spine")) == [(1, 0, 1), (2, 0, 2)]
+    assert len(silver.read("spine").inputFiles()) == 1
