@@ -2,6 +2,7 @@
 
 from silverpay.audits.history import (
     contract_rate_changes,
+    edits_after_processing,
     payroll_change_log,
     timecard_status_at_processing,
     timecard_status_history,
@@ -22,6 +23,7 @@ from silverpay.audits.lines import (
 __all__ = [
     "contract_rate_changes",
     "duplicate_lines",
+    "edits_after_processing",
     "hours_and_amount_audit",
     "intercompany_reconciliation",
     "missing_timecard_weeks",

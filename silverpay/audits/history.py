@@ -48,6 +48,33 @@ def payroll_change_log(spark: SparkSession, bronze_path: str) -> DataFrame:
     )
 
 
+def edits_after_processing(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """Find lines whose amount is no longer what a pay or bill run first took them at.
+
+    A deleted line or null amount counts as 0. Unless the line was ``reprocessed`` later, the
+    ``difference`` has been neither paid nor billed.
+    """
+    amount = cents("IF(is_deleted, 0, coalesce(amount, 0))")
+    processed_version = F.expr("IF(processed_at IS NULL, NULL, row_version)")
+    return (
+        Bronze(spark, bronze_path)
+        .table("payroll_details")
+        .groupBy("payroll_detail_id")
+        .agg(
+            F.min_by("processed_at", processed_version).alias("first_processed_at"),
+            F.min_by(amount, processed_version).alias("processed_amount"),
+            F.max_by(amount, "row_version").alias("current_amount"),
+            F.max_by("processed_at", "row_version").alias("processed_at"),
+        )
+        .where("processed_amount <> current_amount")
+        .selectExpr(
+            "* EXCEPT (processed_at)",
+            "current_amount - processed_amount AS difference",
+            "(processed_at > first_processed_at) IS TRUE AS reprocessed",
+        )
+    )
+
+
 def timecard_status_history(spark: SparkSession, bronze_path: str) -> DataFrame:
     """Turn each timecard's versions into numbered periods of one status, with start and end."""
     bronze = Bronze(spark, bronze_path)

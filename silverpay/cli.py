@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
+import json
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,12 +23,15 @@ from silverpay.plans.reload import drop_and_rebuild, full_reload
 from silverpay.quality.profiles import reconcile_entries
 from silverpay.reports.export import export_earnings
 from silverpay.reports.ledger import stored_ledger
-from silverpay.reports.stored import read_entries
+from silverpay.reports.stored import read_entries, status_totals
 from silverpay.session import build_session
 from silverpay.sources.bronze import Bronze
+from silverpay.sources.database import Database, extract_tables
 from silverpay.sources.delimited import ingest_extract
-from silverpay.sources.schemas import SOURCE_COLUMNS
+from silverpay.sources.schemas import FACT_SOURCES, SOURCE_COLUMNS
 from silverpay.storage.store import TableStore
+from silverpay.streaming import headers, loads, totals
+from silverpay.streaming.feeds import read_feed
 
 LOADS = {
     "build": build_all,
@@ -37,8 +43,19 @@ VIEWS = {
     "catalog": schema_catalog,
     "integrity": integrity_report,
     "ledger": stored_ledger,
+    "statuses": status_totals,
     "runs": read_run_log,
 }
+# Each stream job, with the sources that feed it.
+STREAMS = {
+    "comments": (loads.comment_writer, FACT_SOURCES),
+    "spine": (loads.spine_writer, FACT_SOURCES),
+    "payroll": (partial(loads.payroll_writer, clock=datetime.now), ["payroll_details"]),
+    "payments": (partial(loads.payment_writer, clock=datetime.now), ["other_payments"]),
+    "weekly-totals": (totals.weekly_totals_writer, ["payroll_details"]),
+    "landing-monitor": (totals.landing_monitor_writer, ["payroll_details"]),
+    "headers": (headers.header_join_writer, ["payroll_details", "timecards"]),
+}
 QUERIES = {
     name: getattr(package, name)
     for package in (quality, reports, audits, predictions, rehearsals)
@@ -61,23 +78,34 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.show, truncate=60)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+def _run(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    """Carry out a command, and return the rows it has to show, if any."""
     bronze = Bronze(spark, options.bronze) if "bronze" in options else None
     silver = TableStore(spark, options.silver) if "silver" in options else None
     match options.command:
         case command if command in LOADS:
             LOADS[command](bronze, silver, options.load_time)
-        case command if command in VIEWS:
-            return VIEWS[command](silver)
         case "backfill":
             days = (options.first, options.last)
             for fact in ENTRY_FACTS:
                 backfill_created_dates(bronze, silver, fact, *days, options.load_time)
+        case "extract":
+            database = Database(**json.loads(options.database.read_text()))
+            extract_tables(database, TableStore(spark, options.bronze), options.sources)
         case "ingest":
             landed = TableStore(spark, options.bronze)
             ingest_extract(landed, options.source, options.extract, options.expected_rows)
+        case "stream":
+            _stream(silver, options)
         case "export":
-            print(*export_earnings(bronze, TableStore(spark, options.outbox), options.week), sep="\n")
+            outbox = TableStore(spark, options.outbox)
+            print(*export_earnings(bronze, outbox, options.week), sep="\n")
+        case "compact":
+            silver.compact(options.table)
+        case "unused":
+            print(*silver.unused_paths(options.table), sep="\n")
+        case command if command in VIEWS:
+            return VIEWS[command](silver)
         case "reconcile":
             return reconcile_entries(read_entries(silver), current_entries(bronze))
         case "query":
@@ -85,23 +113,32 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     return None
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("silverpay", description="Jobs of the pay-and-bill layer.")
+def _stream(silver: TableStore, options: Namespace) -> None:
+    make_writer, sources = STREAMS[options.job]
+    feeds = (read_feed(silver.spark, f"{options.bronze}/{name}.parquet", name) for name in sources)
+    writer = make_writer(silver, *feeds).option("checkpointLocation", options.checkpoint)
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("silverpay", description="Jobs of the pay-and-bill silver layer.")
     parser.add_argument("--master", help="Spark master, if not given to spark-submit")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def command(name: str, purpose: str, *folders: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=purpose, description=purpose)
+    def command(name: str, purpose: Callable | str, *folders: str) -> ArgumentParser:
+        text = purpose if isinstance(purpose, str) else _summary(purpose)
+        sub = commands.add_parser(name, help=text, description=text)
         for folder in folders:
             sub.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         return sub
 
-    def load(name: str, job: Callable) -> argparse.ArgumentParser:
-        sub = command(name, _summary(job), "bronze", "silver")
+    def load(name: str, job: Callable) -> ArgumentParser:
+        sub = command(name, job, "bronze", "silver")
         sub.add_argument("--load-time", required=True, type=datetime.fromisoformat)
         return sub
 
-    def view(name: str, purpose: str, *folders: str) -> argparse.ArgumentParser:
+    def view(name: str, purpose: Callable | str, *folders: str) -> ArgumentParser:
         sub = command(name, purpose, *folders)
         sub.add_argument("--out", metavar="FOLDER", help="write all rows to this new folder")
         sub.add_argument("--show", type=int, default=20, help="rows to print without --out")
@@ -112,14 +149,24 @@ def _parser() -> argparse.ArgumentParser:
     backfill = load("backfill", backfill_created_dates)
     backfill.add_argument("first", type=date.fromisoformat)
     backfill.add_argument("last", type=date.fromisoformat)
-    ingest = command("ingest", _summary(ingest_extract), "extract", "bronze")
-    ingest.add_argument("source", choices=SOURCE_COLUMNS)
+
+    extract = command("extract", "Pull new database rows into bronze.", "bronze")
+    extract.add_argument("--database", required=True, type=Path, help="JSON file of its settings")
+    extract.add_argument("sources", nargs="+", choices=SOURCE_COLUMNS, metavar="SOURCE")
+    ingest = command("ingest", ingest_extract, "extract", "bronze")
+    ingest.add_argument("source", choices=SOURCE_COLUMNS, metavar="SOURCE")
     ingest.add_argument("--expected-rows", type=int)
-    export = command("export", _summary(export_earnings), "bronze", "outbox")
+    stream = command("stream", "Apply bronze files as they land.", "bronze", "silver", "checkpoint")
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
+    export = command("export", export_earnings, "bronze", "outbox")
     export.add_argument("--week", type=int, action="append", help="a pull week; all if not given")
+    command("compact", TableStore.compact, "silver").add_argument("table")
+    command("unused", TableStore.unused_paths, "silver").add_argument("table")
+
     for name, job in VIEWS.items():
-        view(name, _summary(job), "silver")
-    view("reconcile", _summary(reconcile_entries), "bronze", "silver")
+        view(name, job, "silver")
+    view("reconcile", reconcile_entries, "bronze", "silver")
     query = view("query", "Run one of the queries that 'list' names.", "bronze")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     command("list", "Name the checks, reports, audits, predictions and rehearsals.")

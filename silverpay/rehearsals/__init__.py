@@ -32,6 +32,7 @@ from silverpay.rehearsals.layer import (
     silver_integrity_report,
     silver_refresh_all,
     silver_schema_catalog,
+    silver_status_totals,
     strict_seed_verdict,
 )
 from silverpay.rehearsals.spine import (
@@ -70,6 +71,7 @@ __all__ = [
     "silver_refresh_all",
     "silver_schema_catalog",
     "silver_source_reconciliation",
+    "silver_status_totals",
     "spine_load",
     "spine_refresh",
     "statuses_refresh",

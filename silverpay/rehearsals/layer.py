@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from silverpay.functions.literals import literal_rows
 from silverpay.loads.dimensions import CODE_LISTS
+from silverpay.loads.facts import ENTRY_FACTS
 from silverpay.loads.spine import ENTRY_KEY
 from silverpay.model.tables import ALL_TABLES, FACILITIES, SPINE
 from silverpay.plans.build import SEEDED, build_all, create_tables, seed_all_or_nothing
 from silverpay.plans.catalog import column_counts, integrity_report, row_counts, schema_catalog
-from silverpay.plans.refresh import REFRESHED_TABLES, refresh_all
+from silverpay.plans.refresh import REFRESHED_TABLES, refresh_all, refresh_facts
 from silverpay.plans.reload import ID_MAP, drop_and_rebuild, full_reload
 from silverpay.rehearsals.runs import RUNS, Runs, StoppingStore, growth
-from silverpay.reports.stored import read_entries
+from silverpay.reports.stored import read_entries, status_totals
 from silverpay.sources.bronze import Bronze
 from silverpay.sources.schemas import FACT_SOURCES
 from silverpay.storage.scratch import scratch_store
@@ -121,3 +122,13 @@ def silver_integrity_report(
     build_all(bronze, silver, load_time)
     refresh_all(bronze, silver, load_time)
     return integrity_report(silver)
+
+
+def silver_status_totals(
+    spark: SparkSession, bronze_path: str, load_time: datetime = RUNS.second
+) -> DataFrame:
+    """Build the layer, load the three facts, and total their entries by decoded status."""
+    bronze, silver = Bronze(spark, bronze_path), scratch_store(spark)
+    build_all(bronze, silver, load_time)
+    refresh_facts(bronze, silver, load_time, ENTRY_FACTS)
+    return status_totals(silver)

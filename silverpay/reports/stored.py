@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from silverpay.functions.money import total
 from silverpay.loads.spine import fact_snapshots, stored_entries
 from silverpay.model.spec import Table
-from silverpay.model.tables import COMMENTS, LINE_TYPES, STATUSES
+from silverpay.model.tables import COMMENTS, LINE_TYPES, RECORD_TYPES, STATUS_TYPES, STATUSES, TYPES
 from silverpay.operators.joins import join_list, lookup
 from silverpay.storage.store import TableStore
 
@@ -30,3 +32,34 @@ def read_with_comments(silver: TableStore, table: Table) -> DataFrame:
     """A stored fact with the text of its ``comments``."""
     texts = silver.read(COMMENTS.name).select(COMMENTS.key, "comments")
     return lookup(silver.read(table.name), texts, COMMENTS.key, spread_by=table.key)
+
+
+def status_totals(silver: TableStore) -> DataFrame:
+    """Show how many undeleted entries, and how much money, stand in each status.
+
+    Entries are totalled by their ids, and only the totals are decoded. An id that no list knows
+    keeps its row, with a null name.
+    """
+    totals = (
+        read_entries(silver)
+        .where("is_deleted IS NOT TRUE")
+        .groupBy("pay_bill_type", "record_type", "pay_bill_status_id")
+        .agg(
+            F.expr("count(*) AS entries"),
+            total("amount").alias("amount"),
+            total("amount", "processed_at IS NULL").alias("unprocessed_amount"),
+        )
+    )
+    for table in (TYPES, RECORD_TYPES, STATUSES, STATUS_TYPES):
+        totals = join_list(totals, silver.read(table.name), table.key)
+    return totals.select(
+        "type_name",
+        "record_type",
+        "record_type_name",
+        "status_type_name",
+        "source_status_id",
+        "status_name",
+        "entries",
+        "amount",
+        "unprocessed_amount",
+    )

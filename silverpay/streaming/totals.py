@@ -19,6 +19,7 @@ from silverpay.functions.dates import month_of
 from silverpay.functions.money import MONEY, MONEY_TOTAL, cents
 from silverpay.model.codes import IS_PAY_OR_BILL_LINE
 from silverpay.model.spec import Field, Table
+from silverpay.model.tables import WORK_WEEKS
 from silverpay.operators.inserts import open_table
 from silverpay.operators.merge import IS_NEWER, merged
 from silverpay.operators.versions import latest_versions
@@ -73,8 +74,13 @@ _VERSION_COLUMNS = {
 }
 
 
-def weekly_totals_writer(store: TableStore, lines: DataFrame, weeks: DataFrame) -> DataStreamWriter:
-    """Keep line counts, hours and amounts per work week and record type."""
+def weekly_totals_writer(
+    store: TableStore, lines: DataFrame, weeks: DataFrame | None = None
+) -> DataStreamWriter:
+    """Keep line counts, hours and amounts per work week and record type.
+
+    Without ``weeks``, each batch is placed by the store's calendar as it is at that time.
+    """
     store.create(WEEKLY_TOTALS, _WEEKLY_COLUMNS)
     contributions = lines.select(
         "payroll_detail_id",
@@ -107,9 +113,10 @@ def landing_monitor_writer(
     return batch_writer(deliveries, partial(_apply_deliveries, store), store, LANDED_VERSIONS)
 
 
-def _apply_contributions(store: TableStore, weeks: DataFrame, batch: DataFrame) -> None:
+def _apply_contributions(store: TableStore, weeks: DataFrame | None, batch: DataFrame) -> None:
     """Move the totals by what the merge's new files hold, less what the files they replace held."""
     before = open_table(store, WEEKLY_LINES)
+    weeks = store.read(WORK_WEEKS.name) if weeks is None else weeks
     lines = with_week(latest_versions(batch, WEEKLY_LINES.key), weeks, "shift_date")
     after = merged(before, WEEKLY_LINES, lines, replace_if=IS_NEWER)
     if after != before:
