@@ -18,7 +18,7 @@ from tests.support import write_rows
 
 # Deliberately odd text, made up for the tests.
 TEXTS = [
-    *("", " ", "   ", "\t", "\n", "\r", "\u00a0", "NULL", "null", "\\N", "n/a"),
+    *("", " ", "   ", "\t", "\n", "\r", "\u00a0", "NULL", "null", "\\N", "n/a", '\0"\0'),
     *("abc", "Abc", "ABC ", "abc  ", " abc", "Étage", "étage", "e\u0301tage", "İ", "\u212a", "k"),
     *("夜勤", "ok 😀", "\uffee", 'say "hi"', '"', "a,b", "back\\slash\\", "two\r\nlines", "#1"),
     *("x" * 888, "x" * 889, "x" * 888 + " ", "😀" * 888, "😀" * 889, " " * 900, "y" * 20_000),
