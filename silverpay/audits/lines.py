@@ -45,7 +45,7 @@ def duplicate_lines(spark: SparkSession, bronze_path: str) -> DataFrame:
     raw = bronze.table("payroll_details").where(comparable)
     if has_crowded_key(raw.withColumn("work", fingerprint(TWIN_COLUMNS)), ["work"]):
         lines = lines.selectExpr("*", f"struct({twins}) AS work")
-        sets = lines.groupBy("work").agg(*(F.expr(f"{m} AS {name}") for name, m in measures.items()))
+        sets = lines.groupBy("work").agg(*(F.expr(m).alias(name) for name, m in measures.items()))
         lines = lookup(lines, sets.where("set_size > 1"), "work", spread_by="payroll_detail_id")
     else:
         over_set = (f"{m} OVER (PARTITION BY {twins}) AS {name}" for name, m in measures.items())

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from silverpay.functions.literals import moment
+
 SECONDS_PER_DAY = 86_400
 
 
@@ -18,6 +22,11 @@ def sunday_of(day: str) -> Column:
     return F.expr(f"date_sub({day}, dayofweek({day}) - 1)")
 
 
+def on_days(time: str, first: date, last: date) -> Column:
+    """Whether a timestamp lies on these days or between, in a form that Parquet can skip by."""
+    return F.expr(time).between(moment(str(first)), moment(f"{last} 23:59:59.999999"))
+
+
 def seconds_of_day(time: str) -> Column:
     """The time of day in whole seconds, halves going up, so that 23:59:59.997 is midnight."""
     seconds = f"hour({time}) * 3600 + minute({time}) * 60 + round(extract(SECOND FROM {time}))"

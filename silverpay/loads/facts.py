@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 from typing import Any
 
@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silverpay.conform import facts as conform
-from silverpay.conform.comments import comment_key
-from silverpay.functions.literals import moment
+from silverpay.functions.dates import on_days
 from silverpay.functions.text import fingerprint
 from silverpay.loads.dimensions import add_comments
 from silverpay.model import tables
@@ -62,31 +61,37 @@ _DIFFERS = "new.fingerprint <> old.fingerprint"
 def refresh_fact(bronze: Bronze, silver: TableStore, fact: Fact, load_time: datetime) -> None:
     """Merge in the records that landed since the last refresh. No row is ever removed.
 
-    The dimensions are to be refreshed first. When a status or line type has been added since,
-    all records are read again, so that rows which were waiting for it get its id.
+    The dimensions are to be refreshed first. Older records that name a status or line type which
+    has been added since are merged again, so that they get its id.
     """
-    stored = open_table(silver, fact.table)
+    stored, key = open_table(silver, fact.table), fact.table.key
     progress = _progress(bronze, silver, fact)
-    same_lists = stored.properties.get("list_versions") == progress["list_versions"]
-    mark = stored.properties.get("landed_through") if same_lists else None
-
-    source = bronze.table(fact.source)
-    landed = source.where(landed_since(mark))
-    if mark is None or fact.absent_if == "false":
-        records = latest_versions(landed, fact.table.key)
-    else:
+    mark = stored.properties.get("landed_through")
+    rows, due = fact.typed(bronze.table(fact.source)), landed_since(mark)
+    for dimension in _lists_of(fact) if mark else []:
+        added = silver.written_since(dimension.name, stored.properties["inputs"][dimension.name])
+        if not added.is_empty:
+            flags = added.rows().selectExpr(*dimension.natural_key, f"true AS in_{dimension.name}")
+            rows = join_list(rows, flags, dimension.source_key)
+            due |= F.col(f"in_{dimension.name}")
+
+    if mark and fact.absent_if != "false":
         # An absent side has no stored version to fend off an older one that lands late.
-        records = latest_versions_where(source, fact.table.key, landed_since(mark))
-    rows = fact_rows(silver, fact, records, load_time, usage=landed).where("NOT is_absent")
-    silver.publish(merged_fact(stored, fact, rows), **progress)
+        records = latest_versions_where(rows, key, due)
+    else:
+        records = latest_versions(rows.where(due), key)
+    present = records.where(f"NOT ({fact.absent_if})")
+    resolved = with_ids(silver, fact, present, load_time, usage=rows.where(due))
+    silver.publish(merged_fact(stored, fact, resolved), **progress)
 
 
 def reloaded_fact(bronze: Bronze, silver: TableStore, fact: Fact, load_time: datetime) -> Snapshot:
     """The unpublished snapshot that replaces the table by bronze's current records."""
-    source = bronze.table(fact.source)
-    rows = fact_rows(silver, fact, bronze.current(fact.source), load_time, usage=source)
-    draft = merged_fact(open_table(silver, fact.table).emptied(), fact, rows)
-    return draft.with_properties(**_progress(bronze, silver, fact))
+    emptied = open_table(silver, fact.table).emptied()
+    emptied = emptied.with_properties(**_progress(bronze, silver, fact))
+    rows = fact.typed(bronze.table(fact.source))
+    resolved = with_ids(silver, fact, latest_versions(rows, fact.table.key), load_time, usage=rows)
+    return merged_fact(emptied, fact, resolved)
 
 
 def backfill_created_dates(
@@ -98,9 +103,7 @@ def backfill_created_dates(
     a file holds one date, so no other date is touched; by default a file holds one month.
     """
     stored, key = open_table(silver, fact.table), fact.table.key
-    start, end = (moment(datetime.combine(day, time())) for day in (first, last + timedelta(1)))
-    in_range = (F.col("created_at") >= start) & (F.col("created_at") < end)
-
+    in_range = on_days("created_at", first, last)
     with cached(latest_versions_where(bronze.table(fact.source), key, in_range)) as records:
         add_comments(silver, records)
         days = [first + timedelta(later) for later in range((last - first).days + 1)]
@@ -111,31 +114,30 @@ def backfill_created_dates(
             .join(records, key, "left_anti")
             .withColumn("is_absent", F.lit(True))
         )
-        rows = fact_rows(silver, fact, records, load_time)
+        rows = with_ids(silver, fact, fact.typed(records), load_time)
         rows = rows.unionByName(left_range, allowMissingColumns=True)
         silver.publish(merged_fact(stored, fact, rows))
 
 
-def fact_rows(
+def with_ids(
     silver: TableStore,
     fact: Fact,
-    records: DataFrame,
+    rows: DataFrame,
     load_time: datetime,
     usage: DataFrame | None = None,
 ) -> DataFrame:
-    """Type records and resolve their dimension ids, which stay null where nothing matches.
+    """Give typed records their defaults and dimension ids, which stay null where nothing matches.
 
-    ``usage`` may give raw source rows in which stock comments are cheaper to count.
+    ``usage`` may give the rows that the records were picked from, in which stock comments are
+    cheaper to count.
     """
-    rows = fact.typed(records)
     ids = []
     for dimension in _lists_of(fact):
         rows = join_list(rows, _id_map(silver, dimension), dimension.source_key)
         ids.append(dimension.key)
     if tables.COMMENTS in dimensions_of(fact):
-        hashes = (records if usage is None else usage).select(comment_key().alias("comment_hash"))
         texts = _id_map(silver, tables.COMMENTS)
-        rows = lookup_in_place(rows, texts, "comment_hash", row_id=fact.table.key, usage=hashes)
+        rows = lookup_in_place(rows, texts, "comment_hash", row_id=fact.table.key, usage=usage)
         ids.append(tables.COMMENTS.key)
     return with_defaults(rows, fact.table, load_time).withColumns(
         {"fingerprint": fingerprint(["fingerprint", *ids]), "is_absent": F.expr(fact.absent_if)}
@@ -143,7 +145,7 @@ def fact_rows(
 
 
 def merged_fact(stored: Snapshot, fact: Fact, rows: DataFrame) -> Snapshot:
-    """Merge the output of ``fact_rows``; a row flagged ``is_absent`` removes the stored one.
+    """Merge the output of ``with_ids``; a row flagged ``is_absent`` removes the stored one.
 
     A lower version never wins. ``etl_created`` is kept, and ``etl_modified`` moves only if the
     content changed. A higher version is stored even if it changes nothing, since it must fend off
@@ -181,5 +183,5 @@ def _progress(bronze: Bronze, silver: TableStore, fact: Fact) -> dict[str, Any]:
     """What a table has taken in once it is up to date with this bronze and these dimensions."""
     return {
         "landed_through": bronze.landed_through(fact.source),
-        "list_versions": [open_table(silver, table).version for table in _lists_of(fact)],
+        "inputs": {table.name: open_table(silver, table).version for table in _lists_of(fact)},
     }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 from typing import Any
@@ -10,15 +10,11 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from silverpay.conform.calendar import with_week
+from silverpay.functions.dates import on_days
+from silverpay.model.spec import Table
 from silverpay.model.tables import ENTRY_TABLES, PAY_DETAILS, SPINE, WORK_WEEKS
 from silverpay.operators.constraints import with_defaults
-from silverpay.operators.inserts import (
-    last_id,
-    missing_rows,
-    open_table,
-    record_findings,
-    with_rows,
-)
+from silverpay.operators.inserts import open_table, record_findings, with_missing, with_rows
 from silverpay.operators.merge import merged
 from silverpay.storage.snapshot import Snapshot
 from silverpay.storage.store import TableStore
@@ -57,27 +53,25 @@ def stored_entries(facts: Sequence[Snapshot]) -> DataFrame:
 
 def extend_spine(silver: TableStore, entries: DataFrame, **properties: Any) -> None:
     """Give ids above the highest so far to those of these distinct entries that have none."""
-    stored = open_table(silver, SPINE)
-    new = missing_rows(stored, SPINE, entries.select(ENTRY_KEY))
-    silver.publish(with_rows(stored, SPINE, new), **properties)
+    draft = with_missing(open_table(silver, SPINE), SPINE, entries.select(ENTRY_KEY))
+    silver.publish(draft, **properties)
 
 
 def refresh_spine(silver: TableStore) -> None:
     """Extend the spine by the entries of the fact files written since its last refresh."""
-    seen = open_table(silver, SPINE).properties.get("fact_versions")
-    unseen, versions = _written_since(silver, seen)
-    if versions != seen:
-        extend_spine(silver, stored_entries(unseen), fact_versions=versions)
+    seen = open_table(silver, SPINE).properties.get("inputs", {})
+    fresh = _written_since(silver, ENTRY_TABLES, seen)
+    if not all(part.is_empty for part in fresh):
+        extend_spine(silver, stored_entries(fresh), inputs=_versions(fresh))
 
 
 def reloaded_spine(silver: TableStore, entries: DataFrame) -> Snapshot:
     """The unpublished spine of exactly these entries. Ids are kept, and freed ones never reused."""
-    stored = open_table(silver, SPINE)
-    stored = stored.with_properties(last_id=last_id(stored, SPINE), fact_versions=None)
-    entries = entries.select(ENTRY_KEY)
-    kept = stored.rows().join(entries, ENTRY_KEY, "left_semi")
-    new = missing_rows(stored, SPINE, entries)
-    return with_rows(stored.emptied(), SPINE, kept.unionByName(new))
+    stored, entries = open_table(silver, SPINE), entries.select(ENTRY_KEY)
+    added = with_missing(stored, SPINE, entries).minus(stored)
+    if stored.is_empty:
+        return added
+    return with_rows(added, SPINE, stored.rows().join(entries, ENTRY_KEY, "left_semi"))
 
 
 def merge_pay_details(
@@ -100,21 +94,25 @@ def merge_pay_details(
 
 
 def refresh_pay_details(silver: TableStore, load_time: datetime) -> None:
-    """Update the pull weeks of rewritten facts, or of all facts if the calendar has grown."""
-    properties = open_table(silver, PAY_DETAILS).properties
-    calendar = open_table(silver, WORK_WEEKS).version
-    seen = properties.get("fact_versions") if properties.get("calendar") == calendar else None
-    unseen, versions = _written_since(silver, seen)
-    if versions != seen:
-        refresh_spine(silver)
-        entries = stored_entries(unseen)
-        merge_pay_details(silver, entries, load_time, fact_versions=versions, calendar=calendar)
+    """Update the pull weeks of newly written facts, and of those that a new week covers."""
+    seen = open_table(silver, PAY_DETAILS).properties.get("inputs", {})
+    fresh = _written_since(silver, [*ENTRY_TABLES, WORK_WEEKS], seen)
+    if all(part.is_empty for part in fresh):
+        return
+    refresh_spine(silver)
+    *new_facts, new_weeks = fresh
+    entries = stored_entries(new_facts)
+    if seen and not new_weeks.is_empty:
+        first, last = new_weeks.rows().selectExpr("min(from_date)", "max(to_date)").first()
+        older = stored_entries([*map(Snapshot.minus, fact_snapshots(silver), new_facts)])
+        entries = entries.union(older.where(on_days("processed_at", first, last)))
+    merge_pay_details(silver, entries, load_time, inputs=_versions(fresh))
 
 
 def repoint_pay_details(silver: TableStore, id_map: DataFrame) -> None:
     """Move pay details from ``old_id`` to ``new_id``, setting aside those without a new id."""
     stored = open_table(silver, PAY_DETAILS)
-    draft = stored.with_properties(**{STALE_SPINE: None, "fact_versions": None})
+    draft = stored.with_properties(inputs={}, **{STALE_SPINE: None})
     if not stored.is_empty:
         moves = id_map.selectExpr("old_id AS pay_bill_id", "new_id")
         moved = stored.rows().join(moves, "pay_bill_id", "left")
@@ -134,11 +132,10 @@ def require_finished_rebuild(silver: TableStore) -> None:
 
 
 def _written_since(
-    silver: TableStore, versions: list[int] | None
-) -> tuple[list[Snapshot], list[int]]:
-    """The parts of the facts written after these versions of them, and their present versions."""
-    facts = fact_snapshots(silver)
-    present = [stored.version for stored in facts]
-    if versions is not None:
-        facts = [now.minus(silver.snapshot(now.name, then)) for now, then in zip(facts, versions)]
-    return facts, present
+    silver: TableStore, tables: Sequence[Table], seen: Mapping[str, int]
+) -> list[Snapshot]:
+    return [silver.written_since(open_table(silver, t).name, seen.get(t.name)) for t in tables]
+
+
+def _versions(tables: Sequence[Snapshot]) -> dict[str, int]:
+    return {table.name: table.version for table in tables}

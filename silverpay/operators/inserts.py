@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from silverpay.model.spec import Table
 from silverpay.operators.constraints import audit, screen
+from silverpay.operators.joins import narrowed
 from silverpay.operators.ordering import number_rows
 from silverpay.session import run_together
 from silverpay.storage.snapshot import Snapshot
@@ -37,18 +38,17 @@ def with_rows(stored: Snapshot, table: Table, rows: DataFrame) -> Snapshot:
     return stored.plus(written)
 
 
-def last_id(stored: Snapshot, table: Table) -> int:
-    """The highest surrogate id ever handed out, even if its row has been removed since."""
-    highest = 0 if stored.is_empty else stored.rows().agg(F.max(table.key)).first()[0]
-    return max(highest, stored.properties.get("last_id", 0))
+def with_missing(stored: Snapshot, table: Table, candidates: DataFrame) -> Snapshot:
+    """The unpublished snapshot that adds those candidates whose key is not stored yet.
 
-
-def missing_rows(stored: Snapshot, table: Table, candidates: DataFrame) -> DataFrame:
-    """The candidates not stored yet, with surrogate ids continuing the table's in key order."""
-    missing = candidates.join(stored.rows(), table.source_key, "left_anti")
-    if not table.natural_key:
-        return missing
-    return number_rows(missing, table.natural_key, table.key, after=last_id(stored, table))
+    Surrogate ids go on, in key order, from the highest ever handed out, even if that row is gone.
+    """
+    known = narrowed(stored.rows().select(table.source_key), candidates, table.source_key)
+    missing = candidates.join(known, table.source_key, "left_anti")
+    if table.natural_key:
+        missing, last = number_rows(missing, table.natural_key, table.key, _last_id(stored, table))
+        stored = stored.with_properties(last_id=last)
+    return with_rows(stored, table, missing)
 
 
 def insert_missing(
@@ -62,7 +62,7 @@ def insert_missing(
     accepted, findings = screen(candidates, table)
     draft, _ = run_together(
         store.spark,
-        lambda: with_rows(stored, table, missing_rows(stored, table, accepted)),
+        lambda: with_missing(stored, table, accepted),
         lambda: record_findings(store, table, findings),
     )
     return store.publish(draft, **properties)
@@ -82,3 +82,10 @@ def record_findings(store: TableStore, table: Table, findings: DataFrame) -> Non
     if not written.is_empty:
         store.publish(stored.plus(written))
         log.warning("rows for %s break its rules; see %s", table.name, stored.name)
+
+
+def _last_id(stored: Snapshot, table: Table) -> int:
+    """The loads note it with every write; only a table filled by other means must be scanned."""
+    if stored.is_empty or "last_id" in stored.properties:
+        return stored.properties.get("last_id", 0)
+    return stored.rows().agg(F.max(table.key)).first()[0]

@@ -36,6 +36,18 @@ def join_list(rows: DataFrame, entries: DataFrame, on: str | list[str]) -> DataF
     return rows.join(F.broadcast(entries) if small else entries, on, "left")
 
 
+def narrowed(table: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut a large table down to the keys of ``probes``, if those are few enough to broadcast.
+
+    Spark cannot broadcast the left side of a left or anti join, so it would shuffle a whole table
+    to join a small batch to it. After this, the table is only scanned.
+    """
+    wanted = probes.select(*keys)
+    if spark_will_broadcast(table) or not spark_will_broadcast(wanted):
+        return table
+    return table.join(wanted, list(keys), "left_semi")
+
+
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that hold more than one slice of rows, with their ``count``."""
     return rows.groupBy(*keys).count().where(f"count > {ROWS_PER_SLICE}")
@@ -73,8 +85,10 @@ def lookup(
     dealt = rows.join(slices, key, "left").withColumn(
         "_slice", F.expr(f"pmod(xxhash64({spread_by}), {slice_count})")
     )
-    repeated = dimension.join(slices, key, "left").withColumn(
-        "_slice", F.expr("explode(sequence(0L, coalesce(_slices, 1) - 1))")
+    repeated = (
+        narrowed(dimension, rows, [key])
+        .join(slices, key, "left")
+        .withColumn("_slice", F.expr("explode(sequence(0L, coalesce(_slices, 1) - 1))"))
     )
     joined = dealt.drop("_slices").join(repeated.drop("_slices"), [key, "_slice"], "left")
     return joined.drop("_slice")

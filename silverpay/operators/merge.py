@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from silverpay.model.spec import Table
 from silverpay.operators.inserts import with_rows
-from silverpay.operators.joins import spark_will_broadcast
+from silverpay.operators.joins import narrowed, spark_will_broadcast
 from silverpay.storage.scratch import cached
 from silverpay.storage.snapshot import FILE_TAG, Snapshot
 
@@ -46,11 +46,11 @@ def merged(
 
     with ExitStack() as caches:
         if not spark_will_broadcast(old):
-            # Once counted, few incoming keys are broadcast, and the table is scanned, not shuffled.
+            # Only counting tells Spark how few rows are left after the filters and lookups.
             incoming = caches.enter_context(cached(incoming))
             if incoming.count() == 0:
                 return stored
-            old = old.join(incoming.selectExpr(f"{key} AS _key"), F.expr(f"{key} = _key"), "semi")
+            old = narrowed(old, incoming, [key])
         changes = (
             incoming.alias("new")
             .join(old.alias("old"), F.expr(f"new.{key} = old.{key}"), "left")

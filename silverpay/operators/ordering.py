@@ -25,8 +25,10 @@ _COMBINE = {
 }
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Number rows ``after + 1``, ``after + 2`` and so on, by columns that are unique together.
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, after: int = 0
+) -> tuple[DataFrame, int]:
+    """Number rows from ``after + 1`` by unique columns, and return them with the last number.
 
     The numbers do not depend on how the input is split or on how its keys are spread. One row
     count per block is all that is collected.
@@ -37,7 +39,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     last_block = max(sizes, default=0)
     firsts = accumulate((sizes.get(block, 0) for block in range(last_block)), initial=after + 1)
     number = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[_block] + _place")
-    return blocks.withColumn(name, number).drop("_block", "_place")
+    return blocks.withColumn(name, number).drop("_block", "_place"), after + sum(sizes.values())
 
 
 def has_crowded_key(rows: DataFrame, keys: Sequence[str]) -> bool:

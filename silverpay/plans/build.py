@@ -18,7 +18,7 @@ from silverpay.loads.dimensions import CODE_LISTS, add_facility_flag, seed_code_
 from silverpay.model.spec import Table
 from silverpay.model.tables import ALL_TABLES, COMMENTS, FACILITIES, STATUSES, WORK_WEEKS
 from silverpay.operators.constraints import screen
-from silverpay.operators.inserts import missing_rows, open_table, record_findings, with_rows
+from silverpay.operators.inserts import open_table, record_findings, with_missing
 from silverpay.session import run_together
 from silverpay.sources.bronze import Bronze
 from silverpay.storage.scratch import cached
@@ -86,5 +86,5 @@ def _seed_strictly(bronze: Bronze, silver: TableStore, table: Table) -> Verdict:
             log.warning("%s stays empty: %s", table.name, offences)
             record_findings(silver, table, findings.withColumn("rejected", F.lit(True)))
         else:
-            silver.publish(with_rows(stored, table, missing_rows(stored, table, candidates)))
+            silver.publish(with_missing(stored, table, candidates))
     return Verdict(table.name, candidate_rows, offences)

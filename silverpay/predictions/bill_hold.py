@@ -74,13 +74,13 @@ def score_holds(training: DataFrame, payments: DataFrame) -> DataFrame:
     labelled = hasher.transform(training).withColumn("label", F.expr("double(bill_hold)"))
     model = LogisticRegression(regParam=_RIDGE, maxIter=_MAX_ITERATIONS).fit(labelled)
 
+    curvature = f"sum(chance * (1 - chance)) + {_FACILITY_PRECISION}"
     offsets = (
         model.transform(labelled)
         .withColumn("chance", vector_to_array("probability")[1])
         .where("facility_id IS NOT NULL")
         .groupBy("facility_id")
-        .agg(F.expr("sum(label - chance) AS excess"), F.expr("sum(chance * (1 - chance)) AS weight"))
-        .selectExpr("facility_id", f"excess / (weight + {_FACILITY_PRECISION}) AS facility_offset")
+        .agg(F.expr(f"sum(label - chance) / ({curvature}) AS facility_offset"))
     )
     scored = model.transform(hasher.transform(payments)).select(
         *payments.columns, vector_to_array("rawPrediction")[1].alias("log_odds")

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverpay.conform.entries import live_with_timecard
 from silverpay.model.codes import IS_BILL_LINE
 from silverpay.operators.joins import lookup
+from silverpay.session import run_together
 from silverpay.sources.bronze import Bronze
 from silverpay.storage.scratch import materialize
 
@@ -26,7 +28,7 @@ _MAX_PREMIUM = 1.5
 def bill_rate_model(
     spark: SparkSession, bronze_path: str, train_before: date = date(2024, 10, 1)
 ) -> DataFrame:
-    """Learn bill rates from shifts before ``train_before``, and give later lines theirs to expect."""
+    """Learn bill rates from shifts before ``train_before``; give later lines an expected rate."""
     context = ("facility_id", "contract_id", *MARKET_LEVELS)
     lines = materialize(
         live_with_timecard(Bronze(spark, bronze_path), "payroll_details", *context)
@@ -45,36 +47,32 @@ def expect_rates(training: DataFrame, lines: DataFrame) -> DataFrame:
     the unit and the contract were billed as far as each has a history. Medians keep mistyped rates
     out. Contracts grow with the data, so every estimate stays in a DataFrame.
     """
-    median = F.expr("percentile_approx(ln(rate), 0.5, 1000) AS log_rate")
+    levels = [*MARKET_LEVELS, *PRICING_LEVELS]
     cells = materialize(
-        training.groupBy("line_item_type_id", *MARKET_LEVELS, *PRICING_LEVELS).agg(median)
-    )
-    usual = cells.groupBy("line_item_type_id").agg(
-        F.expr("percentile_approx(log_rate, 0.5) AS usual")
-    )
-    observed = f"greatest(-{_MAX_PREMIUM}, least({_MAX_PREMIUM}, log_rate - usual)) AS observed"
-    premiums = materialize(
-        lookup(cells, usual, "line_item_type_id", spread_by="contract_id, unit_id")
-        .where("usual IS NOT NULL")
-        .selectExpr(*MARKET_LEVELS, *PRICING_LEVELS, observed)
+        training.groupBy("line_item_type_id", *levels).agg(_median("ln(rate)").alias("log_rate"))
     )
+    usual = materialize(cells.groupBy("line_item_type_id").agg(_median("log_rate").alias("usual")))
+    observed = f"greatest(-{_MAX_PREMIUM}, least({_MAX_PREMIUM}, log_rate - usual))"
+    typed_cells = lookup(cells, usual, "line_item_type_id", spread_by="contract_id, unit_id")
+
+    def history(level: str) -> DataFrame:
+        """Written out, so that Spark knows which levels are small enough to broadcast."""
+        by_level = typed_cells.where("usual IS NOT NULL").groupBy(level)
+        return materialize(by_level.agg(F.expr(f"sum({observed}) AS sum"), F.expr("count(*) AS n")))
 
-    def with_estimate(rows: DataFrame, estimates: DataFrame, key: str) -> DataFrame:
-        return lookup(rows, estimates, key, spread_by="payroll_detail_id", usage=lines)
-
-    scored = with_estimate(lines, usual, "line_item_type_id").withColumn("premium", F.lit(0.0))
-    for level in (*MARKET_LEVELS, *PRICING_LEVELS):
-        history = premiums.groupBy(level).agg(
-            F.expr("sum(observed) AS observed"), F.expr("count(*) AS seen")
-        )
-        if level in MARKET_LEVELS:
-            moved = "premium + observed / (seen + 1)"
-        else:
-            moved = f"(observed + {PRICING_LEVELS[level]} * premium) / (seen + {PRICING_LEVELS[level]})"
-        scored = with_estimate(scored, history, level)
-        scored = scored.withColumn("premium", F.expr(f"coalesce({moved}, premium)"))
-        scored = scored.drop("observed", "seen")
-
-    overall = cells.agg(F.expr("coalesce(percentile_approx(log_rate, 0.5), 0)")).scalar()
-    expected = F.exp(F.round(F.coalesce("usual", overall) + F.col("premium"), 6))
+    histories = run_together(lines.sparkSession, *(partial(history, level) for level in levels))
+    look_up = partial(lookup, spread_by="payroll_detail_id", usage=lines)
+    scored = look_up(lines, usual, "line_item_type_id").withColumn("premium", F.lit(0.0))
+    for level, estimates in zip(levels, histories):
+        prior = PRICING_LEVELS.get(level)
+        moved = f"(sum + {prior} * premium) / (n + {prior})" if prior else "premium + sum / (n + 1)"
+        premium = F.expr(f"coalesce({moved}, premium)")
+        scored = look_up(scored, estimates, level).withColumn("premium", premium).drop("sum", "n")
+
+    base = F.coalesce("usual", cells.agg(_median("log_rate")).scalar(), F.lit(0.0))
+    expected = F.exp(F.round(base + F.col("premium"), 6))
     return scored.select(*lines.columns, expected.alias("expected_rate"))
+
+
+def _median(value: str) -> Column:
+    return F.expr(f"percentile_approx({value}, 0.5)")

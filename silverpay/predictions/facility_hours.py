@@ -48,7 +48,7 @@ def facility_hours_forecast(
 
 
 def forecast_weeks(weekly: DataFrame, horizon: int) -> DataFrame:
-    """Forecast weeks 0 and up from ``hours`` per ``facility_id`` and ``week``, negative in the past.
+    """Forecast weeks 0 and up from the ``hours`` of each ``facility_id`` and negative ``week``.
 
     One least-squares blend per week ahead is shared by all facilities, so that even a facility
     with a short history gains from how contracts usually run on and end.

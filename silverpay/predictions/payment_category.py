@@ -25,7 +25,7 @@ _SMOOTHING = 0.01
 def payment_category_model(
     spark: SparkSession, bronze_path: str, train_before: datetime = datetime(2024, 10, 1)
 ) -> DataFrame:
-    """Learn from typed payments created before ``train_before``; suggest a category for the rest."""
+    """Learn categories from payments created before ``train_before``; suggest them for the rest."""
     bronze = Bronze(spark, bronze_path)
     commented = bronze.live("other_payments").where(has_text("comments"))
     teaches = (F.col("created_at") < moment(train_before)) & F.col("pay_category").isNotNull()

@@ -27,11 +27,12 @@ def calendar_coverage_faults(spark: SparkSession, bronze_path: str) -> DataFrame
         .selectExpr("explode(days) AS day", "true AS in_span", "0 AS records")
     )
     worked = (
-        bronze.current(source).where("shift_date IS NOT NULL").selectExpr("shift_date", "false", "1")
+        bronze.current(source).selectExpr("shift_date AS day", "false AS in_span", "1 AS records")
         for source in FACT_SOURCES
     )
     days = (
         reduce(DataFrame.union, worked, span)
+        .where("day IS NOT NULL")
         .groupBy("day")
         .agg(F.expr("bool_or(in_span) AS in_span"), F.expr("sum(records) AS records"))
     )

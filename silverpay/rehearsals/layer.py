@@ -66,7 +66,7 @@ def silver_refresh_all(spark: SparkSession, bronze_path: str, runs: Runs = RUNS)
 
 
 def silver_full_reload(spark: SparkSession, bronze_path: str, runs: Runs = RUNS) -> DataFrame:
-    """Load facts and spine, reload them later, and show that the remaining entries kept their id."""
+    """Load facts and spine, reload them later, and show that remaining entries kept their id."""
     bronze, silver = Bronze(spark, bronze_path).only(*FACT_SOURCES), scratch_store(spark)
     spines = runs.play(bronze, silver, SPINE, lambda seen, time: full_reload(seen, silver, time))
     return (

@@ -43,7 +43,9 @@ def pay_details_load(
         silver.read(PAY_DETAILS.name)
         .join(silver.read(SPINE.name), "pay_bill_id")
         .join(entries, ENTRY_KEY)
-        .selectExpr(*ENTRY_KEY, "pay_bill_id", "date(processed_at) AS processed_date", "pull_week_id")
+        .selectExpr(
+            *ENTRY_KEY, "pay_bill_id", "date(processed_at) AS processed_date", "pull_week_id"
+        )
     )
 
 
@@ -53,9 +55,10 @@ def pay_details_refresh(spark: SparkSession, bronze_path: str, runs: Runs = RUNS
     first, final = runs.play(
         bronze, silver, PAY_DETAILS, lambda seen, time: _load_pay_details(seen, silver, time)
     )
+    first_weeks = first.selectExpr("pay_bill_id", "pull_week_id AS first_week_id")
     return (
         final.join(silver.read(SPINE.name), "pay_bill_id")
-        .join(first.selectExpr("pay_bill_id", "pull_week_id AS first_week_id"), "pay_bill_id", "left")
+        .join(first_weeks, "pay_bill_id", "left")
         .select(*ENTRY_KEY, "first_week_id", "pull_week_id", "etl_created", "etl_modified")
     )
 

@@ -95,7 +95,8 @@ def stream_other_payments_split(spark: SparkSession, bronze_path: str) -> DataFr
     """Feed the pay fact and the bill fact from one stream, and return the rows of both."""
     writer = partial(loads.payment_writer, clock=lambda: RUNS.second)
     store = replay(Bronze(spark, bronze_path), ["other_payments"], writer)
-    pay, bill = (store.read(t.name) for t in (tables.OTHER_PAYMENTS_PAY, tables.OTHER_PAYMENTS_BILL))
+    pay = store.read(tables.OTHER_PAYMENTS_PAY.name)
+    bill = store.read(tables.OTHER_PAYMENTS_BILL.name)
     return pay.unionByName(bill).select(
         "pay_bill_type",
         "other_payment_id",

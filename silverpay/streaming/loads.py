@@ -17,14 +17,15 @@ from silverpay.loads.facts import (
     PAY_SIDES,
     PAYROLL_DETAILS,
     Fact,
-    fact_rows,
     merged_fact,
+    with_ids,
 )
 from silverpay.loads.spine import ENTRY_KEY, extend_spine
 from silverpay.model import tables
 from silverpay.model.codes import PAYROLL_LINE
 from silverpay.model.spec import Field, Table
 from silverpay.operators.inserts import open_table
+from silverpay.operators.joins import narrowed
 from silverpay.operators.merge import IS_NEWER, merged
 from silverpay.operators.versions import latest_versions
 from silverpay.session import run_together
@@ -76,7 +77,9 @@ def payment_writer(silver: TableStore, payments: DataFrame, clock: Clock) -> Dat
     """Keep the pay fact and the bill fact at each payment's highest version."""
     written = (PAY_SIDES.table, BILL_SIDES.table, PAYMENT_VERSIONS, tables.COMMENTS)
     names = [open_table(silver, table).name for table in written]
-    return batch_writer(payments, lambda rows: apply_payments(silver, rows, clock()), silver, *names)
+    return batch_writer(
+        payments, lambda batch: apply_payments(silver, batch, clock()), silver, *names
+    )
 
 
 def apply_lines(silver: TableStore, batch: DataFrame, load_time: datetime) -> None:
@@ -94,13 +97,15 @@ def apply_payments(silver: TableStore, batch: DataFrame, load_time: datetime) ->
     """
     key = PAYMENT_VERSIONS.key
     noted = open_table(silver, PAYMENT_VERSIONS)
+    known = narrowed(noted.rows().selectExpr(key, "row_version AS noted_version"), batch, [key])
     newest = (
         latest_versions(batch, key)
-        .join(noted.rows().selectExpr(key, "row_version AS noted_version"), key, "left")
+        .join(known, key, "left")
         .where("noted_version IS NULL OR row_version >= noted_version")
     )
     with cached(newest) as payments:
-        versions = payments.select(key, "row_version", month_of("created_at").alias("created_month"))
+        versions = payments.withColumn("created_month", month_of("created_at"))
+        versions = versions.select(*PAYMENT_VERSIONS.columns)
         run_together(
             silver.spark,
             lambda: silver.publish(merged(noted, PAYMENT_VERSIONS, versions, replace_if=IS_NEWER)),
@@ -111,5 +116,5 @@ def apply_payments(silver: TableStore, batch: DataFrame, load_time: datetime) ->
 
 
 def _merge(silver: TableStore, fact: Fact, records: DataFrame, load_time: datetime) -> None:
-    rows = fact_rows(silver, fact, records, load_time)
+    rows = with_ids(silver, fact, fact.typed(records), load_time)
     silver.publish(merged_fact(open_table(silver, fact.table), fact, rows))

@@ -21,6 +21,7 @@ from silverpay.model.codes import IS_PAY_OR_BILL_LINE
 from silverpay.model.spec import Field, Table
 from silverpay.model.tables import WORK_WEEKS
 from silverpay.operators.inserts import open_table
+from silverpay.operators.joins import narrowed
 from silverpay.operators.merge import IS_NEWER, merged
 from silverpay.operators.versions import latest_versions
 from silverpay.storage.snapshot import Snapshot
@@ -102,13 +103,14 @@ def landing_monitor_writer(
     """Count deliveries, replayed copies and late versions per day of the source change."""
     store.create(LANDING_COUNTS, _LANDING_COLUMNS)
     store.create(LANDED_VERSIONS, _VERSION_COLUMNS, partition_by="change_month")
+    allowance = f"INTERVAL {late_after.total_seconds()} SECONDS"
     deliveries = lines.select(
         "payroll_detail_id",
         "row_version",
         "landed_at",
         F.expr("CAST(changed_at AS date) AS change_date"),
         month_of("changed_at").alias("change_month"),
-        F.expr(f"landed_at - changed_at > INTERVAL {late_after.total_seconds()} SECONDS AS is_late"),
+        F.expr(f"landed_at - changed_at > {allowance} AS is_late"),
     )
     return batch_writer(deliveries, partial(_apply_deliveries, store), store, LANDED_VERSIONS)
 
@@ -149,7 +151,8 @@ def _apply_deliveries(store: TableStore, batch: DataFrame) -> None:
     months = [month for (month,) in batch.select("change_month").distinct().collect()]
     identity = ["payroll_detail_id", "row_version"]
     versions = batch.drop("landed_at").distinct()
-    new = seen.write(versions.join(seen.partitions(months).rows(), identity, "left_anti"), identity)
+    known = narrowed(seen.partitions(months).rows(), batch, identity)
+    new = seen.write(versions.join(known, identity, "left_anti"), sort_by=identity)
 
     delivered = batch.selectExpr(
         "change_date", "1 AS delivered_rows", "1 AS replayed_rows", "landed_at AS last_landed_at"

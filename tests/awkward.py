@@ -23,7 +23,7 @@ TEXTS = [
     *("夜勤", "ok 😀", "\uffee", 'say "hi"', '"', "a,b", "back\\slash\\", "two\r\nlines", "#1"),
     *("x" * 888, "x" * 889, "x" * 888 + " ", "😀" * 888, "😀" * 889, " " * 900, "y" * 20_000),
 ]
-LABELS = ["Regular", "Regular", "Overtime", "regular ", "", "E1", "L" * 21, "W" * 50 + " ", "D" * 101]
+LABELS = ["Regular", "Regular", "Overtime", "regular ", "", "L" * 21, "W" * 50 + " ", "D" * 101]
 
 _WIDE_IDS = [-(2**63) + 1, -(2**31) - 1, -5, 0, 2**31 - 1, 2**31, 2**63 - 1]
 _TIMECARD_IDS = [*_WIDE_IDS, *range(1, 34)]
@@ -57,7 +57,7 @@ def write_awkward_tables(folder, seed=7):
 
 
 def _versions(dice, source, ids):
-    """Each record gets a few versions, some as copies, and now and then a twin under the next id."""
+    """A few versions per record, some as copies, and now and then a twin under the next id."""
     columns, rows, state = content_columns(source), [], {}
     for id_ in ids:
         if not state or dice.random() > 0.1:

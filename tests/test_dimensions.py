@@ -38,8 +38,10 @@ def test_code_lists_get_their_rows_and_load_date(silver):
         (1, "OtherPayments Pay Side", JAN.date()),
         (2, "OtherPayments Bill Side", JAN.date()),
     ]
-    flags = tuples(silver.read("record_types"), "record_type", "is_pay", "is_bill", "is_intercompany")
-    assert flags == [(1, 1, 0, 0), (2, 1, 0, 0), (3, 0, 1, 0), (4, 1, 0, 1), (5, 0, 1, 1), (6, 1, 1, 0)]
+    kinds = silver.read("record_types")
+    assert tuples(kinds.where("is_pay"), "record_type") == [(1,), (2,), (4,), (6,)]
+    assert tuples(kinds.where("is_bill"), "record_type") == [(3,), (5,), (6,)]
+    assert tuples(kinds.where("is_intercompany"), "record_type") == [(4,), (5,)]
     names = [name for (_, name) in tuples(silver.read("status_types"))]
     assert names == ["TimeCard", "Expenses", "Invoice", "Reverse Invoice", "Manual"]
 
@@ -101,7 +103,7 @@ def test_comments_compare_exactly_and_overlong_ones_are_kept_whole_aside(landing
     landing.add("other_payments", {"id": 1, "comments": "abc"}, {"id": 2, "comments": "x" * 889})
     refresh_comments(landing.bronze, silver)
     stored = silver.read("comments")
-    assert {text for (text,) in tuples(stored, "comments")} == {"Abc", "abc", "abc ", "\t", texts[8]}
+    assert {row.comments for row in stored.collect()} == {"Abc", "abc", "abc ", "\t", texts[8]}
     assert tuples(stored, "comment_id", "length(comment_hash)") == [(n, 32) for n in range(1, 6)]
     assert tuples(silver.read("comments_findings"), "comments") == [("x" * 889,)]
 
@@ -118,7 +120,8 @@ def test_a_comment_landing_at_the_very_time_of_the_last_load_is_found(landing, s
     for number, text in enumerate(["first", "second"]):
         landing.add("payroll_details", {"id": number, "comments": text}, at=JAN)
         refresh_comments(landing.bronze, silver)
-    assert tuples(silver.read("comments"), "comment_id", "comments") == [(1, "first"), (2, "second")]
+    stored = tuples(silver.read("comments"), "comment_id", "comments")
+    assert stored == [(1, "first"), (2, "second")]
 
 
 @pytest.mark.parametrize("table", REFRESH_JOBS, ids=lambda table: table.name)

@@ -66,7 +66,8 @@ def test_working_clinicians_are_within_five_percent_at_every_grain(spark, tables
 def test_rate_quantiles_occur_in_their_group_at_nearly_the_right_rank(spark, tables):
     rated = """
         SELECT record_type, line_item_type_id, list(rate) FROM live_lines
-        WHERE record_type IN (1, 2, 3) AND line_item_type_id NOTNULL AND rate NOTNULL GROUP BY ALL"""
+        WHERE record_type IN (1, 2, 3) AND line_item_type_id NOTNULL AND rate NOTNULL
+        GROUP BY ALL"""
     groups = {(kind, type_id): rates for kind, type_id, rates in select(tables, rated)}
     found = approx_rate_quantiles(spark, tables).collect()
     assert {row[:2]: row.line_count for row in found} == {k: len(v) for k, v in groups.items()}

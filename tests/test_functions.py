@@ -13,7 +13,8 @@ from silverpay.functions.text import content_hash, fingerprint, fold_case, has_t
 
 def evaluate(spark, kind, values, column):
     rows = literal_rows(spark, {"text": "string"}, [(value,) for value in values])
-    return [found for (found,) in rows.selectExpr(f"CAST(text AS {kind}) x").select(column).collect()]
+    typed = rows.selectExpr(f"CAST(text AS {kind}) AS x")
+    return [found for (found,) in typed.select(column).collect()]
 
 
 def test_halves_go_away_from_zero(spark):

@@ -59,11 +59,11 @@ def shrunk(landing, silver):
 
 
 def test_every_stored_surrogate_id_finds_its_row_and_no_key_repeats(refreshed):
-    broken = {rule for (rule,) in tuples(integrity_report(refreshed).where("violations > 0"), "rule")}
-    source_faults = ("timecard_id is not", "record_type is not", "characters")
-    assert broken and all(
-        rule.startswith("week_id") or any(fault in rule for fault in source_faults) for rule in broken
-    )
+    report = dict(integrity_report(refreshed).groupBy("rule").sum("violations").collect())
+    surrogates = ("pay_bill_id", "pay_bill_status_id", "line_type_id", "comment_id")
+    ours = [rule for rule in report if rule.startswith(surrogates) or "repeated" in rule]
+    assert "comment_id is not in comments" in ours
+    assert not any(report[rule] for rule in report if rule in ours or rule.endswith("is null"))
 
 
 def test_the_run_log_names_each_completed_table_once_per_run(refreshed):
@@ -111,7 +111,8 @@ def test_a_restart_takes_in_rows_that_landed_during_the_stop(landing, silver):
 
 
 def test_pull_weeks_follow_reprocessing_and_late_calendar_weeks(landing, shrunk):
-    landing.add("payroll_details", {"id": 5, "row_version": 2, "processed_at": "2024-01-09"}, at=FEB)
+    reprocessed = {"id": 5, "row_version": 2, "processed_at": "2024-01-09"}
+    landing.add("payroll_details", reprocessed, at=FEB)
     refresh_all(landing.bronze, shrunk, FEB)
     assert shrunk.snapshot("pay_details").partitions([1]).is_empty
     landing.add("work_week_dates", week(2, "2024-01-08", "2024-01-14"), at=MAR)
@@ -150,7 +151,8 @@ def test_a_rebuild_moves_pay_details_even_across_a_stop(landing, shrunk):
 
     drop_and_rebuild(landing.bronze, shrunk, FEB)
     assert shrunk.exists("facilities")
-    assert tuples(shrunk.read(ID_MAP)) == [(0, -1, None, 1), (0, 5, 1, 2), (1, 5, 2, 3), (2, 5, 3, None)]
+    moves = tuples(shrunk.read(ID_MAP))
+    assert moves == [(0, -1, None, 1), (0, 5, 1, 2), (1, 5, 2, 3), (2, 5, 3, None)]
     assert pull_weeks(shrunk) == [(2, 0, 5, 1), (3, 1, 5, None)]
     assert tuples(shrunk.read("pay_details_findings"), "pay_bill_id") == [(3,)]
     refresh_all(landing.bronze, shrunk, MAR)
@@ -208,7 +210,8 @@ def test_the_integrity_report_counts_what_the_source_gets_wrong(spark, awkward_d
                count(*) FILTER (record_type NOT BETWEEN 1 AND 6)
                    AS "record_type is not in record_types",
                count(*) FILTER (length(processed_by) > 450) AS "processed_by is over 450 characters"
-        FROM (SELECT DISTINCT ON (payroll_detail_id) * FROM payroll_details ORDER BY row_version DESC)
+        FROM (SELECT DISTINCT ON (payroll_detail_id) *
+              FROM payroll_details ORDER BY row_version DESC)
         """,
     ).to_pylist()
     found = dict(tuples(report, "rule", "violations"))
@@ -220,7 +223,8 @@ def test_the_command_line_loads_and_reports(spark, landing, silver, tmp_path, ca
     folders = ["--bronze", landing.path, "--silver", silver.root.url()]
     main(["refresh", *folders, "--load-time", "2024-02-01"])
     main(["reconcile", *folders, "--out", str(tmp_path / "out")])
-    assert tuples(spark.read.parquet(str(tmp_path / "out")), "matching", "silver_amount") == [(1, 4)]
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert tuples(written, "matching", "silver_amount") == [(1, 4)]
     main(["query", "validity_flag_profile", "--bronze", landing.path])
     main(["list"])
     printed = capsys.readouterr().out

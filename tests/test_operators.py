@@ -46,7 +46,8 @@ def test_a_lookup_spreads_a_crowded_key_and_the_nulls(spark, at_scale):
     rows = spark.range(300_000).selectExpr("id", "array(7, NULL, id)[int(id % 3)] AS k")
     dimension = spark.range(200_000).selectExpr("id AS k", "-id AS v")
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
-        plain, spread = rows.join(dimension, "k", "left"), lookup(rows, dimension, "k", spread_by="id")
+        plain = rows.join(dimension, "k", "left")
+        spread = lookup(rows, dimension, "k", spread_by="id")
         assert largest_share(plain) > 0.33 and largest_share(spread) < 0.12
     assert spread.count() == 300_000 and spread.exceptAll(plain).isEmpty()
 
@@ -61,6 +62,14 @@ def test_a_lookup_is_right_even_if_its_usage_misleads(spark, at_scale, monkeypat
     assert tuples(found) == tuples(rows.join(dimension, "k", "left"))
 
 
+def test_few_rows_are_looked_up_without_shuffling_a_large_dimension(spark):
+    rows = integers(spark, "id k", [(1, 5), (2, 5), (3, None), (4, -1)])
+    dimension = spark.range(3_000_000).selectExpr("id AS k", "-id AS v")
+    found = lookup(rows, dimension, "k", spread_by="id")
+    assert "BroadcastHashJoin [k], [k], LeftSemi" in plan_of(found)
+    assert tuples(found, "id", "v") == [(1, -5), (2, -5), (3, None), (4, None)]
+
+
 def test_a_list_is_broadcast_only_while_it_is_small(spark, at_scale):
     assert "BroadcastHashJoin" in plan_of(join_list(spark.range(9), spark.range(9), "id"))
     assert "Broadcast" not in plan_of(join_list(spark.range(9), spark.range(10**9), "id"))
@@ -72,13 +81,15 @@ def test_numbers_follow_the_keys_however_rows_are_split(spark, at_scale, partiti
     ids = {-(2**63), 2**63 - 1, *range(-50, 300), *(dice.getrandbits(62) for _ in range(100))}
     keys = sorted((kind, id_) for id_ in ids for kind in (0, 2))
     rows = integers(spark, "kind id", dice.sample(keys, len(keys))).repartition(partitions)
-    found = number_rows(rows, ["kind", "id"], "n", after=2**40)
+    found, last = number_rows(rows, ["kind", "id"], "n", after=2**40)
+    assert last == 2**40 + len(keys)
     assert tuples(found) == [(*key, 2**40 + place) for place, key in enumerate(keys, start=1)]
     assert largest_share(found) < 0.3
 
 
 def test_numbering_nothing(spark):
-    assert number_rows(spark.range(5).where("id < 0"), ["id"], "n").count() == 0
+    found, last = number_rows(spark.range(5).where("id < 0"), ["id"], "n", after=9)
+    assert (found.count(), last) == (0, 9)
 
 
 @pytest.mark.parametrize("crowded", [False, True])

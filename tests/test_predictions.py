@@ -121,7 +121,8 @@ def test_models_answer_with_nothing_to_learn_from(spark, landing):
 
 
 def test_a_suggestion_depends_on_the_words_alone_in_any_case(spark, landing):
-    landing.add("payment_types", {"id": 1, "pay_category": "Meals"}, {"id": 2, "pay_category": "Rent"})
+    landing.add("payment_types", {"id": 1, "pay_category": "Meals"})
+    landing.add("payment_types", {"id": 2, "pay_category": "Rent"})
     payments = [
         (OLD, 1, "lunch money"),
         (OLD, 2, "hotel money"),
@@ -141,6 +142,6 @@ def test_a_suggestion_depends_on_the_words_alone_in_any_case(spark, landing):
 def test_expected_rates_ignore_mistyped_and_held_out_rates(spark, landing):
     rates = [(OLD, "80"), (OLD, "80"), (OLD, "8000"), (NEW, "5"), (NEW, "9000")]
     usual = {"record_type": 3, "line_item_type_id": 1}
-    lines = ({"id": n, "shift_date": day, "rate": rate, **usual} for n, (day, rate) in enumerate(rates))
-    landing.add("payroll_details", *lines)
+    for id_, (day, rate) in enumerate(rates):
+        landing.add("payroll_details", {"id": id_, "shift_date": day, "rate": rate, **usual})
     assert tuples(bill_rate_model(spark, landing.path), "round(expected_rate)") == [(80,), (80,)]

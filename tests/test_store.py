@@ -71,7 +71,8 @@ def test_partitions_are_read_and_replaced_alone(spark, silver):
     rows = spark.range(6).selectExpr("id", "nullif(id DIV 2 - 1, 1) AS week")
     stored = silver.publish(stored.write(rows))
     assert tuples(stored.partitions([None, -1]).rows(), "id") == [(0,), (1,), (4,), (5,)]
-    assert "PartitionFilters: [isnotnull(week), (week = 0)]" in plan_of(stored.rows().where("week = 0"))
+    one_week = stored.rows().where("week = 0")
+    assert "PartitionFilters: [isnotnull(week), (week = 0)]" in plan_of(one_week)
 
     written = stored.write(spark.range(9, 10).selectExpr("id", "0 AS week"))
     silver.publish(stored.minus(stored.partitions([0])).plus(written))
