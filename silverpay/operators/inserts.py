@@ -45,10 +45,12 @@ def with_missing(stored: Snapshot, table: Table, candidates: DataFrame) -> Snaps
     """
     known = narrowed(stored.rows().select(table.source_key), candidates, table.source_key)
     missing = candidates.join(known, table.source_key, "left_anti")
-    if table.natural_key:
-        missing, last = number_rows(missing, table.natural_key, table.key, _last_id(stored, table))
-        stored = stored.with_properties(last_id=last)
-    return with_rows(stored, table, missing)
+    if not table.natural_key:
+        return with_rows(stored, table, missing)
+    handed_out = _last_id(stored, table)
+    numbered, last_id = number_rows(missing, table.natural_key, table.key, after=handed_out)
+    stored = stored.with_properties(last_id=last_id)
+    return stored if last_id == handed_out else with_rows(stored, table, numbered)
 
 
 def insert_missing(

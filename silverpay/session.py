@@ -13,6 +13,11 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Id columns compress so well that the usual 1 MB would leave most cores idle on a small load.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A refresh or a stream repeats a few hundred small plans; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
