@@ -66,16 +66,8 @@ def refresh_fact(bronze: Bronze, silver: TableStore, fact: Fact, load_time: date
     """
     stored, key = open_table(silver, fact.table), fact.table.key
     progress = _progress(bronze, silver, fact)
-    mark = stored.properties.get("landed_through")
-    rows, due = fact.typed(bronze.table(fact.source)), landed_since(mark)
-    for dimension in _lists_of(fact) if mark else []:
-        added = silver.written_since(dimension.name, stored.properties["inputs"][dimension.name])
-        if not added.is_empty:
-            flags = added.rows().selectExpr(*dimension.natural_key, f"true AS in_{dimension.name}")
-            rows = join_list(rows, flags, dimension.source_key)
-            due |= F.col(f"in_{dimension.name}")
-
-    if mark and fact.absent_if != "false":
+    rows, due = _due(silver, fact, fact.typed(bronze.table(fact.source)), stored.properties)
+    if fact.absent_if != "false" and stored.properties.get("landed_through"):
         # An absent side has no stored version to fend off an older one that lands late.
         records = latest_versions_where(rows, key, due)
     else:
@@ -131,14 +123,12 @@ def with_ids(
     ``usage`` may give the rows that the records were picked from, in which stock comments are
     cheaper to count.
     """
-    ids = []
-    for dimension in _lists_of(fact):
-        rows = join_list(rows, _id_map(silver, dimension), dimension.source_key)
-        ids.append(dimension.key)
     if tables.COMMENTS in dimensions_of(fact):
         texts = _id_map(silver, tables.COMMENTS)
         rows = lookup_in_place(rows, texts, "comment_hash", row_id=fact.table.key, usage=usage)
-        ids.append(tables.COMMENTS.key)
+    for dimension in _lists_of(fact):
+        rows = join_list(rows, _id_map(silver, dimension), dimension.source_key)
+    ids = [dimension.key for dimension in dimensions_of(fact)]
     return with_defaults(rows, fact.table, load_time).withColumns(
         {"fingerprint": fingerprint(["fingerprint", *ids]), "is_absent": F.expr(fact.absent_if)}
     )
@@ -179,6 +169,20 @@ def _id_map(silver: TableStore, dimension: Table) -> DataFrame:
     return open_table(silver, dimension).rows().selectExpr(*dimension.natural_key, dimension.key)
 
 
+def _due(
+    silver: TableStore, fact: Fact, rows: DataFrame, progress: dict[str, Any]
+) -> tuple[DataFrame, Column]:
+    """The typed rows, and a condition on them for those that a table with this progress needs."""
+    due = landed_since(progress.get("landed_through"))
+    for dimension in _lists_of(fact) if "inputs" in progress else []:
+        added = silver.written_since(dimension.name, progress["inputs"][dimension.name])
+        if not added.is_empty:
+            flags = added.rows().selectExpr(*dimension.natural_key, f"true AS in_{dimension.name}")
+            rows = join_list(rows, flags, dimension.source_key)
+            due |= F.col(f"in_{dimension.name}")
+    return rows, due
+
+
 def _progress(bronze: Bronze, silver: TableStore, fact: Fact) -> dict[str, Any]:
     """What a table has taken in once it is up to date with this bronze and these dimensions."""
     return {

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from silverpay.storage.scratch import cached
+
 # The largest lookup list, by Spark's estimate of its bytes, that is sent to every executor.
 LIST_BROADCAST_BYTES = 8 << 20
 
@@ -48,6 +51,21 @@ def narrowed(table: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFr
     return table.join(wanted, list(keys), "left_semi")
 
 
+@contextmanager
+def sized(rows: DataFrame, against: DataFrame) -> Iterator[DataFrame]:
+    """Cache and count rows for a block, if the table they are to meet is too large to broadcast.
+
+    Only counting tells Spark how few rows some filters and joins have left, and so lets
+    ``narrowed`` spare the table its shuffle.
+    """
+    if spark_will_broadcast(against):
+        yield rows
+        return
+    with cached(rows):
+        rows.count()
+        yield rows
+
+
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that hold more than one slice of rows, with their ``count``."""
     return rows.groupBy(*keys).count().where(f"count > {ROWS_PER_SLICE}")

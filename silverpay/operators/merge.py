@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silverpay.model.spec import Table
 from silverpay.operators.inserts import with_rows
-from silverpay.operators.joins import narrowed, spark_will_broadcast
+from silverpay.operators.joins import narrowed, sized
 from silverpay.storage.scratch import cached
 from silverpay.storage.snapshot import FILE_TAG, Snapshot
 
@@ -39,30 +38,27 @@ def merged(
         return with_rows(stored, table, incoming.alias("new").where(f"NOT ({remove_if})"))
 
     key, old = table.key, stored.rows().selectExpr("*", f"{FILE_TAG} AS _file")
-    known = f"old.{key} IS NOT NULL"
+    same_key, known = f"new.{key} = old.{key}", f"old.{key} IS NOT NULL"
     values = {name: f"new.{name}" for name in table.columns}
     for name, value in (on_replace or {}).items():
         values[name] = f"IF({known}, {value}, new.{name})"
+    # A column that was added to the stored table keeps its value.
+    values |= {f"`{name}`": f"old.`{name}`" for name in stored.columns if name not in values}
 
-    with ExitStack() as caches:
-        if not spark_will_broadcast(old):
-            # Only counting tells Spark how few rows are left after the filters and lookups.
-            incoming = caches.enter_context(cached(incoming))
-            if incoming.count() == 0:
-                return stored
-            old = narrowed(old, incoming, [key])
+    with sized(incoming, against=old):
         changes = (
             incoming.alias("new")
-            .join(old.alias("old"), F.expr(f"new.{key} = old.{key}"), "left")
+            .join(narrowed(old, incoming, [key]).alias("old"), F.expr(same_key), "left")
             .where(f"IF({known}, {replace_if}, NOT ({remove_if}))")
             .selectExpr(
-                *(f"{values.get(name, f'old.`{name}`')} AS `{name}`" for name in stored.columns),
+                *(f"{value} AS {name}" for name, value in values.items()),
                 f"{remove_if} AS _removed",
                 f"old.{stored.partition_by} AS _partition",
                 "old._file",
             )
         )
-        return _rewritten(stored, table, caches.enter_context(cached(changes)))
+        with cached(changes):
+            return _rewritten(stored, table, changes)
 
 
 def _rewritten(stored: Snapshot, table: Table, changes: DataFrame) -> Snapshot:

@@ -18,20 +18,27 @@ _TYPE_LABELS = ("description", "pay_category", "bill_category")
 
 
 def pay_bill_ledger(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """Number bronze's current entries in a scratch spine, and read that back as a ledger."""
+    """Number bronze's current entries in a scratch spine, and read that back as a ledger.
+
+    The job fails if a spine entry finds no fact row, or several.
+    """
     bronze, silver = Bronze(spark, bronze_path), scratch_store(spark)
     entries = current_entries(bronze)
     extend_spine(silver, entries)
-    return decode_spine(
+    ledger = decode_spine(
         silver.read(tables.SPINE.name),
         with_line_type(entries, bronze, *_TYPE_LABELS),
         bronze.current("timecards"),
         bronze.table("facilities"),
-    ).drop("pay_bill_id")
+    )
+    return require_one_fact_row(ledger).drop("pay_bill_id", "fact_rows")
 
 
 def stored_ledger(silver: TableStore) -> DataFrame:
-    """The ledger of a stored layer, with each entry's lasting ``pay_bill_id``."""
+    """The ledger of a stored layer, with each entry's lasting ``pay_bill_id``.
+
+    ``fact_rows`` is 0 for an entry whose row a backfill or stream has removed.
+    """
     line_types = silver.read(tables.LINE_TYPES.name).select("line_type_id", *_TYPE_LABELS)
     return decode_spine(
         silver.read(tables.SPINE.name),
@@ -44,10 +51,7 @@ def stored_ledger(silver: TableStore) -> DataFrame:
 def decode_spine(
     spine: DataFrame, entries: DataFrame, timecards: DataFrame, facilities: DataFrame
 ) -> DataFrame:
-    """One row per spine entry. The job fails if one finds no fact row or several.
-
-    Any other lookup that fails gives nulls.
-    """
+    """Each spine entry with its details and its number of ``fact_rows``. Lookups may give null."""
     intercompany = f"""
         CASE WHEN record_type IN ({codes.INTERCOMPANY_PAY}, {codes.INTERCOMPANY_BILL}) THEN true
              WHEN record_type = {codes.ORDINARY} THEN false END"""
@@ -63,7 +67,10 @@ def decode_spine(
     def by_side(pay: str, bill: str) -> str:
         return f"CASE WHEN {codes.IS_PAY_LINE} THEN {pay} WHEN {codes.IS_BILL_LINE} THEN {bill} END"
 
-    found = _with_one_fact_row(spine, entries)
+    # Matches are counted in the join's own partitions, without a further shuffle.
+    found = spine.join(entries.withColumn("is_fact", F.lit(True)), ENTRY_KEY, "left").withColumn(
+        "fact_rows", F.expr(f"count(is_fact) OVER (PARTITION BY {', '.join(ENTRY_KEY)})")
+    )
     return lookup(found, headers, "timecard_id", spread_by="source_id", usage=entries).selectExpr(
         "pay_bill_id",
         *ENTRY_KEY,
@@ -77,15 +84,11 @@ def decode_spine(
         "facility_id",
         "is_intercompany",
         "facility_name",
+        "fact_rows",
     )
 
 
-def _with_one_fact_row(spine: DataFrame, entries: DataFrame) -> DataFrame:
-    """Join spine and facts, counting matches in the join's own partitions at no further shuffle."""
-    matches = f"count(is_fact) OVER (PARTITION BY {', '.join(ENTRY_KEY)})"
-    complaint = "concat('spine entry ', pay_bill_id, ' finds ', matches, ' fact rows')"
-    return (
-        spine.join(entries.withColumn("is_fact", F.lit(True)), ENTRY_KEY, "left")
-        .withColumn("matches", F.expr(matches))
-        .where(f"IF(matches = 1, true, raise_error({complaint}))")
-    )
+def require_one_fact_row(ledger: DataFrame) -> DataFrame:
+    """The same ledger, failing as it is read if an entry does not have exactly one fact row."""
+    complaint = "concat('spine entry ', pay_bill_id, ' finds ', fact_rows, ' fact rows')"
+    return ledger.where(f"IF(fact_rows = 1, true, raise_error({complaint}))")

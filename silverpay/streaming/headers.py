@@ -11,7 +11,7 @@ from silverpay.functions.dates import month_of
 from silverpay.functions.money import MONEY, cents
 from silverpay.model.spec import Field, Table
 from silverpay.operators.inserts import open_table
-from silverpay.operators.joins import lookup
+from silverpay.operators.joins import lookup, sized
 from silverpay.operators.merge import IS_NEWER, merged
 from silverpay.operators.versions import latest_versions
 from silverpay.storage.store import TableStore
@@ -81,15 +81,11 @@ def _apply_header_join(store: TableStore, batch: DataFrame) -> None:
     outdated = lookup(stored.rows(), news, "timecard_id", spread_by="payroll_detail_id").where(
         "arrived_version IS NOT NULL AND (timecard_version >= arrived_version) IS NOT TRUE"
     )
-    due = batch.where("payroll_detail_id IS NOT NULL").select(_LINE_COLUMNS)
-    due = due.union(outdated.select(_LINE_COLUMNS))
-    joined = lookup(
-        latest_versions(due, "payroll_detail_id"),
-        headers.rows().drop("month").withColumnRenamed("row_version", "timecard_version"),
-        "timecard_id",
-        spread_by="payroll_detail_id",
-        usage=batch.select("timecard_id").union(stored.rows().select("timecard_id")),
-    )
+    lines = batch.where("payroll_detail_id IS NOT NULL").select(_LINE_COLUMNS)
+    due = latest_versions(lines.union(outdated.select(_LINE_COLUMNS)), "payroll_detail_id")
+    current = headers.rows().drop("month").withColumnRenamed("row_version", "timecard_version")
     other_header = "new.timecard_version IS DISTINCT FROM old.timecard_version"
     replace_if = f"{IS_NEWER} OR (new.row_version = old.row_version AND {other_header})"
-    store.publish(merged(stored, LINES_WITH_HEADERS, joined, replace_if=replace_if))
+    with sized(due, against=current):
+        joined = lookup(due, current, "timecard_id", spread_by="payroll_detail_id")
+        store.publish(merged(stored, LINES_WITH_HEADERS, joined, replace_if=replace_if))

@@ -12,7 +12,7 @@ from silverpay.plans.refresh import REFRESHED_TABLES, read_run_log, refresh_all
 from silverpay.plans.reload import ID_MAP, drop_and_rebuild, drop_layer, full_reload
 from silverpay.rehearsals import silver_integrity_report, silver_schema_catalog
 from silverpay.rehearsals.runs import RUNS, Stopped, StoppingStore
-from silverpay.reports.ledger import stored_ledger
+from silverpay.reports.ledger import require_one_fact_row, stored_ledger
 from silverpay.sources.bronze import Bronze
 from silverpay.statements import statement
 from silverpay.storage.store import TableStore
@@ -83,15 +83,17 @@ def test_a_further_refresh_and_build_change_nothing(spark, awkward_dir, refreshe
 def test_the_stored_ledger_holds_every_current_entry_as_the_source_has_it(awkward_dir, refreshed):
     expected = run_sql(awkward_dir, statement("reports/pay_bill_ledger"))
     key = ["pay_bill_type", "source_id"]
-    found = stored_ledger(refreshed).drop("pay_bill_id").toArrow()
+    found = require_one_fact_row(stored_ledger(refreshed)).select(expected.column_names).toArrow()
     assert_same(found.join(expected.select(key), key, join_type="left semi"), expected)
 
 
 def test_the_ledger_fails_on_a_spine_entry_without_a_fact(spark, landing, shrunk):
     shrunk.save("facilities", landing.bronze.table("facilities"))
     extend_spine(shrunk, spark.sql("SELECT 0S AS pay_bill_type, 77L AS source_id"))
+    ledger = stored_ledger(shrunk)
+    assert tuples(ledger, "pay_bill_id", "fact_rows") == [(1, 1), (2, 1), (3, 1), (4, 0)]
     with pytest.raises(Exception, match="spine entry 4 finds 0 fact rows"):
-        stored_ledger(shrunk).collect()
+        require_one_fact_row(ledger).collect()
 
 
 def test_a_refresh_at_a_later_time_on_the_same_input_changes_nothing(landing, shrunk):
