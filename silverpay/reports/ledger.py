@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverpay.conform.entries import current_entries, with_line_type
+from silverpay.functions.literals import no_rows
 from silverpay.loads.spine import ENTRY_KEY, extend_spine
 from silverpay.model import codes, tables
 from silverpay.operators.joins import join_list, lookup
 from silverpay.reports.stored import read_entries
 from silverpay.sources.bronze import Bronze
+from silverpay.sources.schemas import SOURCE_COLUMNS
 from silverpay.storage.scratch import scratch_store
 from silverpay.storage.store import TableStore
 
@@ -37,14 +39,19 @@ def pay_bill_ledger(spark: SparkSession, bronze_path: str) -> DataFrame:
 def stored_ledger(silver: TableStore) -> DataFrame:
     """The ledger of a stored layer, with each entry's lasting ``pay_bill_id``.
 
-    ``fact_rows`` is 0 for an entry whose row a backfill or stream has removed.
+    ``fact_rows`` is 0 for an entry whose row a backfill or stream has removed. Facility names are
+    null if the store has no facility table.
     """
+    if silver.exists(tables.FACILITIES):
+        facilities = silver.read(tables.FACILITIES)
+    else:
+        facilities = no_rows(silver.spark, SOURCE_COLUMNS["facilities"])
     line_types = silver.read(tables.LINE_TYPES.name).select("line_type_id", *_TYPE_LABELS)
     return decode_spine(
         silver.read(tables.SPINE.name),
         join_list(read_entries(silver), line_types, "line_type_id"),
         silver.read(tables.TIMECARDS.name),
-        silver.read(tables.FACILITIES),
+        facilities,
     )
 
 

@@ -19,9 +19,9 @@ from silverpay.storage.store import TableStore
 class Bronze:
     """The bronze tables in one folder, read with their declared schemas.
 
-    A table is ``<path>/<name>.parquet``, a file or a folder, or else a stored table of that name,
-    as the extract jobs write it. Its files are listed once, so all jobs that share a ``Bronze``
-    see the same rows even while more are landing.
+    A table is the file or folder ``<path>/<name>.parquet``, together with whatever the extract jobs
+    have stored under that name. Its files are listed once, so all jobs that share a ``Bronze`` see
+    the same rows even while more are landing.
     """
 
     spark: SparkSession
@@ -67,10 +67,12 @@ class Bronze:
         if source not in self.selection:
             return no_rows(self.spark, columns)
         store = TableStore(self.spark, self.path)
-        if store.root.exists(f"{source}.parquet"):
-            rows = self.spark.read.schema(ddl(columns)).parquet(store.root.url(f"{source}.parquet"))
-        else:
+        if not store.root.exists(f"{source}.parquet"):
             rows = store.read(source).selectExpr(*columns)
+        else:
+            rows = self.spark.read.schema(ddl(columns)).parquet(store.root.url(f"{source}.parquet"))
+            if not store.is_empty(source):
+                rows = rows.union(store.read(source).selectExpr(*columns))
         if self.cutoff is not None and "landed_at" in columns:
             rows = rows.where(F.col("landed_at") < moment(self.cutoff))
         return rows

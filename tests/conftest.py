@@ -1,11 +1,13 @@
 """Fixtures shared by all tests."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from silverpay.session import build_session
+from silverpay.sources.database import Database
 from silverpay.storage.store import TableStore
 from tests.awkward import write_awkward_tables
 from tests.support import Landing
@@ -46,3 +48,10 @@ def silver(spark, tmp_path):
 @pytest.fixture
 def landing(spark, tmp_path):
     return Landing(spark, tmp_path / "bronze")
+
+
+@pytest.fixture
+def database(spark):
+    """An empty in-memory database, embedded in the session's own JVM."""
+    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
+    return Database(f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true", rows_per_task=10)

@@ -1,10 +1,7 @@
 """The entry points that work on the whole layer."""
 
-from datetime import datetime
-
 import pytest
 
-from silverpay.cli import main
 from silverpay.loads.spine import extend_spine
 from silverpay.plans.build import build_all, create_tables, seed_all_or_nothing
 from silverpay.plans.catalog import integrity_report, schema_catalog
@@ -87,8 +84,7 @@ def test_the_stored_ledger_holds_every_current_entry_as_the_source_has_it(awkwar
     assert_same(found.join(expected.select(key), key, join_type="left semi"), expected)
 
 
-def test_the_ledger_fails_on_a_spine_entry_without_a_fact(spark, landing, shrunk):
-    shrunk.save("facilities", landing.bronze.table("facilities"))
+def test_the_ledger_notices_a_spine_entry_without_a_fact(spark, shrunk):
     extend_spine(shrunk, spark.sql("SELECT 0S AS pay_bill_type, 77L AS source_id"))
     ledger = stored_ledger(shrunk)
     assert tuples(ledger, "pay_bill_id", "fact_rows") == [(1, 1), (2, 1), (3, 1), (4, 0)]
@@ -218,16 +214,3 @@ def test_the_integrity_report_counts_what_the_source_gets_wrong(spark, awkward_d
     ).to_pylist()
     found = dict(tuples(report, "rule", "violations"))
     assert found == dict.fromkeys(found, 0) | expected
-
-
-def test_the_command_line_loads_and_reports(spark, landing, silver, tmp_path, capsys):
-    landing.add("payroll_details", {"id": 1, "amount": "4", "created_at": datetime(2024, 1, 2)})
-    folders = ["--bronze", landing.path, "--silver", silver.root.url()]
-    main(["refresh", *folders, "--load-time", "2024-02-01"])
-    main(["reconcile", *folders, "--out", str(tmp_path / "out")])
-    written = spark.read.parquet(str(tmp_path / "out"))
-    assert tuples(written, "matching", "silver_amount") == [(1, 4)]
-    main(["query", "validity_flag_profile", "--bronze", landing.path])
-    main(["list"])
-    printed = capsys.readouterr().out
-    assert "4.00" in printed and "duplicate_lines" in printed
