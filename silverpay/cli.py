@@ -17,7 +17,8 @@ from silverpay import audits, predictions, quality, rehearsals, reports
 from silverpay.conform.entries import current_entries
 from silverpay.loads.facts import ENTRY_FACTS, backfill_created_dates
 from silverpay.plans.build import build_all
-from silverpay.plans.catalog import integrity_report, schema_catalog
+from silverpay.plans.catalog import schema_catalog
+from silverpay.plans.integrity import integrity_report
 from silverpay.plans.refresh import read_run_log, refresh_all
 from silverpay.plans.reload import drop_and_rebuild, full_reload
 from silverpay.quality.profiles import reconcile_entries

@@ -12,7 +12,8 @@ from silverpay.loads.facts import ENTRY_FACTS
 from silverpay.loads.spine import ENTRY_KEY
 from silverpay.model.tables import ALL_TABLES, FACILITIES, SPINE
 from silverpay.plans.build import SEEDED, build_all, create_tables, seed_all_or_nothing
-from silverpay.plans.catalog import column_counts, integrity_report, row_counts, schema_catalog
+from silverpay.plans.catalog import column_counts, row_counts, schema_catalog
+from silverpay.plans.integrity import integrity_report
 from silverpay.plans.refresh import REFRESHED_TABLES, refresh_all, refresh_facts
 from silverpay.plans.reload import ID_MAP, drop_and_rebuild, full_reload
 from silverpay.rehearsals.runs import RUNS, Runs, StoppingStore, growth

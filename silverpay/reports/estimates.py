@@ -38,8 +38,17 @@ def approx_working_clinicians(spark: SparkSession, bronze_path: str) -> DataFram
 
 
 def approx_rate_quantiles(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """Estimate the usual range of pay and bill rates per line item type."""
-    shares = list(RATE_QUANTILES.values())
+    """Estimate the usual range of pay and bill rates per line item type.
+
+    The sketch keeps 15 digits of a rate. The lowest and highest rate are kept whole, because
+    placeholder values have more.
+    """
+
+    def as_rate(estimate: str) -> str:
+        return f"""CASE {estimate} WHEN double(highest) THEN highest WHEN double(lowest) THEN lowest
+                   ELSE CAST({estimate} AS decimal(19,4)) END"""
+
+    shares = ", ".join(map(str, RATE_QUANTILES.values()))
     return (
         Bronze(spark, bronze_path)
         .live("payroll_details")
@@ -47,10 +56,12 @@ def approx_rate_quantiles(spark: SparkSession, bronze_path: str) -> DataFrame:
         .groupBy("record_type", "line_item_type_id")
         .agg(
             F.expr("count(*) AS line_count"),
-            F.percentile_approx("rate", shares, _RANK_ACCURACY).alias("rates"),
+            F.expr("min(rate) AS lowest"),
+            F.expr("max(rate) AS highest"),
+            F.expr(f"percentile_approx(double(rate), array({shares}), {_RANK_ACCURACY}) AS rates"),
         )
         .selectExpr(
-            "* EXCEPT (rates)",
-            *(f"rates[{place}] AS {name}" for place, name in enumerate(RATE_QUANTILES)),
+            "* EXCEPT (lowest, highest, rates)",
+            *(as_rate(f"rates[{n}]") + f" AS {name}" for n, name in enumerate(RATE_QUANTILES)),
         )
     )

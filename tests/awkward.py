@@ -34,7 +34,7 @@ _DAYS = [date(2024, 3, 3) + timedelta(days) for days in range(16)] + [
 ]
 # 02:30 does not exist on 2024-03-10 in the tests' time zone, and 01:30 comes twice on 2024-11-03.
 _CLOCKS = ["00:00:00", "01:30:00.5", "02:30:00", "07:00:00.499999", "19:00:00", "23:59:59.997"]
-_AMOUNTS = ["0", "0.005", "-0.005", "0.0049", "12.345", "-12.345", "480", "480", "99999999.9999"]
+_AMOUNTS = ["0", "0.005", "-0.005", "0.0049", "12.345", "-12.345", "480", "480", "9" * 15 + ".99"]
 _HOURS = ["0", "0.004", "-8", "0.5", "7.995", "12", "12", "39.995"]
 
 

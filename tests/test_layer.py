@@ -2,9 +2,12 @@
 
 import pytest
 
+from silverpay.functions.literals import literal_rows
 from silverpay.loads.spine import extend_spine
+from silverpay.model.tables import SPINE
 from silverpay.plans.build import build_all, create_tables, seed_all_or_nothing
-from silverpay.plans.catalog import integrity_report, schema_catalog
+from silverpay.plans.catalog import schema_catalog
+from silverpay.plans.integrity import integrity_report
 from silverpay.plans.refresh import REFRESHED_TABLES, read_run_log, refresh_all
 from silverpay.plans.reload import ID_MAP, drop_and_rebuild, drop_layer, full_reload
 from silverpay.rehearsals import silver_integrity_report, silver_schema_catalog
@@ -214,3 +217,15 @@ def test_the_integrity_report_counts_what_the_source_gets_wrong(spark, awkward_d
     ).to_pylist()
     found = dict(tuples(report, "rule", "violations"))
     assert found == dict.fromkeys(found, 0) | expected
+
+
+def test_the_integrity_report_finds_damage_done_behind_the_loads(spark, silver):
+    rows = [(1, 0, -64), (1, 0, 0), (65, 0, 0), (129, 0, 0), (None, 1, 0), (2, 1, None)]
+    silver.save("spine", literal_rows(spark, SPINE.columns, rows))
+    assert dict(tuples(integrity_report(silver).where("violations > 0"), "rule", "violations")) == {
+        "pay_bill_id is null": 1,
+        "pay_bill_id is repeated": 1,
+        "source_id is null": 1,
+        "pay_bill_type, source_id is repeated": 2,
+        "pay_bill_type is not in types": 6,
+    }
