@@ -43,11 +43,15 @@ def narrowed(table: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFr
     """Cut a large table down to the keys of ``probes``, if those are few enough to broadcast.
 
     Spark cannot broadcast the left side of a left or anti join, so it would shuffle a whole table
-    to join a small batch to it. After this, the table is only scanned.
+    to join a small batch to it. After this, the table is only scanned, and of files sorted by id
+    only the row groups within the range of the probes.
     """
     wanted = probes.select(*keys)
     if spark_will_broadcast(table) or not spark_will_broadcast(wanted):
         return table
+    for key in (name for name, kind in wanted.dtypes if kind == "bigint"):
+        low, high = wanted.agg(F.min(key), F.max(key)).first()
+        table = table.where(F.col(key).between(F.lit(low), F.lit(high)))
     return table.join(wanted, list(keys), "left_semi")
 
 

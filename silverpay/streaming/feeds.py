@@ -19,10 +19,13 @@ BATCHES_PER_COMPACTION = 50
 def read_feed(
     spark: SparkSession, path: str, source: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The Parquet files that land under a folder, as a stream with the source's declared schema."""
+    """The Parquet files that land under a folder, as a stream with the source's declared schema.
+
+    Spark's default would skip a file that is a week older than the newest, such as a restored one.
+    """
     return (
         spark.readStream.schema(ddl(SOURCE_COLUMNS[source]))
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         .parquet(path)
     )
 

@@ -54,4 +54,4 @@ def landing(spark, tmp_path):
 def database(spark):
     """An empty in-memory database, embedded in the session's own JVM."""
     spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
-    return Database(f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true", rows_per_task=10)
+    return Database(f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true", rows_per_query=10)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from silverpay.functions.literals import literal_rows
 from silverpay.operators import joins
 from silverpay.operators.graphs import connected_components, follow_parents
-from silverpay.operators.joins import join_list, lookup
+from silverpay.operators.joins import join_list, lookup, narrowed
 from silverpay.operators.ordering import has_crowded_key, number_rows, running
 from silverpay.operators.versions import latest_versions, latest_versions_where
 from tests.support import AT_SCALE, plan_of, settings, tuples
@@ -70,6 +70,15 @@ def test_few_rows_are_looked_up_without_shuffling_a_large_dimension(spark):
     assert tuples(found, "id", "v") == [(1, -5), (2, -5), (3, None), (4, None)]
 
 
+def test_the_id_range_of_a_small_batch_reaches_the_scan_of_a_large_table(spark, silver):
+    table = silver.save("large", spark.range(50_000)).rows()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        found = narrowed(table, integers(spark, "id", [(49_000,), (49_500,), (None,)]), ["id"])
+        assert "GreaterThanOrEqual(id,49000), LessThanOrEqual(id,49500)" in plan_of(found)
+        assert tuples(found) == [(49_000,), (49_500,)]
+        assert narrowed(table, integers(spark, "id", []), ["id"]).isEmpty()
+
+
 def test_a_list_is_broadcast_only_while_it_is_small(spark, at_scale):
     assert "BroadcastHashJoin" in plan_of(join_list(spark.range(9), spark.range(9), "id"))
     assert "Broadcast" not in plan_of(join_list(spark.range(9), spark.range(10**9), "id"))

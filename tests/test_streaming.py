@@ -1,5 +1,8 @@
 """Stream jobs under replayed batches, stops between two writes, and late rows."""
 
+import os
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -152,3 +155,16 @@ def test_a_long_running_stream_packs_its_small_files(landing, silver, drain, mon
         drain(loads.spine_writer, "payroll_details", "other_payments")
     assert tuples(silver.read("spine")) == [(1, 0, 1), (2, 0, 2)]
     assert len(silver.read("spine").inputFiles()) == 1
+
+
+def test_a_file_that_lands_with_an_old_timestamp_is_not_skipped(landing, silver, drain):
+    folder = Path(landing.path) / "payroll_details.parquet"
+    for id_ in (1, 2):
+        landing.add("payroll_details", {"id": id_})
+        drain(loads.spine_writer, "payroll_details", "other_payments")
+    landed = set(folder.iterdir())
+    landing.add("payroll_details", {"id": 3})
+    (restored,) = set(folder.iterdir()) - landed
+    os.utime(restored, (JAN.timestamp(), JAN.timestamp()))
+    drain(loads.spine_writer, "payroll_details", "other_payments")
+    assert tuples(silver.read("spine"), "source_id") == [(1,), (2,), (3,)]
