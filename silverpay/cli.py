@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from silverpay import audits, predictions, quality, rehearsals, reports
 from silverpay.conform.entries import current_entries
 from silverpay.loads.facts import ENTRY_FACTS, backfill_created_dates
-from silverpay.plans.build import build_all
+from silverpay.plans.build import build_all, create_facts_by_day
 from silverpay.plans.catalog import schema_catalog
 from silverpay.plans.integrity import integrity_report
 from silverpay.plans.refresh import read_run_log, refresh_all
@@ -85,6 +85,8 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame | None:
     silver = TableStore(spark, options.silver) if "silver" in options else None
     match options.command:
         case command if command in LOADS:
+            if command == "build" and options.by_day:
+                create_facts_by_day(silver)
             LOADS[command](bronze, silver, options.load_time)
         case "backfill":
             days = (options.first, options.last)
@@ -145,8 +147,8 @@ def _parser() -> ArgumentParser:
         sub.add_argument("--show", type=int, default=20, help="rows to print without --out")
         return sub
 
-    for name, job in LOADS.items():
-        load(name, job)
+    whole_layer = {name: load(name, job) for name, job in LOADS.items()}
+    whole_layer["build"].add_argument("--by-day", action="store_true", help="daily fact partitions")
     backfill = load("backfill", backfill_created_dates)
     backfill.add_argument("first", type=date.fromisoformat)
     backfill.add_argument("last", type=date.fromisoformat)

@@ -16,7 +16,14 @@ from silverpay.conform.comments import comment_rows, distinct_comments
 from silverpay.conform.lists import conformed_statuses
 from silverpay.loads.dimensions import CODE_LISTS, add_facility_flag, seed_code_list, seed_dimension
 from silverpay.model.spec import Table
-from silverpay.model.tables import ALL_TABLES, COMMENTS, FACILITIES, STATUSES, WORK_WEEKS
+from silverpay.model.tables import (
+    ALL_TABLES,
+    COMMENTS,
+    ENTRY_TABLES,
+    FACILITIES,
+    STATUSES,
+    WORK_WEEKS,
+)
 from silverpay.operators.constraints import screen
 from silverpay.operators.inserts import open_table, record_findings, with_missing
 from silverpay.session import run_together
@@ -53,6 +60,16 @@ def create_tables(silver: TableStore) -> None:
         log.info("there is no %s table to add the flag to", FACILITIES)
 
 
+def create_facts_by_day(silver: TableStore) -> None:
+    """Create the missing facts with a partition per creation date instead of per month.
+
+    This suits a layer with enough rows to fill files every day; a backfill then never rewrites a
+    date that does not change. All jobs follow the layout that a table was created with.
+    """
+    for table in ENTRY_TABLES:
+        silver.create(table.name, table.columns, partition_by="bronze_created_date")
+
+
 def build_all(bronze: Bronze, silver: TableStore, load_time: datetime) -> None:
     """Create what is missing and seed the code lists, statuses, calendar and comments if empty.
 

@@ -59,9 +59,12 @@ def drop_and_rebuild(bronze: Bronze, silver: TableStore, load_time: datetime) ->
     """Drop the layer and load it again, then move the surviving pay details to the new spine ids.
 
     Ids run from 1 in the order of the natural keys, so the same bronze always gives the same ids.
+    Tables get their declared schema and keep their partition column.
     """
-    open_table(silver, SPINE)
+    layouts = {table: open_table(silver, table).partition_by for table in ALL_TABLES}
     drop_layer(silver)
+    for table, partition_by in layouts.items():
+        silver.create(table.name, table.columns, partition_by)
     run_together(
         silver.spark,
         *(partial(job, bronze, silver) for job in REFRESH_JOBS.values()),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from silverpay.loads.facts import (
     refresh_fact,
 )
 from silverpay.model.tables import COMMENTS
-from silverpay.operators.inserts import open_table
+from silverpay.plans.build import create_facts_by_day
 from silverpay.plans.refresh import refresh_dimensions, refresh_facts
 from silverpay.quality.keys import repeated_keys
 from silverpay.quality.profiles import reconcile_entries
@@ -140,7 +139,7 @@ def created_date_backfill(
 ) -> DataFrame:
     """Load the payroll fact as of the first run, by day, then backfill a range of those days."""
     bronze, silver = Bronze(spark, bronze_path).only("payroll_details"), scratch_store(spark)
-    open_table(silver, replace(PAYROLL_DETAILS.table, partition_by="bronze_created_date"))
+    create_facts_by_day(silver)
     earlier = bronze.landed_before(runs.first)
     refresh_dimensions(earlier, silver, dimensions_of(PAYROLL_DETAILS))
     refresh_fact(earlier, silver, PAYROLL_DETAILS, runs.first)

@@ -13,7 +13,7 @@ from silverpay.operators.joins import join_list, lookup
 from silverpay.reports.stored import read_entries
 from silverpay.sources.bronze import Bronze
 from silverpay.sources.schemas import SOURCE_COLUMNS
-from silverpay.storage.scratch import scratch_store
+from silverpay.storage.scratch import materialize, scratch_store
 from silverpay.storage.store import TableStore
 
 _TYPE_LABELS = ("description", "pay_category", "bill_category")
@@ -25,7 +25,8 @@ def pay_bill_ledger(spark: SparkSession, bronze_path: str) -> DataFrame:
     The job fails if a spine entry finds no fact row, or several.
     """
     bronze, silver = Bronze(spark, bronze_path), scratch_store(spark)
-    entries = current_entries(bronze)
+    details = ("source_type_id", "record_type", "amount", "shift_date", "timecard_id")
+    entries = materialize(current_entries(bronze).selectExpr(*ENTRY_KEY, *details))
     extend_spine(silver, entries)
     ledger = decode_spine(
         silver.read(tables.SPINE.name),
