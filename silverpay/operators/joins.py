@@ -13,13 +13,10 @@ from silverpay.storage.scratch import cached
 # The largest lookup list, by Spark's estimate of its bytes, that is sent to every executor.
 LIST_BROADCAST_BYTES = 8 << 20
 
-# A key with more rows than this is crowded, and is cut into slices of about this size.
+# A slice holds ROWS_PER_SLICE rows, or one part in SLICES_PER_TABLE of all rows if that is more.
+# Fewer than SLICES_PER_TABLE keys can exceed a slice, which bounds the broadcast list of them.
 ROWS_PER_SLICE = 10_000
-MAX_SLICES = 16_384
-
-# Bounds the broadcast list of crowded keys. A key that misses the list holds less than
-# 1 / MAX_CROWDED_KEYS of all rows, and is joined whole like any other.
-MAX_CROWDED_KEYS = 10_000
+SLICES_PER_TABLE = 100_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -33,10 +30,14 @@ def spark_will_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= max(settings.autoBroadcastJoinThreshold(), 0)
 
 
+def broadcast_if_small(entries: DataFrame) -> DataFrame:
+    """Mark a list for broadcasting if its size allows. A larger one is left to be shuffled."""
+    return F.broadcast(entries) if estimated_bytes(entries) <= LIST_BROADCAST_BYTES else entries
+
+
 def join_list(rows: DataFrame, entries: DataFrame, on: str | list[str]) -> DataFrame:
     """Left join to a lookup list, broadcast if its size allows and shuffled otherwise."""
-    small = estimated_bytes(entries) <= LIST_BROADCAST_BYTES
-    return rows.join(F.broadcast(entries) if small else entries, on, "left")
+    return rows.join(broadcast_if_small(entries), on, "left")
 
 
 def narrowed(table: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,6 +76,13 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).count().where(f"count > {ROWS_PER_SLICE}")
 
 
+def key_slices(rows: DataFrame, key: str) -> DataFrame:
+    """Every key that holds more than one slice of rows, with its number of ``_slices``."""
+    size = rows.selectExpr(f"greatest({ROWS_PER_SLICE}, count(*) / {SLICES_PER_TABLE})").scalar()
+    counts = rows.where(f"{key} IS NOT NULL").groupBy(key).count()
+    return counts.select(key, F.ceil(F.col("count") / size).alias("_slices")).where("_slices > 1")
+
+
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,
@@ -97,13 +105,8 @@ def lookup(
     if spark_will_broadcast(dimension):
         return rows.join(dimension, key, "left")
 
-    slices = F.broadcast(
-        crowded_keys(rows if usage is None else usage, [key])
-        .orderBy(F.desc("count"), key)
-        .limit(MAX_CROWDED_KEYS)
-        .selectExpr(key, f"least(ceil(count / {ROWS_PER_SLICE}), {MAX_SLICES}) AS _slices")
-    )
-    slice_count = f"coalesce(_slices, IF({key} IS NULL, {MAX_SLICES}, 1))"
+    slices = F.broadcast(key_slices(rows if usage is None else usage, key))
+    slice_count = f"coalesce(_slices, IF({key} IS NULL, {SLICES_PER_TABLE}, 1))"
     dealt = rows.join(slices, key, "left").withColumn(
         "_slice", F.expr(f"pmod(xxhash64({spread_by}), {slice_count})")
     )

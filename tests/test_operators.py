@@ -54,7 +54,6 @@ def test_a_lookup_spreads_a_crowded_key_and_the_nulls(spark, at_scale):
 
 def test_a_lookup_is_right_even_if_its_usage_misleads(spark, at_scale, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 2)
-    monkeypatch.setattr(joins, "MAX_CROWDED_KEYS", 2)
     rows = spark.range(60).selectExpr("id", "id % 6 AS k")
     dimension = spark.range(5).selectExpr("id AS k", "-id AS v")
     usage = spark.range(90).selectExpr("id % 9 + 3 AS k")
