@@ -54,12 +54,15 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: Any) -> None:
+        self.create(name, json.dumps(content).encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
         parent, slash, _ = name.rpartition("/")
         hidden = f"{parent}{slash}.{uuid.uuid4().hex}"
         stream = self._files.create(self._path(hidden), False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(hidden, name)
