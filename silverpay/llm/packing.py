@@ -212,4 +212,4 @@ def _certified(
 def _columns(pieces: pa.Table, *names: str) -> list[np.ndarray]:
     """Columns in the order of the items, so that a repeated task packs as the lost one did."""
     pieces = pieces.sort_by("item")
-    return [np.array(pieces[name]) for name in names]
+    return [pieces[name].to_numpy().copy() for name in names]
