@@ -7,15 +7,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverpay.llm import mixing
 from silverpay.llm.exact_dedup import exact_duplicates
+from silverpay.llm.language import identify_languages, train_language_model
 from silverpay.llm.licenses import scan_licenses
+from silverpay.llm.neighbours import nearest_neighbours
 from silverpay.llm.packing import cut_documents, pack_pieces
+from silverpay.llm.simhash import near_duplicates
 from silverpay.llm.token_store import TokenStore
 from silverpay.llm.tokens import Vocabulary
 from silverpay.storage.scratch import scratch_folder
 
 SEQUENCE_TOKENS = 1024
 
+# The shares of the training mix, and SQL for the domain of a row of ``labels``.
+DOMAIN_WEIGHTS = {"clean": 0.90, "low_quality": 0.06, "toxic": 0.04}
+_DOMAIN = """CASE WHEN toxic = 1 THEN 'toxic'
+                  WHEN quality = 0 THEN 'low_quality'
+                  WHEN quality = 1 AND toxic = 0 THEN 'clean' END AS domain"""
+
+# A source's share of the mix follows its tokens to this power.
+SOURCE_EXPONENT = 0.5
+
 # What ``exact_duplicate_groups`` returns, in DuckDB's SQL.
 EXACT_DUPLICATE_GROUPS_SQL = """
 SELECT doc_id,
@@ -43,6 +56,17 @@ def packing_plan(documents: DataFrame) -> DataFrame:
     return pack_pieces(_with_checksum(pieces), SEQUENCE_TOKENS)
 
 
+def training_mixture(
+    documents: DataFrame, labels: DataFrame, *, size: float, max_rate: float
+) -> tuple[DataFrame, mixing.Mixture]:
+    """The documents' profiles, and rates that favour clean text and even out the sources."""
+    model = mixing.train_domain_model(documents, labels.selectExpr("doc_id", _DOMAIN))
+    profiles = mixing.profile_documents(documents, model)
+    sources = mixing.tempered_sources(profiles, SOURCE_EXPONENT)
+    targets = mixing.Targets(DOMAIN_WEIGHTS, sources, size, max_rate)
+    return profiles, mixing.fit_mixture(profiles, model, targets)
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, packed into sequences of at most 1,024 tokens."""
     return packing_plan(read_table(spark, folder, "documents"))
@@ -55,6 +79,17 @@ def stored_token_documents(spark: SparkSession, folder: str) -> DataFrame:
     return _with_checksum(store.documents())
 
 
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every embedding whose id is a multiple of 100, the ten nearest of all others."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"), k=10)
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and the smallest id among its near duplicates."""
+    return near_duplicates(read_table(spark, folder, "documents")).drop("text_hash")
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document states, and the use that they allow."""
     return scan_licenses(read_table(spark, folder, "documents"))
@@ -65,5 +100,22 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates(read_table(spark, folder, "documents"), keep="largest").drop("text_hash")
 
 
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is in each domain, and how often a mix of the same size holds it."""
+    documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    profiles, mixture = training_mixture(documents, labels, size=1.0, max_rate=4.0)
+    learned = {name: F.col("posteriors")[at] for at, name in enumerate(mixture.model.labels)}
+    posteriors = {f"p_{name}": learned.get(name, F.lit(0.0)) for name in DOMAIN_WEIGHTS}
+    return mixing.document_rates(profiles, mixture).withColumns(posteriors).drop("posteriors")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, from a model that never saw the quarter that is ``held_out``."""
+    documents = read_table(spark, folder, "documents")
+    held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
+    found = identify_languages(documents, train_language_model(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -11,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from silverpay.operators.joins import estimated_bytes
 from silverpay.storage.scratch import scratch_folder
@@ -47,6 +50,29 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(work, schema)
 
 
+def map_rows(
+    rows: DataFrame, work: Callable[[Iterator[dict]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Pass each partition through ``work`` as a stream of rows, for work that is heavy per row."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def as_batch(made: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch(list(map(list, zip(*made))), schema=fields)
+
+    def streamed(batches: Batches) -> Batches:
+        given = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+        made, size = [], 0
+        for row in work(given):
+            made.append(row)
+            if (size := size + sum(map(sys.getsizeof, row))) >= SLICE_BYTES:
+                yield as_batch(made)
+                made, size = [], 0
+        if made:
+            yield as_batch(made)
+
+    return map_batches(rows, streamed, schema)
+
+
 def map_groups(
     rows: DataFrame, number: str, groups: int, work: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
