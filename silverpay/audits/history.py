@@ -12,7 +12,7 @@ from silverpay.conform.lists import status_list
 from silverpay.functions.money import cents
 from silverpay.model.codes import IS_PAY_OR_BILL_LINE
 from silverpay.operators.joins import join_list
-from silverpay.operators.ordering import gathered, has_crowded_key, running
+from silverpay.operators.ordering import running, running_by_counter
 from silverpay.sources.bronze import Bronze
 from silverpay.sources.schemas import content_columns
 
@@ -24,16 +24,13 @@ def payroll_change_log(spark: SparkSession, bronze_path: str) -> DataFrame:
     """
     rows = Bronze(spark, bronze_path).table("payroll_details")
     watched = sorted(content_columns("payroll_details"))
-    crowded = has_crowded_key(rows, ["payroll_detail_id"])
-    # A copy follows its own version and is dropped below; only crowds of copies must go first.
-    versions = running(
-        rows.distinct() if crowded else rows,
+    versions = running_by_counter(
+        rows.distinct(),
         "max",
         F.expr(f"struct(row_version, {', '.join(watched)})"),
         "previous",
-        keys=["payroll_detail_id"],
-        order=["row_version"],
-        crowded=crowded,
+        key="payroll_detail_id",
+        counter="row_version",
     )
     changed = ", ".join(f"IF({name} <=> previous.{name}, NULL, '{name}')" for name in watched)
     now = "IF(is_deleted, 0, coalesce(amount, 0))"
@@ -79,11 +76,9 @@ def timecard_status_history(spark: SparkSession, bronze_path: str) -> DataFrame:
     """Turn each timecard's versions into numbered periods of one status, with start and end."""
     bronze = Bronze(spark, bronze_path)
     rows = bronze.table("timecards").select("timecard_id", "row_version", "changed_at", "status_id")
-    crowded = has_crowded_key(rows, ["timecard_id"])
-    scan = partial(running, keys=["timecard_id"], order=["row_version"], crowded=crowded)
+    scan = partial(running_by_counter, key="timecard_id", counter="row_version")
 
-    versions = gathered(rows, ["timecard_id"], crowded).distinct()
-    versions = scan(versions, "max", F.struct("row_version", "status_id"), "previous")
+    versions = scan(rows.distinct(), "max", F.struct("row_version", "status_id"), "previous")
     opens = F.expr("int(previous IS NULL OR previous.status_id IS DISTINCT FROM status_id)")
     periods = (
         scan(versions.withColumn("opens", opens), "sum", F.col("opens"), "opened")
@@ -96,7 +91,7 @@ def timecard_status_history(spark: SparkSession, bronze_path: str) -> DataFrame:
         .withColumn("backwards", F.expr("-period_number"))
     )
     start = F.struct("backwards", "valid_from")
-    periods = scan(periods, "max", start, "successor", order=["backwards"])
+    periods = scan(periods, "max", start, "successor", counter="backwards")
     return join_list(periods, status_list(bronze, "timecard_statuses"), "status_id").selectExpr(
         "timecard_id",
         "period_number",

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from silverpay.conform.entries import live_with_timecard, payment_entries
 from silverpay.functions.dates import SECONDS_PER_DAY, seconds_between, seconds_of_day
 from silverpay.functions.money import in_cents
-from silverpay.functions.text import fingerprint
 from silverpay.model.codes import IS_PAY_LINE
 from silverpay.operators.joins import join_list, lookup
-from silverpay.operators.ordering import has_crowded_key, running
+from silverpay.operators.ordering import running
 from silverpay.sources.bronze import Bronze
 
 # Lines that agree in all of these describe the same work.
@@ -33,25 +32,20 @@ CLOCK_TOLERANCE_SECONDS = 60
 def duplicate_lines(spark: SparkSession, bronze_path: str) -> DataFrame:
     """Find lines keyed again under another id, each with the original: the smallest id of its set.
 
-    Lines are grouped, never paired. One window does that unless some set is too large for a task;
-    then the sets are aggregated and looked up instead.
+    Lines are never paired: the sets are aggregated and looked up, so a set may be of any size.
     """
-    bronze = Bronze(spark, bronze_path)
-    comparable = "timecard_id IS NOT NULL AND shift_date IS NOT NULL AND amount IS NOT NULL"
-    lines = bronze.live("payroll_details").where(comparable)
-    twins = ", ".join(TWIN_COLUMNS)
-    measures = {"original_id": "min(payroll_detail_id)", "set_size": "count(*)"}
-
-    raw = bronze.table("payroll_details").where(comparable)
-    if has_crowded_key(raw.withColumn("work", fingerprint(TWIN_COLUMNS)), ["work"]):
-        lines = lines.selectExpr("*", f"struct({twins}) AS work")
-        sets = lines.groupBy("work").agg(*(F.expr(m).alias(name) for name, m in measures.items()))
-        lines = lookup(lines, sets.where("set_size > 1"), "work", spread_by="payroll_detail_id")
-    else:
-        over_set = (f"{m} OVER (PARTITION BY {twins}) AS {name}" for name, m in measures.items())
-        lines = lines.selectExpr("*", *over_set)
-    return lines.where("payroll_detail_id <> original_id").select(
-        "payroll_detail_id", *measures, "timecard_id", "shift_date", "amount"
+    lines = (
+        Bronze(spark, bronze_path)
+        .live("payroll_details")
+        .where("timecard_id IS NOT NULL AND shift_date IS NOT NULL AND amount IS NOT NULL")
+        .select("payroll_detail_id", F.struct(*TWIN_COLUMNS).alias("work"))
+    )
+    sets = lines.groupBy("work").agg(
+        F.expr("min(payroll_detail_id) AS original_id"), F.expr("count(*) AS set_size")
+    )
+    found = lookup(lines, sets.where("set_size > 1"), "work", spread_by="payroll_detail_id")
+    return found.where("payroll_detail_id <> original_id").selectExpr(
+        "* EXCEPT (work)", "work.timecard_id", "work.shift_date", "work.amount"
     )
 
 

@@ -15,12 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from silverpay import audits, predictions, quality, rehearsals, reports
 from silverpay.conform.entries import current_entries
+from silverpay.functions.literals import literal_rows
 from silverpay.loads.facts import ENTRY_FACTS, backfill_created_dates
-from silverpay.plans.build import build_all, create_facts_by_day
+from silverpay.loads.timecard_index import lines_of_timecards
+from silverpay.plans.build import build_all, create_facts_by_month
 from silverpay.plans.catalog import schema_catalog
 from silverpay.plans.integrity import integrity_report
-from silverpay.plans.refresh import read_run_log, refresh_all
+from silverpay.plans.refresh import read_run_log, refresh_all, repair_late_ids
 from silverpay.plans.reload import drop_and_rebuild, full_reload
+from silverpay.plans.takeover import adopt_layer
+from silverpay.plans.views import register_views
 from silverpay.quality.profiles import reconcile_entries
 from silverpay.reports.export import export_earnings
 from silverpay.reports.ledger import stored_ledger
@@ -37,6 +41,7 @@ from silverpay.streaming.feeds import read_feed
 LOADS = {
     "build": build_all,
     "refresh": refresh_all,
+    "repair": repair_late_ids,
     "reload": full_reload,
     "rebuild": drop_and_rebuild,
 }
@@ -51,8 +56,8 @@ VIEWS = {
 STREAMS = {
     "comments": (loads.comment_writer, FACT_SOURCES),
     "spine": (loads.spine_writer, FACT_SOURCES),
-    "payroll": (partial(loads.payroll_writer, clock=datetime.now), ["payroll_details"]),
-    "payments": (partial(loads.payment_writer, clock=datetime.now), ["other_payments"]),
+    "payroll": (loads.payroll_writer, ["payroll_details"]),
+    "payments": (loads.payment_writer, ["other_payments"]),
     "weekly-totals": (totals.weekly_totals_writer, ["payroll_details"]),
     "landing-monitor": (totals.landing_monitor_writer, ["payroll_details"]),
     "headers": (headers.header_join_writer, ["payroll_details", "timecards"]),
@@ -85,8 +90,8 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame | None:
     silver = TableStore(spark, options.silver) if "silver" in options else None
     match options.command:
         case command if command in LOADS:
-            if command == "build" and options.by_day:
-                create_facts_by_day(silver)
+            if command == "build" and options.by_month:
+                create_facts_by_month(silver)
             LOADS[command](bronze, silver, options.load_time)
         case "backfill":
             days = (options.first, options.last)
@@ -99,10 +104,19 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame | None:
             landed = TableStore(spark, options.bronze)
             ingest_extract(landed, options.source, options.extract, options.expected_rows)
         case "stream":
-            _stream(silver, options)
+            _stream(bronze, silver, options)
         case "export":
-            outbox = TableStore(spark, options.outbox)
-            print(*export_earnings(bronze, outbox, options.week), sep="\n")
+            archive = TableStore(spark, options.archive)
+            print(*export_earnings(bronze, options.outbox, archive, options.week), sep="\n")
+        case "adopt":
+            inherited = map(spark.read.parquet, (options.comments, options.spine))
+            adopt_layer(silver, *inherited, options.hash_encoding)
+        case "sql":
+            register_views(silver)
+            return spark.sql(options.statement)
+        case "lines":
+            wanted = literal_rows(spark, {"timecard_id": "bigint"}, zip(options.timecards))
+            return lines_of_timecards(silver, wanted)
         case "compact":
             silver.compact(options.table)
         case "unused":
@@ -116,8 +130,10 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame | None:
     return None
 
 
-def _stream(silver: TableStore, options: Namespace) -> None:
+def _stream(bronze: Bronze, silver: TableStore, options: Namespace) -> None:
     make_writer, sources = STREAMS[options.job]
+    if options.job in ("payroll", "payments"):
+        make_writer = partial(make_writer, lists=bronze, clock=datetime.now)
     feeds = (read_feed(silver.spark, f"{options.bronze}/{name}.parquet", name) for name in sources)
     writer = make_writer(silver, *feeds).option("checkpointLocation", options.checkpoint)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
@@ -148,7 +164,7 @@ def _parser() -> ArgumentParser:
         return sub
 
     whole_layer = {name: load(name, job) for name, job in LOADS.items()}
-    whole_layer["build"].add_argument("--by-day", action="store_true", help="daily fact partitions")
+    whole_layer["build"].add_argument("--by-month", action="store_true", help="for a small layer")
     backfill = load("backfill", backfill_created_dates)
     backfill.add_argument("first", type=date.fromisoformat)
     backfill.add_argument("last", type=date.fromisoformat)
@@ -162,13 +178,17 @@ def _parser() -> ArgumentParser:
     stream = command("stream", "Apply bronze files as they land.", "bronze", "silver", "checkpoint")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
-    export = command("export", export_earnings, "bronze", "outbox")
+    export = command("export", export_earnings, "bronze", "outbox", "archive")
     export.add_argument("--week", type=int, action="append", help="a pull week; all if not given")
+    adopt = command("adopt", adopt_layer, "comments", "spine", "silver")
+    adopt.add_argument("--hash-encoding", default="UTF-16LE", choices=["UTF-16LE", "UTF-8"])
     command("compact", TableStore.compact, "silver").add_argument("table")
     command("unused", TableStore.unused_paths, "silver").add_argument("table")
 
     for name, job in VIEWS.items():
         view(name, job, "silver")
+    view("sql", "Query the stored tables by name.", "silver").add_argument("statement")
+    view("lines", lines_of_timecards, "silver").add_argument("timecards", type=int, nargs="+")
     view("reconcile", reconcile_entries, "bronze", "silver")
     query = view("query", "Run one of the queries that 'list' names.", "bronze")
     query.add_argument("name", choices=QUERIES, metavar="NAME")

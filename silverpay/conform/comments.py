@@ -27,16 +27,16 @@ def fits_dictionary() -> Column:
     return has_text("comments") & F.expr(f"length(comments) <= {COMMENT_LENGTH}")
 
 
-def distinct_comments(rows: DataFrame) -> DataFrame:
+def distinct_comments(rows: DataFrame, encoding: str = "UTF-8") -> DataFrame:
     """Each non-blank text once, compared byte by byte, with its ``comment_hash``.
 
     Texts are made distinct inside each task first, so a stock phrase is shuffled once per task and
     hashed once in all.
     """
     texts = rows.where(has_text("comments")).select("comments").distinct()
-    return texts.withColumn("comment_hash", content_hash("comments"))
+    return texts.withColumn("comment_hash", content_hash("comments", encoding))
 
 
-def comment_key() -> Column:
+def comment_key(encoding: str = "UTF-8") -> Column:
     """The hash under which the dictionary holds a row's comment, or null if it cannot hold it."""
-    return F.when(fits_dictionary(), content_hash("comments"))
+    return F.when(fits_dictionary(), content_hash("comments", encoding))

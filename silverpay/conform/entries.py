@@ -51,6 +51,22 @@ def current_entries(bronze: Bronze) -> DataFrame:
     )
 
 
+def entry_keys(bronze: Bronze) -> DataFrame:
+    """The ``pay_bill_type`` and ``source_id`` of every current entry, from ids and versions alone."""
+    lines = bronze.table("payroll_details").selectExpr(
+        f"{codes.PAYROLL_LINE}S AS pay_bill_type", "payroll_detail_id AS source_id"
+    )
+    sides = ", ".join(
+        f"IF(max(row_version) = max(IF({amount} IS NULL, NULL, row_version)), {side}S, NULL)"
+        for side, amount in ((codes.PAY_SIDE, "pay_amount"), (codes.BILL_SIDE, "bill_amount"))
+    )
+    payments = bronze.table("other_payments").groupBy("other_payment_id")
+    present = payments.agg(F.expr(f"array({sides}) AS sides")).selectExpr(
+        "explode(sides) AS pay_bill_type", "other_payment_id"
+    )
+    return lines.distinct().union(present.where("pay_bill_type IS NOT NULL"))
+
+
 def live_entries(bronze: Bronze) -> DataFrame:
     """The entries of records that are not deleted."""
     return current_entries(bronze).where("is_deleted IS NOT TRUE")

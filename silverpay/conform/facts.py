@@ -1,7 +1,7 @@
 """Typing source records into the rows of the timecard table and the three facts.
 
-A typed row still carries the natural keys of its status, line type and comment. The load swaps
-them for surrogate ids.
+A typed row carries its comment and the natural keys of its status and line type. The load looks
+up their surrogate ids.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from silverpay.conform.comments import comment_key
 from silverpay.functions.dates import month_of, seconds_of_day
 from silverpay.functions.money import cents, in_cents
 from silverpay.functions.text import fingerprint
@@ -108,5 +107,4 @@ def _shared_fact_columns() -> dict[str, Column]:
     return {
         "bronze_created_date": F.expr("CAST(created_at AS date)"),
         "created_month": month_of("created_at"),
-        "comment_hash": comment_key(),
     }

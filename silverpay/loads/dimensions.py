@@ -16,7 +16,8 @@ from silverpay.model import codes, tables
 from silverpay.model.spec import LOAD_TIME, Table
 from silverpay.operators.constraints import with_defaults
 from silverpay.operators.inserts import insert_missing, open_table, with_rows
-from silverpay.sources.bronze import Bronze, landed_since
+from silverpay.sources.bronze import Bronze
+from silverpay.sources.receipts import unread_rows, write_receipts
 from silverpay.sources.schemas import FACT_SOURCES
 from silverpay.storage.store import TableStore
 
@@ -43,19 +44,25 @@ def refresh_work_weeks(bronze: Bronze, silver: TableStore) -> None:
 
 
 def refresh_comments(bronze: Bronze, silver: TableStore) -> None:
-    """Add the comments of all rows that landed since the last refresh, of any version."""
-    marks = open_table(silver, tables.COMMENTS).properties.get("landed_through", {})
-    lines, payments = (
-        bronze.table(source).where(landed_since(marks.get(source))).select("comments")
-        for source in FACT_SOURCES
-    )
-    new_marks = {source: bronze.landed_through(source) for source in FACT_SOURCES}
-    add_comments(silver, lines.union(payments), landed_through=new_marks)
+    """Add the comments of all rows that no earlier refresh has read, of any version."""
+    taken = open_table(silver, tables.COMMENTS).properties.get("receipts", {})
+    receipts = write_receipts(bronze, silver, FACT_SOURCES)
+    if receipts != taken:
+        lines, payments = (
+            unread_rows(bronze, silver, source, taken).select("comments") for source in FACT_SOURCES
+        )
+        add_comments(silver, lines.union(payments), receipts=receipts)
 
 
 def add_comments(silver: TableStore, rows: DataFrame, **properties: Any) -> None:
     """Add the ``comments`` of these rows whose hash is not stored, setting overlong ones aside."""
-    insert_missing(silver, tables.COMMENTS, distinct_comments(rows), **properties)
+    texts = distinct_comments(rows, hash_encoding(silver))
+    insert_missing(silver, tables.COMMENTS, texts, **properties)
+
+
+def hash_encoding(silver: TableStore) -> str:
+    """The encoding whose bytes the dictionary hashes. An adopted dictionary brings its own."""
+    return open_table(silver, tables.COMMENTS).properties.get("hash_encoding", "UTF-8")
 
 
 REFRESH_JOBS: dict[Table, Callable[[Bronze, TableStore], None]] = {

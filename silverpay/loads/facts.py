@@ -6,24 +6,26 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silverpay.conform import facts as conform
+from silverpay.conform.comments import comment_key
 from silverpay.functions.dates import on_days
-from silverpay.functions.text import fingerprint
-from silverpay.loads.dimensions import add_comments
+from silverpay.loads.dimensions import add_comments, hash_encoding
+from silverpay.loads.findings import record_overlong_text, record_repeated_timecards
 from silverpay.model import tables
 from silverpay.model.spec import Table
 from silverpay.operators.constraints import with_defaults
 from silverpay.operators.inserts import open_table
-from silverpay.operators.joins import join_list, lookup_in_place
+from silverpay.operators.joins import join_list, lookup_in_place, narrowed
 from silverpay.operators.merge import IS_NEWER, merged
-from silverpay.operators.versions import latest_versions, latest_versions_where
-from silverpay.sources.bronze import Bronze, landed_since
-from silverpay.storage.scratch import cached
+from silverpay.operators.versions import latest_versions, latest_versions_where, not_superseded
+from silverpay.session import run_together
+from silverpay.sources.bronze import Bronze
+from silverpay.sources.receipts import unread_rows, write_receipts
+from silverpay.storage.scratch import materialize
 from silverpay.storage.snapshot import Snapshot
 from silverpay.storage.store import TableStore
 
@@ -55,60 +57,127 @@ BILL_SIDES = Fact(
 ENTRY_FACTS = (PAYROLL_DETAILS, PAY_SIDES, BILL_SIDES)
 ALL_FACTS = (TIMECARDS, *ENTRY_FACTS)
 
-_DIFFERS = "new.fingerprint <> old.fingerprint"
-
 
 def refresh_fact(bronze: Bronze, silver: TableStore, fact: Fact, load_time: datetime) -> None:
-    """Merge in the records that landed since the last refresh. No row is ever removed.
+    """Merge in the records of the files that no earlier refresh has read. No row is ever removed.
 
-    The dimensions are to be refreshed first. Older records that name a status or line type which
-    has been added since are merged again, so that they get its id.
+    The dimensions are to be refreshed first. Stored rows whose status or line type has been added
+    since get its id. Overlong text and repeated timecard ids are reported; see ``findings``.
     """
-    stored, key = open_table(silver, fact.table), fact.table.key
-    progress = _progress(bronze, silver, fact)
-    rows, due = _due(silver, fact, fact.typed(bronze.table(fact.source)), stored.properties)
-    if fact.absent_if != "false" and stored.properties.get("landed_through"):
-        # An absent side has no stored version to fend off an older one that lands late.
-        records = latest_versions_where(rows, key, due)
-    else:
-        records = latest_versions(rows.where(due), key)
-    present = records.where(f"NOT ({fact.absent_if})")
-    resolved = with_ids(silver, fact, present, load_time, usage=rows.where(due))
-    silver.publish(merged_fact(stored, fact, resolved), **progress)
+    draft, key = repaired_fact(silver, fact, load_time), fact.table.key
+    taken = draft.properties.get("receipts", {})
+    receipts = write_receipts(bronze, silver, [fact.source])
+    if receipts != taken:
+        arrived = unread_rows(bronze, silver, fact.source, taken)
+        rows = typed_rows(silver, fact, arrived)
+
+        def history() -> DataFrame:
+            return narrowed(unread_rows(bronze, silver, fact.source, {}), arrived, [key])
+
+        records = latest_versions(rows, key)
+        if fact.absent_if != "false" and taken:
+            # An absent side has no stored version to fend off an older one that lands late.
+            records = not_superseded(records, history(), key)
+        present = records.where(f"NOT ({fact.absent_if})")
+        jobs = [partial(upserted, silver, draft, fact, present, load_time, usage=rows)]
+        if fact == TIMECARDS:
+            jobs.append(lambda: record_repeated_timecards(silver, history() if taken else arrived))
+        draft, *_ = run_together(silver.spark, *jobs)
+    silver.publish(draft, receipts=receipts)
+
+
+def repaired_fact(silver: TableStore, fact: Fact, load_time: datetime) -> Snapshot:
+    """The unpublished snapshot in which rows have the ids of statuses and types added after them.
+
+    Bronze is not read. Only rows that gain an id change, and only in that and ``etl_modified``.
+    """
+    stored = open_table(silver, fact.table)
+    seen = stored.properties.get("inputs", {})
+    stored = stored.with_properties(inputs=_list_versions(silver, fact))
+    if stored.is_empty or stored.properties["inputs"] == seen:
+        return stored
+
+    ids = [dimension.key for dimension in _lists_of(fact)]
+    lacking = stored.rows().where(" OR ".join(f"{name} IS NULL" for name in ids))
+    earlier = lacking.withColumnsRenamed({name: f"earlier_{name}" for name in ids})
+    gaining = _with_list_ids(silver, fact, earlier).where(
+        " OR ".join(f"(earlier_{name} IS NULL AND {name} IS NOT NULL)" for name in ids)
+    )
+    rows = with_defaults(gaining.drop("etl_modified"), fact.table, load_time)
+    return merged_fact(stored, fact, rows.withColumn("is_absent", F.lit(False)))
 
 
 def reloaded_fact(bronze: Bronze, silver: TableStore, fact: Fact, load_time: datetime) -> Snapshot:
     """The unpublished snapshot that replaces the table by bronze's current records."""
     emptied = open_table(silver, fact.table).emptied()
-    emptied = emptied.with_properties(**_progress(bronze, silver, fact))
-    rows = fact.typed(bronze.table(fact.source))
-    resolved = with_ids(silver, fact, latest_versions(rows, fact.table.key), load_time, usage=rows)
-    return merged_fact(emptied, fact, resolved)
+    emptied = emptied.with_properties(
+        receipts=write_receipts(bronze, silver, [fact.source]), inputs=_list_versions(silver, fact)
+    )
+    rows = typed_rows(silver, fact, unread_rows(bronze, silver, fact.source, {}))
+    records = latest_versions(rows, fact.table.key)
+    return upserted(silver, emptied, fact, records, load_time, usage=rows)
 
 
 def backfill_created_dates(
     bronze: Bronze, silver: TableStore, fact: Fact, first: date, last: date, load_time: datetime
-) -> None:
+) -> DataFrame:
     """Make one range of creation dates, both ends included, match bronze's current records.
 
-    Only files in which a row changes are rewritten. In a table laid out by ``bronze_created_date``
-    a file holds one date, so no other date is touched; by default a file holds one month.
+    Returns the ids of the records that were put in place. Only files in which a row changes are
+    rewritten, and a file holds one date, unless the table was created with monthly partitions.
     """
     stored, key = open_table(silver, fact.table), fact.table.key
     in_range = on_days("created_at", first, last)
-    with cached(latest_versions_where(bronze.table(fact.source), key, in_range)) as records:
-        add_comments(silver, records)
-        days = [first + timedelta(later) for later in range((last - first).days + 1)]
-        left_range = (
-            stored.partitions([first.replace(day=1), *days])
-            .rows()
-            .where(F.col("bronze_created_date").between(first, last))
-            .join(records, key, "left_anti")
-            .withColumn("is_absent", F.lit(True))
-        )
-        rows = with_ids(silver, fact, fact.typed(records), load_time)
-        rows = rows.unionByName(left_range, allowMissingColumns=True)
-        silver.publish(merged_fact(stored, fact, rows))
+    records = materialize(latest_versions_where(bronze.table(fact.source), key, in_range))
+    add_comments(silver, records)
+    days = [first + timedelta(later) for later in range((last - first).days + 1)]
+    left_range = (
+        stored.partitions([first.replace(day=1), *days])
+        .rows()
+        .where(F.col("bronze_created_date").between(first, last))
+        .join(records, key, "left_anti")
+    )
+    typed = typed_rows(silver, fact, records)
+    silver.publish(upserted(silver, stored, fact, typed, load_time, removed=left_range))
+    return typed.where(f"NOT ({fact.absent_if})").select(key)
+
+
+def typed_rows(silver: TableStore, fact: Fact, rows: DataFrame) -> DataFrame:
+    """Type source rows, and hash their comments the way the stored dictionary does."""
+    if tables.COMMENTS not in dimensions_of(fact):
+        return fact.typed(rows)
+    return fact.typed(rows).withColumn("comment_hash", comment_key(hash_encoding(silver)))
+
+
+def upserted(
+    silver: TableStore,
+    stored: Snapshot,
+    fact: Fact,
+    records: DataFrame,
+    load_time: datetime,
+    *,
+    usage: DataFrame | None = None,
+    removed: DataFrame | None = None,
+) -> Snapshot:
+    """The unpublished snapshot with typed records merged in, and ``removed`` stored rows gone.
+
+    Every fact load goes through here, so each records the overlong text that it takes in. ``usage``
+    may give the rows that the records were picked from, which are cheaper to search.
+    """
+
+    def merge() -> Snapshot:
+        rows = with_ids(silver, fact, records, load_time, usage)
+        if removed is not None:
+            gone = removed.withColumn("is_absent", F.lit(True))
+            rows = rows.unionByName(gone, allowMissingColumns=True)
+        return merged_fact(stored, fact, rows)
+
+    def report() -> None:
+        present = records.where(f"NOT ({fact.absent_if})")
+        texts = records if usage is None else usage
+        record_overlong_text(silver, stored, fact.table, present, texts, load_time)
+
+    return run_together(silver.spark, merge, report)[0] if fact in ENTRY_FACTS else merge()
 
 
 def with_ids(
@@ -118,20 +187,12 @@ def with_ids(
     load_time: datetime,
     usage: DataFrame | None = None,
 ) -> DataFrame:
-    """Give typed records their defaults and dimension ids, which stay null where nothing matches.
-
-    ``usage`` may give the rows that the records were picked from, in which stock comments are
-    cheaper to count.
-    """
+    """Give typed records their defaults and dimension ids, which stay null where nothing matches."""
     if tables.COMMENTS in dimensions_of(fact):
         texts = _id_map(silver, tables.COMMENTS)
         rows = lookup_in_place(rows, texts, "comment_hash", row_id=fact.table.key, usage=usage)
-    for dimension in _lists_of(fact):
-        rows = join_list(rows, _id_map(silver, dimension), dimension.source_key)
-    ids = [dimension.key for dimension in dimensions_of(fact)]
-    return with_defaults(rows, fact.table, load_time).withColumns(
-        {"fingerprint": fingerprint(["fingerprint", *ids]), "is_absent": F.expr(fact.absent_if)}
-    )
+    rows = with_defaults(_with_list_ids(silver, fact, rows), fact.table, load_time)
+    return rows.withColumn("is_absent", F.expr(fact.absent_if))
 
 
 def merged_fact(stored: Snapshot, fact: Fact, rows: DataFrame) -> Snapshot:
@@ -141,15 +202,18 @@ def merged_fact(stored: Snapshot, fact: Fact, rows: DataFrame) -> Snapshot:
     content changed. A higher version is stored even if it changes nothing, since it must fend off
     the versions below it.
     """
+    compared = ["fingerprint", *(dimension.key for dimension in dimensions_of(fact))]
+    differs = " OR ".join(f"new.{name} IS DISTINCT FROM old.{name}" for name in compared)
     same_version = "new.row_version = old.row_version"
+    stamped = rows.withColumn("changed_in", F.lit(stored.version + 1).cast("bigint"))
     return merged(
         stored,
         fact.table,
-        rows.selectExpr(*fact.table.columns, "is_absent"),
-        replace_if=f"{IS_NEWER} OR ({same_version} AND ({_DIFFERS} OR new.is_absent))",
+        stamped.selectExpr(*fact.table.columns, "is_absent"),
+        replace_if=f"{IS_NEWER} OR ({same_version} AND ({differs} OR new.is_absent))",
         on_replace={
             "etl_created": "old.etl_created",
-            "etl_modified": f"IF({_DIFFERS}, new.etl_modified, old.etl_modified)",
+            "etl_modified": f"IF({differs}, new.etl_modified, old.etl_modified)",
         },
         remove_if="new.is_absent",
     )
@@ -169,23 +233,11 @@ def _id_map(silver: TableStore, dimension: Table) -> DataFrame:
     return open_table(silver, dimension).rows().selectExpr(*dimension.natural_key, dimension.key)
 
 
-def _due(
-    silver: TableStore, fact: Fact, rows: DataFrame, progress: dict[str, Any]
-) -> tuple[DataFrame, Column]:
-    """The typed rows, and a condition on them for those that a table with this progress needs."""
-    due = landed_since(progress.get("landed_through"))
-    for dimension in _lists_of(fact) if "inputs" in progress else []:
-        added = silver.written_since(dimension.name, progress["inputs"][dimension.name])
-        if not added.is_empty:
-            flags = added.rows().selectExpr(*dimension.natural_key, f"true AS in_{dimension.name}")
-            rows = join_list(rows, flags, dimension.source_key)
-            due |= F.col(f"in_{dimension.name}")
-    return rows, due
-
-
-def _progress(bronze: Bronze, silver: TableStore, fact: Fact) -> dict[str, Any]:
-    """What a table has taken in once it is up to date with this bronze and these dimensions."""
-    return {
-        "landed_through": bronze.landed_through(fact.source),
-        "inputs": {table.name: open_table(silver, table).version for table in _lists_of(fact)},
-    }
+def _with_list_ids(silver: TableStore, fact: Fact, rows: DataFrame) -> DataFrame:
+    for dimension in _lists_of(fact):
+        rows = join_list(rows, _id_map(silver, dimension), dimension.source_key)
+    return rows
+
+
+def _list_versions(silver: TableStore, fact: Fact) -> dict[str, int]:
+    return {table.name: open_table(silver, table).version for table in _lists_of(fact)}

@@ -15,6 +15,7 @@ from silverpay.model.spec import Table
 from silverpay.model.tables import ENTRY_TABLES, PAY_DETAILS, SPINE, WORK_WEEKS
 from silverpay.operators.constraints import with_defaults
 from silverpay.operators.inserts import open_table, record_findings, with_missing, with_rows
+from silverpay.operators.joins import narrowed
 from silverpay.operators.merge import merged
 from silverpay.storage.snapshot import Snapshot
 from silverpay.storage.store import TableStore
@@ -29,8 +30,11 @@ def fact_snapshots(silver: TableStore) -> list[Snapshot]:
     return [open_table(silver, table) for table in ENTRY_TABLES]
 
 
-def stored_entries(facts: Sequence[Snapshot]) -> DataFrame:
-    """The rows of the three stored facts, under the columns that they share."""
+def stored_entries(facts: Sequence[Snapshot], seen: Mapping[str, int] | None = None) -> DataFrame:
+    """The rows of the three stored facts, under the columns that they share.
+
+    ``is_changed`` marks the rows that were replaced after the ``seen`` version of their fact.
+    """
     parts = (
         stored.rows().selectExpr(
             "pay_bill_type",
@@ -38,6 +42,7 @@ def stored_entries(facts: Sequence[Snapshot]) -> DataFrame:
             "timecard_id",
             "line_type_id",
             "pay_bill_status_id",
+            "comment_id",
             "record_type",
             "shift_date",
             "bronze_created_date AS created_date",
@@ -45,6 +50,7 @@ def stored_entries(facts: Sequence[Snapshot]) -> DataFrame:
             "processed_at",
             "is_deleted",
             "etl_created",
+            f"changed_in > {(seen or {}).get(table.name, 0)} AS is_changed",
         )
         for table, stored in zip(ENTRY_TABLES, facts, strict=True)
     )
@@ -58,11 +64,12 @@ def extend_spine(silver: TableStore, entries: DataFrame, **properties: Any) -> N
 
 
 def refresh_spine(silver: TableStore) -> None:
-    """Extend the spine by the entries of the fact files written since its last refresh."""
+    """Extend the spine by the entries that were stored since its last refresh."""
     seen = open_table(silver, SPINE).properties.get("inputs", {})
     fresh = _written_since(silver, ENTRY_TABLES, seen)
     if not all(part.is_empty for part in fresh):
-        extend_spine(silver, stored_entries(fresh), inputs=_versions(fresh))
+        entries = stored_entries(fresh, seen).where("is_changed")
+        extend_spine(silver, entries, inputs=_versions(fresh))
 
 
 def reloaded_spine(silver: TableStore, entries: DataFrame) -> Snapshot:
@@ -80,7 +87,8 @@ def merge_pay_details(
     """Store, under each entry's spine id, the calendar week in which it was processed."""
     require_finished_rebuild(silver)
     stored = open_table(silver, PAY_DETAILS)
-    numbered = entries.join(open_table(silver, SPINE).rows(), ENTRY_KEY)
+    spine = narrowed(open_table(silver, SPINE).rows(), entries, ENTRY_KEY)
+    numbered = entries.join(spine, ENTRY_KEY)
     weeks = open_table(silver, WORK_WEEKS).rows()
     rows = with_week(numbered, weeks, "processed_at", "pull_week_id")
     draft = merged(
@@ -94,35 +102,36 @@ def merge_pay_details(
 
 
 def refresh_pay_details(silver: TableStore, load_time: datetime) -> None:
-    """Update the pull weeks of newly written facts, and of those that a new week covers."""
+    """Update the pull weeks of the entries that changed, and of those that a new week covers."""
     seen = open_table(silver, PAY_DETAILS).properties.get("inputs", {})
     fresh = _written_since(silver, [*ENTRY_TABLES, WORK_WEEKS], seen)
     if all(part.is_empty for part in fresh):
         return
     refresh_spine(silver)
     *new_facts, new_weeks = fresh
-    entries = stored_entries(new_facts)
     if seen and not new_weeks.is_empty:
         first, last = new_weeks.rows().selectExpr("min(from_date)", "max(to_date)").first()
-        older = stored_entries([*map(Snapshot.minus, fact_snapshots(silver), new_facts)])
-        entries = entries.union(older.where(on_days("processed_at", first, last)))
+        entries = stored_entries(fact_snapshots(silver), seen)
+        entries = entries.where(entries.is_changed | on_days("processed_at", first, last))
+    else:
+        entries = stored_entries(new_facts, seen).where("is_changed")
     merge_pay_details(silver, entries, load_time, inputs=_versions(fresh))
 
 
-def repoint_pay_details(silver: TableStore, id_map: DataFrame) -> None:
-    """Move pay details from ``old_id`` to ``new_id``, setting aside those without a new id."""
+def repointed_pay_details(silver: TableStore, id_map: DataFrame, spine_version: int) -> Snapshot:
+    """The unpublished pay details, moved from ``old_id`` to ``new_id`` or else set aside."""
     stored = open_table(silver, PAY_DETAILS)
     draft = stored.with_properties(inputs={}, **{STALE_SPINE: None})
     if not stored.is_empty:
         moves = id_map.selectExpr("old_id AS pay_bill_id", "new_id")
         moved = stored.rows().join(moves, "pay_bill_id", "left")
-        reason = f"'entry is not in spine version {silver.snapshot(SPINE.name).version}' AS reason"
+        reason = f"'entry is not in spine version {spine_version}' AS reason"
         gone = moved.where("new_id IS NULL").selectExpr(*stored.columns, reason, "true AS rejected")
         record_findings(silver, PAY_DETAILS, gone)
         kept = moved.where("new_id IS NOT NULL").drop("pay_bill_id")
         kept = kept.withColumnRenamed("new_id", "pay_bill_id")
         draft = with_rows(draft.emptied(), PAY_DETAILS, kept)
-    silver.publish(draft)
+    return draft
 
 
 def require_finished_rebuild(silver: TableStore) -> None:

@@ -31,7 +31,7 @@ class Table:
 
     With a ``natural_key``, the ``key`` is a surrogate id that the load hands out. Text over its
     declared length is never cut: the row is stored and reported or, with ``rejects_overlong``,
-    set aside.
+    set aside. The files of a table that is merged into hold ranges of its ``cluster_by`` columns.
     """
 
     name: str
@@ -39,6 +39,7 @@ class Table:
     fields: tuple[Field, ...]
     natural_key: tuple[str, ...] = ()
     partition_by: str | None = None
+    cluster_by: tuple[str, ...] = ()
     rejects_overlong: bool = False
 
     @property

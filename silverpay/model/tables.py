@@ -21,10 +21,22 @@ _AUDIT_TIMES = (
     Field("etl_modified", "timestamp_ntz", required=True, default=LOAD_TIME),
 )
 
-# Which source version a stored row reflects, and a digest of that version's content.
+# Which source version a stored row reflects, a digest of that version's content, and the version
+# of the table in which the row was last replaced.
 _VERSION_TRACKING = (
     Field("row_version", "bigint", bookkeeping=True),
     Field("fingerprint", "bigint", bookkeeping=True),
+    Field("changed_in", "bigint", bookkeeping=True),
+)
+
+# What the source called a row's status and line type, so that ids can be filled in later.
+_STATUS_KEY = (
+    Field("status_type", "int", bookkeeping=True),
+    Field("source_status_id", "bigint", bookkeeping=True),
+)
+_LINE_TYPE_KEY = (
+    Field("is_line_item_type", "boolean", bookkeeping=True),
+    Field("source_type_id", "bigint", bookkeeping=True),
 )
 
 # The closing columns of all three facts.
@@ -39,6 +51,8 @@ _FACT_TAIL = (
     Field("test_flag", "boolean"),
     *_AUDIT_TIMES,
     *_VERSION_TRACKING,
+    *_STATUS_KEY,
+    *_LINE_TYPE_KEY,
     Field("created_month", "date", bookkeeping=True),
 )
 
@@ -144,6 +158,7 @@ TIMECARDS = Table(
     "timecards",
     key="timecard_id",
     partition_by="week_month",
+    cluster_by=("timecard_id",),
     fields=(
         Field("timecard_id", "bigint", required=True),
         Field("brand_id", "bigint"),
@@ -159,6 +174,7 @@ TIMECARDS = Table(
         Field("is_reportable", "boolean"),
         *_AUDIT_TIMES,
         *_VERSION_TRACKING,
+        *_STATUS_KEY,
         Field("week_month", "date", bookkeeping=True),
     ),
 )
@@ -166,7 +182,8 @@ TIMECARDS = Table(
 PAYROLL_DETAILS = Table(
     "payroll_details",
     key="payroll_detail_id",
-    partition_by="created_month",
+    partition_by="bronze_created_date",
+    cluster_by=("payroll_detail_id",),
     fields=(
         Field("pay_bill_type", "smallint", default=str(PAYROLL_LINE), points_at="types"),
         Field("payroll_detail_id", "bigint", required=True),
@@ -195,7 +212,8 @@ def _payment_side(name: str, pay_bill_type: int) -> Table:
     return Table(
         name,
         key="other_payment_id",
-        partition_by="created_month",
+        partition_by="bronze_created_date",
+        cluster_by=("other_payment_id",),
         fields=(
             Field("pay_bill_type", "smallint", default=str(pay_bill_type), points_at="types"),
             Field("other_payment_id", "bigint", required=True),
@@ -234,6 +252,7 @@ PAY_DETAILS = Table(
     "pay_details",
     key="pay_bill_id",
     partition_by="pull_week_id",
+    cluster_by=("pay_bill_id",),
     fields=(
         Field("pay_bill_id", "bigint", required=True, points_at="spine"),
         Field("pull_week_id", "bigint", points_at="work_weeks"),

@@ -25,14 +25,14 @@ log = logging.getLogger(__name__)
 
 def open_table(store: TableStore, table: Table) -> Snapshot:
     """The stored table, created empty with its declared schema if it is missing."""
-    return store.create(table.name, table.columns, table.partition_by)
+    return store.create(table.name, table.columns, table.partition_by, table.cluster_by)
 
 
 def with_rows(stored: Snapshot, table: Table, rows: DataFrame) -> Snapshot:
     """Write and audit rows, and return the unpublished snapshot that adds them to ``stored``."""
     if missing := table.columns.keys() - map(str.lower, stored.columns):
         raise ValueError(f"{table.name} is stored without {', '.join(sorted(missing))}")
-    written = stored.write(rows, sort_by=[table.key])
+    written = stored.write(rows)
     if not written.is_empty:
         audit(written.rows(), table)
     return stored.plus(written)

@@ -18,6 +18,10 @@ LIST_BROADCAST_BYTES = 8 << 20
 ROWS_PER_SLICE = 10_000
 SLICES_PER_TABLE = 100_000
 
+# A Bloom filter is a table of at most 2 ** _FILTER_WORD_BITS words of 64 bits, which bounds its
+# broadcast. Of the keys that a batch of four million lacks, it lets one in a hundred through.
+_FILTER_WORD_BITS = 20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which comes from file sizes and starts no job."""
@@ -41,19 +45,29 @@ def join_list(rows: DataFrame, entries: DataFrame, on: str | list[str]) -> DataF
 
 
 def narrowed(table: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cut a large table down to the keys of ``probes``, if those are few enough to broadcast.
+    """Cut a large table down to the keys of ``probes``, and perhaps a few more, without a shuffle.
 
     Spark cannot broadcast the left side of a left or anti join, so it would shuffle a whole table
-    to join a small batch to it. After this, the table is only scanned, and of files sorted by id
-    only the row groups within the range of the probes.
+    to join a batch to it. After this, the table is only scanned, and of files clustered by id only
+    the row groups within the range of the probes. Probes that are too many to broadcast are sent as
+    a Bloom filter.
     """
-    wanted = probes.select(*keys)
-    if spark_will_broadcast(table) or not spark_will_broadcast(wanted):
+    if spark_will_broadcast(table):
         return table
+    wanted = probes.select(*keys)
     for key in (name for name, kind in wanted.dtypes if kind == "bigint"):
         low, high = wanted.agg(F.min(key), F.max(key)).first()
         table = table.where(F.col(key).between(F.lit(low), F.lit(high)))
-    return table.join(wanted, list(keys), "left_semi")
+    if spark_will_broadcast(wanted):
+        return table.join(wanted, list(keys), "left_semi")
+
+    kinds = dict(table.dtypes)
+    digest = f"xxhash64({', '.join(f'CAST({key} AS {kinds[key]})' for key in keys)})"
+    word = F.expr(f"shiftrightunsigned({digest}, {64 - _FILTER_WORD_BITS})").alias("_word")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (0, 6, 12))
+    words = F.broadcast(wanted.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    passing = table.select("*", word).join(words, "_word").where(f"({bits}) & ~_bits = 0")
+    return passing.drop("_word", "_bits")
 
 
 @contextmanager
@@ -71,11 +85,6 @@ def sized(rows: DataFrame, against: DataFrame) -> Iterator[DataFrame]:
         yield rows
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that hold more than one slice of rows, with their ``count``."""
-    return rows.groupBy(*keys).count().where(f"count > {ROWS_PER_SLICE}")
-
-
 def key_slices(rows: DataFrame, key: str) -> DataFrame:
     """Every key that holds more than one slice of rows, with its number of ``_slices``."""
     size = rows.selectExpr(f"greatest({ROWS_PER_SLICE}, count(*) / {SLICES_PER_TABLE})").scalar()
@@ -110,10 +119,10 @@ def lookup(
     dealt = rows.join(slices, key, "left").withColumn(
         "_slice", F.expr(f"pmod(xxhash64({spread_by}), {slice_count})")
     )
-    repeated = (
-        narrowed(dimension, rows, [key])
-        .join(slices, key, "left")
-        .withColumn("_slice", F.expr("explode(sequence(0L, coalesce(_slices, 1) - 1))"))
+    if estimated_bytes(rows) < estimated_bytes(dimension) / 2:
+        dimension = narrowed(dimension, rows, [key])
+    repeated = dimension.join(slices, key, "left").withColumn(
+        "_slice", F.expr("explode(sequence(0L, coalesce(_slices, 1) - 1))")
     )
     joined = dealt.drop("_slices").join(repeated.drop("_slices"), [key, "_slice"], "left")
     return joined.drop("_slice")

@@ -11,7 +11,7 @@ from silverpay.model.spec import Table
 from silverpay.operators.inserts import with_rows
 from silverpay.operators.joins import narrowed, sized
 from silverpay.storage.scratch import cached
-from silverpay.storage.snapshot import FILE_TAG, Snapshot
+from silverpay.storage.snapshot import Snapshot
 
 IS_NEWER = "new.row_version > old.row_version"
 
@@ -25,7 +25,7 @@ def merged(
     on_replace: Mapping[str, str] | None = None,
     remove_if: str = "false",
 ) -> Snapshot:
-    """Return the unpublished snapshot of a partitioned table with ``incoming`` merged in.
+    """Return the unpublished snapshot of a table with ``incoming`` merged in.
 
     The conditions are SQL over the incoming row, ``new``, and the stored one, ``old``. An unknown
     key is inserted. A known key is replaced where ``replace_if`` holds, with ``on_replace`` giving
@@ -37,7 +37,7 @@ def merged(
     if stored.is_empty:
         return with_rows(stored, table, incoming.alias("new").where(f"NOT ({remove_if})"))
 
-    key, old = table.key, stored.rows().selectExpr("*", f"{FILE_TAG} AS _file")
+    key, old = table.key, stored.tagged_rows()
     same_key, known = f"new.{key} = old.{key}", f"old.{key} IS NOT NULL"
     values = {name: f"new.{name}" for name in table.columns}
     for name, value in (on_replace or {}).items():
@@ -53,7 +53,7 @@ def merged(
             .selectExpr(
                 *(f"{value} AS {name}" for name, value in values.items()),
                 f"{remove_if} AS _removed",
-                f"old.{stored.partition_by} AS _partition",
+                "old._partition",
                 "old._file",
             )
         )
@@ -64,7 +64,7 @@ def merged(
 def _rewritten(stored: Snapshot, table: Table, changes: DataFrame) -> Snapshot:
     """Write the changes, and the other rows of the files they outdate. An insert outdates none.
 
-    One row per outdated file is collected.
+    One row per outdated file is collected, so never more than the batch has changed rows.
     """
     tags = changes.select("_partition", "_file").distinct().collect()
     if not tags:

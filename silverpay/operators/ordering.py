@@ -1,7 +1,7 @@
 """Row numbers and running aggregates that need no single task to see a whole table or key.
 
-Both sort the rows across the cluster, work inside each sorted block, and then pass one small
-summary from block to block.
+All cut the ordered rows into blocks, work inside each block, and then pass one small summary from
+block to block.
 """
 
 from __future__ import annotations
@@ -12,12 +12,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from silverpay.operators.joins import crowded_keys
 from silverpay.storage.scratch import freeze
 
 # monotonically_increasing_id() keeps a row's place inside its partition in this many low bits.
 _PLACE_BITS = 33
 
+# A band holds the 2 ** BAND_BITS consecutive values of a counter, such as a row version.
+BAND_BITS = 16
+
 # How each running aggregate combines its value inside a block with that of the earlier blocks.
 _COMBINE = {
     "max": "greatest(_inside, _carried)",
@@ -42,19 +44,6 @@ def number_rows(
     return blocks.withColumn(name, number).drop("_block", "_place"), after + sum(sizes.values())
 
 
-def has_crowded_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key has too many rows for a plain window. Reads only the key columns."""
-    return not crowded_keys(rows, keys).isEmpty()
-
-
-def gathered(rows: DataFrame, keys: Sequence[str], crowded: bool) -> DataFrame:
-    """Bring each key's rows together, so that one shuffle serves a grouping and a window after it.
-
-    Rows with a crowded key are left as they are, to be thinned out before any shuffle.
-    """
-    return rows if crowded else rows.repartition(*keys)
-
-
 def running(
     rows: DataFrame,
     aggregate: str,
@@ -63,18 +52,13 @@ def running(
     *,
     keys: Sequence[str],
     order: Sequence[str],
-    crowded: bool = True,
 ) -> DataFrame:
     """Add the ``max`` or ``sum`` of a value over the earlier rows of the same key, or null.
 
     With a struct that begins with the ordering columns as its value, ``max`` gives the previous
-    row. A caller who has checked that no key is ``crowded`` gets a plain window, which saves a
-    sort and a checkpoint.
+    row.
     """
     rows = rows.withColumn("_value", value)
-    if not crowded:
-        return rows.withColumn(name, _over_earlier(aggregate, keys, order)).drop("_value")
-
     blocks = _sorted_blocks(rows, [*keys, *order]).withColumn("_key", F.struct(*keys))
     # Only the first key of a block can continue an earlier block: one row per block at most.
     carried = (
@@ -91,6 +75,34 @@ def running(
     )
 
 
+def band_of(counter: str) -> Column:
+    """The band in which an integer lies."""
+    return F.shiftright(counter, BAND_BITS)
+
+
+def running_by_counter(
+    rows: DataFrame, aggregate: str, value: Column, name: str, *, key: str, counter: str
+) -> DataFrame:
+    """``running`` for rows whose filled key never repeats a value of an integer ``counter``.
+
+    The blocks are bands of the counter, which bounds them without a sort or a checkpoint.
+    """
+    block = [key, "_block"]
+    blocks = rows.withColumns({"_value": value, "_block": band_of(counter)}).repartition(*block)
+    carried = (
+        blocks.groupBy(*block)
+        .agg(F.expr(f"{aggregate}(_value) AS _value"))
+        .select(*block, _over_earlier(aggregate, [key], ["_block"]).alias("_carried"))
+        .where("_carried IS NOT NULL")
+    )
+    return (
+        blocks.withColumn("_inside", _over_earlier(aggregate, block, [counter]))
+        .join(carried, block, "left")
+        .withColumn(name, F.expr(_COMBINE[aggregate]))
+        .drop("_block", "_value", "_inside", "_carried")
+    )
+
+
 def _sorted_blocks(rows: DataFrame, order: Sequence[str], *extra: str) -> DataFrame:
     """Sort rows into blocks of similar size, numbered in ``_block``.
 

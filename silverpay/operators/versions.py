@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from silverpay.operators.joins import narrowed
+
 
 def latest_versions(rows: DataFrame, key: str) -> DataFrame:
     """One row per key: the one with the highest ``row_version``.
@@ -21,6 +23,12 @@ def latest_versions_where(rows: DataFrame, key: str, condition: Column) -> DataF
 
     The condition reaches the scan, and of all other rows only key and version are read.
     """
-    highest = rows.groupBy(key).agg(F.max("row_version").alias("_highest"))
-    candidates = latest_versions(rows.where(condition), key)
-    return candidates.join(highest, key).where("row_version >= _highest").drop("_highest")
+    meeting = rows.where(condition)
+    return not_superseded(latest_versions(meeting, key), narrowed(rows, meeting, [key]), key)
+
+
+def not_superseded(records: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """The records of which ``history`` holds no higher version."""
+    highest = history.groupBy(key).agg(F.max("row_version").alias("_highest"))
+    compared = records.join(highest, key, "left")
+    return compared.where("(row_version < _highest) IS NOT TRUE").drop("_highest")

@@ -60,14 +60,14 @@ def create_tables(silver: TableStore) -> None:
         log.info("there is no %s table to add the flag to", FACILITIES)
 
 
-def create_facts_by_day(silver: TableStore) -> None:
-    """Create the missing facts with a partition per creation date instead of per month.
+def create_facts_by_month(silver: TableStore) -> None:
+    """Create the missing facts with a partition per creation month instead of per date.
 
-    This suits a layer with enough rows to fill files every day; a backfill then never rewrites a
-    date that does not change. All jobs follow the layout that a table was created with.
+    This suits a layer with too few rows to fill a file every day. In return, a backfill may rewrite
+    other dates of its months. All jobs follow the layout that a table was created with.
     """
     for table in ENTRY_TABLES:
-        silver.create(table.name, table.columns, partition_by="bronze_created_date")
+        silver.create(table.name, table.columns, "created_month", table.cluster_by)
 
 
 def build_all(bronze: Bronze, silver: TableStore, load_time: datetime) -> None:

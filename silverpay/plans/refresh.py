@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame
 
 from silverpay.functions.literals import ddl, no_rows
 from silverpay.loads.dimensions import REFRESH_JOBS
-from silverpay.loads.facts import ALL_FACTS, Fact, refresh_fact
+from silverpay.loads.facts import ALL_FACTS, Fact, refresh_fact, repaired_fact
 from silverpay.loads.spine import refresh_pay_details, refresh_spine
+from silverpay.loads.timecard_index import refresh_timecard_index
 from silverpay.model.spec import Table
-from silverpay.model.tables import PAY_DETAILS, SPINE
+from silverpay.model.tables import FACILITIES, LINE_TYPES, PAY_DETAILS, SPINE, STATUSES
 from silverpay.session import run_together
 from silverpay.sources.bronze import Bronze
-from silverpay.sources.schemas import VERSIONED_SOURCES
+from silverpay.sources.receipts import write_receipts
+from silverpay.sources.schemas import SOURCE_COLUMNS
 from silverpay.storage.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -30,7 +32,7 @@ _RUN_LOG_COLUMNS = {
     "load_time": "timestamp_ntz",
     "table_name": "string",
     "version": "bigint",
-    "landed_through": "map<string,string>",
+    "receipts": "map<string,string>",
 }
 
 
@@ -39,12 +41,13 @@ def refresh_all(bronze: Bronze, silver: TableStore, load_time: datetime) -> None
 
     Tables go in the order in which they depend on each other, so every stored id finds its row.
     To restart a stopped run, call this again with the same load time: the tables it completed are
-    skipped, unless more rows have landed since.
+    skipped, unless a file has landed since in any source.
     """
     run = _Run(bronze, silver, load_time)
     run.together({table: partial(job, bronze, silver) for table, job in REFRESH_JOBS.items()})
     run.together({f.table: partial(refresh_fact, bronze, silver, f, load_time) for f in ALL_FACTS})
-    run.step(SPINE, partial(refresh_spine, silver))
+    spine = partial(run.step, SPINE, partial(refresh_spine, silver))
+    run_together(silver.spark, spine, partial(refresh_timecard_index, silver))
     run.step(PAY_DETAILS, partial(refresh_pay_details, silver, load_time))
 
 
@@ -63,6 +66,20 @@ def refresh_facts(
     run_together(silver.spark, *jobs)
 
 
+def repair_late_ids(bronze: Bronze, silver: TableStore, load_time: datetime) -> None:
+    """Add late statuses and line types, and give their ids to the stored rows that lacked them.
+
+    A refresh does this too; alone, it takes in no new version of any record. It can be stopped and
+    repeated at will.
+    """
+
+    def repair(fact: Fact) -> None:
+        silver.publish(repaired_fact(silver, fact, load_time))
+
+    refresh_dimensions(bronze, silver, [STATUSES, LINE_TYPES])
+    run_together(silver.spark, *(partial(repair, fact) for fact in ALL_FACTS))
+
+
 def read_run_log(silver: TableStore) -> DataFrame:
     """One row per table that a refresh completed, with the version it left and the input it saw."""
     if not silver.root.exists(_RUN_LOG):
@@ -77,10 +94,10 @@ class _Run:
     def __init__(self, bronze: Bronze, silver: TableStore, load_time: datetime):
         self._silver = silver
         self._folder = f"{_RUN_LOG}/{load_time:%Y%m%dT%H%M%S}"
-        marks = (partial(bronze.landed_through, source) for source in VERSIONED_SOURCES)
+        sources = [source for source in SOURCE_COLUMNS if source != FACILITIES]
         self._identity = {
             "load_time": load_time.isoformat(),
-            "landed_through": dict(zip(VERSIONED_SOURCES, run_together(silver.spark, *marks))),
+            "receipts": write_receipts(bronze, silver, sources),
         }
         logged = silver.root.names(self._folder)
         self._completed = [silver.root.read_json(f"{self._folder}/{name}") for name in logged]

@@ -5,14 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
-from silverpay.loads.dimensions import CODE_LISTS, REFRESH_JOBS, seed_code_list
+from silverpay.loads.dimensions import CODE_LISTS, REFRESH_JOBS, hash_encoding, seed_code_list
 from silverpay.loads.facts import ENTRY_FACTS, reloaded_fact
 from silverpay.loads.spine import (
     ENTRY_KEY,
     STALE_SPINE,
     refresh_spine,
     reloaded_spine,
-    repoint_pay_details,
+    repointed_pay_details,
     require_finished_rebuild,
     stored_entries,
 )
@@ -31,16 +31,16 @@ def full_reload(bronze: Bronze, silver: TableStore, load_time: datetime) -> None
     """Replace the three facts and the spine by what bronze holds now.
 
     Entries that left the source go, and their pay details are set aside; all others keep their
-    ids. All four tables are written and audited before the first is published.
+    ids. The five tables are written and audited first, and then switched together.
     """
     require_finished_rebuild(silver)
     refresh_dimensions(bronze, silver, [STATUSES, LINE_TYPES, COMMENTS])
     reloads = (partial(reloaded_fact, bronze, silver, fact, load_time) for fact in ENTRY_FACTS)
     facts = run_together(silver.spark, *reloads)
-    for draft in [*facts, reloaded_spine(silver, stored_entries(facts))]:
-        silver.publish(draft)
-    same_ids = silver.read(SPINE.name).selectExpr("pay_bill_id AS old_id", "pay_bill_id AS new_id")
-    repoint_pay_details(silver, same_ids)
+    spine = reloaded_spine(silver, stored_entries(facts))
+    same_ids = spine.rows().selectExpr("pay_bill_id AS old_id", "pay_bill_id AS new_id")
+    pay_details = repointed_pay_details(silver, same_ids, spine.version + 1)
+    silver.publish_together([*facts, spine, pay_details])
 
 
 def drop_layer(silver: TableStore) -> list[str]:
@@ -59,12 +59,14 @@ def drop_and_rebuild(bronze: Bronze, silver: TableStore, load_time: datetime) ->
     """Drop the layer and load it again, then move the surviving pay details to the new spine ids.
 
     Ids run from 1 in the order of the natural keys, so the same bronze always gives the same ids.
-    Tables get their declared schema and keep their partition column.
+    Tables get their declared schema; they keep their partition column and their kind of hash.
     """
     layouts = {table: open_table(silver, table).partition_by for table in ALL_TABLES}
+    encoding = hash_encoding(silver)
     drop_layer(silver)
     for table, partition_by in layouts.items():
-        silver.create(table.name, table.columns, partition_by)
+        silver.create(table.name, table.columns, partition_by, table.cluster_by)
+    silver.publish(silver.snapshot(COMMENTS.name), hash_encoding=encoding)
     run_together(
         silver.spark,
         *(partial(job, bronze, silver) for job in REFRESH_JOBS.values()),
@@ -76,4 +78,5 @@ def drop_and_rebuild(bronze: Bronze, silver: TableStore, load_time: datetime) ->
     dropped = silver.snapshot(SPINE.name, silver.snapshot(PAY_DETAILS.name).properties[STALE_SPINE])
     old = dropped.rows().withColumnRenamed(SPINE.key, "old_id")
     new = silver.read(SPINE.name).withColumnRenamed(SPINE.key, "new_id")
-    repoint_pay_details(silver, silver.save(ID_MAP, old.join(new, ENTRY_KEY, "full")).rows())
+    id_map = silver.save(ID_MAP, old.join(new, ENTRY_KEY, "full")).rows()
+    silver.publish(repointed_pay_details(silver, id_map, silver.snapshot(SPINE.name).version))

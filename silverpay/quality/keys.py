@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from silverpay.conform.lists import status_list
 from silverpay.model import codes
-from silverpay.operators.ordering import gathered, has_crowded_key, running
+from silverpay.operators.ordering import band_of
 from silverpay.sources.bronze import Bronze
 from silverpay.sources.schemas import (
     FACT_SOURCES,
@@ -45,47 +45,61 @@ _LINKS = {
 
 def key_violations(spark: SparkSession, bronze_path: str) -> DataFrame:
     """Find the source ids that would break a primary key if their rows were loaded as they are."""
-    return repeated_keys(Bronze(spark, bronze_path), VERSIONED_SOURCES)
+    bronze = Bronze(spark, bronze_path)
+    return repeated_keys({source: bronze.table(source) for source in VERSIONED_SOURCES})
 
 
-def repeated_keys(bronze: Bronze, sources: Iterable[str]) -> DataFrame:
+def repeated_keys(sources: Mapping[str, DataFrame]) -> DataFrame:
     """One row per id that has several rows, telling exact copies from competing versions.
 
     ``out_of_order`` marks ids of which a lower version landed after a higher one: those that a load
-    would get wrong by keeping the row that came last.
+    would get wrong by keeping the row that came last. Rows are summed up into versions, versions
+    into bands and bands into records, so no task has to hold all rows of an id.
     """
     record = ["source_id", "table_name"]
     rows = reduce(
         DataFrame.union,
         (
-            bronze.table(source).selectExpr(
+            table.selectExpr(
                 f"'{source}' AS table_name",
                 f"{id_column(source)} AS source_id",
-                "row_version",
+                "row_version AS span",
                 "landed_at",
             )
-            for source in sources
+            for source, table in sources.items()
         ),
     )
-    crowded = has_crowded_key(rows, record)
-    versions = running(
-        gathered(rows, record, crowded).groupBy(*record, "row_version", "landed_at").count(),
-        "max",
-        F.col("landed_at"),
-        "lower_version_landed_at",
-        keys=record,
-        order=["row_version"],
-        crowded=crowded,
+    spans = rows.groupBy(*record, "span").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("1L AS version_count"),
+        F.expr("min(landed_at) AS first_landed"),
+        F.expr("max(landed_at) AS last_landed"),
+        F.expr("false AS out_of_order"),
     )
-    return (
-        versions.groupBy("table_name", "source_id")
-        .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("count(*) AS version_count"),
-            F.expr("sum(count) - count(*) AS extra_copies"),
-            F.expr("count_if(lower_version_landed_at > landed_at) > 0 AS out_of_order"),
+    overtaken = F.expr(
+        "first_landed < max(last_landed) OVER (PARTITION BY source_id, table_name, wider"
+        " ORDER BY span ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
+    for wider in (band_of("span"), F.lit(0)):
+        spans = (
+            spans.withColumn("wider", wider)
+            .withColumn("overtaken", overtaken)
+            .groupBy(*record, F.col("wider").alias("span"))
+            .agg(
+                F.expr("sum(row_count) AS row_count"),
+                F.expr("sum(version_count) AS version_count"),
+                F.expr("min(first_landed) AS first_landed"),
+                F.expr("max(last_landed) AS last_landed"),
+                F.expr("count_if(out_of_order OR overtaken) > 0 AS out_of_order"),
+            )
         )
-        .where("row_count > 1")
+    return spans.where("row_count > 1").selectExpr(
+        "table_name",
+        "source_id",
+        "row_count",
+        "version_count",
+        "row_count - version_count AS extra_copies",
+        "out_of_order",
     )
 
 

@@ -17,11 +17,14 @@ from silverpay.rehearsals.dimensions import (
 )
 from silverpay.rehearsals.facts import (
     created_date_backfill,
+    fact_load_findings,
+    late_dimension_repair,
     other_payments_bill_upsert,
     other_payments_pay_upsert,
     payroll_details_load,
     payroll_details_upsert,
     silver_source_reconciliation,
+    timecard_lines_lookup,
     timecards_upsert,
 )
 from silverpay.rehearsals.layer import (
@@ -32,6 +35,7 @@ from silverpay.rehearsals.layer import (
     silver_integrity_report,
     silver_refresh_all,
     silver_schema_catalog,
+    silver_sql_views,
     silver_status_totals,
     strict_seed_verdict,
 )
@@ -56,6 +60,8 @@ __all__ = [
     "comments_seed",
     "created_date_backfill",
     "facilities_add_flag",
+    "fact_load_findings",
+    "late_dimension_repair",
     "line_types_refresh",
     "other_payments_bill_upsert",
     "other_payments_pay_upsert",
@@ -71,6 +77,7 @@ __all__ = [
     "silver_refresh_all",
     "silver_schema_catalog",
     "silver_source_reconciliation",
+    "silver_sql_views",
     "silver_status_totals",
     "spine_load",
     "spine_refresh",
@@ -84,6 +91,7 @@ __all__ = [
     "stream_spine_append",
     "stream_weekly_totals",
     "strict_seed_verdict",
+    "timecard_lines_lookup",
     "timecards_upsert",
     "work_weeks_refresh",
     "work_weeks_seed",

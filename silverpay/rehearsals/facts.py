@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from silverpay.conform.entries import current_entries
 from silverpay.functions.literals import moment
 from silverpay.loads.facts import (
+    ALL_FACTS,
     BILL_SIDES,
     ENTRY_FACTS,
     PAY_SIDES,
@@ -20,12 +22,14 @@ from silverpay.loads.facts import (
     dimensions_of,
     refresh_fact,
 )
-from silverpay.model.tables import COMMENTS
-from silverpay.plans.build import create_facts_by_day
-from silverpay.plans.refresh import refresh_dimensions, refresh_facts
-from silverpay.quality.keys import repeated_keys
+from silverpay.loads.timecard_index import lines_of_timecards, refresh_timecard_index
+from silverpay.model.tables import COMMENTS, LINE_TYPES, STATUSES
+from silverpay.operators.inserts import findings_table
+from silverpay.operators.joins import lookup, narrowed
+from silverpay.operators.ordering import running
+from silverpay.plans.refresh import refresh_dimensions, refresh_facts, repair_late_ids
 from silverpay.quality.profiles import reconcile_entries
-from silverpay.rehearsals.runs import RUNS, Runs
+from silverpay.rehearsals.runs import RUNS, Runs, monthly_store
 from silverpay.reports.stored import read_entries, read_with_comments, with_labels
 from silverpay.session import run_together
 from silverpay.sources.bronze import Bronze
@@ -104,14 +108,9 @@ def other_payments_bill_upsert(
 
 
 def timecards_upsert(spark: SparkSession, bronze_path: str, runs: Runs = RUNS) -> DataFrame:
-    """Merge the timecards twice, keeping a report of the ids that the source repeats."""
+    """Merge the timecards twice, and read them back with their status."""
     bronze = Bronze(spark, bronze_path).only("timecards", "timecard_statuses")
-    silver = _with_dimensions(bronze, TIMECARDS)
-    timecards, _ = run_together(
-        spark,
-        lambda: _upserted(bronze, silver, TIMECARDS, runs),
-        lambda: silver.save("timecards_repeated_keys", repeated_keys(bronze, ["timecards"])),
-    )
+    timecards = _upserted(bronze, _with_dimensions(bronze, TIMECARDS), TIMECARDS, runs)
     return timecards.select(
         "timecard_id",
         "brand_id",
@@ -137,19 +136,94 @@ def created_date_backfill(
     last: date = date(2024, 10, 31),
     runs: Runs = RUNS,
 ) -> DataFrame:
-    """Load the payroll fact as of the first run, by day, then backfill a range of those days."""
+    """Load the payroll fact as of the first run, then backfill a range of creation dates."""
     bronze, silver = Bronze(spark, bronze_path).only("payroll_details"), scratch_store(spark)
-    create_facts_by_day(silver)
     earlier = bronze.landed_before(runs.first)
     refresh_dimensions(earlier, silver, dimensions_of(PAYROLL_DETAILS))
     refresh_fact(earlier, silver, PAYROLL_DETAILS, runs.first)
-    backfill_created_dates(bronze, silver, PAYROLL_DETAILS, first, last, runs.second)
-    return silver.read(PAYROLL_DETAILS.table.name).selectExpr(
+    placed = backfill_created_dates(bronze, silver, PAYROLL_DETAILS, first, last, runs.second)
+    lines = silver.read(PAYROLL_DETAILS.table.name)
+    return lines.join(placed.withColumn("placed", F.lit(1)), "payroll_detail_id", "left").selectExpr(
         "payroll_detail_id",
         "row_version",
         "bronze_created_date",
         "amount",
-        f"(bronze_created_date BETWEEN DATE '{first}' AND DATE '{last}') IS TRUE AS backfilled",
+        "placed IS NOT NULL AS backfilled",
+    )
+
+
+def late_dimension_repair(spark: SparkSession, bronze_path: str, runs: Runs = RUNS) -> DataFrame:
+    """Load facts and timecards early, then give them the statuses and types that landed later."""
+    bronze, silver = Bronze(spark, bronze_path), monthly_store(spark)
+    earlier = bronze.landed_before(runs.first)
+    refresh_dimensions(earlier, silver, dimensions_of(PAYROLL_DETAILS))
+    refresh_facts(earlier, silver, runs.first)
+    loaded = {fact: silver.read(fact.table.name) for fact in ALL_FACTS}
+    repair_late_ids(bronze, silver, runs.second)
+
+    def compared(fact: Fact) -> DataFrame:
+        ids = [name for name in (LINE_TYPES.key, STATUSES.key) if name in fact.table.columns]
+        key, first_ids = fact.table.key, (f"{name} AS first_{name}" for name in ids)
+        now = silver.read(fact.table.name).select(key, *ids, "etl_created", "etl_modified")
+        both = now.join(loaded[fact].selectExpr(key, *first_ids), key)
+        return both.selectExpr(f"'{fact.table.name}' AS table_name", f"{key} AS source_id", "*")
+
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(compared, ALL_FACTS))
+    return with_labels(rows, silver).selectExpr(
+        "table_name",
+        "source_id",
+        "line_type",
+        "status_name",
+        "line_type_id IS DISTINCT FROM first_line_type_id AS line_type_repaired",
+        "pay_bill_status_id IS DISTINCT FROM first_pay_bill_status_id AS status_repaired",
+        "etl_created",
+        "etl_modified",
+    )
+
+
+def fact_load_findings(spark: SparkSession, bronze_path: str, runs: Runs = RUNS) -> DataFrame:
+    """Load the three facts twice; list the overlong text they logged, and what they hold of it."""
+    bronze, silver = Bronze(spark, bronze_path).only(*FACT_SOURCES), monthly_store(spark)
+    for seen, load_time in runs.views(bronze):
+        refresh_dimensions(seen, silver, [COMMENTS])
+        refresh_facts(seen, silver, load_time, ENTRY_FACTS)
+
+    def with_fact_row(fact: Fact) -> DataFrame:
+        key, findings = fact.table.key, silver.read(findings_table(fact.table))
+        rows = silver.read(fact.table.name).select(key, "pay_bill_type", "processed_by", "comment_id")
+        return findings.join(narrowed(rows, findings, [key]), key).withColumnRenamed(key, "source_id")
+
+    found = reduce(DataFrame.unionByName, map(with_fact_row, ENTRY_FACTS))
+    return lookup(found, silver.read(COMMENTS.name), COMMENTS.key, spread_by="source_id").select(
+        "pay_bill_type",
+        "source_id",
+        "column_name",
+        F.when(F.col("found_at") == moment(runs.first), 1).otherwise(2).alias("found_in_run"),
+        F.col("length").alias("found_length"),
+        F.expr("length(IF(column_name = 'comments', comments, processed_by)) AS stored_length"),
+    )
+
+
+def timecard_lines_lookup(
+    spark: SparkSession,
+    bronze_path: str,
+    changed_since: datetime = datetime(2025, 1, 1),
+    runs: Runs = RUNS,
+) -> DataFrame:
+    """Merge the payroll fact twice, then fetch and number the lines of recently changed timecards."""
+    bronze = Bronze(spark, bronze_path).only("payroll_details", "timecards")
+    silver = _with_dimensions(bronze, PAYROLL_DETAILS)
+    for seen, load_time in runs.views(bronze):
+        refresh_fact(seen, silver, PAYROLL_DETAILS, load_time)
+        refresh_timecard_index(silver)
+
+    requested = bronze.table("timecards").where(F.col("landed_at") >= moment(changed_since))
+    details = ["record_type", "processed_at", "shift_date", "quantity", "amount", "is_deleted"]
+    lines = lines_of_timecards(silver, requested).select("payroll_detail_id", "timecard_id", *details)
+    order = ["record_type", "processed_at", "payroll_detail_id"]
+    counted = running(lines, "sum", F.lit(1), "earlier", keys=["timecard_id"], order=order)
+    return counted.selectExpr(
+        "payroll_detail_id", "timecard_id", "coalesce(earlier, 0) + 1 AS line_number", *details
     )
 
 
@@ -157,7 +231,7 @@ def silver_source_reconciliation(
     spark: SparkSession, bronze_path: str, loaded_at: datetime = RUNS.first
 ) -> DataFrame:
     """Load the three facts as of an earlier time, and show how far bronze has moved on since."""
-    bronze, silver = Bronze(spark, bronze_path).only(*FACT_SOURCES), scratch_store(spark)
+    bronze, silver = Bronze(spark, bronze_path).only(*FACT_SOURCES), monthly_store(spark)
     earlier = bronze.landed_before(loaded_at)
     refresh_dimensions(earlier, silver, [COMMENTS])
     refresh_facts(earlier, silver, loaded_at, ENTRY_FACTS)
@@ -166,14 +240,14 @@ def silver_source_reconciliation(
 
 def _with_dimensions(bronze: Bronze, fact: Fact) -> TableStore:
     """A scratch store that holds, whole, the dimensions that a fact points at."""
-    silver = scratch_store(bronze.spark)
+    silver = monthly_store(bronze.spark)
     refresh_dimensions(bronze, silver, dimensions_of(fact))
     return silver
 
 
 def _upserted(bronze: Bronze, silver: TableStore, fact: Fact, runs: Runs) -> DataFrame:
-    refresh_fact(bronze.landed_before(runs.first), silver, fact, runs.first)
-    refresh_fact(bronze, silver, fact, runs.second)
+    for seen, load_time in runs.views(bronze):
+        refresh_fact(seen, silver, fact, load_time)
     return with_labels(silver.read(fact.table.name), silver)
 
 

@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from silverpay.functions.literals import literal_rows
+from silverpay.functions.money import MONEY_TOTAL
 from silverpay.loads.dimensions import CODE_LISTS
 from silverpay.loads.facts import ENTRY_FACTS
 from silverpay.loads.spine import ENTRY_KEY
-from silverpay.model.tables import ALL_TABLES, FACILITIES, SPINE
+from silverpay.model.tables import ALL_TABLES, ENTRY_TABLES, FACILITIES, SPINE
 from silverpay.plans.build import SEEDED, build_all, create_tables, seed_all_or_nothing
 from silverpay.plans.catalog import column_counts, row_counts, schema_catalog
 from silverpay.plans.integrity import integrity_report
 from silverpay.plans.refresh import REFRESHED_TABLES, refresh_all, refresh_facts
 from silverpay.plans.reload import ID_MAP, drop_and_rebuild, full_reload
-from silverpay.rehearsals.runs import RUNS, Runs, StoppingStore, growth
+from silverpay.plans.views import register_views
+from silverpay.rehearsals.runs import RUNS, Runs, StoppingStore, growth, monthly_store
 from silverpay.reports.stored import read_entries, status_totals
 from silverpay.sources.bronze import Bronze
 from silverpay.sources.schemas import FACT_SOURCES
 from silverpay.storage.scratch import scratch_store
+from silverpay.storage.store import TableStore
 
 
 def silver_build_all(spark: SparkSession, bronze_path: str, runs: Runs = RUNS) -> DataFrame:
@@ -55,7 +59,7 @@ def silver_build_resume(spark: SparkSession, bronze_path: str, runs: Runs = RUNS
 
 def silver_refresh_all(spark: SparkSession, bronze_path: str, runs: Runs = RUNS) -> DataFrame:
     """Refresh twice, restarting run 2 after it has stored the payroll fact, and count the rows."""
-    bronze, silver = Bronze(spark, bronze_path), scratch_store(spark)
+    bronze, silver = Bronze(spark, bronze_path), monthly_store(spark)
     names = [table.name for table in REFRESHED_TABLES]
     refresh_all(bronze.landed_before(runs.first), silver, runs.first)
     after_first = row_counts(silver, names, "rows_first")
@@ -68,7 +72,7 @@ def silver_refresh_all(spark: SparkSession, bronze_path: str, runs: Runs = RUNS)
 
 def silver_full_reload(spark: SparkSession, bronze_path: str, runs: Runs = RUNS) -> DataFrame:
     """Load facts and spine, reload them later, and show that remaining entries kept their id."""
-    bronze, silver = Bronze(spark, bronze_path).only(*FACT_SOURCES), scratch_store(spark)
+    bronze, silver = Bronze(spark, bronze_path).only(*FACT_SOURCES), monthly_store(spark)
     spines = runs.play(bronze, silver, SPINE, lambda seen, time: full_reload(seen, silver, time))
     return (
         growth(SPINE, *spines)
@@ -86,12 +90,36 @@ def silver_full_reload(spark: SparkSession, bronze_path: str, runs: Runs = RUNS)
 
 def silver_drop_rebuild(spark: SparkSession, bronze_path: str, runs: Runs = RUNS) -> DataFrame:
     """Load the layer, drop and rebuild it later, and return the map from old to new spine ids."""
-    bronze, silver = Bronze(spark, bronze_path).only(*FACT_SOURCES), scratch_store(spark)
+    bronze, silver = Bronze(spark, bronze_path).only(*FACT_SOURCES), monthly_store(spark)
     refresh_all(bronze.landed_before(runs.first), silver, runs.first)
     drop_and_rebuild(bronze, silver, runs.second)
     return silver.read(ID_MAP)
 
 
+def silver_sql_views(spark: SparkSession, bronze_path: str, runs: Runs = RUNS) -> DataFrame:
+    """Refresh without one month's deliveries and then with them, and count the tables in SQL.
+
+    The counting is done by a new session, which knows the layer only from what is stored.
+    """
+    bronze, silver = Bronze(spark, bronze_path), monthly_store(spark)
+    with_gap = replace(bronze, visible=f"trunc(landed_at, 'month') <> DATE '{runs.first:%Y-%m}-01'")
+    silver.save(FACILITIES, bronze.table("facilities"))
+    build_all(with_gap, silver, runs.first)
+    refresh_all(with_gap, silver, runs.first)
+    refresh_all(bronze, silver, runs.second)
+
+    analyst = TableStore(spark.newSession(), silver.root.url())
+    register_views(analyst)
+    amounts = {table.name: "coalesce(sum(amount), 0)" for table in ENTRY_TABLES}
+    counts = (
+        f"""SELECT '{name}' AS table_name, count(*) AS row_count,
+                   CAST({amounts.get(name, "NULL")} AS {MONEY_TOTAL}) AS amount FROM {name}"""
+        for name in (FACILITIES, *(table.name for table in ALL_TABLES))
+    )
+    analyst.save("table_counts", analyst.spark.sql(" UNION ALL ".join(counts)))
+    return silver.read("table_counts")
+
+
 def strict_seed_verdict(spark: SparkSession, bronze_path: str) -> DataFrame:
     """Seed all or nothing, to show which tables a database with constraints would leave empty."""
     silver = scratch_store(spark)
@@ -119,7 +147,7 @@ def silver_integrity_report(
     spark: SparkSession, bronze_path: str, load_time: datetime = RUNS.second
 ) -> DataFrame:
     """Build and refresh the layer, then count the stored rows that break each declared rule."""
-    bronze, silver = Bronze(spark, bronze_path), scratch_store(spark)
+    bronze, silver = Bronze(spark, bronze_path), monthly_store(spark)
     build_all(bronze, silver, load_time)
     refresh_all(bronze, silver, load_time)
     return integrity_report(silver)
@@ -129,7 +157,7 @@ def silver_status_totals(
     spark: SparkSession, bronze_path: str, load_time: datetime = RUNS.second
 ) -> DataFrame:
     """Build the layer, load the three facts, and total their entries by decoded status."""
-    bronze, silver = Bronze(spark, bronze_path), scratch_store(spark)
+    bronze, silver = Bronze(spark, bronze_path), monthly_store(spark)
     build_all(bronze, silver, load_time)
     refresh_facts(bronze, silver, load_time, ENTRY_FACTS)
     return status_totals(silver)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from silverpay.model.spec import Table
+from silverpay.plans.build import create_facts_by_month
 from silverpay.sources.bronze import Bronze
+from silverpay.storage.scratch import scratch_store
 from silverpay.storage.snapshot import Snapshot
 from silverpay.storage.store import TableStore
 
@@ -23,6 +25,10 @@ class Runs:
     first: datetime = datetime(2024, 10, 1)
     second: datetime = datetime(2025, 2, 1)
 
+    def views(self, bronze: Bronze) -> list[tuple[Bronze, datetime]]:
+        """What each run sees, with its load time."""
+        return [(bronze.landed_before(self.first), self.first), (bronze, self.second)]
+
     def play(
         self,
         bronze: Bronze,
@@ -40,6 +46,13 @@ class Runs:
 RUNS = Runs()
 
 
+def monthly_store(spark: SparkSession) -> TableStore:
+    """A scratch store whose facts have monthly partitions, for rehearsals that replace no dates."""
+    silver = scratch_store(spark)
+    create_facts_by_month(silver)
+    return silver
+
+
 def growth(table: Table, first: DataFrame, final: DataFrame) -> DataFrame:
     """A table's final rows, with ``added_in_run`` and the ``first_id`` they had after run 1."""
     earlier = first.selectExpr(*table.source_key, f"{table.key} AS first_id")
@@ -68,6 +81,13 @@ class StoppingStore(TableStore):
             super().publish(draft, **properties)
         raise Stopped(self._table_name)
 
+    def publish_together(self, drafts: Sequence[Snapshot]) -> None:
+        stops = any(draft.name == self._table_name for draft in drafts)
+        if self._published or not stops:
+            super().publish_together(drafts)
+        if stops:
+            raise Stopped(self._table_name)
+
     def run_until_stopped(self, job: Callable[[TableStore], None]) -> None:
         with suppress(Stopped):
             job(self)

@@ -75,8 +75,9 @@ def stream_spine_append(spark: SparkSession, bronze_path: str) -> DataFrame:
 
 def stream_payroll_upsert(spark: SparkSession, bronze_path: str) -> DataFrame:
     """Keep the payroll fact current from a stream of repeated and out-of-order versions."""
-    writer = partial(loads.payroll_writer, clock=lambda: RUNS.second)
-    store = replay(Bronze(spark, bronze_path), ["payroll_details"], writer)
+    bronze = Bronze(spark, bronze_path).only("payroll_details")
+    writer = partial(loads.payroll_writer, lists=bronze, clock=lambda: RUNS.second)
+    store = replay(bronze, ["payroll_details"], writer)
     return store.read(tables.PAYROLL_DETAILS.name).select(
         "payroll_detail_id",
         "row_version",
@@ -93,8 +94,9 @@ def stream_payroll_upsert(spark: SparkSession, bronze_path: str) -> DataFrame:
 
 def stream_other_payments_split(spark: SparkSession, bronze_path: str) -> DataFrame:
     """Feed the pay fact and the bill fact from one stream, and return the rows of both."""
-    writer = partial(loads.payment_writer, clock=lambda: RUNS.second)
-    store = replay(Bronze(spark, bronze_path), ["other_payments"], writer)
+    bronze = Bronze(spark, bronze_path).only("other_payments")
+    writer = partial(loads.payment_writer, lists=bronze, clock=lambda: RUNS.second)
+    store = replay(bronze, ["other_payments"], writer)
     pay = store.read(tables.OTHER_PAYMENTS_PAY.name)
     bill = store.read(tables.OTHER_PAYMENTS_BILL.name)
     return pay.unionByName(bill).select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +10,28 @@ from pyspark.sql import functions as F
 
 from silverpay.conform.calendar import calendar_weeks, with_week
 from silverpay.conform.entries import live_entries, with_line_type, with_timecard
-from silverpay.functions.money import total
+from silverpay.functions.literals import ddl
+from silverpay.functions.money import MONEY_TOTAL, total
 from silverpay.model import codes
 from silverpay.session import run_together
 from silverpay.sources.bronze import Bronze
 from silverpay.sources.delimited import WRITE_OPTIONS, read_options
-from silverpay.storage.scratch import cached, scratch_store
-from silverpay.storage.snapshot import Snapshot
+from silverpay.storage.folders import Folder
+from silverpay.storage.scratch import cached, scratch_folder, scratch_store
 from silverpay.storage.store import TableStore
 
-EXPORT = "payroll_export"
 EXPORT_REJECTS = "payroll_export_rejects"
 
 _EARNING_KEY = ("pull_week_id", "clinician_id", "payroll_code")
+_EARNING_COLUMNS = {
+    "pull_week_id": "bigint",
+    "clinician_id": "bigint",
+    "payroll_code": "string",
+    "item_count": "bigint",
+    "hours": MONEY_TOTAL,
+    "amount": MONEY_TOTAL,
+}
+_WEEK_FOLDER = "pull_week_id="
 _REJECT_REASON = """
     CASE
         WHEN processed_at IS NULL THEN 'not processed yet'
@@ -33,9 +43,9 @@ _REJECT_REASON = """
 
 def payroll_export(spark: SparkSession, bronze_path: str) -> DataFrame:
     """Export every pull week to a scratch folder, and return what the files hold."""
-    outbox = scratch_store(spark)
-    export_earnings(Bronze(spark, bronze_path), outbox)
-    return read_earnings(outbox)
+    outbox = scratch_folder(spark).url()
+    export_earnings(Bronze(spark, bronze_path), outbox, scratch_store(spark))
+    return read_earnings(spark, outbox)
 
 
 def payable_items(bronze: Bronze) -> DataFrame:
@@ -59,18 +69,23 @@ def payable_items(bronze: Bronze) -> DataFrame:
 
 
 def export_earnings(
-    bronze: Bronze, outbox: TableStore, weeks: Collection[int] | None = None
+    bronze: Bronze, outbox: str, archive: TableStore, weeks: Collection[int] | None = None
 ) -> list[str]:
     """Write earnings per clinician and code as CSV, and return the folders, one per pull week.
 
-    The export takes the place of any earlier one of the same weeks, or of all weeks if none are
-    given. Items that cannot be exported, in these weeks or in none, are kept beside it with their
-    reason. Nothing is published unless files and rejects together add up to the items.
+    The outbox holds nothing but the latest folder of each week, so a reader of it never pays twice.
+    This export takes the place of those of the given weeks, or of all weeks, also where it has
+    nothing for one. What it replaces is kept in the archive, which must be on the same file system.
+    So are the items that cannot be exported, in these weeks or in none, with their reason.
+
+    The outbox is not touched unless files and rejects add up to the items. A stop while folders are
+    swapped can leave a week out until the export is repeated.
     """
     items = payable_items(bronze)
     if weeks is not None:
         items = items.where(F.col("pull_week_id").isin(*weeks) | F.col("pull_week_id").isNull())
 
+    run = Folder(bronze.spark, archive.root.url(f"exports/{uuid.uuid4().hex}"))
     with cached(items):
         earnings = (
             items.where("reason IS NULL")
@@ -81,31 +96,48 @@ def export_earnings(
                 total("amount").alias("amount"),
             )
         )
-        files = outbox.create(EXPORT, dict(earnings.dtypes), "pull_week_id", "csv")
-        rejects = outbox.create(EXPORT_REJECTS, dict(items.dtypes), "pull_week_id")
-        new_files, new_rejects = run_together(
-            outbox.spark,
-            lambda: files.write(earnings, sort_by=_EARNING_KEY[1:], **WRITE_OPTIONS),
+        in_order = earnings.hint("rebalance", "pull_week_id").sortWithinPartitions(*_EARNING_KEY)
+        writer = in_order.write.partitionBy("pull_week_id").options(**WRITE_OPTIONS)
+        rejects = archive.create(EXPORT_REJECTS, dict(items.dtypes), "pull_week_id")
+        _, new_rejects = run_together(
+            bronze.spark,
+            lambda: writer.csv(run.url("staged")),
             lambda: rejects.write(items.where("reason IS NOT NULL")),
         )
-        _check_balance(items, new_files, new_rejects)
+        _check_balance(items, read_earnings(bronze.spark, run.url("staged")), new_rejects.rows())
 
-    for stored, written in ((rejects, new_rejects), (files, new_files)):
-        replaced = stored if weeks is None else stored.partitions([*weeks, None])
-        outbox.publish(stored.minus(replaced).plus(written))
-    return new_files.paths()
+    outdated = rejects if weeks is None else rejects.partitions([*weeks, None])
+    archive.publish(rejects.minus(outdated).plus(new_rejects))
+    return _swap_weeks(Folder(bronze.spark, outbox), run, weeks)
 
 
-def read_earnings(outbox: TableStore) -> DataFrame:
-    """The rows of the latest export of every week."""
-    return outbox.snapshot(EXPORT).rows(**read_options())
+def read_earnings(spark: SparkSession, outbox: str) -> DataFrame:
+    """All that the files in an outbox hold."""
+    reader = spark.read.schema(ddl(_EARNING_COLUMNS)).options(**read_options())
+    return reader.csv(outbox).select(*_EARNING_COLUMNS)
 
 
-def _check_balance(items: DataFrame, files: Snapshot, rejects: Snapshot) -> None:
+def _swap_weeks(outbox: Folder, run: Folder, weeks: Collection[int] | None) -> list[str]:
+    """Archive the outbox's folders of these weeks, and put the run's staged ones in their place."""
+    staged, replaced = (Folder(run.spark, run.url(name)) for name in ("staged", "replaced"))
+    new, old = staged.names(), {name for name in outbox.names() if name.startswith(_WEEK_FOLDER)}
+    if weeks is not None:
+        old &= {f"{_WEEK_FOLDER}{week}" for week in weeks}
+    outbox.make()
+    replaced.make()
+    for name in sorted(old.union(new)):
+        if name in old:
+            outbox.move(name, name, into=replaced)
+        if name in new:
+            staged.move(name, name, into=outbox)
+    return [outbox.url(name) for name in new]
+
+
+def _check_balance(items: DataFrame, files: DataFrame, rejects: DataFrame) -> None:
     item_gap, amount_gap = (
         items.selectExpr("1 AS item_count", "amount")
-        .union(files.rows(**read_options()).selectExpr("-item_count", "-amount"))
-        .union(rejects.rows().selectExpr("-1", "-amount"))
+        .union(files.selectExpr("-item_count", "-amount"))
+        .union(rejects.selectExpr("-1", "-amount"))
         .agg(F.sum("item_count"), F.sum("amount"))
         .first()
     )

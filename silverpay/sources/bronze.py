@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import reduce
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from silverpay.functions.literals import ddl, moment, no_rows
+from silverpay.functions.literals import ddl, no_rows
 from silverpay.operators.versions import latest_versions
 from silverpay.sources.schemas import SOURCE_COLUMNS, id_column
+from silverpay.storage.folders import Folder, file_details
 from silverpay.storage.store import TableStore
 
 
@@ -21,20 +23,25 @@ class Bronze:
 
     A table is the file or folder ``<path>/<name>.parquet``, together with whatever the extract jobs
     have stored under that name. Its files are listed once, so all jobs that share a ``Bronze`` see
-    the same rows even while more are landing.
+    the same rows even while more are landing. ``visible`` is SQL over ``landed_at``, by which a
+    rehearsal can hide rows.
     """
 
     spark: SparkSession
     path: str
-    cutoff: datetime | None = None
+    visible: str = "true"
     selection: tuple[str, ...] = tuple(SOURCE_COLUMNS)
     _tables: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
-    _marks: dict[str, str | None] = field(default_factory=dict, init=False, repr=False)
+    _files: dict[str, dict[str, str]] = field(default_factory=dict, init=False, repr=False)
     _listing: Lock = field(default_factory=Lock, init=False, repr=False)
 
     def landed_before(self, cutoff: datetime) -> Bronze:
         """Bronze as it was at an earlier time."""
-        return replace(self, cutoff=cutoff)
+        return replace(self, visible=f"landed_at < TIMESTAMP_NTZ '{cutoff}'")
+
+    def relisted(self) -> Bronze:
+        """The same bronze, with the files that have landed since it was listed."""
+        return replace(self)
 
     def only(self, *sources: str) -> Bronze:
         """Bronze in which all other tables are empty, to run a job on part of its sources."""
@@ -44,7 +51,7 @@ class Bronze:
         """All rows, with every version and copy."""
         with self._listing:
             if source not in self._tables:
-                self._tables[source] = self._read(source)
+                self._tables[source] = self.read(source, self._places(source))
             return self._tables[source]
 
     def current(self, source: str) -> DataFrame:
@@ -55,32 +62,34 @@ class Bronze:
         """Each record's highest version, unless that is flagged as deleted."""
         return self.current(source).where("is_deleted IS NOT TRUE")
 
-    def landed_through(self, source: str) -> str | None:
-        """The latest landing time, as text: the mark from which the next load has to read."""
-        if source not in self._marks:
-            latest = self.table(source).selectExpr("CAST(max(landed_at) AS string)")
-            self._marks[source] = latest.first()[0] if source in self.selection else None
-        return self._marks[source]
-
-    def _read(self, source: str) -> DataFrame:
+    def files(self, source: str) -> dict[str, str]:
+        """Each file of a table, with a stamp that changes if the file is replaced."""
+        if source not in self._files:
+            stamp, found = "concat(length, '@', unix_millis(modificationTime))", []
+            if places := self._places(source):
+                found = file_details(self.spark, places).selectExpr("path", stamp).collect()
+            self._files.setdefault(source, dict(found))
+        return self._files[source]
+
+    def read(self, source: str, paths: Collection[str]) -> DataFrame:
+        """The visible rows in some of a table's files or folders."""
         columns = SOURCE_COLUMNS[source]
+        folder = Folder(self.spark, self.path).url(f"{source}.parquet")
+        # Files inside the table's folder may take columns from the names of its subfolders.
+        inside = {path for path in paths if path.startswith(f"{folder}/")}
+        parts = [
+            self.spark.read.load(sorted(group), "parquet", ddl(columns), **base).selectExpr(*columns)
+            for group, base in ((inside, {"basePath": folder}), (set(paths) - inside, {}))
+            if group
+        ]
+        rows = reduce(DataFrame.union, parts) if parts else no_rows(self.spark, columns)
+        return rows.where(self.visible) if "landed_at" in columns else rows
+
+    def _places(self, source: str) -> list[str]:
         if source not in self.selection:
-            return no_rows(self.spark, columns)
+            return []
         store = TableStore(self.spark, self.path)
         if not store.root.exists(f"{source}.parquet"):
-            rows = store.read(source).selectExpr(*columns)
-        else:
-            rows = self.spark.read.schema(ddl(columns)).parquet(store.root.url(f"{source}.parquet"))
-            if not store.is_empty(source):
-                rows = rows.union(store.read(source).selectExpr(*columns))
-        if self.cutoff is not None and "landed_at" in columns:
-            rows = rows.where(F.col("landed_at") < moment(self.cutoff))
-        return rows
-
-
-def landed_since(mark: str | None) -> Column:
-    """Rows that a load which read through ``mark`` may have missed.
-
-    The mark itself is included, because more rows can land with the very same time.
-    """
-    return F.lit(True) if mark is None else F.col("landed_at") >= moment(mark)
+            return store.snapshot(source).paths()
+        extracted = [] if store.is_empty(source) else store.snapshot(source).paths()
+        return [store.root.url(f"{source}.parquet"), *extracted]

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -28,23 +29,23 @@ class Folder:
 
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder, without the hidden and marker files Spark skips."""
-        return sorted(self.sizes(name))
-
-    def sizes(self, name: str = "") -> dict[str, int]:
-        """The bytes of each of those entries."""
-        entries = self._files.listStatus(self._path(name)) if self.exists(name) else []
-        found = ((entry.getPath().getName(), entry.getLen()) for entry in entries)
-        return {entry: size for entry, size in found if not entry.startswith(("_", "."))}
+        if not self.exists(name):
+            return []
+        jvm, entries = self.spark._jvm, self._files.listStatus(self._path(name))
+        paths = _strings(self.spark, getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries))
+        found = (path.rpartition("/")[2] for path in paths)
+        return sorted(entry for entry in found if not entry.startswith(("_", ".")))
 
     def make(self, name: str = "") -> None:
         self._files.mkdirs(self._path(name))
 
-    def move(self, name: str, new_name: str) -> None:
-        """Rename an entry, refusing to replace another."""
-        if self.exists(new_name):
-            raise FileExistsError(self.url(new_name))
-        if not self._files.rename(self._path(name), self._path(new_name)):
-            raise OSError(f"could not rename {self.url(name)} to {self.url(new_name)}")
+    def move(self, name: str, new_name: str, into: Folder | None = None) -> None:
+        """Rename an entry, here or ``into`` a folder of the same file system, replacing nothing."""
+        target = into or self
+        if target.exists(new_name):
+            raise FileExistsError(target.url(new_name))
+        if not self._files.rename(self._path(name), target._path(new_name)):
+            raise OSError(f"could not rename {self.url(name)} to {target.url(new_name)}")
 
     def read_json(self, name: str) -> Any:
         stream = self._files.open(self._path(name))
@@ -76,3 +77,19 @@ class Folder:
 
     def _path(self, name: str) -> Any:
         return self._hadoop_path(self.url(name))
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """The files behind a DataFrame, from the listing that Spark has made in parallel."""
+    return _strings(rows.sparkSession, rows._jdf.inputFiles())
+
+
+def file_details(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of all files under these paths."""
+    return spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True).drop("content")
+
+
+def _strings(spark: SparkSession, array: Any) -> list[str]:
+    """A Java array as text, fetched in one call instead of one per element."""
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(array).mkString("\n")
+    return joined.split("\n") if joined else []

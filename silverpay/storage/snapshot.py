@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import uuid
 import zlib
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from silverpay.functions.literals import ddl, no_rows
-from silverpay.storage.folders import Folder
+from silverpay.storage.folders import Folder, file_details, input_files
 
 # Spark's folder name for the partition of nulls.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -20,16 +20,14 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # no folder for an empty write, and emptiness can be told from the manifest alone.
 _CONSTANT_PARTITION = "whole_table"
 
-# SQL, over ``Snapshot.rows()``, for a short stand-in for the name of a row's file.
-FILE_TAG = "crc32(_metadata.file_name)"
-
 
 @dataclass(frozen=True)
 class Snapshot:
     """A table as of one version. Methods return changed copies, which the store can publish.
 
     Each of its ``parts`` is a whole folder, ``write=<id>/<partition column>=<value>``, or one file
-    in such a folder. Partition values are dates, integers or ``None``.
+    in such a folder. Partition values are dates, integers or ``None``. Within a partition, the
+    files of one write hold separate ranges of the ``cluster_by`` columns.
     """
 
     root: Folder = field(compare=False, repr=False)
@@ -37,7 +35,7 @@ class Snapshot:
     version: int
     columns: dict[str, str]
     partition_by: str | None = None
-    file_format: str = "parquet"
+    cluster_by: list[str] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
     properties: dict[str, Any] = field(default_factory=dict)
 
@@ -48,15 +46,20 @@ class Snapshot:
     def paths(self) -> list[str]:
         return [self.root.url(self._data(part)) for part in self.parts]
 
-    def rows(self, **options: Any) -> DataFrame:
+    def rows(self) -> DataFrame:
         """This version's rows. A filter on the partition column skips the other folders."""
         if self.is_empty:
             return no_rows(self.root.spark, self.columns)
-        reader = self.root.spark.read.schema(ddl(self.columns)).format(self.file_format)
-        rows = reader.load(self.paths(), basePath=self.root.url(self._data()), **options)
+        reader = self.root.spark.read.schema(ddl(self.columns))
+        rows = reader.load(self.paths(), "parquet", basePath=self.root.url(self._data()))
         return rows.selectExpr(*(f"`{name}`" for name in self.columns))
 
-    def write(self, rows: DataFrame, sort_by: Sequence[str] = (), **options: Any) -> Snapshot:
+    def tagged_rows(self) -> DataFrame:
+        """The rows of a table that has some, with the ``_partition`` and ``_file`` they lie in."""
+        tags = f"{self.partition_by or 0} AS _partition", "crc32(_metadata.file_name) AS _file"
+        return self.rows().selectExpr("*", *tags)
+
+    def write(self, rows: DataFrame) -> Snapshot:
         """Write rows in this table's layout, and return a copy that holds only those rows."""
         given = {name.lower(): f"`{name}`" for name in rows.columns}
         rows = rows.selectExpr(
@@ -65,15 +68,17 @@ class Snapshot:
                 for name, kind in self.columns.items()
             )
         )
-        if self.partition_by:
+        layout = [name for name in (self.partition_by, *self.cluster_by) if name]
+        if self.cluster_by:
+            rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+        elif self.partition_by:
             # Rebalancing spreads a crowded partition over many tasks and packs the small ones.
             rows = rows.hint("rebalance", self.partition_by)
-            rows = rows.sortWithinPartitions(self.partition_by, *sort_by)
-        else:
+        if not self.partition_by:
             rows = rows.selectExpr("*", f"0 AS {_CONSTANT_PARTITION}")
         write = f"write={uuid.uuid4().hex}"
         writer = rows.write.partitionBy(self.partition_by or _CONSTANT_PARTITION)
-        writer.save(self.root.url(self._data(write)), self.file_format, **options)
+        writer.parquet(self.root.url(self._data(write)))
         return self._of_writes([write])
 
     def partitions(self, values: Iterable[Any]) -> Snapshot:
@@ -82,17 +87,20 @@ class Snapshot:
         return replace(self, parts=[part for part in self.parts if _partition(part) in wanted])
 
     def tagged_files(self, tags: Iterable[tuple[Any, int]]) -> Snapshot:
-        """Only the files with these pairs of partition value and ``FILE_TAG``."""
+        """Only the files with these pairs of ``_partition`` and ``_file``."""
         wanted = {(_as_in_path(value), tag) for value, tag in tags}
 
-        def is_wanted(file: str, _: int) -> bool:
+        def is_wanted(file: str) -> bool:
             return (_partition(file), zlib.crc32(file.rpartition("/")[2].encode())) in wanted
 
         return self.partitions(value for value, _ in wanted)._files_where(is_wanted)
 
     def files_under(self, size: int) -> Snapshot:
         """Only the files of fewer bytes than this."""
-        return self._files_where(lambda _, found: found < size)
+        if self.is_empty:
+            return self
+        small = file_details(self.root.spark, self.paths()).where(f"length < {size}")
+        return replace(self, parts=sorted(_part(file.path) for file in small.collect()))
 
     def leftovers(self) -> Snapshot:
         """What else lies in the table's folder: the files of other versions and stopped writes."""
@@ -108,27 +116,23 @@ class Snapshot:
         thinned = set(map(_folder, gone))
         partial = replace(self, parts=[part for part in kept if _folder(part) in thinned])
         whole = replace(self, parts=[part for part in kept if _folder(part) not in thinned])
-        return whole.plus(partial._files_where(lambda file, _: file not in gone))
+        return whole.plus(partial._files_where(lambda file: file not in gone))
 
     def emptied(self) -> Snapshot:
         return replace(self, parts=[])
 
     def with_properties(self, **properties: Any) -> Snapshot:
-        """Set small JSON values, such as load marks, that are published along with the rows."""
+        """Set small JSON values, such as receipts, that are published along with the rows."""
         return replace(self, properties={**self.properties, **properties})
 
     def manifest(self) -> dict[str, Any]:
         return {name: value for name, value in vars(self).items() if name != "root"}
 
-    def _files_where(self, keep: Callable[[str, int], bool]) -> Snapshot:
-        own = set(self.parts)
-        files = [
-            f"{folder}/{name}"
-            for folder in dict.fromkeys(map(_folder, self.parts))
-            for name, size in sorted(self.root.sizes(self._data(folder)).items())
-            if own & {folder, f"{folder}/{name}"} and keep(f"{folder}/{name}", size)
-        ]
-        return replace(self, parts=files)
+    def _files_where(self, keep: Callable[[str], bool]) -> Snapshot:
+        files = [part for part in self.parts if part != _folder(part)]
+        if folders := [part for part in self.parts if part == _folder(part)]:
+            files += map(_part, input_files(replace(self, parts=folders).rows()))
+        return replace(self, parts=sorted(filter(keep, files)))
 
     def _of_writes(self, writes: Iterable[str]) -> Snapshot:
         folders = [f"{w}/{leaf}" for w in writes for leaf in self.root.names(self._data(w))]
@@ -138,6 +142,10 @@ class Snapshot:
         return f"{self.name}/data/{part}".rstrip("/")
 
 
+def _part(file_url: str) -> str:
+    return "/".join(file_url.split("/")[-3:])
+
+
 def _folder(part: str) -> str:
     return "/".join(part.split("/")[:2])
 

@@ -11,7 +11,7 @@ from silverpay.functions.dates import month_of
 from silverpay.functions.money import MONEY, cents
 from silverpay.model.spec import Field, Table
 from silverpay.operators.inserts import open_table
-from silverpay.operators.joins import lookup, sized
+from silverpay.operators.joins import lookup, narrowed, sized
 from silverpay.operators.merge import IS_NEWER, merged
 from silverpay.operators.versions import latest_versions
 from silverpay.storage.store import TableStore
@@ -22,6 +22,7 @@ HEADERS = Table(
     "timecard_headers",
     key="timecard_id",
     partition_by="month",
+    cluster_by=("timecard_id",),
     fields=(
         Field("timecard_id", "bigint", required=True),
         Field("row_version", "bigint", required=True),
@@ -35,6 +36,7 @@ LINES_WITH_HEADERS = Table(
     "lines_with_timecards",
     key="payroll_detail_id",
     partition_by="month",
+    cluster_by=("timecard_id", "payroll_detail_id"),
     fields=(
         Field("payroll_detail_id", "bigint", required=True),
         Field("timecard_id", "bigint"),
@@ -78,7 +80,8 @@ def _apply_header_join(store: TableStore, batch: DataFrame) -> None:
 
     stored = open_table(store, LINES_WITH_HEADERS)
     news = arrived.selectExpr("timecard_id", "row_version AS arrived_version")
-    outdated = lookup(stored.rows(), news, "timecard_id", spread_by="payroll_detail_id").where(
+    affected = narrowed(stored.rows(), news, ["timecard_id"])
+    outdated = lookup(affected, news, "timecard_id", spread_by="payroll_detail_id").where(
         "arrived_version IS NOT NULL AND (timecard_version >= arrived_version) IS NOT TRUE"
     )
     lines = batch.where("payroll_detail_id IS NOT NULL").select(_LINE_COLUMNS)

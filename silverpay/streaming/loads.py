@@ -17,8 +17,9 @@ from silverpay.loads.facts import (
     PAY_SIDES,
     PAYROLL_DETAILS,
     Fact,
-    merged_fact,
-    with_ids,
+    repaired_fact,
+    typed_rows,
+    upserted,
 )
 from silverpay.loads.spine import ENTRY_KEY, extend_spine
 from silverpay.model import tables
@@ -28,7 +29,11 @@ from silverpay.operators.inserts import open_table
 from silverpay.operators.joins import narrowed
 from silverpay.operators.merge import IS_NEWER, merged
 from silverpay.operators.versions import latest_versions
+from silverpay.plans.refresh import refresh_dimensions
 from silverpay.session import run_together
+from silverpay.sources.bronze import Bronze
+from silverpay.sources.receipts import write_receipts
+from silverpay.sources.schemas import STATUS_NAME_COLUMNS
 from silverpay.storage.scratch import cached
 from silverpay.storage.store import TableStore
 from silverpay.streaming.feeds import batch_writer
@@ -36,11 +41,14 @@ from silverpay.streaming.feeds import batch_writer
 # Gives the load time of each batch.
 Clock = Callable[[], datetime]
 
+_LIST_SOURCES = (*STATUS_NAME_COLUMNS, "line_item_types", "payment_types")
+
 # The highest version seen of every other payment, including those that have no side left.
 PAYMENT_VERSIONS = Table(
     "other_payment_versions",
     key="other_payment_id",
     partition_by="created_month",
+    cluster_by=("other_payment_id",),
     fields=(
         Field("other_payment_id", "bigint", required=True),
         Field("row_version", "bigint", required=True),
@@ -67,19 +75,25 @@ def spine_writer(silver: TableStore, lines: DataFrame, payments: DataFrame) -> D
     )
 
 
-def payroll_writer(silver: TableStore, lines: DataFrame, clock: Clock) -> DataStreamWriter:
-    """Keep the payroll fact at each line's highest version."""
+def payroll_writer(
+    silver: TableStore, lines: DataFrame, *, lists: Bronze, clock: Clock
+) -> DataStreamWriter:
+    """Keep the payroll fact at each line's highest version.
+
+    Statuses and line types are taken from the bronze of ``lists`` as they land there.
+    """
     names = [open_table(silver, table).name for table in (tables.PAYROLL_DETAILS, tables.COMMENTS)]
-    return batch_writer(lines, lambda batch: apply_lines(silver, batch, clock()), silver, *names)
+    return batch_writer(lines, _after_lists(apply_lines, silver, lists, clock), silver, *names)
 
 
-def payment_writer(silver: TableStore, payments: DataFrame, clock: Clock) -> DataStreamWriter:
-    """Keep the pay fact and the bill fact at each payment's highest version."""
+def payment_writer(
+    silver: TableStore, payments: DataFrame, *, lists: Bronze, clock: Clock
+) -> DataStreamWriter:
+    """Keep the pay fact and the bill fact at each payment's highest version, and the lists too."""
     written = (PAY_SIDES.table, BILL_SIDES.table, PAYMENT_VERSIONS, tables.COMMENTS)
     names = [open_table(silver, table).name for table in written]
-    return batch_writer(
-        payments, lambda batch: apply_payments(silver, batch, clock()), silver, *names
-    )
+    apply = _after_lists(apply_payments, silver, lists, clock)
+    return batch_writer(payments, apply, silver, *names)
 
 
 def apply_lines(silver: TableStore, batch: DataFrame, load_time: datetime) -> None:
@@ -115,6 +129,25 @@ def apply_payments(silver: TableStore, batch: DataFrame, load_time: datetime) ->
         run_together(silver.spark, *sides)
 
 
+def _after_lists(
+    apply: Callable[[TableStore, DataFrame, datetime], None],
+    silver: TableStore,
+    lists: Bronze,
+    clock: Clock,
+) -> Callable[[DataFrame], None]:
+    """Apply each batch after refreshing statuses and line types, if files of theirs have landed."""
+    taken: dict[str, str] = {}
+
+    def run(batch: DataFrame) -> None:
+        bronze = lists.relisted()
+        if (receipts := write_receipts(bronze, silver, _LIST_SOURCES)) != taken:
+            refresh_dimensions(bronze, silver, [tables.STATUSES, tables.LINE_TYPES])
+            taken.update(receipts)
+        apply(silver, batch, clock())
+
+    return run
+
+
 def _merge(silver: TableStore, fact: Fact, records: DataFrame, load_time: datetime) -> None:
-    rows = with_ids(silver, fact, fact.typed(records), load_time)
-    silver.publish(merged_fact(open_table(silver, fact.table), fact, rows))
+    stored = repaired_fact(silver, fact, load_time)
+    silver.publish(upserted(silver, stored, fact, typed_rows(silver, fact, records), load_time))

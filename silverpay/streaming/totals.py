@@ -42,6 +42,7 @@ WEEKLY_LINES = Table(
     "weekly_total_lines",
     key="payroll_detail_id",
     partition_by="created_month",
+    cluster_by=("payroll_detail_id",),
     fields=(
         Field("payroll_detail_id", "bigint", required=True),
         Field("row_version", "bigint", required=True),
@@ -66,6 +67,7 @@ _LANDING_COLUMNS = {
 
 # Every version delivered so far.
 LANDED_VERSIONS = "landed_versions"
+_VERSION_KEY = ["payroll_detail_id", "row_version"]
 _VERSION_COLUMNS = {
     "payroll_detail_id": "bigint",
     "row_version": "bigint",
@@ -102,7 +104,7 @@ def landing_monitor_writer(
 ) -> DataStreamWriter:
     """Count deliveries, replayed copies and late versions per day of the source change."""
     store.create(LANDING_COUNTS, _LANDING_COLUMNS)
-    store.create(LANDED_VERSIONS, _VERSION_COLUMNS, partition_by="change_month")
+    store.create(LANDED_VERSIONS, _VERSION_COLUMNS, "change_month", _VERSION_KEY)
     allowance = f"INTERVAL {late_after.total_seconds()} SECONDS"
     deliveries = lines.select(
         "payroll_detail_id",
@@ -149,10 +151,9 @@ def _apply_deliveries(store: TableStore, batch: DataFrame) -> None:
     """
     seen = store.snapshot(LANDED_VERSIONS)
     months = [month for (month,) in batch.select("change_month").distinct().collect()]
-    identity = ["payroll_detail_id", "row_version"]
     versions = batch.drop("landed_at").distinct()
-    known = narrowed(seen.partitions(months).rows(), batch, identity)
-    new = seen.write(versions.join(known, identity, "left_anti"), sort_by=identity)
+    known = narrowed(seen.partitions(months).rows(), batch, _VERSION_KEY)
+    new = seen.write(versions.join(known, _VERSION_KEY, "left_anti"))
 
     delivered = batch.selectExpr(
         "change_date", "1 AS delivered_rows", "1 AS replayed_rows", "landed_at AS last_landed_at"
