@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverpay.conform.entries import live_with_timecard
 from silverpay.functions.dates import month_of
 from silverpay.functions.sketches import distinct_sketch
 from silverpay.model.codes import IS_PAY_LINE, IS_PAY_OR_BILL_LINE
+from silverpay.operators.joins import join_list
 from silverpay.sources.bronze import Bronze
+from silverpay.storage.scratch import materialize
 
 RATE_QUANTILES = {"p10": 0.10, "p50": 0.50, "p90": 0.90, "p99": 0.99}
 
@@ -40,28 +42,39 @@ def approx_working_clinicians(spark: SparkSession, bronze_path: str) -> DataFram
 def approx_rate_quantiles(spark: SparkSession, bronze_path: str) -> DataFrame:
     """Estimate the usual range of pay and bill rates per line item type.
 
-    The sketch keeps 15 digits of a rate. The lowest and highest rate are kept whole, because
-    placeholder values have more.
+    The sketch works on doubles, and several very large rates can share one. A second pass counts
+    the lines at each rate behind an estimate, and between the estimates, and the rate whose rank is
+    nearest is returned. So every quantile is a rate of its group, to the last digit.
     """
-
-    def as_rate(estimate: str) -> str:
-        return f"""CASE {estimate} WHEN double(highest) THEN highest WHEN double(lowest) THEN lowest
-                   ELSE CAST({estimate} AS decimal(19,4)) END"""
-
+    group = ["record_type", "line_item_type_id"]
     shares = ", ".join(map(str, RATE_QUANTILES.values()))
-    return (
+    lines = materialize(
         Bronze(spark, bronze_path)
         .live("payroll_details")
         .where(f"{IS_PAY_OR_BILL_LINE} AND line_item_type_id IS NOT NULL AND rate IS NOT NULL")
-        .groupBy("record_type", "line_item_type_id")
-        .agg(
-            F.expr("count(*) AS line_count"),
-            F.expr("min(rate) AS lowest"),
-            F.expr("max(rate) AS highest"),
-            F.expr(f"percentile_approx(double(rate), array({shares}), {_RANK_ACCURACY}) AS rates"),
-        )
+        .select(*group, "rate")
+    )
+    sketch = F.expr(f"percentile_approx(double(rate), array({shares}), {_RANK_ACCURACY})")
+    estimates = materialize(lines.groupBy(*group).agg(sketch.alias("estimates")))
+    passed = " + ".join(f"int(double(rate) > estimates[{n}])" for n in range(len(RATE_QUANTILES)))
+    candidate = "IF(array_contains(estimates, double(rate)), rate, NULL)"
+    over_group = f"PARTITION BY {', '.join(group)}"
+
+    def nearest(share: float) -> Column:
+        rank = f"{share} * line_count"
+        miss = f"greatest(0, {rank} - through, through - count - {rank})"
+        return F.expr(f"min(struct({miss}, candidate)).candidate")
+
+    return (
+        join_list(lines, estimates, group)
+        .groupBy(*group, F.expr(f"{passed} AS passed"), F.expr(f"{candidate} AS candidate"))
+        .count()
         .selectExpr(
-            "* EXCEPT (lowest, highest, rates)",
-            *(as_rate(f"rates[{n}]") + f" AS {name}" for n, name in enumerate(RATE_QUANTILES)),
+            "*",
+            f"sum(count) OVER ({over_group}) AS line_count",
+            f"sum(count) OVER ({over_group} ORDER BY passed, candidate NULLS FIRST) AS through",
         )
+        .where("candidate IS NOT NULL")
+        .groupBy(*group, "line_count")
+        .agg(*(nearest(share).alias(name) for name, share in RATE_QUANTILES.items()))
     )

@@ -5,36 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverpay.conform.entries import current_entries, with_line_type
+from silverpay.conform.entries import current_entries, entry_keys, with_line_type
 from silverpay.functions.literals import no_rows
-from silverpay.loads.spine import ENTRY_KEY, extend_spine
+from silverpay.loads.spine import ENTRY_KEY
 from silverpay.model import codes, tables
 from silverpay.operators.joins import join_list, lookup
 from silverpay.reports.stored import read_entries
 from silverpay.sources.bronze import Bronze
-from silverpay.sources.schemas import SOURCE_COLUMNS
-from silverpay.storage.scratch import materialize, scratch_store
+from silverpay.sources.schemas import FACT_SOURCES, SOURCE_COLUMNS
 from silverpay.storage.store import TableStore
 
 _TYPE_LABELS = ("description", "pay_category", "bill_category")
 
 
 def pay_bill_ledger(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """Number bronze's current entries in a scratch spine, and read that back as a ledger.
+    """List the entries that bronze's spine would hold, and decode them into a ledger.
 
-    The job fails if a spine entry finds no fact row, or several.
+    The list is made apart from the fact rows, and the job fails if an entry finds none or several.
     """
-    bronze, silver = Bronze(spark, bronze_path), scratch_store(spark)
-    details = ("source_type_id", "record_type", "amount", "shift_date", "timecard_id")
-    entries = materialize(current_entries(bronze).selectExpr(*ENTRY_KEY, *details))
-    extend_spine(silver, entries)
+    bronze = Bronze(spark, bronze_path)
+    lines, payments = (bronze.table(source).select("timecard_id") for source in FACT_SOURCES)
     ledger = decode_spine(
-        silver.read(tables.SPINE.name),
-        with_line_type(entries, bronze, *_TYPE_LABELS),
+        entry_keys(bronze),
+        with_line_type(current_entries(bronze), bronze, *_TYPE_LABELS),
         bronze.current("timecards"),
         bronze.table("facilities"),
+        usage=lines.union(payments),
     )
-    return require_one_fact_row(ledger).drop("pay_bill_id", "fact_rows")
+    return require_one_fact_row(ledger).drop("fact_rows")
 
 
 def stored_ledger(silver: TableStore) -> DataFrame:
@@ -53,13 +51,21 @@ def stored_ledger(silver: TableStore) -> DataFrame:
         join_list(read_entries(silver), line_types, "line_type_id"),
         silver.read(tables.TIMECARDS.name),
         facilities,
+        usage=read_entries(silver),
     )
 
 
 def decode_spine(
-    spine: DataFrame, entries: DataFrame, timecards: DataFrame, facilities: DataFrame
+    spine: DataFrame,
+    entries: DataFrame,
+    timecards: DataFrame,
+    facilities: DataFrame,
+    usage: DataFrame,
 ) -> DataFrame:
-    """Each spine entry with its details and its number of ``fact_rows``. Lookups may give null."""
+    """Each spine entry with its details and its number of ``fact_rows``. Lookups may give null.
+
+    Crowded timecards are counted in ``usage``.
+    """
     intercompany = f"""
         CASE WHEN record_type IN ({codes.INTERCOMPANY_PAY}, {codes.INTERCOMPANY_BILL}) THEN true
              WHEN record_type = {codes.ORDINARY} THEN false END"""
@@ -79,9 +85,8 @@ def decode_spine(
     found = spine.join(entries.withColumn("is_fact", F.lit(True)), ENTRY_KEY, "left").withColumn(
         "fact_rows", F.expr(f"count(is_fact) OVER (PARTITION BY {', '.join(ENTRY_KEY)})")
     )
-    return lookup(found, headers, "timecard_id", spread_by="source_id", usage=entries).selectExpr(
-        "pay_bill_id",
-        *ENTRY_KEY,
+    return lookup(found, headers, "timecard_id", spread_by="source_id", usage=usage).selectExpr(
+        *spine.columns,
         by_side("'pay'", "'bill'") + " AS side",
         "amount",
         "shift_date",
@@ -98,5 +103,5 @@ def decode_spine(
 
 def require_one_fact_row(ledger: DataFrame) -> DataFrame:
     """The same ledger, failing as it is read if an entry does not have exactly one fact row."""
-    complaint = "concat('spine entry ', pay_bill_id, ' finds ', fact_rows, ' fact rows')"
+    complaint = "printf('entry %d/%d finds %d fact rows', pay_bill_type, source_id, fact_rows)"
     return ledger.where(f"IF(fact_rows = 1, true, raise_error({complaint}))")
