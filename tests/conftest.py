@@ -10,7 +10,7 @@ from silverpay.session import build_session
 from silverpay.sources.database import Database
 from silverpay.storage.store import TableStore
 from tests.awkward import write_awkward_tables
-from tests.support import Landing
+from tests.support import Landing, shown
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds the sample tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -50,6 +52,12 @@ def landing(spark, tmp_path):
     return Landing(spark, tmp_path / "bronze")
 
 
+@pytest.fixture
+def result(spark, landing):
+    """Gives the rows of a query over what has landed, as text."""
+    return lambda query: shown(query(spark, landing.path))
+
+
 @pytest.fixture
 def database(spark):
     """An empty in-memory database, embedded in the session's own JVM."""

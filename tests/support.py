@@ -72,6 +72,17 @@ class Landing:
         """Land rows at a time. ``id`` stands for the table's id column; versions default to 1."""
         write_rows(self.path, source, [self._complete(source, row, at) for row in rows])
 
+    def table(self, source, columns, *rows, at=JAN, **shared):
+        """Land rows given as tuples under these columns, all with the ``shared`` values."""
+        names = columns.split()
+        self.add(source, *(shared | dict(zip(names, row, strict=True)) for row in rows), at=at)
+
+    def weeks(self, *spans):
+        """Land calendar weeks, numbered from 1, between these days of January 2024."""
+        rows = [(n, 2024, n, january(a), january(b)) for n, (a, b) in enumerate(spans, start=1)]
+        columns = "id work_year week_number from_ts to_ts"
+        self.table("work_week_dates", columns, *rows, is_biweekly_regular=True)
+
     def batch(self, source, *rows, at=JAN):
         """The same rows as a DataFrame, without landing them."""
         folder = Path(self.path) / f"_batch-{uuid.uuid4().hex}"
@@ -89,6 +100,15 @@ class Landing:
         return usual | {id_column(source) if k == "id" else k: v for k, v in row.items()}
 
 
+def january(day):
+    return f"2024-01-{day:02d}"
+
+
+def shown(rows):
+    """A DataFrame's rows in a fixed order, each as its values with blanks between and - for null."""
+    return [" ".join("-" if value is None else str(value) for value in row) for row in tuples(rows)]
+
+
 def tuples(rows, *columns):
     """A DataFrame's rows in a fixed order, as tuples of all or some of its columns."""
     found = (rows.selectExpr(*columns) if columns else rows).collect()

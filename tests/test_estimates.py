@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from hashlib import sha256
+from decimal import Decimal
 
 import pytest
 
@@ -79,3 +80,19 @@ def test_rate_quantiles_occur_in_their_group_at_nearly_the_right_rank(spark, tab
             assert value in rates
             assert sum(rate < value for rate in rates) <= (share + 0.005) * len(rates)
             assert sum(rate <= value for rate in rates) >= (share - 0.005) * len(rates)
+
+
+def test_quantiles_keep_every_digit_of_rates_that_share_a_double(spark, landing):
+    lowest = {1: Decimal("1234567890123.4501"), 2: Decimal("999999999999999.9001")}
+    rates = {kind: [low + Decimal(n) / 10_000 for n in range(100)] for kind, low in lowest.items()}
+    landing.add(
+        "payroll_details",
+        *(
+            {"id": 100 * kind + n, "record_type": kind, "line_item_type_id": 1, "rate": rate}
+            for kind in rates
+            for n, rate in enumerate(rates[kind])
+        ),
+    )
+    assert tuples(approx_rate_quantiles(spark, landing.path)) == [
+        (kind, 1, 100, *(rates[kind][rank - 1] for rank in (10, 50, 90, 99))) for kind in rates
+    ]

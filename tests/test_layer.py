@@ -1,20 +1,27 @@
 """The entry points that work on the whole layer."""
 
+import hashlib
+
 import pytest
 
 from silverpay.functions.literals import literal_rows
 from silverpay.loads.spine import extend_spine
-from silverpay.model.tables import SPINE
+from silverpay.model.tables import COMMENTS, SPINE
+from silverpay.operators.constraints import ConstraintViolation
 from silverpay.plans.build import build_all, create_tables, seed_all_or_nothing
 from silverpay.plans.catalog import schema_catalog
 from silverpay.plans.integrity import integrity_report
 from silverpay.plans.refresh import REFRESHED_TABLES, read_run_log, refresh_all
 from silverpay.plans.reload import ID_MAP, drop_and_rebuild, drop_layer, full_reload
+from silverpay.plans.takeover import adopt_layer
+from silverpay.plans.views import register_views
 from silverpay.rehearsals import silver_integrity_report, silver_schema_catalog
 from silverpay.rehearsals.runs import RUNS, Stopped, StoppingStore
-from silverpay.reports.ledger import require_one_fact_row, stored_ledger
+from silverpay.reports.ledger import pay_bill_ledger, require_one_fact_row, stored_ledger
 from silverpay.sources.bronze import Bronze
+from silverpay.sources.delimited import ingest_extract, write_delimited
 from silverpay.statements import statement
+from silverpay.storage.folders import Folder
 from silverpay.storage.store import TableStore
 from tests.support import FEB, JAN, MAR, assert_same, run_sql, tuples
 
@@ -91,7 +98,7 @@ def test_the_ledger_notices_a_spine_entry_without_a_fact(spark, shrunk):
     extend_spine(shrunk, spark.sql("SELECT 0S AS pay_bill_type, 77L AS source_id"))
     ledger = stored_ledger(shrunk)
     assert tuples(ledger, "pay_bill_id", "fact_rows") == [(1, 1), (2, 1), (3, 1), (4, 0)]
-    with pytest.raises(Exception, match="spine entry 4 finds 0 fact rows"):
+    with pytest.raises(Exception, match="entry 0/77 finds 0 fact rows"):
         require_one_fact_row(ledger).collect()
 
 
@@ -133,13 +140,106 @@ def test_a_reload_keeps_ids_and_never_reuses_a_freed_one(landing, shrunk):
     assert pull_weeks(shrunk) == [(1, 0, 5, 1), (2, 1, 5, None), (4, 0, -1, None)]
 
 
-def test_a_stopped_reload_leaves_the_earlier_tables(landing, shrunk):
-    names = ("payroll_details", "other_payments_pay", "other_payments_bill", "spine")
-    before = [shrunk.snapshot(name) for name in names]
+def test_a_reload_shows_all_old_or_all_new_tables_wherever_it_stops(landing, shrunk, monkeypatch):
+    names = ("payroll_details", "other_payments_pay", "other_payments_bill", "spine", "pay_details")
+
+    def as_a_new_reader():
+        reader = TableStore(shrunk.spark, shrunk.root.url())
+        return [reader.snapshot(name) for name in names]
+
+    def create_and_look(folder, *file, create=Folder.create):
+        create(folder, *file)
+        states.append(as_a_new_reader())
+
+    before, states = as_a_new_reader(), []
+    with pytest.raises(Stopped):
+        full_reload(landing.bronze, StoppingStore(shrunk, "other_payments_bill"), FEB)
+    assert [table.rows().count() for table in as_a_new_reader()] == [1, 1, 1, 3, 3]
+
+    monkeypatch.setattr(Folder, "create", create_and_look)
+    full_reload(landing.bronze, shrunk, FEB)
+    after = as_a_new_reader()
+    assert [table.rows().count() for table in after] == [1, 1, 0, 2, 2]
+    assert states and all(state in (before, after) for state in states)
+
+
+@pytest.mark.parametrize("ingested", [False, True])
+def test_a_file_with_an_older_landing_time_reaches_every_table(landing, silver, tmp_path, ingested):
+    landing.add("payroll_details", {"id": 1}, at=FEB)
+    refresh_all(landing.bronze, silver, FEB)
+    late = {"id": 2, "comments": "late"}
+    if ingested:
+        write_delimited(landing.batch("payroll_details", late, at=JAN), f"{tmp_path}/extract")
+        landed = TableStore(silver.spark, landing.path)
+        ingest_extract(landed, "payroll_details", f"{tmp_path}/extract")
+    else:
+        landing.add("payroll_details", late, at=JAN)
+    refresh_all(landing.bronze, silver, MAR)
+
+    assert tuples(silver.read("comments"), "comment_id", "comments") == [(1, "late")]
+    assert tuples(silver.read("payroll_details"), "comment_id") == [(1,), (None,)]
+    assert pull_weeks(silver) == [(1, 0, 1, None), (2, 0, 2, None)]
+
+
+def test_a_restart_takes_in_lists_that_landed_during_the_stop(landing, silver):
+    landing.add("payroll_details", {"id": 1, "line_item_type_id": 8})
     with pytest.raises(Stopped):
-        full_reload(landing.bronze, StoppingStore(shrunk, "payroll_details"), FEB)
-    assert [shrunk.snapshot(name) for name in names] == before
-    assert [shrunk.read(name).count() for name in names] == [1, 1, 1, 3]
+        refresh_all(landing.bronze, StoppingStore(silver, "spine"), MAR)
+    landing.add("line_item_types", {"id": 8, "description": "Standby"})
+    refresh_all(landing.bronze, silver, MAR)
+    assert tuples(silver.read("payroll_details"), "line_type_id") == [(1,)]
+
+
+def test_a_refresh_reports_repeated_timecards_across_deliveries(landing, silver):
+    landing.add("timecards", {"id": 1}, {"id": 1}, {"id": 2, "row_version": 2}, {"id": 3})
+    refresh_all(landing.bronze, silver, JAN)
+    landing.add("timecards", {"id": 2}, at=FEB)
+    refresh_all(landing.bronze, silver, FEB)
+    assert tuples(silver.read("timecards_repeated_keys")) == [(1, 2, 1, 1, False), (2, 2, 2, 0, True)]
+
+
+def test_views_follow_merges_and_drops_and_serve_a_new_session(spark, landing, shrunk):
+    sql = "SELECT source_id, amount FROM spine JOIN payroll_details USING (pay_bill_type)"
+    register_views(shrunk)
+    for version, time in ((2, FEB), (3, MAR)):
+        landing.add("payroll_details", {"id": 5, "row_version": version, "amount": str(version)})
+        refresh_all(landing.bronze, shrunk, time)
+        assert tuples(spark.sql(sql)) == [(5, version)]
+
+    other = spark.newSession()
+    register_views(TableStore(other, shrunk.root.url()))
+    assert tuples(other.sql(sql)) == [(5, 3)]
+    assert "fingerprint" not in other.table("payroll_details").columns
+    for name in shrunk.table_names():
+        shrunk.drop(name)
+    assert spark.catalog.listTables() == []
+
+
+def test_an_adopted_layer_keeps_its_ids_and_its_two_byte_hashes(spark, landing, silver):
+    def hashed(text):
+        return hashlib.sha256(text.encode("utf-16-le")).digest()
+
+    comments = spark.sql(f"SELECT 40L comment_id, 'é' comments, X'{hashed('é').hex()}' comment_hash")
+    with pytest.raises(ConstraintViolation, match="pay_bill_id is repeated"):
+        adopt_layer(silver, comments, literal_rows(spark, SPINE.columns, [(8, 0, 1), (8, 0, 2)]))
+    assert silver.is_empty("comments")
+
+    spine = literal_rows(spark, SPINE.columns, [(8, 0, 2), (20, 1, 99)])
+    adopt_layer(silver, comments, spine)
+    landing.add("payroll_details", {"id": 1, "comments": "😀"}, {"id": 2, "comments": "é"})
+    refresh_all(landing.bronze, silver, JAN)
+    assert tuples(silver.read("comments")) == [(40, "é", hashed("é")), (41, "😀", hashed("😀"))]
+    assert tuples(silver.read("spine")) == [(8, 0, 2), (20, 1, 99), (21, 0, 1)]
+    assert tuples(silver.read("payroll_details"), "payroll_detail_id", "comment_id") == [(1, 41), (2, 40)]
+    with pytest.raises(ValueError, match="already"):
+        adopt_layer(silver, comments, spine)
+
+
+def test_the_ledger_of_bronze_fails_on_an_entry_with_two_rows(spark, landing):
+    landing.add("payroll_details", {"id": 1, "line_item_type_id": 8})
+    landing.add("line_item_types", {"id": 8, "description": "Day"}, {"id": 8, "description": "Night"})
+    with pytest.raises(Exception, match="entry 0/1 finds 2 fact rows"):
+        pay_bill_ledger(spark, landing.path).collect()
 
 
 def test_a_rebuild_moves_pay_details_even_across_a_stop(landing, shrunk):

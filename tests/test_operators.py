@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from silverpay.functions.literals import literal_rows
 from silverpay.operators import joins
 from silverpay.operators.graphs import connected_components, follow_parents
-from silverpay.operators.joins import join_list, lookup, narrowed
-from silverpay.operators.ordering import has_crowded_key, number_rows, running
+from silverpay.operators.joins import join_list, key_slices, lookup, narrowed
+from silverpay.operators.ordering import number_rows, running, running_by_counter
 from silverpay.operators.versions import latest_versions, latest_versions_where
 from tests.support import AT_SCALE, plan_of, settings, tuples
 
@@ -100,9 +100,8 @@ def test_numbering_nothing(spark):
     assert (found.count(), last) == (0, 9)
 
 
-@pytest.mark.parametrize("crowded", [False, True])
 @pytest.mark.parametrize("aggregate", [max, sum])
-def test_running_aggregates_cross_block_edges(spark, at_scale, aggregate, crowded):
+def test_running_aggregates_cross_block_edges(spark, at_scale, aggregate):
     dice = random.Random(5)
     keys = [None] * 150 + [1] * 400 + sorted(dice.choices(range(2, 40), k=100))
     rows = [
@@ -117,15 +116,28 @@ def test_running_aggregates_cross_block_edges(spark, at_scale, aggregate, crowde
             earlier += [] if value is None else [value]
 
     frame = integers(spark, "k place v", rows).repartition(3)
-    found = running(
-        frame, aggregate.__name__, F.col("v"), "r", keys=["k"], order=["place"], crowded=crowded
-    )
+    found = running(frame, aggregate.__name__, F.col("v"), "r", keys=["k"], order=["place"])
+    assert tuples(found, "place", "r") == expected
+
+    counted = frame.selectExpr("coalesce(k, 0) AS k", "place", "v", "(place - 300) * 999 AS n")
+    found = running_by_counter(counted, aggregate.__name__, F.col("v"), "r", key="k", counter="n")
     assert tuples(found, "place", "r") == expected
 
 
-def test_crowded_keys_are_noticed(spark):
-    assert has_crowded_key(spark.range(40_000).selectExpr("least(id, 25000) AS k"), ["k"])
-    assert not has_crowded_key(spark.range(40_000), ["id"])
+def test_every_key_above_a_slice_is_split_and_slices_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 2)
+    assert key_slices(spark.range(90_000).selectExpr("id DIV 3 AS k"), "k").count() == 30_000
+    monkeypatch.setattr(joins, "SLICES_PER_TABLE", 10)
+    rows = spark.range(1000).selectExpr("IF(id < 350, -1, id DIV 100) AS k")
+    assert tuples(key_slices(rows, "k")) == [(-1, 4)]
+
+
+def test_a_batch_too_large_to_broadcast_still_narrows_a_table(spark, silver, at_scale):
+    table = silver.save("large", spark.range(200_000)).rows()
+    probes = spark.range(1000, 150_001, 100)
+    found = narrowed(table, probes, ["id"])
+    assert "GreaterThanOrEqual(id,1000), LessThanOrEqual(id,150000)" in plan_of(found)
+    assert probes.exceptAll(found).isEmpty() and found.count() < 1.01 * probes.count()
 
 
 def test_parents_are_followed_through_long_chains_and_into_loops(spark):

@@ -5,9 +5,6 @@ import re
 import pytest
 
 from silverpay import audits, quality, reports
-from silverpay.loads.facts import PAYROLL_DETAILS
-from silverpay.operators.versions import latest_versions
-from silverpay.sources.bronze import Bronze, landed_since
 from tests.support import AT_SCALE, plan_of, settings
 
 # These write tables as they go, so the plan they return shows little of their work.
@@ -35,11 +32,7 @@ def test_no_query_pairs_all_rows_or_leaves_the_jvm(plan, name):
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
-        (quality.key_violations, 1),
-        (audits.payroll_change_log, 1),
-        (audits.timecard_status_history, 1),
         (audits.edits_after_processing, 1),
-        (audits.duplicate_lines, 2),
         (reports.timecard_totals, 4),
     ],
 )
@@ -59,9 +52,16 @@ def test_lines_meet_their_timecards_in_slices(plan):
     assert "SortMergeJoin [timecard_id, _slice]" in plan(reports.facility_week_margin)
 
 
-def test_the_load_mark_reaches_the_scan_through_the_typing(plan):
-    def newly_landed(spark, path):
-        rows = PAYROLL_DETAILS.typed(Bronze(spark, path).table("payroll_details"))
-        return latest_versions(rows.where(landed_since("2025-01-01")), "payroll_detail_id")
-
-    assert "GreaterThanOrEqual(landed_at,2025-01-01T00:00)" in plan(newly_landed)
+@pytest.mark.parametrize(
+    ("query", "split_key"),
+    [
+        (quality.key_violations, "hashpartitioning(source_id, table_name, wider,"),
+        (audits.payroll_change_log, "hashpartitioning(payroll_detail_id, _block,"),
+        (audits.timecard_status_history, "hashpartitioning(timecard_id, _block,"),
+        (audits.duplicate_lines, "hashpartitioning(work, _slice,"),
+    ],
+)
+def test_keys_are_split_by_one_plan_that_runs_no_job_ahead(spark, plan, query, split_key):
+    spark.sparkContext.setJobGroup(query.__name__, "planning")
+    assert split_key in plan(query)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup(query.__name__) == []

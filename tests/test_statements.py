@@ -6,7 +6,7 @@ from importlib.resources import files
 import pytest
 
 from silverpay import audits, quality, rehearsals, reports
-from silverpay.operators import joins
+from silverpay.operators import joins, ordering
 from silverpay.statements import statement
 from tests.support import AT_SCALE, Landing, assert_same, run_sql, settings
 
@@ -50,9 +50,10 @@ class TestOnAwkwardTablesPlannedAsLargeOnes(Comparison):
     @pytest.fixture(scope="class")
     @classmethod
     def tables(cls, spark, awkward_dir):
-        """Nothing that grows is broadcast, and a key with four rows counts as crowded."""
+        """Nothing that grows is broadcast, four rows crowd a key, and two versions fill a band."""
         with settings(spark, AT_SCALE), pytest.MonkeyPatch.context() as patch:
             patch.setattr(joins, "ROWS_PER_SLICE", 3)
+            patch.setattr(ordering, "BAND_BITS", 1)
             yield awkward_dir
 
 

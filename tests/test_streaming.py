@@ -1,6 +1,7 @@
 """Stream jobs under replayed batches, stops between two writes, and late rows."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from silverpay.conform.calendar import calendar_weeks
 from silverpay.rehearsals import stream_comments_dictionary, stream_spine_append
 from silverpay.rehearsals.runs import Stopped, StoppingStore
+from silverpay.reports.stored import read_entries, with_labels
 from silverpay.statements import statement
 from silverpay.streaming import feeds, headers, loads, totals
 from tests.support import FEB, JAN, assert_same, run_sql, tuples
@@ -69,7 +71,7 @@ def test_ids_survive_replays_and_later_batches_get_higher_ones(landing, silver,
 
 def test_a_late_lower_version_and_a_replay_leave_the_fact_alone(landing, silver, drain):
     def writer(store, lines):
-        return loads.payroll_writer(store, lines, clock=lambda: JAN)
+        return loads.payroll_writer(store, lines, lists=landing.bronze, clock=lambda: JAN)
 
     landing.add("payroll_details", {"id": 1, "row_version": 3, "comments": "note"})
     drain(writer, "payroll_details", stop_at="payroll_details")
@@ -78,6 +80,21 @@ def test_a_late_lower_version_and_a_replay_leave_the_fact_alone(landing, silver,
     assert tuples(silver.read("payroll_details"), "amount", "comment_id") == [(None, 1)]
 
 
+def test_streamed_facts_get_statuses_and_line_types_even_late_ones(landing, silver, drain):
+    def labels(id_):
+        landing.add("payroll_details", {"id": id_, "is_approved": True, "line_item_type_id": 8})
+        landing.add("other_payments", {"id": id_, "pay_amount": "1", "expense_status_id": 3})
+        given = {"lists": landing.bronze, "clock": lambda: JAN}
+        drain(partial(loads.payroll_writer, **given), "payroll_details", checkpoint="lines")
+        drain(partial(loads.payment_writer, **given), "other_payments", checkpoint="payments")
+        return set(tuples(with_labels(read_entries(silver), silver), "status_name", "line_type"))
+
+    landing.add("expense_statuses", {"id": 3, "expense_status_name": "Paid"})
+    assert labels(1) == {("Approved", None), ("Paid", None)}
+    landing.add("line_item_types", {"id": 8, "description": "Standby"})
+    assert labels(2) == {("Approved", "Standby"), ("Paid", None)}
+
+
 @pytest.mark.parametrize("table", ["other_payments_pay", "other_payment_versions"])
 def test_a_removed_side_stays_removed_across_a_stop_between_the_writes(landing, silver, table):
     def batch(version, **amounts):
