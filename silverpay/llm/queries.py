@@ -50,10 +50,9 @@ def corpus_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return Vocabulary(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", end_id=2)
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its token ids."""
-    pieces = cut_documents(documents, corpus_vocabulary(), SEQUENCE_TOKENS)
-    return pack_pieces(_with_checksum(pieces), SEQUENCE_TOKENS)
+def corpus_pieces(documents: DataFrame) -> DataFrame:
+    """The documents cut to fit training sequences, with each piece's ids and their checksum."""
+    return _with_checksum(cut_documents(documents, corpus_vocabulary(), SEQUENCE_TOKENS))
 
 
 def training_mixture(
@@ -68,15 +67,16 @@ def training_mixture(
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents, packed into sequences of at most 1,024 tokens."""
-    return packing_plan(read_table(spark, folder, "documents"))
+    """Where each piece of each document goes in sequences of at most 1,024 tokens."""
+    pieces = corpus_pieces(read_table(spark, folder, "documents"))
+    return pack_pieces(pieces.drop("token_ids"), SEQUENCE_TOKENS)
 
 
 def stored_token_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as they are read back from a token store that was written for them."""
     documents = read_table(spark, folder, "documents")
     store = TokenStore.write(documents, corpus_vocabulary(), scratch_folder(spark).url())
-    return _with_checksum(store.documents())
+    return _with_checksum(store.documents()).drop("token_ids")
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,4 +118,4 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_checksum(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return rows.withColumn("ids_crc32", F.crc32("token_ids"))

@@ -7,6 +7,7 @@ import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -28,20 +29,21 @@ _SMALL_INPUT_BYTES = 16 << 20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-tasks.zip"
+_SHIPPING = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Let executors import this library even where it is not installed."""
-    context = spark.sparkContext
-    if any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in _PACKAGE.rglob("*.py"):
-            archive.write(module, module.relative_to(_PACKAGE.parent))
-    folder = scratch_folder(spark)
-    folder.create(_ARCHIVE, content.getvalue())
-    context.addPyFile(folder.url(_ARCHIVE))
+    with _SHIPPING:
+        if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in _PACKAGE.rglob("*.py"):
+                archive.write(module, module.relative_to(_PACKAGE.parent))
+        folder = scratch_folder(spark)
+        folder.create(_ARCHIVE, content.getvalue())
+        spark.sparkContext.addPyFile(folder.url(_ARCHIVE))
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
