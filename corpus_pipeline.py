@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from silverpay.llm.exact_dedup import drop_exact_duplicates
 from silverpay.llm.language import keep_languages, train_language_model
 from silverpay.llm.mixing import resample
-from silverpay.llm.queries import packing_plan, read_table, training_mixture
+from silverpay.llm.packing import pack_pieces
+from silverpay.llm.queries import SEQUENCE_TOKENS, corpus_pieces, read_table, training_mixture
 from silverpay.llm.simhash import drop_near_duplicates
 from silverpay.storage.scratch import materialize
 
@@ -51,8 +52,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a training sequence. A null text is an empty one."""
-    return packing_plan(docs)
+    """Place the token ids of every row, piece by piece, in training sequences. Null is empty."""
+    return pack_pieces(corpus_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
