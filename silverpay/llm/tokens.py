@@ -6,8 +6,9 @@ In DataFrames, the ids of a text are one binary value of little-endian unsigned
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import batched, chain, pairwise
 
 import numpy as np
@@ -58,8 +59,8 @@ class _TextEncoder:
 class _WordEncoder:
     """Gives the same ids as ``_TextEncoder`` for byte-level vocabularies, several times faster.
 
-    No token of such a vocabulary runs from a visible character into a following space. Texts are
-    cut there, and the tokenizer sees each distinct word once.
+    No token of such a vocabulary runs from a visible character into white space, or from a letter
+    into a stop or comma. Texts are cut there, and the tokenizer sees each distinct word once.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -79,7 +80,7 @@ class _WordEncoder:
             and not splitter.add_prefix_space
             and None not in map(tokenizer.token_to_id, splitter.alphabet())
             and all(
-                added.content.isascii() and " " not in added.content and not added.rstrip
+                re.fullmatch(r"[\w<>|/]+", added.content, re.ASCII) and not added.rstrip
                 for added in tokenizer.get_added_tokens_decoder().values()
             )
         )
@@ -90,18 +91,22 @@ class _WordEncoder:
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        for unknown in batched([word for word in distinct if word not in self._known], 512):
-            self._learn(unknown)
+        self._learn([word for word in distinct if word not in self._known])
         spelled = pa.array([self._known[word] for word in distinct], pa.large_binary())
         content, bounds = _content(spelled.take(coded.indices))
         return content.view(TOKEN), bounds[words_through] // TOKEN.itemsize
 
-    def _learn(self, words: tuple[str, ...]) -> None:
-        """Encode words in one call, and tell their ids apart by the bytes that they spell."""
-        (found,) = self._tokenizer.encode_batch_fast(
-            [words], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(found.ids, TOKEN)
+    def _learn(self, words: list[str]) -> None:
+        """Encode words, and tell their ids apart by the bytes that they spell.
+
+        Plain words are run together, which is quicker and makes no token that spans two of them.
+        """
+        plain, other = [], []
+        for word in words:
+            (plain if word[0] == " " and word[-1].isalnum() else other).append(word)
+        words, runs = plain + other, [*map("".join, batched(plain, 64)), *other]
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encode([run])[0].ids for run in runs), TOKEN)
         word_ends = np.cumsum([len(word.encode()) for word in words])
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
         packed, bounds = ids.tobytes(), [0, *(ends * TOKEN.itemsize).tolist()]
@@ -119,7 +124,7 @@ def _encoder(path: str) -> _TextEncoder | _WordEncoder:
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that follows a visible character of one or two bytes.
+    """Cut texts where no token can span, as far as the one or two bytes before a place tell.
 
     Also returns, for each text, the number of words up to its end.
     """
@@ -127,7 +132,9 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cut = np.zeros(len(content) + 1, bool)
     cut[1:] = (content > 0x20) & (content < 0x7F)
     cut[2:] |= (content[:-1] >= 0xC3) & (content[:-1] <= 0xDF)
-    cut[:-1] &= content == 0x20
+    cut[:-1] &= (content == ord(" ")) | (content == ord("\n"))
+    letter = (content >= ord("a")) & (content <= ord("z"))
+    cut[1:-1] |= letter[:-1] & ((content[1:] == ord(".")) | (content[1:] == ord(",")))
     cut[text_bounds] = True
     bounds = np.flatnonzero(cut)
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
