@@ -32,7 +32,7 @@ def prefix_examples(
     An example's ``text`` holds the first ``n_turns`` turns of its conversation and ends with the
     reply. Only that reply is trainable: ``loss_length`` code points from ``loss_start``, counted
     from 0. With ``keep_unanswered``, a conversation that does not end in a reply gets one more
-    example with all its turns and nothing to train on. ``is_whole`` marks an example with all turns.
+    example with all its turns and nothing to train on. ``is_whole`` marks those with all turns.
 
     Null roles and texts are empty. Turns without a number come last; equal numbers go by role and
     then text, and repeated rows are repeated turns. Rows without a ``conv_id`` are one

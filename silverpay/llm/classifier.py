@@ -36,7 +36,7 @@ type SparseVector = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class Training:
-    """How a classifier is fitted. ``max_examples`` bounds the labelled texts that one task holds."""
+    """How a classifier is fitted. ``max_examples`` bounds the sample that one task holds."""
 
     max_examples: int = 4000
     longest_ngram: int = 3
@@ -189,7 +189,8 @@ def _fit(untrained: Classifier, examples: Iterator[dict]) -> Iterator[tuple]:
     classes = np.array([labels.index(name) for name in names])
     drawn = np.bincount(classes)
     held = np.zeros(len(classes), bool)
-    held[np.argsort(classes, kind="stable")] = (tasks.places_within(drawn) + 1) % _CALIBRATION_STEP == 0
+    by_label = np.argsort(classes, kind="stable")
+    held[by_label] = (tasks.places_within(drawn) + 1) % _CALIBRATION_STEP == 0
 
     learner = _Leader(constant + 1, len(labels), untrained.training)
     for _ in range(untrained.training.epochs):

@@ -116,7 +116,9 @@ def _merged(runs: DataFrame, fan_in: int) -> DataFrame:
         get(merged, at - 1).identity = entry.identity,
         NULL,
         named_struct(
-            'identity', entry.identity, 'best', entry.best, 'copies', entry.copies + {further_copies}
+            'identity', entry.identity,
+            'best', entry.best,
+            'copies', entry.copies + {further_copies}
         )))"""
     return (
         runs.groupBy("lane", "rank")

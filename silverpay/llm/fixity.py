@@ -62,7 +62,9 @@ def write_trees(spark: SparkSession, replicas: Sequence[str], path: str) -> Data
             with files.opened(entry["path"]) as file:
                 yield from ((entry["replica"], entry["file"], *node) for node in _tree(file))
 
-    listings = (warc_files(spark, r).withColumn("replica", F.lit(n)) for n, r in enumerate(replicas))
+    listings = (
+        warc_files(spark, r).withColumn("replica", F.lit(n)) for n, r in enumerate(replicas)
+    )
     nodes = tasks.map_rows(reduce(DataFrame.union, listings), hashed, _NODES)
     nodes.write.partitionBy("level").parquet(path)
     return spark.read.schema(_NODES).parquet(path)

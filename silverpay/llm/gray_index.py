@@ -46,8 +46,8 @@ def near_links(fingerprints: DataFrame, max_distance: int, *, page_size: int = 3
     pages, page_count = _pages(fingerprints, page_size)
     pairs = _page_pairs(pages, page_count, max_distance)
     for side in "ab":
-        content = pages.selectExpr("half", f"node AS {side}", f"codes {side}_codes", f"ids {side}_ids")
-        pairs = pairs.join(content, ["half", side])
+        content = f"node AS {side}", f"codes AS {side}_codes", f"ids AS {side}_ids"
+        pairs = pairs.join(pages.selectExpr("half", *content), ["half", side])
     spread = max(pairs.sparkSession.sparkContext.defaultParallelism, 2 * page_count)
     dealt = pairs.repartitionById(spread, F.hash("half", "a", "b"))
     return tasks.map_batches(dealt, partial(_link_pages, max_distance), LINKS)
@@ -56,8 +56,8 @@ def near_links(fingerprints: DataFrame, max_distance: int, *, page_size: int = 3
 def _pages(fingerprints: DataFrame, page_size: int) -> tuple[DataFrame, int]:
     """Both Gray orders cut into pages of equal size, and the number of pages in each order."""
     swapped = "shiftleft(fingerprint, 32) | shiftrightunsigned(fingerprint, 32)"
-    ranked = fingerprints.selectExpr("id", f"posexplode(array(fingerprint, {swapped})) (half, code)")
-    ranked = ranked.withColumn("rank", F.col("code"))
+    both_orders = f"posexplode(array(fingerprint, {swapped})) AS (half, code)"
+    ranked = fingerprints.selectExpr("id", both_orders).withColumn("rank", F.col("code"))
     for shift in _RANK_SHIFTS:
         ranked = ranked.withColumn("rank", F.expr(f"rank ^ shiftrightunsigned(rank, {shift})"))
     unsigned_order = ranked.withColumn("rank", F.expr("rank ^ shiftleft(1L, 63)"))

@@ -46,7 +46,7 @@ def keep_languages(
     *,
     min_score: float = 0.5,
 ) -> DataFrame:
-    """The unchanged rows that are in one of ``languages``, or in any, with at least ``min_score``."""
+    """The unchanged rows that reach ``min_score`` in one of ``languages``, or in any."""
     guessed = tasks.widened(documents).select(
         F.struct("*").alias("document"), _guess(documents.sparkSession, model).alias("guess")
     )

@@ -37,7 +37,8 @@ _UNDER = (
 )
 _CC = "(?:cc by|creative commons attribution)"
 _NC, _SA, _ND = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", "(?:nd|no ?deriv[a-z]+)"
-_VERSION = "(?: license)?(?: as published by the free software foundation)?(?: either)? ?(?:version|v)? ?"
+_PUBLISHED = "(?: as published by the free software foundation)?(?: either)?"
+_VERSION = f"(?: license)?{_PUBLISHED} ?(?:version|v)? ?"
 _GPL = "(?:gpl|(?<!lesser )(?<!library )(?<!affero )general public license)"
 _LGPL = "(?:lgpl|(?:lesser|library) general public license)"
 

@@ -111,8 +111,8 @@ def profile_documents(documents: DataFrame, model: Classifier) -> DataFrame:
 
 def tempered_sources(profiles: DataFrame, exponent: float, largest: int = 256) -> dict[str, float]:
     """Weights that even out the ``largest`` sources: their tokens to a power below one."""
-    sizes = profiles.where("source IS NOT NULL").groupBy("source").agg(F.sum("tokens").alias("size"))
-    top = sizes.orderBy(F.desc("size"), "source").take(largest)
+    sizes = profiles.groupBy("source").agg(F.sum("tokens").alias("size"))
+    top = sizes.where("source IS NOT NULL").orderBy(F.desc("size"), "source").take(largest)
     return {source: size**exponent for source, size in top}
 
 
@@ -234,7 +234,8 @@ def _summed(profiles: DataFrame, mixture: Mixture, measure: Callable, size: int)
     def measured(batches: tasks.Batches) -> tasks.Batches:
         sums = np.zeros(size)
         for batch in batches:
-            sums += measure(mixture, _memberships(mixture, batch), batch["tokens"].to_numpy()).ravel()
+            tokens = batch["tokens"].to_numpy()
+            sums += measure(mixture, _memberships(mixture, batch), tokens).ravel()
         yield pa.record_batch({"place": np.flatnonzero(sums), "value": sums[sums != 0]})
 
     needed = profiles.select("source", "tokens", "posteriors")

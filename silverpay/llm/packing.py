@@ -86,7 +86,7 @@ def pack_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     return (
         placed.groupBy("sequence_id")
@@ -144,7 +144,7 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
 
 
 def _place(items: DataFrame, capacity: int, partition_size: int, rounds: int) -> DataFrame:
-    """Pack every partition, then let those with a gap meet the one whose number differs in a bit."""
+    """Pack every partition, then pair those with a gap whose numbers differ in one bit."""
     partitions = tasks.group_count(items.count(), partition_size)
     dealt = items.selectExpr("*", f"int(pmod(xxhash64(item), {partitions})) AS partition")
     pack, exchange = partial(_pack, capacity), partial(_exchange, capacity)

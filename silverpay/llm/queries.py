@@ -1,4 +1,4 @@
-"""The operators with their production settings, as functions of a session and a folder of tables."""
+"""The operators with production settings, as functions of a session and a folder of tables."""
 
 from __future__ import annotations
 
@@ -97,7 +97,8 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the copy of its text with the largest id."""
-    return exact_duplicates(read_table(spark, folder, "documents"), keep="largest").drop("text_hash")
+    documents = read_table(spark, folder, "documents")
+    return exact_duplicates(documents, keep="largest").drop("text_hash")
 
 
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,7 +44,7 @@ def near_duplicates(
 ) -> DataFrame:
     """For every row, the smallest ``doc_id`` that it reaches through near fingerprints.
 
-    Returns ``doc_id``, the ``fingerprint`` in hexadecimal, ``component_id`` and ``text_hash``. Null,
+    Returns ``doc_id``, a hexadecimal ``fingerprint``, ``component_id`` and ``text_hash``. Null,
     empty and blank texts have the fingerprint zero and link like any other. Rows with one id are
     one document, which all of their fingerprints link. A row without an id links nothing and has
     no component. Other columns are ignored, and no rows give no rows.

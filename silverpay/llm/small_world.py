@@ -115,7 +115,7 @@ class Graph:
         spokes = self._points[candidates] - self._points[nodes, None]
         lengths = np.where(candidates < 0, np.inf, np.einsum("ijk,ijk->ij", spokes, spokes))
         row, order = np.arange(len(nodes))[:, None], np.argsort(lengths, axis=1, kind="stable")
-        candidates, spokes, lengths = candidates[row, order], spokes[row, order], lengths[row, order]
+        candidates, spokes, lengths = (each[row, order] for each in (candidates, spokes, lengths))
         shadows = lengths[:, :, None] < 2 * (spokes @ spokes.transpose(0, 2, 1))
         kept = candidates >= 0
         for at in range(candidates.shape[1] - 1):

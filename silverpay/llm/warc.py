@@ -32,7 +32,7 @@ _READ_BYTES = 1 << 14
 
 @dataclass(frozen=True)
 class Record:
-    """A stretch of a file: one record, or, without ``headers``, bytes that cannot be read as one."""
+    """A stretch of a file: one record, or, without ``headers``, bytes that are unreadable."""
 
     offset: int
     length: int

@@ -20,7 +20,9 @@ def by_sql(table):
 
 @pytest.mark.parametrize(("fan_in", "rounds"), [(2, 4), (4, 2), (3, 1)])
 def test_every_tree_gives_the_groups_of_equal_texts(spark, fan_in, rounds):
-    rows = [*ODD_ROWS, *((n, "crowd" if n % 3 == 0 else f"text {n % 4000}") for n in range(10, 9000))]
+    rows = [
+        *ODD_ROWS, *((n, "crowd" if n % 3 == 0 else f"text {n % 4000}") for n in range(10, 9000))
+    ]
     given = with_clashing_columns(documents(spark, rows, partitions=19))
     with settings(spark, AT_SCALE):
         found = exact_duplicates(given, keep="largest", fan_in=fan_in, rounds=rounds)

@@ -1,4 +1,4 @@
-"""WARC files and the audit of their replicas. All pages and all damage are made up for the tests."""
+"""WARC files and the audit of their replicas. Pages and damage are made up for the tests."""
 
 import gzip
 import shutil
@@ -77,9 +77,8 @@ def test_only_the_damaged_branch_is_descended(spark, archive, tmp_path):
     # A wrong leaf under a matching range could be found only by comparing all leaves.
     trees = trees.where("NOT (level = 0 AND replica = 1 AND offset = 0)")
     assert [level.count() for level in mismatching_nodes(trees, 2)] == [1, 1, 1, 1, 1]
-    assert tuples(locate_damage(trees, 2)) == [
-        (1, "all.warc.gz", record.offset, record.length, "unreadable", record.page_id, record.url, 0)
-    ]
+    place, page = ("all.warc.gz", record.offset, record.length), (record.page_id, record.url)
+    assert tuples(locate_damage(trees, 2)) == [(1, *place, "unreadable", *page, 0)]
 
 
 def test_the_majority_tells_which_replica_is_wrong(spark, archive, tmp_path):

@@ -18,7 +18,7 @@ ENDORSEMENT = """Neither the name of Example nor its contributors may be used to
  products derived from this software without specific prior written permission. """
 AS_IS = 'THIS SOFTWARE IS PROVIDED "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.'
 MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of it.\n"
-MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies. "
+MIT_NOTICE = "The copyright notice and this permission notice shall be included in all copies. "
 GNU = """# This program is free software: you can redistribute it and/or modify
 # it under the terms of the GNU {}General Public License as published by
 # the Free Software Foundation; either version {} of the License, or
@@ -70,7 +70,9 @@ def test_rules_use_known_sentences_and_none_hides_a_later_one():
     sequences = [rule.sentences.split() for rule in RULES]
     assert {name for sequence in sequences for name in sequence} <= set(SENTENCES)
     for place, rule in enumerate(RULES):
-        assert not any(f" {rule.sentences} " in f" {later.sentences} " for later in RULES[place + 1 :])
+        assert not any(
+            f" {rule.sentences} " in f" {later.sentences} " for later in RULES[place + 1 :]
+        )
 
 
 def test_odd_rows_pass_through(spark):

@@ -14,7 +14,6 @@ from silverpay.llm.mixing import (
     train_domain_model,
 )
 from tests.llm.corpus import ODD_ROWS, documents, frame, prose, with_clashing_columns
-from tests.support import tuples
 
 LABELS = "doc_id long, domain string"
 
@@ -74,7 +73,9 @@ def test_resampling_repeats_whole_rows_as_their_rates_say(corpus):
     mixture = fit_mixture(profiles, model, Targets({"de": 1, "es": 1}, weights))
     rates, mixed = document_rates(profiles, mixture).collect(), resample(given, mixture)
     assert mixed.dtypes == given.dtypes
-    assert Counter(row.doc_id for row in mixed.collect()) == Counter({r.doc_id: r.copies for r in rates})
+    assert Counter(row.doc_id for row in mixed.collect()) == Counter(
+        {r.doc_id: r.copies for r in rates}
+    )
     assert all(abs(row.copies - row.rate) < 1 for row in rates)
     assert sum(row.copies for row in rates) == pytest.approx(sum(r.rate for r in rates), rel=0.05)
 

@@ -16,7 +16,8 @@ def cloud(shape, count, dimensions):
     random = np.random.default_rng(0)
     points = random.normal(size=(count, dimensions))
     if shape == "clusters":
-        points = points / 100 + random.normal(size=(30, dimensions))[random.integers(30, size=count)]
+        centres = random.normal(size=(30, dimensions))
+        points = points / 100 + centres[random.integers(30, size=count)]
     if shape == "one crowd":
         points[random.random(count) < 1 / 3] *= 1e-4
     if shape == "huge":
@@ -78,4 +79,5 @@ def test_odd_vectors_take_no_part(spark):
 
 def test_no_vectors_or_no_queries_give_no_rows(spark):
     some, none = frame(spark, [(1, [1.0])], VECTORS), frame(spark, [], VECTORS)
-    assert nearest_neighbours(some, none).collect() == nearest_neighbours(none, some).collect() == []
+    assert nearest_neighbours(some, none).collect() == []
+    assert nearest_neighbours(none, some).collect() == []

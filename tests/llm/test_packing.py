@@ -52,9 +52,9 @@ def checked_sequences(placed, capacity):
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.integers(1, 30).flatmap(lambda c: st.tuples(st.just(c), st.lists(st.integers(1, c), min_size=1, max_size=7))))
-def test_the_optimum_lies_between_bound_and_best_fit(case):
-    capacity, lengths = case
+@given(st.integers(1, 30), st.data())
+def test_the_optimum_lies_between_bound_and_best_fit(capacity, data):
+    lengths = data.draw(st.lists(st.integers(1, capacity), min_size=1, max_size=7))
     bins = best_fit_decreasing(np.array(lengths), capacity)
     assert sorted(np.bincount(bins, lengths)) == plain_best_fit(lengths, capacity)
     bound = lower_bound(np.array(lengths), capacity)
@@ -85,7 +85,9 @@ def test_odd_documents_come_back_whole_from_their_sequences(spark, vocabulary, p
     placed = pack_pieces(cut_documents(rows, vocabulary, 512), 512)
     pieces = placed.collect()
     checked_sequences(pieces, 512)
-    content = {row.sequence_id: ids_of(row.token_ids) for row in assemble_sequences(placed).collect()}
+    content = {
+        row.sequence_id: ids_of(row.token_ids) for row in assemble_sequences(placed).collect()
+    }
     found = Counter(
         (piece.doc_id, piece.start + at, content[piece.sequence_id][piece.offset + at])
         for piece in pieces
@@ -109,7 +111,9 @@ def test_exchanges_save_sequences_and_certificates_stay_true(spark):
             own = [piece for piece in placed if piece.partition == partition]
             sequences = len({piece.sequence_id for piece in own})
             bound = lower_bound(np.array([piece.length for piece in own]), 100)
-            certificates = {(piece.partition_sequences, piece.partition_lower_bound) for piece in own}
+            certificates = {
+                (piece.partition_sequences, piece.partition_lower_bound) for piece in own
+            }
             assert certificates == {(sequences, bound)} and len(own) < 200
     assert counts[1] < counts[0]
 

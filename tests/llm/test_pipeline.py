@@ -23,11 +23,14 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir, p
         results[name] = docs.collect()
 
     kept = {name: {row.doc_id for row in rows} for name, rows in results.items()}
-    assert kept["language_id"] > kept["exact_dedup"] > kept["near_dedup"] > kept["mix"] == kept["pack"]
+    assert kept["language_id"] > kept["exact_dedup"] > kept["near_dedup"] > kept["mix"]
+    assert kept["pack"] == kept["mix"]
     assert len(kept["language_id"]) >= 995 and 5001 not in kept["language_id"]
     assert kept["exact_dedup"] & {5002, 5003, 5004} == {5003, 5004}
     assert kept["near_dedup"] & {5003, 5004} == {5003}
-    words = {name: sum(len(r.text.split()) for r in results[name]) for name in ("near_dedup", "mix")}
+    words = {
+        name: sum(len(r.text.split()) for r in results[name]) for name in ("near_dedup", "mix")
+    }
     assert words["mix"] / words["near_dedup"] == pytest.approx(MIX_SIZE, abs=0.06)
 
     ids = {row.doc_id: np.array(plain_ids(row.text), "<u4") for row in results["mix"]}

@@ -19,7 +19,9 @@ def plain_fingerprint(text, length=3):
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
     starts = range(max(1, len(words) - length + 1)) if words else []
-    hashes = [xxhash.xxh64_intdigest(" ".join(words[at : at + length]).encode(), 42) for at in starts]
+    hashes = [
+        xxhash.xxh64_intdigest(" ".join(words[at : at + length]).encode(), 42) for at in starts
+    ]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
@@ -48,13 +50,17 @@ def test_the_index_loses_no_link_and_invents_none(spark, distance, page_size):
     pick = random.Random(distance)
     codes = {0, 2**64 - 1, 2**63, *(pick.getrandbits(64) for _ in range(400))}
     for code in sorted(codes):
-        codes.add(code ^ sum(1 << bit for bit in pick.sample(range(64), distance + pick.randint(0, 1))))
+        codes.add(
+            code ^ sum(1 << bit for bit in pick.sample(range(64), distance + pick.randint(0, 1)))
+        )
     crowd = pick.getrandbits(64)
     codes |= {crowd ^ sum(1 << bit for bit in pick.sample(range(20, 44), 4)) for _ in range(300)}
     numbered = list(enumerate(pick.sample(sorted(codes), len(codes))))
 
     signed = [(n, (code + 2**63) % 2**64 - 2**63) for n, code in numbered]
-    links = near_links(frame(spark, signed, "id long, fingerprint long"), distance, page_size=page_size)
+    links = near_links(
+        frame(spark, signed, "id long, fingerprint long"), distance, page_size=page_size
+    )
     assert plain_roots(tuples(links)) == plain_components(numbered, distance)
 
 
