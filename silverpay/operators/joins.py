@@ -59,7 +59,7 @@ def narrowed(table: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFr
         low, high = wanted.agg(F.min(key), F.max(key)).first()
         table = table.where(F.col(key).between(F.lit(low), F.lit(high)))
     if spark_will_broadcast(wanted):
-        return table.join(wanted, list(keys), "left_semi")
+        return table.join(F.broadcast(wanted), list(keys), "left_semi")
 
     kinds = dict(table.dtypes)
     digest = f"xxhash64({', '.join(f'CAST({key} AS {kinds[key]})' for key in keys)})"
@@ -109,17 +109,19 @@ def lookup(
     the current versions of a table does.
 
     Crowded keys are counted in ``rows``, or in ``usage`` where a similar spread of the key is
-    cheaper to read. That choice affects the balance of the join, never its result.
+    cheaper to read. That choice affects the balance of the join, never its result. If they are few
+    beside the dimension, it is narrowed before it is shuffled.
     """
     if spark_will_broadcast(dimension):
         return rows.join(dimension, key, "left")
 
-    slices = F.broadcast(key_slices(rows if usage is None else usage, key))
+    usage = (rows if usage is None else usage).select(key)
+    slices = F.broadcast(key_slices(usage, key))
     slice_count = f"coalesce(_slices, IF({key} IS NULL, {SLICES_PER_TABLE}, 1))"
     dealt = rows.join(slices, key, "left").withColumn(
         "_slice", F.expr(f"pmod(xxhash64({spread_by}), {slice_count})")
     )
-    if estimated_bytes(rows) < estimated_bytes(dimension) / 2:
+    if estimated_bytes(usage) < estimated_bytes(dimension.select(key)) / 2:
         dimension = narrowed(dimension, rows, [key])
     repeated = dimension.join(slices, key, "left").withColumn(
         "_slice", F.expr("explode(sequence(0L, coalesce(_slices, 1) - 1))")
