@@ -52,7 +52,7 @@ def current_entries(bronze: Bronze) -> DataFrame:
 
 
 def entry_keys(bronze: Bronze) -> DataFrame:
-    """The ``pay_bill_type`` and ``source_id`` of every current entry, from ids and versions alone."""
+    """The ``pay_bill_type`` and ``source_id`` of every current entry, found by aggregation."""
     lines = bronze.table("payroll_details").selectExpr(
         f"{codes.PAYROLL_LINE}S AS pay_bill_type", "payroll_detail_id AS source_id"
     )

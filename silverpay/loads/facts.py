@@ -187,7 +187,7 @@ def with_ids(
     load_time: datetime,
     usage: DataFrame | None = None,
 ) -> DataFrame:
-    """Give typed records their defaults and dimension ids, which stay null where nothing matches."""
+    """Give typed records their defaults and dimension ids, null where nothing matches."""
     if tables.COMMENTS in dimensions_of(fact):
         texts = _id_map(silver, tables.COMMENTS)
         rows = lookup_in_place(rows, texts, "comment_hash", row_id=fact.table.key, usage=usage)

@@ -31,7 +31,6 @@ from silverpay.plans.refresh import refresh_dimensions, refresh_facts, repair_la
 from silverpay.quality.profiles import reconcile_entries
 from silverpay.rehearsals.runs import RUNS, Runs, monthly_store
 from silverpay.reports.stored import read_entries, read_with_comments, with_labels
-from silverpay.session import run_together
 from silverpay.sources.bronze import Bronze
 from silverpay.sources.schemas import FACT_SOURCES
 from silverpay.storage.scratch import scratch_store
@@ -142,8 +141,8 @@ def created_date_backfill(
     refresh_dimensions(earlier, silver, dimensions_of(PAYROLL_DETAILS))
     refresh_fact(earlier, silver, PAYROLL_DETAILS, runs.first)
     placed = backfill_created_dates(bronze, silver, PAYROLL_DETAILS, first, last, runs.second)
-    lines = silver.read(PAYROLL_DETAILS.table.name)
-    return lines.join(placed.withColumn("placed", F.lit(1)), "payroll_detail_id", "left").selectExpr(
+    lines, marked = silver.read(PAYROLL_DETAILS.table.name), placed.selectExpr("*", "1 AS placed")
+    return lines.join(marked, "payroll_detail_id", "left").selectExpr(
         "payroll_detail_id",
         "row_version",
         "bronze_created_date",
@@ -168,7 +167,9 @@ def late_dimension_repair(spark: SparkSession, bronze_path: str, runs: Runs = RU
         both = now.join(loaded[fact].selectExpr(key, *first_ids), key)
         return both.selectExpr(f"'{fact.table.name}' AS table_name", f"{key} AS source_id", "*")
 
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(compared, ALL_FACTS))
+    rows = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True), map(compared, ALL_FACTS)
+    )
     return with_labels(rows, silver).selectExpr(
         "table_name",
         "source_id",
@@ -190,8 +191,9 @@ def fact_load_findings(spark: SparkSession, bronze_path: str, runs: Runs = RUNS)
 
     def with_fact_row(fact: Fact) -> DataFrame:
         key, findings = fact.table.key, silver.read(findings_table(fact.table))
-        rows = silver.read(fact.table.name).select(key, "pay_bill_type", "processed_by", "comment_id")
-        return findings.join(narrowed(rows, findings, [key]), key).withColumnRenamed(key, "source_id")
+        held = [key, "pay_bill_type", "processed_by", "comment_id"]
+        rows = narrowed(silver.read(fact.table.name).select(held), findings, [key])
+        return findings.join(rows, key).withColumnRenamed(key, "source_id")
 
     found = reduce(DataFrame.unionByName, map(with_fact_row, ENTRY_FACTS))
     return lookup(found, silver.read(COMMENTS.name), COMMENTS.key, spread_by="source_id").select(
@@ -210,7 +212,7 @@ def timecard_lines_lookup(
     changed_since: datetime = datetime(2025, 1, 1),
     runs: Runs = RUNS,
 ) -> DataFrame:
-    """Merge the payroll fact twice, then fetch and number the lines of recently changed timecards."""
+    """Merge the payroll fact twice, then fetch the lines of recently changed timecards."""
     bronze = Bronze(spark, bronze_path).only("payroll_details", "timecards")
     silver = _with_dimensions(bronze, PAYROLL_DETAILS)
     for seen, load_time in runs.views(bronze):
@@ -219,12 +221,11 @@ def timecard_lines_lookup(
 
     requested = bronze.table("timecards").where(F.col("landed_at") >= moment(changed_since))
     details = ["record_type", "processed_at", "shift_date", "quantity", "amount", "is_deleted"]
-    lines = lines_of_timecards(silver, requested).select("payroll_detail_id", "timecard_id", *details)
+    ids = ["payroll_detail_id", "timecard_id"]
+    lines = lines_of_timecards(silver, requested).select(*ids, *details)
     order = ["record_type", "processed_at", "payroll_detail_id"]
     counted = running(lines, "sum", F.lit(1), "earlier", keys=["timecard_id"], order=order)
-    return counted.selectExpr(
-        "payroll_detail_id", "timecard_id", "coalesce(earlier, 0) + 1 AS line_number", *details
-    )
+    return counted.selectExpr(*ids, "coalesce(earlier, 0) + 1 AS line_number", *details)
 
 
 def silver_source_reconciliation(

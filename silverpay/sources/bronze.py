@@ -78,9 +78,9 @@ class Bronze:
         # Files inside the table's folder may take columns from the names of its subfolders.
         inside = {path for path in paths if path.startswith(f"{folder}/")}
         parts = [
-            self.spark.read.load(sorted(group), "parquet", ddl(columns), **base).selectExpr(*columns)
-            for group, base in ((inside, {"basePath": folder}), (set(paths) - inside, {}))
-            if group
+            self.spark.read.load(sorted(some), "parquet", ddl(columns), **base).selectExpr(*columns)
+            for some, base in ((inside, {"basePath": folder}), (set(paths) - inside, {}))
+            if some
         ]
         rows = reduce(DataFrame.union, parts) if parts else no_rows(self.spark, columns)
         return rows.where(self.visible) if "landed_at" in columns else rows

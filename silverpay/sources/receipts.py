@@ -1,6 +1,6 @@
 """Which bronze rows a table has taken in.
 
-A load is told what is new by files, never by a time in the rows, so a delivery that turns up late is
+A load tells what is new by files, never by a time in the rows, so a delivery that turns up late is
 read like any other. A receipt lists the files that a load has read. It is stored once, under a hash
 of its content, and a table publishes that name together with its rows.
 """

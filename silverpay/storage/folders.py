@@ -31,9 +31,9 @@ class Folder:
         """The sorted entries of a subfolder, without the hidden and marker files Spark skips."""
         if not self.exists(name):
             return []
-        jvm, entries = self.spark._jvm, self._files.listStatus(self._path(name))
-        paths = _strings(self.spark, getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries))
-        found = (path.rpartition("/")[2] for path in paths)
+        entries = self._files.listStatus(self._path(name))
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        found = (path.rpartition("/")[2] for path in _strings(self.spark, paths))
         return sorted(entry for entry in found if not entry.startswith(("_", ".")))
 
     def make(self, name: str = "") -> None:

@@ -105,7 +105,7 @@ def january(day):
 
 
 def shown(rows):
-    """A DataFrame's rows in a fixed order, each as its values with blanks between and - for null."""
+    """A DataFrame's rows in a fixed order, each as a line of text with - for null."""
     return [" ".join("-" if value is None else str(value) for value in row) for row in tuples(rows)]
 
 

@@ -6,7 +6,9 @@ from tests.support import FEB, JAN, MAR, january
 
 def test_shifts_that_only_touch_do_not_overlap(landing, result):
     landing.table("timecards", "id clinician_id", (1, 70), (2, 70))
-    hours = {1: ("08:00", "16:00"), 2: ("16:00", "23:00"), 3: ("17:00", "18:00"), 4: ("22:59", "23:30")}
+    hours = {
+        1: ("08:00", "16:00"), 2: ("16:00", "23:00"), 3: ("17:00", "18:00"), 4: ("22:59", "23:30")
+    }
     shifts = [(n, 1 + n % 2, f"2024-01-01 {a}", f"2024-01-01 {b}") for n, (a, b) in hours.items()]
     columns = "id timecard_id shift_start shift_end"
     landing.table("payroll_details", columns, *shifts, record_type=1, quantity="1")
@@ -28,7 +30,9 @@ def test_exactly_forty_hours_are_no_overtime(landing, result):
 
 def test_twins_agree_unrounded_and_in_their_nulls(landing, result):
     lines = [(1, "5", True), (2, "5", None), (2, "5", None), (3, "5", False), (4, "5.0001", None)]
-    landing.table("payroll_details", "id amount is_deleted", *lines, timecard_id=9, shift_date=january(2))
+    landing.table(
+        "payroll_details", "id amount is_deleted", *lines, timecard_id=9, shift_date=january(2)
+    )
     assert result(audits.duplicate_lines) == ["3 2 2 9 2024-01-02 5.0000"]
 
 
@@ -44,7 +48,9 @@ def test_a_minute_and_the_rounding_allowance_are_tolerated(landing, result):
 
 
 def test_only_a_false_flag_forbids_a_side(landing, result):
-    landing.table("payment_types", "id is_payable is_billable", (1, False, None), description="Gift")
+    landing.table(
+        "payment_types", "id is_payable is_billable", (1, False, None), description="Gift"
+    )
     payments = [(1, 1, "0", "5"), (2, 1, None, "5"), (3, 2, "5", "5")]
     landing.table("other_payments", "id payment_type_id pay_amount bill_amount", *payments)
     assert result(audits.payment_side_violations) == ["1 pay 1 - Gift 0.00"]
@@ -68,7 +74,9 @@ def test_a_rate_change_is_one_of_the_highest_rounded_rate_of_a_day(landing, resu
 def test_paid_and_billed_hours_are_compared_on_ordinary_timecards(landing, result):
     landing.table("timecards", "id record_type", (1, 6), (2, 6), (3, 4), facility_id=20)
     lines = [(1, 1, 1, "5"), (2, 1, 2, "3"), (3, 1, 3, "8"), (4, 2, 3, "2"), (5, 3, 1, "8")]
-    landing.table("payroll_details", "id timecard_id record_type quantity", *lines, shift_date=january(2))
+    landing.table(
+        "payroll_details", "id timecard_id record_type quantity", *lines, shift_date=january(2)
+    )
     assert result(audits.paid_unbilled_hours) == ["2 2024-01-02 20 0.00 2.00 -2.00"]
 
 
@@ -95,7 +103,9 @@ def test_changes_follow_versions_across_wide_gaps_and_not_landing(landing, resul
 
 
 def test_an_edit_counts_from_the_first_processed_version(landing, result):
-    lines = [(1, 1, "4", None), (1, 2, "5", JAN), (1, 3, "7", FEB), (2, 1, "4", None), (2, 2, "5", JAN)]
+    lines = [
+        (1, 1, "4", None), (1, 2, "5", JAN), (1, 3, "7", FEB), (2, 1, "4", None), (2, 2, "5", JAN)
+    ]
     landing.table("payroll_details", "id row_version amount processed_at", *lines)
     assert result(audits.edits_after_processing) == [f"1 {JAN} 5.00 7.00 2.00 True"]
 
@@ -112,7 +122,9 @@ def test_a_status_that_returns_starts_a_new_period(landing, result):
 
 
 def test_a_change_at_the_instant_of_processing_counts(landing, result):
-    landing.table("timecard_statuses", "id status_name active", (4, "Open", True), (5, "Old", False))
+    landing.table(
+        "timecard_statuses", "id status_name active", (4, "Open", True), (5, "Old", False)
+    )
     landing.table("timecards", "row_version changed_at status_id", (1, FEB, 4), (2, MAR, 5), id=9)
     landing.table("payroll_details", "id processed_at", (1, JAN), (2, FEB), (3, MAR), timecard_id=9)
     assert result(audits.timecard_status_at_processing) == [

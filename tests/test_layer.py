@@ -6,7 +6,7 @@ import pytest
 
 from silverpay.functions.literals import literal_rows
 from silverpay.loads.spine import extend_spine
-from silverpay.model.tables import COMMENTS, SPINE
+from silverpay.model.tables import SPINE
 from silverpay.operators.constraints import ConstraintViolation
 from silverpay.plans.build import build_all, create_tables, seed_all_or_nothing
 from silverpay.plans.catalog import schema_catalog
@@ -195,7 +195,9 @@ def test_a_refresh_reports_repeated_timecards_across_deliveries(landing, silver)
     refresh_all(landing.bronze, silver, JAN)
     landing.add("timecards", {"id": 2}, at=FEB)
     refresh_all(landing.bronze, silver, FEB)
-    assert tuples(silver.read("timecards_repeated_keys")) == [(1, 2, 1, 1, False), (2, 2, 2, 0, True)]
+    assert tuples(silver.read("timecards_repeated_keys")) == [
+        (1, 2, 1, 1, False), (2, 2, 2, 0, True)
+    ]
 
 
 def test_views_follow_merges_and_drops_and_serve_a_new_session(spark, landing, shrunk):
@@ -219,7 +221,9 @@ def test_an_adopted_layer_keeps_its_ids_and_its_two_byte_hashes(spark, landing,
     def hashed(text):
         return hashlib.sha256(text.encode("utf-16-le")).digest()
 
-    comments = spark.sql(f"SELECT 40L comment_id, 'é' comments, X'{hashed('é').hex()}' comment_hash")
+    comments = spark.sql(
+        f"SELECT 40L comment_id, 'é' comments, X'{hashed('é').hex()}' comment_hash"
+    )
     with pytest.raises(ConstraintViolation, match="pay_bill_id is repeated"):
         adopt_layer(silver, comments, literal_rows(spark, SPINE.columns, [(8, 0, 1), (8, 0, 2)]))
     assert silver.is_empty("comments")
@@ -230,14 +234,18 @@ def test_an_adopted_layer_keeps_its_ids_and_its_two_byte_hashes(spark, landing,
     refresh_all(landing.bronze, silver, JAN)
     assert tuples(silver.read("comments")) == [(40, "é", hashed("é")), (41, "😀", hashed("😀"))]
     assert tuples(silver.read("spine")) == [(8, 0, 2), (20, 1, 99), (21, 0, 1)]
-    assert tuples(silver.read("payroll_details"), "payroll_detail_id", "comment_id") == [(1, 41), (2, 40)]
+    assert tuples(silver.read("payroll_details"), "payroll_detail_id", "comment_id") == [
+        (1, 41), (2, 40)
+    ]
     with pytest.raises(ValueError, match="already"):
         adopt_layer(silver, comments, spine)
 
 
 def test_the_ledger_of_bronze_fails_on_an_entry_with_two_rows(spark, landing):
     landing.add("payroll_details", {"id": 1, "line_item_type_id": 8})
-    landing.add("line_item_types", {"id": 8, "description": "Day"}, {"id": 8, "description": "Night"})
+    landing.add(
+        "line_item_types", {"id": 8, "description": "Day"}, {"id": 8, "description": "Night"}
+    )
     with pytest.raises(Exception, match="entry 0/1 finds 2 fact rows"):
         pay_bill_ledger(spark, landing.path).collect()
 

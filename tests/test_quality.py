@@ -51,7 +51,9 @@ def test_a_status_is_looked_for_in_the_list_of_its_record_type(landing, result):
 
 def test_calendar_days_overlap_gape_or_lie_outside(landing, result):
     landing.weeks((2, 7), (7, 13), (15, 21), (30, 25))
-    landing.table("payroll_details", "id shift_date", (1, january(1)), (2, january(7)), (3, january(21)))
+    landing.table(
+        "payroll_details", "id shift_date", (1, january(1)), (2, january(7)), (3, january(21))
+    )
     assert result(quality.calendar_coverage_faults) == [
         "2024-01-01 outside 0 - - 1",
         "2024-01-07 overlap 2 1 2 1",
@@ -84,7 +86,9 @@ def test_lag_percentiles_round_their_position_up(landing, result):
 
 
 def test_a_comment_of_an_old_version_is_unused_but_still_a_variant(landing, result):
-    landing.table("payroll_details", "id row_version comments", (1, 1, "OK"), (1, 2, "ok "), (2, 1, " "))
+    landing.table(
+        "payroll_details", "id row_version comments", (1, 1, "OK"), (1, 2, "ok "), (2, 1, " ")
+    )
     landing.table("other_payments", "id comments", (1, "ok "), at=FEB)
     usage = {"OK": "0 0 True", "ok ": "1 1 False"}
     assert set(result(quality.comment_usage)) == {

@@ -16,7 +16,8 @@ def timecard(landing):
 
 
 def test_a_hold_of_thirty_days_is_still_in_the_first_band(landing, timecard, result):
-    held = [(age, datetime(2025, 2, 1, 23) - timedelta(age), str(age)) for age in (-1, 30, 31, 60, 61, 90, 91)]
+    ages = (-1, 30, 31, 60, 61, 90, 91)
+    held = [(age, datetime(2025, 2, 1, 23) - timedelta(age), str(age)) for age in ages]
     columns = "id created_at bill_amount"
     landing.table("other_payments", columns, *held, (0, None, "0.005"), bill_hold=True, **timecard)
     assert result(reports.bill_hold_aging) == ["20 8 29.00 91.00 151.00 91.00 0.01 91"]
@@ -75,7 +76,9 @@ def test_a_late_lower_version_restates_nothing(landing, result):
 def test_only_a_type_known_to_be_untaxed_is_untaxed(landing, timecard, result):
     landing.table("payment_types", "id is_taxable", (1, False), (2, None))
     payments = [(1, 1, JAN, "1"), (2, 2, "2024-03-31 23:59:59", "2"), (3, 3, "2024-04-01", "4")]
-    landing.table("other_payments", "id payment_type_id pay_processed_at pay_amount", *payments, **timecard)
+    landing.table(
+        "other_payments", "id payment_type_id pay_processed_at pay_amount", *payments, **timecard
+    )
     assert result(reports.clinician_taxable_pay) == ["70 2024 2.00 4.00 0.00 0.00 1.00 7.00"]
 
 
@@ -83,19 +86,27 @@ def test_a_date_in_two_weeks_belongs_to_the_first(landing, result):
     landing.weeks((1, 7), (7, 13))
     lines = [(1, january(7), "2024-01-13 23:59:59"), (2, january(14), None)]
     landing.table("payroll_details", "id shift_date processed_at", *lines, amount="5")
-    assert result(reports.shift_week_assignment) == ["1 2024-01-07 2 1 2024-01-08", "2 2024-01-14 0 - -"]
+    assert result(reports.shift_week_assignment) == [
+        "1 2024-01-07 2 1 2024-01-08", "2 2024-01-14 0 - -"
+    ]
     assert result(reports.pull_week_totals) == ["0 2 1 1 5.00", "0 - - 1 5.00"]
 
 
 def test_of_lines_processed_together_the_largest_id_is_last(landing, result):
     lines = [(1, FEB, "a"), (2, FEB, None), (3, JAN, "c"), (4, None, "d")]
-    landing.table("payroll_details", "id processed_at processed_by", *lines, timecard_id=9, record_type=1)
+    landing.table(
+        "payroll_details", "id processed_at processed_by", *lines, timecard_id=9, record_type=1
+    )
     assert result(reports.timecard_processing_state) == [f"9 1 4 1 {JAN} {FEB} 2 -"]
 
 
 def test_each_side_of_a_payment_is_decoded_by_its_own_category(landing, timecard, result):
-    landing.table("payment_types", "id description pay_category bill_category", (8, "Taxi", "P", "B"))
-    landing.table("other_payments", "id pay_amount bill_amount", (5, "1", "2"), payment_type_id=8, **timecard)
+    landing.table(
+        "payment_types", "id description pay_category bill_category", (8, "Taxi", "P", "B")
+    )
+    landing.table(
+        "other_payments", "id pay_amount bill_amount", (5, "1", "2"), payment_type_id=8, **timecard
+    )
     landing.add("payroll_details", {"id": 5, "line_item_type_id": 8})
     assert result(reports.pay_bill_ledger) == [
         "0 5 - - - - - - - - - -",
@@ -107,7 +118,9 @@ def test_each_side_of_a_payment_is_decoded_by_its_own_category(landing, timecard
 def test_adjustments_lead_to_a_root_or_into_a_loop(landing, result):
     links = enumerate([(3, 2), (3, 4), (2, 1), (7, 8), (8, 7), (9, 9)])
     lines = [(id_, *link) for id_, link in links]
-    landing.table("payroll_details", "id timecard_id adjusted_timecard_id", *lines, record_type=1, amount="1")
+    landing.table(
+        "payroll_details", "id timecard_id adjusted_timecard_id", *lines, record_type=1, amount="1"
+    )
     chains = ["2 1 1 1 False", "3 2 1 2 False", "7 8 - - True", "8 7 - - True"]
     assert result(reports.adjustment_chain_roots) == chains
     assert result(reports.adjustment_family_totals) == ["1 4 3.00 0.00", "7 2 2.00 0.00"]
