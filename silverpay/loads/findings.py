@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +14,11 @@ from silverpay.functions.text import has_text
 from silverpay.model.spec import Field, Table
 from silverpay.model.tables import COMMENT_LENGTH
 from silverpay.operators.inserts import open_table, record_findings
-from silverpay.operators.joins import narrowed
+from silverpay.operators.joins import broadcast_if_small
 from silverpay.operators.merge import merged
 from silverpay.operators.versions import not_superseded
 from silverpay.quality.keys import repeated_keys
+from silverpay.storage.scratch import cached
 from silverpay.storage.snapshot import Snapshot
 from silverpay.storage.store import TableStore
 
@@ -65,11 +68,16 @@ def record_overlong_text(
         return F.when(too_long[name], F.expr(f"struct({described})"))
 
     version = [table.key, "row_version"]
-    breaches = texts.select(*version, F.explode(F.array(*map(breach, limits))).alias("breach"))
-    breaches = breaches.where("breach IS NOT NULL").select(*version, "breach.*").distinct()
-    taken_in = breaches.join(records.select(version), version)
-    if not stored.is_empty:
-        known = narrowed(stored.rows().select(version), texts, [table.key])
-        taken_in = not_superseded(taken_in, known, table.key)
-    found = taken_in.withColumns({"found_at": moment(load_time), "rejected": F.lit(False)})
-    record_findings(silver, table, found)
+    offending = texts.where(reduce(or_, too_long.values()))
+    listed = offending.select(*version, F.inline(F.array_compact(F.array(*map(breach, limits)))))
+    with cached(listed) as breaches:
+        # Counting gives Spark their size, so that only their records' versions are shuffled.
+        breaches.count()
+        ids = broadcast_if_small(breaches.select(table.key))
+        incoming, known = (
+            rows.select(version).join(ids, table.key, "left_semi")
+            for rows in (records, stored.rows())
+        )
+        found = breaches.distinct().join(not_superseded(incoming, known, table.key), version)
+        logged = found.withColumns({"found_at": moment(load_time), "rejected": F.lit(False)})
+        record_findings(silver, table, logged)

@@ -13,6 +13,7 @@ from silverpay.conform.calendar import calendar_weeks
 from silverpay.functions.text import hex_digits
 from silverpay.loads.spine import ENTRY_KEY
 from silverpay.model import tables
+from silverpay.plans.build import create_facts_by_month
 from silverpay.rehearsals.runs import RUNS
 from silverpay.session import run_together
 from silverpay.sources.bronze import Bronze
@@ -45,6 +46,7 @@ def replay(
         return max(len(folder.names(f"waiting/{source}/delivery=0")), 1)
 
     batch_sizes = run_together(spark, *(partial(scatter, source) for source in sources))
+    create_facts_by_month(TableStore(spark, folder.url("tables")))
     for landing in (range(deliveries - 1), [deliveries - 1]):
         for name in (f"{source}/delivery={number}" for source in sources for number in landing):
             if folder.exists(f"waiting/{name}"):

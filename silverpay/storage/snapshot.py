@@ -68,17 +68,16 @@ class Snapshot:
                 for name, kind in self.columns.items()
             )
         )
-        layout = [name for name in (self.partition_by, *self.cluster_by) if name]
+        if not self.partition_by:
+            rows = rows.selectExpr("*", f"0 AS {_CONSTANT_PARTITION}")
+        partition = self.partition_by or _CONSTANT_PARTITION
         if self.cluster_by:
-            rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+            rows = _clustered(rows, partition, self.cluster_by)
         elif self.partition_by:
             # Rebalancing spreads a crowded partition over many tasks and packs the small ones.
-            rows = rows.hint("rebalance", self.partition_by)
-        if not self.partition_by:
-            rows = rows.selectExpr("*", f"0 AS {_CONSTANT_PARTITION}")
+            rows = rows.hint("rebalance", partition)
         write = f"write={uuid.uuid4().hex}"
-        writer = rows.write.partitionBy(self.partition_by or _CONSTANT_PARTITION)
-        writer.parquet(self.root.url(self._data(write)))
+        rows.write.partitionBy(partition).parquet(self.root.url(self._data(write)))
         return self._of_writes([write])
 
     def partitions(self, values: Iterable[Any]) -> Snapshot:
@@ -142,6 +141,21 @@ class Snapshot:
         return f"{self.name}/data/{part}".rstrip("/")
 
 
+def _clustered(rows: DataFrame, partition: str, order: list[str]) -> DataFrame:
+    """Sort rows so that the files of each partition hold separate ranges.
+
+    Finding range bounds computes the rows twice. That is spared where all their input would fit in
+    one task, since each partition is then one sorted file anyway.
+    """
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    input_bytes = sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    task_size = rows.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    utilities = getattr(rows.sparkSession._jvm, "org.apache.spark.network.util.JavaUtils")
+    if input_bytes <= utilities.byteStringAsBytes(task_size):
+        return rows.repartition(partition).sortWithinPartitions(partition, *order)
+    return rows.repartitionByRange(partition, *order).sortWithinPartitions(partition, *order)
+
+
 def _part(file_url: str) -> str:
     return "/".join(file_url.split("/")[-3:])
 
