@@ -66,7 +66,7 @@ def near_duplicates(
 
     copies = lookup(named, distinct, "fingerprint", spread_by="row").where("doc_id > id")
     links = copies.selectExpr("doc_id AS node", "id AS root").distinct()
-    roots = smallest_reachable(links.union(near_links(distinct, max_distance)))
+    roots = smallest_reachable(links.union(materialize(near_links(distinct, max_distance))))
     found = lookup(rows, roots.withColumnRenamed("node", "doc_id"), "doc_id", spread_by="row")
     return found.selectExpr(
         "doc_id",
