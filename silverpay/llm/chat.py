@@ -25,7 +25,11 @@ _ROLE_ESCAPES = {**_TEXT_ESCAPES, "\n": r"\n"}
 
 
 def prefix_examples(
-    turns: DataFrame, *, trained_role: str = "assistant", keep_unanswered: bool = False
+    turns: DataFrame,
+    *,
+    trained_role: str = "assistant",
+    keep_unanswered: bool = False,
+    block_size: int = 64,
 ) -> DataFrame:
     """Expand rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one example per reply.
 
@@ -39,7 +43,8 @@ def prefix_examples(
     conversation. Other columns are ignored, and no rows give no examples.
 
     Turns are shuffled once, and prefixes are made one at a time after that. A conversation must fit
-    in one row, since its last example is one.
+    in one row, since its last example is one. As its examples grow with the square of its length,
+    one of more than ``block_size`` turns is dealt to many tasks, that many examples to each.
     """
     turn = F.expr(
         "struct(turn IS NULL AS unnumbered, turn,"
@@ -59,10 +64,22 @@ def prefix_examples(
         F.transform("turns", ending),
         lambda end: end.reply_length.isNotNull() | (end.is_whole & F.lit(keep_unanswered)),
     )
+    contents = "conv_id", F.transform("turns", _written).alias("written"), endings.alias("endings")
+    is_long = F.size("turns") > block_size
+    blocks = (
+        conversations.where(is_long)
+        .select(*contents)
+        .selectExpr("*", f"explode(sequence(0, size(endings), {block_size})) AS skipped")
+        .withColumn("endings", F.slice("endings", F.col("skipped") + 1, block_size))
+        .repartition("conv_id", "skipped")
+        .drop("skipped")
+    )
     loss_length = F.coalesce("reply_length", F.lit(0))
     return (
-        conversations.withColumn("written", F.transform("turns", _written))
-        .select("conv_id", "written", F.inline(endings))
+        conversations.where(~is_long)
+        .select(*contents)
+        .union(blocks)
+        .select("conv_id", "written", F.inline("endings"))
         .withColumn("text", F.concat_ws("", F.slice("written", 1, F.col("n_turns"))))
         .select(
             "conv_id",

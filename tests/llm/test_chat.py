@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from silverpay.llm.chat import parsed_turns, prefix_examples, trained_text
 from tests.llm.corpus import frame, prose, with_clashing_columns
-from tests.support import plan_of, tuples
+from tests.support import AT_SCALE, plan_of, settings, tuples
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -61,6 +61,15 @@ def test_no_turns_give_no_examples(spark):
     assert read_back(spark, []) == {}
 
 
-def test_one_shuffle_and_no_python(spark, data_dir):
+def test_a_long_conversation_is_expanded_by_many_tasks(spark):
+    rows = [(1, turn, ["user", "assistant"][turn % 2], str(turn)) for turn in range(81)]
+    assert read_back(spark, rows, block_size=2) == read_back(spark, rows, block_size=100)
+    with settings(spark, AT_SCALE):
+        examples = prefix_examples(frame(spark, rows, TURNS), block_size=2)
+        counts = [count for _, count in tuples(examples.groupBy(F.spark_partition_id()).count())]
+    assert sum(counts) == 40 and max(counts) <= 12
+
+
+def test_no_join_and_no_python(spark, data_dir):
     plan = plan_of(prefix_examples(spark.read.parquet(f"{data_dir}/sf0.001/conversations.parquet")))
-    assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
+    assert not any(node in plan for node in ("Join", "Python", "Arrow"))

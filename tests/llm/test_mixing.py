@@ -53,9 +53,9 @@ def test_expected_tokens_meet_domain_and_source_targets(corpus):
 
 
 def test_rates_stay_within_bounds_that_bind(corpus):
-    rows = fitted(corpus, Targets({"de": 18, "es": 82}, size=0.35, max_rate=1))
+    rows = fitted(corpus, Targets({"de": 16, "es": 84}, size=0.35, max_rate=1))
     assert (min(row.rate for row in rows), max(row.rate for row in rows)) == (0, 1)
-    assert share(rows, lambda row: row.posteriors[1]) == pytest.approx(0.35 * 0.82, abs=1e-3)
+    assert share(rows, lambda row: row.posteriors[1]) == pytest.approx(0.35 * 0.84, abs=1e-3)
 
 
 def test_unreachable_targets_get_as_close_as_the_bounds_allow(corpus):
