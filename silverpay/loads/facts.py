@@ -72,7 +72,7 @@ def refresh_fact(bronze: Bronze, silver: TableStore, fact: Fact, load_time: date
         rows = typed_rows(silver, fact, arrived)
 
         def history() -> DataFrame:
-            return narrowed(unread_rows(bronze, silver, fact.source, {}), arrived, [key])
+            return narrowed(bronze.table(fact.source), arrived, [key])
 
         records = latest_versions(rows, key)
         if fact.absent_if != "false" and taken:

@@ -87,7 +87,9 @@ def merge_pay_details(
     """Store, under each entry's spine id, the calendar week in which it was processed."""
     require_finished_rebuild(silver)
     stored = open_table(silver, PAY_DETAILS)
-    spine = narrowed(open_table(silver, SPINE).rows(), entries, ENTRY_KEY)
+    spine = open_table(silver, SPINE).rows()
+    if not stored.is_empty:
+        spine = narrowed(spine, entries, ENTRY_KEY)
     numbered = entries.join(spine, ENTRY_KEY)
     weeks = open_table(silver, WORK_WEEKS).rows()
     rows = with_week(numbered, weeks, "processed_at", "pull_week_id")

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from silverpay.storage.folders import input_bytes
 from silverpay.storage.scratch import cached
 
 # The largest lookup list, by Spark's estimate of its bytes, that is sent to every executor.
@@ -121,7 +122,7 @@ def lookup(
     dealt = rows.join(slices, key, "left").withColumn(
         "_slice", F.expr(f"pmod(xxhash64({spread_by}), {slice_count})")
     )
-    if estimated_bytes(usage) < estimated_bytes(dimension.select(key)) / 2:
+    if input_bytes(usage) < input_bytes(dimension) / 2:
         dimension = narrowed(dimension, rows, [key])
     repeated = dimension.join(slices, key, "left").withColumn(
         "_slice", F.expr("explode(sequence(0L, coalesce(_slices, 1) - 1))")

@@ -84,6 +84,12 @@ def input_files(rows: DataFrame) -> list[str]:
     return _strings(rows.sparkSession, rows._jdf.inputFiles())
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that a DataFrame reads. Unlike Spark's estimate, joins do not inflate it."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+
+
 def file_details(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The ``path``, ``length`` and ``modificationTime`` of all files under these paths."""
     return spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True).drop("content")

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from silverpay.functions.literals import ddl, no_rows
-from silverpay.storage.folders import Folder, file_details, input_files
+from silverpay.storage.folders import Folder, file_details, input_bytes, input_files
 
 # Spark's folder name for the partition of nulls.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -147,11 +147,9 @@ def _clustered(rows: DataFrame, partition: str, order: list[str]) -> DataFrame:
     Finding range bounds computes the rows twice. That is spared where all their input would fit in
     one task, since each partition is then one sorted file anyway.
     """
-    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    input_bytes = sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
     task_size = rows.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     utilities = getattr(rows.sparkSession._jvm, "org.apache.spark.network.util.JavaUtils")
-    if input_bytes <= utilities.byteStringAsBytes(task_size):
+    if input_bytes(rows) <= utilities.byteStringAsBytes(task_size):
         return rows.repartition(partition).sortWithinPartitions(partition, *order)
     return rows.repartitionByRange(partition, *order).sortWithinPartitions(partition, *order)
 
