@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by Euclidean distance, from one small-world graph per shard.
 
-Vectors are dealt to shards by a hash of their id, so no cluster or group of copies can crowd one.
-The index is a table with one row per shard. Blocks of queries visit every shard, and the shards'
-answers are merged.
+The space is cut into cells, and the vectors of a cell are dealt to its shards by a hash of their
+id, so no cluster or group of copies can crowd one. The index is a table with one row per shard.
+Blocks of queries visit the shards of their nearest cells, and the shards' answers are merged. How
+many cells that takes is measured against brute force before each search.
 
 A row takes no part if its ``vec_id`` is null, or if its ``embedding`` is null, empty, zero or holds
 a null or non-finite number. Of rows with one id, the smallest vector counts. Only vectors of equal
@@ -11,74 +12,125 @@ length are compared. Other columns are ignored, and no rows give no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silverpay.llm import tasks
+from silverpay.llm.cells import Cells, by_length, closest, drawn
 from silverpay.llm.small_world import Graph
 from silverpay.storage.scratch import materialize
 
 _INDEX = (
-    "shard int, dimensions int, degree int, vectors array<double>, neighbours array<int>,"
-    " id_counts array<long>, ids array<long>"
+    "shard int, cell int, centre array<double>, dimensions int, degree int, vectors array<double>,"
+    " neighbours array<int>, id_counts array<long>, ids array<long>"
 )
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
+# A cell is planned for this many shards, so that uneven cells still fill theirs well.
+SHARDS_PER_CELL = 3
+
 # The queries whose whole beams are measured again in double precision at one time.
 _RESCORED_TOGETHER = 128
 
+# Gives, from a shard's graph and points, the candidate nodes of each target, padded with -1.
+type _Finder = Callable[[Graph, np.ndarray, np.ndarray], np.ndarray]
+
 
 def build_index(
-    vectors: DataFrame, *, shard_size: int = 8192, degree: int = 16, beam: int = 64
+    vectors: DataFrame,
+    *,
+    shard_size: int = 8192,
+    degree: int = 16,
+    beam: int = 64,
+    max_cells: int = 2048,
 ) -> DataFrame:
-    """Index every usable row, in shards of about ``shard_size`` vectors.
+    """Index every usable row, in shards of about ``shard_size`` vectors at most.
 
     A shard's row holds flat arrays: its distinct ``vectors``, their ``neighbours`` layer after
     layer, and the ``ids`` of the ``id_counts`` rows that each vector stands for. Equal vectors
     share a node, as they would otherwise link only to each other. Write the result to keep it.
+
+    There is one cell for every ``SHARDS_PER_CELL`` full shards, up to ``max_cells``. That bounds
+    the centres that are broadcast, and the sample that they are fitted on (see ``Cells.fit``).
     """
-    rows = materialize(_usable(vectors))
-    shards = tasks.group_count(rows.count(), shard_size)
-    dealt = rows.selectExpr("*", f"int(pmod(xxhash64(vec_id), {shards})) AS shard")
-    return tasks.map_groups(dealt, "shard", shards, partial(_build_shard, degree, beam), _INDEX)
+    usable = _usable(vectors)
+    wanted = tasks.group_count(usable.count(), SHARDS_PER_CELL * shard_size)
+    cells = Cells.fit(usable, min(wanted, max_cells))
+    routed = cells.route(_one_per_id(usable), probes=1)
+    rows = materialize(routed.selectExpr("vec_id", "embedding", "cells[0] AS cell"))
+
+    sizes = dict(rows.groupBy("cell").count().collect())
+    shards = np.array([tasks.group_count(sizes.get(cell, 0), shard_size) for cell in cells.numbers])
+    first, count = (F.lit(each)[F.col("cell")] for each in (shards.cumsum() - shards, shards))
+    dealt = rows.withColumn("shard", (first + F.pmod(F.xxhash64("vec_id"), count)).cast("int"))
+    build = partial(_build_shard, rows.sparkSession.sparkContext.broadcast(cells), degree, beam)
+    return tasks.map_groups(dealt, "shard", int(shards.sum()), build, _INDEX)
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 10, *, beam: int = 192, block_size: int = 8192
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    *,
+    probes: int | None = None,
+    beam: int = 192,
+    block_size: int = 8192,
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found in a stored index, other than the one with its own id.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id``, and as ``score`` the distance between the
     given vectors in double precision. Ties go to the smaller id. A wider ``beam`` misses less. One
-    task holds one shard and about ``block_size`` queries.
+    task holds one shard and about ``block_size`` queries at a time.
+
+    A query visits its ``probes`` nearest cells, by default as many as ``probes_needed`` measures.
+    One that finds fewer than ``k`` rows there visits all cells.
     """
-    queries = materialize(_usable(queries))
-    blocks = tasks.group_count(queries.count(), block_size)
-    shards = 1 + (index.agg(F.max("shard")).first()[0] or 0)
-    visits = shards * blocks
+    cells, queries = _cells_of(index), materialize(_one_per_id(_usable(queries)))
+    probes = probes or probes_needed(index, queries, k)
 
-    def visiting(rows: DataFrame, numbers: str):
-        numbered = rows.selectExpr("*", f"explode(sequence({numbers})) AS visit")
-        return numbered.repartitionById(visits, "visit").groupBy("visit")
+    def walk(graph: Graph, _: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        return graph.search(targets, max(beam, k + 1))
 
-    tasks.ship_library(index.sparkSession)
-    block = f"int(pmod(xxhash64(vec_id), {blocks}))"
-    hits = (
-        visiting(index, f"shard * {blocks}, (shard + 1) * {blocks} - 1")
-        .cogroup(visiting(queries, f"{block}, {visits - 1}, {blocks}"))
-        .applyInArrow(
-            lambda shard, asked: _search_shard(k, max(beam, k + 1), shard, asked),
-            "query_id long, vec_id long, score double",
-        )
-    )
-    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id) AS rank"
-    return hits.selectExpr("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+    def search(asked: DataFrame, count: int) -> DataFrame:
+        routed = materialize(cells.route(asked, count))
+        return _merged_hits(index, routed, k, walk, block_size).drop("cell")
+
+    hits = search(queries, probes)
+    if probes >= len(cells):
+        return hits
+    found = F.expr("count(*) OVER (PARTITION BY query_id)")
+    full = materialize(hits.withColumn("found", found).where(F.col("found") == k).drop("found"))
+    short = queries.join(full.selectExpr("query_id AS vec_id").distinct(), "vec_id", "left_anti")
+    return full.union(search(short, len(cells)))
+
+
+def probes_needed(
+    index: DataFrame, queries: DataFrame, k: int = 10, *, coverage: float = 0.98, trials: int = 512
+) -> int:
+    """How many of their nearest cells hold this share of the queries' true ``k`` neighbours.
+
+    At most ``trials`` queries are drawn and compared with every indexed vector. Vectors without any
+    structure need nearly all cells, so they cost time rather than recall.
+    """
+    cells = _cells_of(index)
+    if len(cells) == 1:
+        return 1
+
+    def scan(_: Graph, points: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        return closest(points, targets, k + 1)
+
+    tried = materialize(cells.route(drawn(_one_per_id(_usable(queries)), trials), len(cells)))
+    order = tried.selectExpr("vec_id AS query_id", "posexplode(cells) AS (nearer_cells, cell)")
+    true = _merged_hits(index, tried, k, scan, trials).join(order, ["query_id", "cell"])
+    enough = f"percentile_disc({coverage}) WITHIN GROUP (ORDER BY nearer_cells)"
+    return 1 + int(true.selectExpr(enough).first()[0] or 0)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -88,26 +140,57 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
 
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
-    return (
-        vectors.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x <> 0)")
-        .groupBy(F.expr("bigint(vec_id) AS vec_id"))
-        .agg(F.min("embedding").alias("embedding"))
-    )
+    usable = vectors.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x <> 0)")
+    return usable.selectExpr("bigint(vec_id) AS vec_id", "embedding")
+
+
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+
+
+def _cells_of(index: DataFrame) -> Cells:
+    """The cells that hold a vector. An empty index has one cell."""
+    found = index.groupBy("cell").agg(F.first("centre").alias("centre")).toArrow().sort_by("cell")
+    if not len(found):
+        return Cells.undivided()
+    return Cells(found["cell"].to_numpy(), tasks.as_matrix(found["centre"].combine_chunks()))
+
+
+def _merged_hits(
+    index: DataFrame, routed: DataFrame, k: int, finder: _Finder, block_size: int
+) -> DataFrame:
+    """Bring each block of a cell's queries to each of its shards, and rank what those find."""
+    asked = routed.selectExpr("vec_id", "embedding", "explode(cells) AS cell")
+    blocks = asked.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {block_size})) AS blocks"))
+    spans = index.groupBy("cell").agg(F.min("shard").alias("low"), F.max("shard").alias("high"))
+    per_cell = spans.join(blocks, "cell").toArrow()
+    low, high, block_counts = (per_cell[name].to_numpy() for name in ("low", "high", "blocks"))
+    shards = int(high.max(initial=0)) + 1
+    visits = max(shards, int((high - low + 1) @ block_counts))
+    layout = F.broadcast(index.sparkSession.createDataFrame(per_cell))
 
+    def visiting(rows: DataFrame, numbers: str):
+        visit = f"explode(sequence({numbers})) AS visit"
+        numbered = rows.join(layout, "cell").selectExpr(*rows.columns, visit)
+        return numbered.repartitionById(visits, "visit").groupBy("visit")
 
-def _by_length(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length of vector, the ascending ids and their vectors in double precision."""
-    rows = rows.sort_by("vec_id")
-    lengths = pc.list_value_length(rows["embedding"])
-    for length in lengths.unique():
-        alike = rows.filter(pc.equal(lengths, length))
-        vectors = tasks.as_matrix(alike["embedding"].combine_chunks())
-        yield alike["vec_id"].to_numpy(), vectors.astype(np.float64)
+    tasks.ship_library(index.sparkSession)
+    block = f"int(pmod(xxhash64(vec_id), blocks)) * {shards}"
+    hits = (
+        visiting(index.drop("centre"), f"shard, blocks * {shards} - 1, {shards}")
+        .cogroup(visiting(asked, f"{block} + low, {block} + high"))
+        .applyInArrow(
+            lambda shard, queries: _search_shard(k, finder, shard, queries),
+            "query_id long, vec_id long, score double, cell int",
+        )
+    )
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id) AS rank"
+    return hits.selectExpr("query_id", rank, "vec_id", "score", "cell").where(F.col("rank") <= k)
 
 
-def _build_shard(degree: int, beam: int, rows: pa.Table) -> pa.Table:
+def _build_shard(cells: Broadcast[Cells], degree: int, beam: int, rows: pa.Table) -> pa.Table:
     graphs = []
-    for ids, vectors in _by_length(rows):
+    for alike, vectors in by_length(rows):
         distinct, which = np.unique(vectors, axis=0, return_inverse=True)
         node_of = np.random.default_rng(0).permutation(len(distinct))
         points, nodes = distinct[np.argsort(node_of)], node_of[which]
@@ -115,20 +198,22 @@ def _build_shard(degree: int, beam: int, rows: pa.Table) -> pa.Table:
         graph.link_all(beam)
         columns = {
             "shard": rows["shard"][:1],
+            "cell": rows["cell"][:1],
+            "centre": tasks.as_one_list(cells.value.centres[rows["cell"][0].as_py()]),
             "dimensions": np.int32([points.shape[1]]),
             "degree": np.int32([degree]),
             "vectors": tasks.as_one_list(points),
             "neighbours": tasks.as_one_list(graph.neighbours),
             "id_counts": tasks.as_one_list(np.bincount(nodes)),
-            "ids": tasks.as_one_list(ids[np.argsort(nodes, kind="stable")]),
+            "ids": tasks.as_one_list(alike["vec_id"].to_numpy()[np.argsort(nodes, kind="stable")]),
         }
         graphs.append(pa.table(columns))
     return pa.concat_tables(graphs)
 
 
-def _search_shard(k: int, beam: int, shard: pa.Table, queries: pa.Table) -> pa.Table:
+def _search_shard(k: int, finder: _Finder, shard: pa.Table, queries: pa.Table) -> pa.Table:
     hits = [_HITS.empty_table()]
-    for query_ids, targets in _by_length(queries):
+    for alike, targets in by_length(queries):
         stored = shard.filter(pc.field("dimensions") == targets.shape[1])
         if not len(stored):
             continue
@@ -136,10 +221,10 @@ def _search_shard(k: int, beam: int, shard: pa.Table, queries: pa.Table) -> pa.T
             stored[name][0].values.to_numpy()
             for name in ("vectors", "neighbours", "id_counts", "ids")
         )
-        points = points.reshape(len(id_counts), -1)
+        points, query_ids = points.reshape(len(id_counts), -1), alike["vec_id"].to_numpy()
         graph = Graph(points, stored["degree"][0].as_py(), neighbours)
         for start in range(0, len(targets), _RESCORED_TOGETHER):
-            found = graph.search(targets[start : start + _RESCORED_TOGETHER], beam)
+            found = finder(graph, points, targets[start : start + _RESCORED_TOGETHER])
             asker, node = start + np.nonzero(found >= 0)[0], found[found >= 0]
             scores = np.sqrt(np.square(points[node] - targets[asker]).sum(axis=1))
             # Of a node's ids, only the smallest k and the query's own can matter.
@@ -147,7 +232,8 @@ def _search_shard(k: int, beam: int, shard: pa.Table, queries: pa.Table) -> pa.T
             firsts = np.repeat((np.cumsum(id_counts) - id_counts)[node], counts)
             vec_ids = ids[firsts + tasks.places_within(counts)]
             hits.append(_best(k, query_ids[asker].repeat(counts), vec_ids, scores.repeat(counts)))
-    return pa.concat_tables(hits)
+    best = pa.concat_tables(hits)
+    return best.append_column("cell", pa.repeat(shard["cell"][0], len(best)))
 
 
 def _best(k: int, query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray) -> pa.Table:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from silverpay.llm.neighbours import build_index, nearest_neighbours, search_index
+from silverpay.llm.neighbours import build_index, nearest_neighbours, probes_needed, search_index
 from silverpay.llm.small_world import Graph, layer_shapes
 from silverpay.storage.scratch import materialize
 from tests.llm.corpus import frame, with_clashing_columns
@@ -53,6 +53,35 @@ def test_shards_and_query_blocks_merge_to_exact_scores(spark):
     assert right / len(hits) >= 0.95
 
 
+@pytest.mark.parametrize(("shape", "probes"), [("clusters", range(1, 3)), ("even", range(5, 11))])
+def test_queries_visit_as_many_cells_as_recall_needs(spark, shape, probes):
+    points = cloud(shape, 3000, 24)
+    vectors = frame(spark, list(enumerate(points)), VECTORS)
+    index = materialize(build_index(vectors, shard_size=100))
+    queries = vectors.where("vec_id % 20 = 0")
+    assert tuples(index, "count(DISTINCT cell)", "sum(size(ids))") == [(10, 3000)]
+    assert probes_needed(index, queries, trials=50) in probes
+
+    hits = tuples(search_index(index, queries, block_size=100), "query_id", "vec_id")
+    distances = np.linalg.norm(points - points[::20, None], axis=2)
+    true = {(20 * at, near) for at, row in enumerate(distances) for near in np.argsort(row)[1:11]}
+    assert len(hits) == len(true) and len(true & set(hits)) >= 0.95 * len(true)
+
+
+def test_a_crowded_cell_is_split_and_a_sparse_one_loses_no_rows(spark):
+    crowd, longer = [(n, [1.0, 1.0]) for n in range(180)], [(300, [1.0] * 3), (301, [900.0] * 3)]
+    vectors = frame(spark, [*crowd, (200, [900.0, 900.0]), (201, [900.0, 901.0]), *longer], VECTORS)
+    index = materialize(build_index(vectors, shard_size=30))
+    [(largest, indexed)] = tuples(index, "max(size(ids))", "sum(size(ids))")
+    assert largest <= 45 and indexed == 184
+    hits = search_index(index, vectors.where("vec_id IN (1, 200, 300)"), k=3, probes=1)
+    assert tuples(hits, "query_id", "rank", "vec_id") == [
+        *[(1, 1, 0), (1, 2, 2), (1, 3, 3)],
+        *[(200, 1, 201), (200, 2, 0), (200, 3, 1)],
+        (300, 1, 301),
+    ]
+
+
 def test_copies_tie_by_id(spark):
     rows = [(n, [1.0, 1.0] if n % 3 == 0 else [n + 1.0, 9.0]) for n in range(900)]
     vectors = frame(spark, rows, VECTORS)
