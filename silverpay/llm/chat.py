@@ -16,6 +16,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from silverpay.operators.joins import lookup
+from silverpay.operators.ordering import running
+from silverpay.storage.scratch import materialize
+
 _OPEN, _ROLE_END, _CLOSE = "### ", ":\n", "</turn>\n"
 
 # Applied in this order and undone in reverse. No escape ends in a backslash, so every backslash
@@ -23,12 +27,16 @@ _OPEN, _ROLE_END, _CLOSE = "### ", ":\n", "</turn>\n"
 _TEXT_ESCAPES = {"\\": r"\b", "###": r"\h", "</turn>": r"\e"}
 _ROLE_ESCAPES = {**_TEXT_ESCAPES, "\n": r"\n"}
 
+# SQL for a row as a value that sorts in the order of the conversation.
+_TURN = """struct(
+    turn IS NULL AS unnumbered, turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"""
+
 
 def prefix_examples(
     turns: DataFrame,
     *,
     trained_role: str = "assistant",
-    keep_unanswered: bool = False,
+    keep_unanswered: bool | Column = False,
     block_size: int = 64,
 ) -> DataFrame:
     """Expand rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one example per reply.
@@ -42,15 +50,12 @@ def prefix_examples(
     then text, and repeated rows are repeated turns. Rows without a ``conv_id`` are one
     conversation. Other columns are ignored, and no rows give no examples.
 
-    Turns are shuffled once, and prefixes are made one at a time after that. A conversation must fit
-    in one row, since its last example is one. As its examples grow with the square of its length,
-    one of more than ``block_size`` turns is dealt to many tasks, that many examples to each.
+    Turns are shuffled once, and prefixes are made one at a time after that. As examples grow with
+    the square of a conversation's length, one of more than ``block_size`` turns is dealt to many
+    tasks, that many examples to each. A conversation must fit in one row, since its last example is
+    one; where that is not certain, use ``prefix_example_parts``.
     """
-    turn = F.expr(
-        "struct(turn IS NULL AS unnumbered, turn,"
-        " coalesce(role, '') AS role, coalesce(text, '') AS text)"
-    )
-    conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    conversations = _gathered(turns)
 
     def ending(turn: Column, place: Column) -> Column:
         reply_length = F.when(turn.role == trained_role, F.length(_escaped(turn.text)))
@@ -92,6 +97,49 @@ def prefix_examples(
     )
 
 
+def prefix_example_parts(
+    turns: DataFrame,
+    *,
+    trained_role: str = "assistant",
+    keep_unanswered: bool = False,
+    part_turns: int = 256,
+) -> DataFrame:
+    """The examples of ``prefix_examples``, in rows of at most ``part_turns`` turns each.
+
+    An example is the rows with one ``conv_id`` and ``n_turns``, and its text is theirs in the order
+    of ``part``, which counts from 0. The loss mask refers to the row's own text, and is empty in
+    all parts but the last. Nulls, ties, repeated rows and other columns fare as they do there.
+
+    No task gathers more than one part of a conversation, however many turns it has.
+    """
+
+    def last_parts(parts: DataFrame) -> DataFrame:
+        closing = F.col("conv_id.is_last") & F.lit(keep_unanswered)
+        examples = prefix_examples(parts, trained_role=trained_role, keep_unanswered=closing)
+        return examples.selectExpr(
+            "conv_id.conversation",
+            f"conv_id.part * {part_turns} + n_turns AS n_turns",
+            "is_whole AND conv_id.is_last AS is_whole",
+            "conv_id.part",
+            "text",
+            "loss_start",
+            "loss_length",
+        )
+
+    short, long = _parts(turns, part_turns)
+    text = F.concat_ws("", F.transform("turns", _written)).alias("text")
+    texts = _gathered(long).select("conv_id.conversation", "conv_id.part", text)
+    earlier_parts = (
+        last_parts(long)
+        .where("part > 0")
+        .selectExpr("conversation", "n_turns", "is_whole", "explode(sequence(0, part - 1)) AS part")
+        .join(texts, ["conversation", "part"])
+        .selectExpr("*", f"length(text) - {len(_CLOSE)} AS loss_start", "0 AS loss_length")
+    )
+    rows = last_parts(short.union(long)).unionByName(earlier_parts)
+    return rows.selectExpr("conversation.conv_id", "* EXCEPT (conversation)")
+
+
 def parsed_turns(text: Column) -> Column:
     """The ``role`` and ``text`` of each turn in an example's text, as they were given."""
 
@@ -108,6 +156,35 @@ def trained_text(text: Column, loss_start: Column, loss_length: Column) -> Colum
     return _unescaped(F.substr(text, loss_start + 1, loss_length))
 
 
+def _gathered(turns: DataFrame) -> DataFrame:
+    return turns.groupBy("conv_id").agg(F.expr(f"sort_array(collect_list({_TURN})) AS turns"))
+
+
+def _parts(turns: DataFrame, part_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The turns of the conversations that have one part, and of those that have more.
+
+    Every part poses as a conversation: its ``conv_id`` holds the real ``conversation``, the number
+    of the ``part``, and whether that ``is_last``. Only long conversations are sorted for this.
+    """
+    rows = turns.selectExpr("struct(conv_id) AS conversation", f"{_TURN} AS said")
+    sizes = rows.groupBy("conversation").agg(F.count("*").alias("total"))
+    long_sizes = materialize(sizes.where(F.col("total") > part_turns))
+    rows = rows.withColumn("origin", F.spark_partition_id())
+    # The origin lets even one row that is repeated very often spread over many tasks.
+    rows = lookup(rows, long_sizes, "conversation", spread_by="said, origin")
+    long, order = rows.where("total IS NOT NULL"), ["said", "origin"]
+    placed = running(long, "sum", F.lit(1), "place", keys=["conversation"], order=order)
+
+    def posing(chosen: DataFrame, part: str, last_part: str) -> DataFrame:
+        conv_id = f"struct(conversation, {part} AS part, {part} = {last_part} AS is_last) conv_id"
+        return chosen.selectExpr(conv_id, "said.turn", "said.role", "said.text")
+
+    return (
+        posing(rows.where("total IS NULL"), "0L", "0L"),
+        posing(placed, f"coalesce(place, 0) DIV {part_turns}", f"(total - 1) DIV {part_turns}"),
+    )
+
+
 def _written(turn: Column) -> Column:
     role, said = _escaped(turn.role, _ROLE_ESCAPES), _escaped(turn.text)
     return F.concat(F.lit(_OPEN), role, F.lit(_ROLE_END), said, F.lit(_CLOSE))

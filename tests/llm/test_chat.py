@@ -2,9 +2,10 @@
 
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
-from silverpay.llm.chat import parsed_turns, prefix_examples, trained_text
+from silverpay.llm.chat import parsed_turns, prefix_example_parts, prefix_examples, trained_text
 from tests.llm.corpus import frame, prose, with_clashing_columns
 from tests.support import AT_SCALE, plan_of, settings, tuples
 
@@ -70,6 +71,35 @@ def test_a_long_conversation_is_expanded_by_many_tasks(spark):
     assert sum(counts) == 40 and max(counts) <= 12
 
 
+@pytest.mark.parametrize(("keep_unanswered", "planning"), [(False, {}), (True, AT_SCALE)])
+def test_bounded_parts_add_up_to_the_whole_examples(spark, keep_unanswered, planning):
+    rows = [
+        *((1, 7 * turn, ["user", "assistant"][turn % 2], f"### {turn}😀") for turn in range(41)),
+        *[(None, 0, "assistant", "again")] * 9,
+        *((2, None, None, text) for text in (None, "", "a", prose(1, 100_000))),
+        *((3, turn, "assistant", None) for turn in range(3)),
+    ]
+    turns = with_clashing_columns(frame(spark, rows, TURNS)).withColumn("part", F.lit(9))
+    with settings(spark, planning):
+        parts = prefix_example_parts(turns, keep_unanswered=keep_unanswered, part_turns=3).collect()
+    assert max(part.text.count("</turn>") for part in parts) == 3
+
+    joined = {}
+    for part in sorted(parts, key=lambda part: part.part):
+        context, _, trained = joined.get(part[:3], ("", 0, 0))
+        assert trained == 0
+        joined[part[:3]] = context + part.text, len(context) + part.loss_start, part.loss_length
+    whole = prefix_examples(turns, keep_unanswered=keep_unanswered).collect()
+    assert joined == {example[:3]: example[3:] for example in whole}
+
+
+def test_no_turns_give_no_parts_and_parts_need_no_python(spark, data_dir):
+    turns = spark.read.parquet(f"{data_dir}/sf0.001/conversations.parquet")
+    assert prefix_example_parts(turns.limit(0)).collect() == []
+    plan = plan_of(prefix_example_parts(turns, part_turns=3))
+    assert not any(node in plan for node in ("NestedLoop", "Cartesian", "Python", "Arrow"))
+
+
 def test_no_join_and_no_python(spark, data_dir):
     plan = plan_of(prefix_examples(spark.read.parquet(f"{data_dir}/sf0.001/conversations.parquet")))
     assert not any(node in plan for node in ("Join", "Python", "Arrow"))
