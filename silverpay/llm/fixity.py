@@ -33,6 +33,9 @@ _NODES = (
 )
 _HASH_BYTES = 1 << 20
 
+# SQL for the number of a node's ``copies`` that equal one ``copy``.
+_VOTES = "size(filter(copies, other -> other.digest = copy.digest))"
+
 
 class _Node(NamedTuple):
     level: int
@@ -97,23 +100,23 @@ def locate_damage(trees: DataFrame, replicas: int) -> DataFrame:
     The right version is the readable one that most replicas hold; ties go to the lowest number.
     Returns ``replica``, ``file``, ``offset``, ``length``, ``fault``, the record's ``page_id`` and
     ``url``, and the replica to ``repair_from``, if any. A fault is ``unreadable``, ``altered``,
-    ``missing``, or ``unexpected`` where most replicas hold nothing. Bytes that were inserted or cut
-    out displace all later records of their file, which are then reported too. Sound archives, and
-    empty ones, give no rows.
+    ``missing``, or ``unexpected`` where most replicas hold nothing. Intact records behind bytes
+    that were inserted or cut out are only ``displaced``, so the real damage stands out. Sound
+    archives, and empty ones, give no rows.
     """
     *_, leaves = mismatching_nodes(trees, replicas)
-    votes = "size(filter(copies, other -> other.digest = copy.digest))"
-    ballots = f"copy -> struct({votes} AS votes, -copy.replica AS seniority, copy AS copy)"
+    ballots = f"copy -> struct({_VOTES}, NOT copy.moved, -copy.replica, copy AS copy)"
     elected = f"array_max(transform(filter(copies, copy -> copy.readable), {ballots})).copy"
     fault = """CASE WHEN NOT held.readable THEN 'unreadable'
-                    WHEN held.digest <=> sound.digest THEN NULL
+                    WHEN held.digest <=> sound.digest THEN IF(held.moved, 'displaced', NULL)
                     WHEN held IS NULL THEN 'missing'
                     WHEN sound IS NULL THEN 'unexpected'
                     ELSE 'altered' END"""
     return (
-        leaves.selectExpr("*", f"IF(2 * size(copies) >= {replicas}, {elected}, NULL) AS sound")
+        _realigned(leaves)
+        .selectExpr("*", f"IF(2 * size(copies) >= {replicas}, {elected}, NULL) AS sound")
         .selectExpr("*", f"explode(sequence(0, {replicas - 1})) AS replica")
-        .selectExpr("*", "get(filter(copies, copy -> copy.replica = replica), 0) AS held")
+        .selectExpr("*", "explode_outer(filter(copies, copy -> copy.replica = replica)) AS held")
         .selectExpr(
             "replica",
             "file",
@@ -128,6 +131,26 @@ def locate_damage(trees: DataFrame, replicas: int) -> DataFrame:
     )
 
 
+def _realigned(leaves: DataFrame) -> DataFrame:
+    """Bring the equal copies of a record together, at the offset where most replicas hold it.
+
+    If a file repeats a record, the first copies of all replicas meet, then the second, and so on.
+    """
+    nth = "row_number() OVER (PARTITION BY file, digest, copy.replica ORDER BY offset) AS nth"
+    usual = "min_by(offset, struct(-votes, copy.replica)) OVER (PARTITION BY file, digest, nth)"
+    marked = F.col("copy").withField("moved", F.expr("offset <> home"))
+    return (
+        leaves.selectExpr("*", "explode(copies) AS copy")
+        .selectExpr("file", "offset", "copy", "copy.digest", f"{_VOTES} AS votes")
+        .repartition("file", "digest")
+        .selectExpr("*", nth)
+        .selectExpr("*", f"IF(copy.readable, {usual}, offset) AS home")
+        .groupBy("file", "home")
+        .agg(F.collect_list(marked).alias("copies"))
+        .withColumnRenamed("home", "offset")
+    )
+
+
 def _tree(file: BinaryIO) -> Iterator[_Node]:
     """All nodes of one file. Leaves stream by; only the ranges above them are held."""
     nodes = (_leaf(file, record) for record in records(file))

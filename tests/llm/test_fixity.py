@@ -104,6 +104,25 @@ def test_a_readable_copy_wins_and_shared_damage_is_still_reported(spark, archive
     ]
 
 
+@pytest.mark.parametrize("sound_replicas", [1, 2])
+def test_records_behind_inserted_bytes_are_only_displaced(spark, archive, tmp_path, sound_replicas):
+    hit, *later = (record.offset for record in archive[1][100:])
+    grown = replica(archive, tmp_path / "a", lambda b: b[: hit + 50] + b"noise" + b[hit + 50 :])
+    assert faults(spark, *[str(archive[0])] * sound_replicas, grown) == [
+        (sound_replicas, hit, "unreadable", 0),
+        *((sound_replicas, offset, "displaced", 0) for offset in later),
+    ]
+
+
+def test_a_record_cut_out_is_the_only_one_missing(spark, archive, tmp_path):
+    gone, *later = (record.offset for record in archive[1][100:])
+    cut = replica(archive, tmp_path / "a", lambda content: content[:gone] + content[later[0] :])
+    assert faults(spark, cut, str(archive[0]), str(archive[0])) == [
+        (0, gone, "missing", 1),
+        *((0, offset, "displaced", 1) for offset in later),
+    ]
+
+
 def test_a_lost_file_lists_all_its_records(spark, archive, tmp_path):
     expected = [(0, record.offset, "missing", 1) for record in archive[1]]
     assert faults(spark, str(tmp_path), str(archive[0])) == expected
