@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from silverpay.llm import tasks
 from silverpay.llm.classifier import Classifier, Training, draw_examples, train_classifier
+from silverpay.llm.tokens import Vocabulary
 from silverpay.storage.scratch import materialize
 
 _PROFILES = "doc_id long, source string, draw double, tokens long, posteriors array<double>"
@@ -88,17 +89,20 @@ def train_domain_model(
     return train_classifier(examples, documents, training)
 
 
-def profile_documents(documents: DataFrame, model: Classifier) -> DataFrame:
+def profile_documents(
+    documents: DataFrame, model: Classifier, vocabulary: Vocabulary | None = None
+) -> DataFrame:
     """Store what fitting needs of each row, so that texts are read only once for it.
 
-    Tokens are counted as words between white space, plus one that ends the document; a null text
-    is empty. Every row is a document, whatever its id. Other columns are ignored.
+    Tokens are the ids of a ``vocabulary``. Without one they are the words between white space,
+    which is cheaper but undercounts code and scripts without spaces. One more ends the document,
+    and a null text is empty. Every row is a document, whatever its id. Other columns are ignored.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def profile(batches: tasks.Batches) -> tasks.Batches:
         for batch in tasks.text_slices(batches):
-            tokens = [len(text.split()) + 1 for text in batch["text"].cast(pa.binary()).to_pylist()]
+            tokens = _token_counts(batch["text"], vocabulary)
             posteriors = tasks.as_lists(_posteriors(shared.value, batch["text"]))
             counted = batch.drop_columns("text").append_column("tokens", pa.array(tokens))
             yield counted.append_column("posteriors", posteriors)
@@ -199,6 +203,12 @@ def _copies() -> Column:
     return F.expr("int(floor(rate + draw))")
 
 
+def _token_counts(texts: pa.Array, vocabulary: Vocabulary | None) -> np.ndarray:
+    if vocabulary:
+        return vocabulary.encode(texts)[1]
+    return np.array([len(text.split()) + 1 for text in texts.cast(pa.binary()).to_pylist()])
+
+
 def _posteriors(model: Classifier, texts: pa.Array) -> np.ndarray:
     found = [model.posteriors(text.as_py() or "") for text in texts]
     return np.array(found).reshape(len(texts), len(model.labels))

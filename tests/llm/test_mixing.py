@@ -80,6 +80,14 @@ def test_resampling_repeats_whole_rows_as_their_rates_say(corpus):
     assert sum(row.copies for row in rates) == pytest.approx(sum(r.rate for r in rates), rel=0.05)
 
 
+def test_a_vocabulary_counts_the_tokens_that_training_will_see(
+    spark, corpus, vocabulary, plain_ids
+):
+    profiles = profile_documents(documents(spark, ODD_ROWS), corpus[1], vocabulary)
+    expected = [(doc_id, len(plain_ids(text))) for doc_id, text, *_ in ODD_ROWS]
+    assert Counter((row.doc_id, row.tokens) for row in profiles.collect()) == Counter(expected)
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []])
 @pytest.mark.parametrize("labels", [[(1, "de"), (5, "en"), (5, "en"), (6, "de")], []])
 def test_odd_rows_and_missing_labels(spark, rows, labels):
