@@ -15,6 +15,9 @@ from silverpay.llm.tasks import places_within
 _BATCH = 256
 _EXPANDED_PER_STEP = 4
 
+# Distances are taken over this many components at a time, which stay in the processor's cache.
+_CACHED_COMPONENTS = 1 << 16
+
 # A beam entry is one integer that sorts by distance: the bits of the squared distance, then the
 # node, then a bit that is set once the node was expanded. An empty place counts as expanded.
 _EMPTY = np.iinfo(np.int64).max
@@ -84,24 +87,25 @@ class Graph:
     ) -> np.ndarray:
         """Best-first search of one layer, until each beam has nothing left to expand."""
         beams = np.full((len(targets), width), _EMPTY)
-        # Where a node first appeared among the reached ones. The last column stands for -1.
+        # One place where a node appeared among the reached ones. The first column stands for -1.
         seen = np.zeros((len(targets), len(layer) + 1), np.int16)
-        seen[:, -1] = 1
+        seen[:, 0] = 1
         active, reached = np.arange(len(targets)), entries
         while len(active):
-            row, column = np.nonzero(seen[active[:, None], reached] == 0)
-            target, node = active[row], reached[row, column]
-            seen[target, node] = column + 1
-            gaps = self._points.take(node, axis=0) - targets.take(target, axis=0)
-            distance = np.einsum("ij,ij->i", gaps, gaps).view(np.int32).astype(np.int64)
+            marks = (reached + (active * seen.shape[1] + 1)[:, None]).ravel()
+            places = np.flatnonzero(seen.take(marks) == 0)
+            marks, stamps = marks[places], places % reached.shape[1] + 1
+            seen.put(marks, stamps)
+            places = places[seen.take(marks) == stamps]
+            node, target = reached.take(places), active[places // reached.shape[1]]
+            distance = self._distances(node, targets, target).view(np.int32).astype(np.int64)
             fresh = np.full(reached.shape, _EMPTY)
-            once = seen[target, node] == column + 1
-            fresh[row, column] = np.where(once, distance << 32 | node << 1, _EMPTY)
+            fresh.put(places, distance << 32 | node << 1)
 
             best = np.sort(np.hstack([beams[active], fresh]), axis=1)[:, :width]
             waiting = best & 1 == 0
-            turn = np.cumsum(waiting, axis=1)
-            row, column = np.nonzero(waiting & (turn <= _EXPANDED_PER_STEP))
+            turn = np.cumsum(waiting, axis=1, dtype=np.int32)
+            row, column = np.divmod(np.flatnonzero(waiting & (turn <= _EXPANDED_PER_STEP)), width)
             best[row, column] |= 1
             beams[active] = best
             reached = np.full((len(active), _EXPANDED_PER_STEP, layer.shape[1]), -1, np.int32)
@@ -110,9 +114,19 @@ class Graph:
             active, reached = active[going], reached.reshape(len(going), -1)[going]
         return _nodes(beams)
 
+    def _distances(self, nodes: np.ndarray, targets: np.ndarray, which: np.ndarray) -> np.ndarray:
+        """The squared distance from each node to the target that ``which`` names for it."""
+        found, step = np.empty(len(nodes), np.float32), 1 + _CACHED_COMPONENTS // targets.shape[1]
+        for start in range(0, len(nodes), step):
+            gaps = self._points.take(nodes[start : start + step], axis=0)
+            gaps -= targets.take(which[start : start + step], axis=0)
+            np.einsum("ij,ij->i", gaps, gaps, out=found[start : start + step])
+        return found
+
     def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
         """Choose neighbours, nearest first, putting off any that lies closer to a chosen one."""
-        spokes = self._points[candidates] - self._points[nodes, None]
+        spokes = self._points.take(candidates, axis=0)
+        spokes -= self._points[nodes, None]
         lengths = np.where(candidates < 0, np.inf, np.einsum("ijk,ijk->ij", spokes, spokes))
         row, order = np.arange(len(nodes))[:, None], np.argsort(lengths, axis=1, kind="stable")
         candidates, spokes, lengths = (each[row, order] for each in (candidates, spokes, lengths))
