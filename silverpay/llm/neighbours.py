@@ -28,9 +28,10 @@ from silverpay.llm.small_world import Graph
 from silverpay.storage.scratch import materialize
 
 _INDEX = (
-    "shard int, cell int, centre array<double>, dimensions int, degree int, vectors array<double>,"
+    "shard int, cell int, centre array<double>, dimensions int, degree int, vectors {},"
     " neighbours array<int>, id_counts array<long>, ids array<long>"
 )
+_HITS_BY_CELL = "query_id long, vec_id long, score double, cell int"
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 # A cell is planned for this many shards, so that uneven cells still fill theirs well.
@@ -71,7 +72,8 @@ def build_index(
     first, count = (F.lit(each)[F.col("cell")] for each in (shards.cumsum() - shards, shards))
     dealt = rows.withColumn("shard", (first + F.pmod(F.xxhash64("vec_id"), count)).cast("int"))
     build = partial(_build_shard, rows.sparkSession.sparkContext.broadcast(cells), degree, beam)
-    return tasks.map_groups(dealt, "shard", int(shards.sum()), build, _INDEX)
+    schema = _INDEX.format(dict(rows.dtypes)["embedding"])
+    return tasks.map_groups(dealt, "shard", int(shards.sum()), build, schema)
 
 
 def search_index(
@@ -95,12 +97,9 @@ def search_index(
     cells, queries = _cells_of(index), materialize(_one_per_id(_usable(queries)))
     probes = probes or probes_needed(index, queries, k)
 
-    def walk(graph: Graph, _: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        return graph.search(targets, max(beam, k + 1))
-
     def search(asked: DataFrame, count: int) -> DataFrame:
         routed = materialize(cells.route(asked, count))
-        return _merged_hits(index, routed, k, walk, block_size).drop("cell")
+        return _ranked(_walked(index, routed, k, max(beam, k + 1), block_size), k).drop("cell")
 
     hits = search(queries, probes)
     if probes >= len(cells):
@@ -122,13 +121,9 @@ def probes_needed(
     cells = _cells_of(index)
     if len(cells) == 1:
         return 1
-
-    def scan(_: Graph, points: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        return closest(points, targets, k + 1)
-
     tried = materialize(cells.route(drawn(_one_per_id(_usable(queries)), trials), len(cells)))
     order = tried.selectExpr("vec_id AS query_id", "posexplode(cells) AS (nearer_cells, cell)")
-    true = _merged_hits(index, tried, k, scan, trials).join(order, ["query_id", "cell"])
+    true = _ranked(_scanned(index, tried.toArrow(), k), k).join(order, ["query_id", "cell"])
     enough = f"percentile_disc({coverage}) WITHIN GROUP (ORDER BY nearer_cells)"
     return 1 + int(true.selectExpr(enough).first()[0] or 0)
 
@@ -156,10 +151,22 @@ def _cells_of(index: DataFrame) -> Cells:
     return Cells(found["cell"].to_numpy(), tasks.as_matrix(found["centre"].combine_chunks()))
 
 
-def _merged_hits(
-    index: DataFrame, routed: DataFrame, k: int, finder: _Finder, block_size: int
-) -> DataFrame:
-    """Bring each block of a cell's queries to each of its shards, and rank what those find."""
+def _scanned(index: DataFrame, few_queries: pa.Table, k: int) -> DataFrame:
+    """Each shard's true best hits. The queries are broadcast, and the index stays where it is."""
+    shared = index.sparkSession.sparkContext.broadcast(few_queries)
+
+    def scan(_: Graph, points: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        return closest(points, targets, k + 1)
+
+    def hits(batches: tasks.Batches) -> tasks.Batches:
+        for shard in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            yield from _search_shard(k, scan, pa.table(shard), shared.value).to_batches()
+
+    return tasks.map_batches(index, hits, _HITS_BY_CELL)
+
+
+def _walked(index: DataFrame, routed: DataFrame, k: int, beam: int, block_size: int) -> DataFrame:
+    """The best hits in each shard's graph, for every block of the queries that visit its cell."""
     asked = routed.selectExpr("vec_id", "embedding", "explode(cells) AS cell")
     blocks = asked.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {block_size})) AS blocks"))
     spans = index.groupBy("cell").agg(F.min("shard").alias("low"), F.max("shard").alias("high"))
@@ -174,22 +181,25 @@ def _merged_hits(
         numbered = rows.join(layout, "cell").selectExpr(*rows.columns, visit)
         return numbered.repartitionById(visits, "visit").groupBy("visit")
 
+    def walk(graph: Graph, _: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        return graph.search(targets, beam)
+
     tasks.ship_library(index.sparkSession)
     block = f"int(pmod(xxhash64(vec_id), blocks)) * {shards}"
-    hits = (
+    return (
         visiting(index.drop("centre"), f"shard, blocks * {shards} - 1, {shards}")
         .cogroup(visiting(asked, f"{block} + low, {block} + high"))
-        .applyInArrow(
-            lambda shard, queries: _search_shard(k, finder, shard, queries),
-            "query_id long, vec_id long, score double, cell int",
-        )
+        .applyInArrow(lambda shard, queries: _search_shard(k, walk, shard, queries), _HITS_BY_CELL)
     )
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id) AS rank"
     return hits.selectExpr("query_id", rank, "vec_id", "score", "cell").where(F.col("rank") <= k)
 
 
 def _build_shard(cells: Broadcast[Cells], degree: int, beam: int, rows: pa.Table) -> pa.Table:
-    graphs = []
+    graphs, given_type = [], pa.list_(rows["embedding"].type.value_type)
     for alike, vectors in by_length(rows):
         distinct, which = np.unique(vectors, axis=0, return_inverse=True)
         node_of = np.random.default_rng(0).permutation(len(distinct))
@@ -202,7 +212,7 @@ def _build_shard(cells: Broadcast[Cells], degree: int, beam: int, rows: pa.Table
             "centre": tasks.as_one_list(cells.value.centres[rows["cell"][0].as_py()]),
             "dimensions": np.int32([points.shape[1]]),
             "degree": np.int32([degree]),
-            "vectors": tasks.as_one_list(points),
+            "vectors": tasks.as_one_list(points).cast(given_type),
             "neighbours": tasks.as_one_list(graph.neighbours),
             "id_counts": tasks.as_one_list(np.bincount(nodes)),
             "ids": tasks.as_one_list(alike["vec_id"].to_numpy()[np.argsort(nodes, kind="stable")]),
@@ -221,7 +231,8 @@ def _search_shard(k: int, finder: _Finder, shard: pa.Table, queries: pa.Table) -
             stored[name][0].values.to_numpy()
             for name in ("vectors", "neighbours", "id_counts", "ids")
         )
-        points, query_ids = points.reshape(len(id_counts), -1), alike["vec_id"].to_numpy()
+        points = points.reshape(len(id_counts), -1).astype(np.float64)
+        query_ids = alike["vec_id"].to_numpy()
         graph = Graph(points, stored["degree"][0].as_py(), neighbours)
         for start in range(0, len(targets), _RESCORED_TOGETHER):
             found = finder(graph, points, targets[start : start + _RESCORED_TOGETHER])
