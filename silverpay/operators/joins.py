@@ -131,15 +131,15 @@ def lookup(
     return joined.drop("_slice")
 
 
-def lookup_in_place(
+def sparse_lookup(
     rows: DataFrame, dimension: DataFrame, key: str, *, row_id: str, usage: DataFrame | None = None
 ) -> DataFrame:
-    """``lookup`` for wide rows that are already partitioned by their unique ``row_id``.
+    """``lookup`` for rows that come from a shuffle and whose key is mostly null.
 
-    Only ids and filled keys travel to the dimension and back; the wide rows stay where they are.
+    Only the rows with a key travel to the dimension. Both kinds have the same columns, so Spark
+    reads them from the one earlier shuffle and does not scan their source again.
     """
     if spark_will_broadcast(dimension):
         return rows.join(dimension, key, "left")
-    keys = rows.select(row_id, key).where(f"{key} IS NOT NULL")
-    found = lookup(keys, dimension, key, spread_by=row_id, usage=usage)
-    return rows.join(found.drop(key), row_id, "left")
+    found = lookup(rows.where(f"{key} IS NOT NULL"), dimension, key, spread_by=row_id, usage=usage)
+    return found.unionByName(rows.where(f"{key} IS NULL"), allowMissingColumns=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from silverpay.functions.literals import literal_rows
 from silverpay.operators import joins
 from silverpay.operators.graphs import connected_components, follow_parents
-from silverpay.operators.joins import join_list, key_slices, lookup, narrowed
+from silverpay.operators.joins import join_list, key_slices, lookup, narrowed, sparse_lookup
 from silverpay.operators.ordering import number_rows, running, running_by_counter
 from silverpay.operators.versions import latest_versions, latest_versions_where
 from tests.support import AT_SCALE, plan_of, settings, tuples
@@ -61,6 +61,17 @@ def test_a_lookup_is_right_even_if_its_usage_misleads(spark, at_scale, monkeypat
     assert tuples(found) == tuples(rows.join(dimension, "k", "left"))
 
 
+def test_a_sparse_lookup_shuffles_the_versions_once(spark, silver, at_scale):
+    columns = "id DIV 2 AS record", "id AS row_version", "IF(id % 3 = 0, id % 7, NULL) AS k"
+    versions = silver.save("versions", spark.range(600).selectExpr(*columns, "-id AS wide")).rows()
+    records = latest_versions(versions, "record")
+    dimension = spark.range(5).selectExpr("id AS k", "-id AS v")
+    found = sparse_lookup(records, dimension, "k", row_id="record", usage=versions)
+    assert tuples(found) == tuples(records.join(dimension, "k", "left"))
+    executed = plan_of(found).partition("== Initial Plan ==")[0]
+    assert executed.count("- Exchange hashpartitioning(record") == 1
+
+
 def test_few_rows_are_looked_up_without_shuffling_a_large_dimension(spark):
     rows = integers(spark, "id k", [(1, 5), (2, 5), (3, None), (4, -1)])
     dimension = spark.range(3_000_000).selectExpr("id AS k", "-id AS v")
