@@ -73,9 +73,9 @@ class Cells:
         return tasks.map_batches(rows, routed, f"{rows.schema.toDDL()}, cells array<int>")
 
 
-def drawn(rows: DataFrame, count: int) -> DataFrame:
-    """At most ``count`` rows, chosen by a hash of their ``vec_id``."""
-    return rows.orderBy(F.xxhash64("vec_id"), "embedding").limit(count)
+def drawn(rows: DataFrame, count: int, *salts: str) -> DataFrame:
+    """At most ``count`` rows, chosen by a hash of their ``vec_id``. Salts give another draw."""
+    return rows.orderBy(F.xxhash64("vec_id", *map(F.lit, salts)), "embedding").limit(count)
 
 
 def by_length(rows: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:

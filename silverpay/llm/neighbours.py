@@ -128,6 +128,26 @@ def probes_needed(
     return 1 + int(true.selectExpr(enough).first()[0] or 0)
 
 
+def measured_recall(
+    index: DataFrame, queries: DataFrame, hits: DataFrame, k: int = 10, *, trials: int = 512
+) -> float:
+    """The share of their true ``k`` neighbours that a search's ``hits`` gave to the queries.
+
+    At most ``trials`` queries are compared with every indexed vector. They are drawn independently
+    of those that ``probes_needed`` tries. A hit that ties with a true neighbour counts as one, and
+    where there is nothing to find, the recall is 1.
+    """
+    tried = drawn(_one_per_id(_usable(queries)), trials, "recall").toArrow()
+    true = _ranked(_scanned(index, tried, k), k).groupBy("query_id")
+    bounds = true.agg(F.count("*").alias("wanted"), F.max("score").alias("furthest"))
+    per_query = (
+        bounds.join(hits.where(F.col("rank") <= k).select("query_id", "score"), "query_id", "left")
+        .groupBy("query_id", "wanted")
+        .agg(F.expr("count_if(score <= furthest) AS found"))
+    )
+    return per_query.selectExpr("coalesce(sum(found) / sum(wanted), 1)").first()[0]
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """Index ``vectors`` and search them for ``queries``, both with ``vec_id`` and ``embedding``."""
     return search_index(materialize(build_index(vectors)), queries, k)

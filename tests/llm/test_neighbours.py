@@ -3,7 +3,14 @@
 import numpy as np
 import pytest
 
-from silverpay.llm.neighbours import build_index, nearest_neighbours, probes_needed, search_index
+from silverpay.llm.cells import closest
+from silverpay.llm.neighbours import (
+    build_index,
+    measured_recall,
+    nearest_neighbours,
+    probes_needed,
+    search_index,
+)
 from silverpay.llm.small_world import Graph, layer_shapes
 from silverpay.storage.scratch import materialize
 from tests.llm.corpus import frame, with_clashing_columns
@@ -68,6 +75,28 @@ def test_queries_visit_as_many_cells_as_recall_needs(spark, shape, probes):
     assert len(hits) == len(true) and len(true & set(hits)) >= 0.95 * len(true)
 
 
+@pytest.mark.parametrize("count", [1, 7, 200, 500])
+def test_the_closest_points_come_in_order(count):
+    points, targets = np.split(cloud("even", 230, 8), [200])
+    true = np.argsort(np.linalg.norm(points - targets[:, None], axis=2))[:, :count]
+    assert np.array_equal(closest(points, targets, count), true)
+
+
+def test_measured_recall_shows_a_search_that_visits_too_few_cells(spark):
+    points = cloud("even", 1500, 24)
+    vectors = frame(spark, list(enumerate(points)), VECTORS)
+    index = materialize(build_index(vectors, shard_size=100))
+    queries = vectors.where("vec_id % 20 = 0")
+    hits = materialize(search_index(index, queries, probes=1))
+
+    distances = np.linalg.norm(points - points[::20, None], axis=2)
+    true = {(20 * at, near) for at, row in enumerate(distances) for near in np.argsort(row)[1:11]}
+    recall = len(true & set(tuples(hits, "query_id", "vec_id"))) / len(true)
+    assert recall < 0.9 and measured_recall(index, queries, hits) == pytest.approx(recall)
+    assert measured_recall(index, queries, hits.limit(0)) == 0
+    assert measured_recall(index, queries.limit(0), hits) == 1
+
+
 def test_a_crowded_cell_is_split_and_a_sparse_one_loses_no_rows(spark):
     crowd, longer = [(n, [1.0, 1.0]) for n in range(180)], [(300, [1.0] * 3), (301, [900.0] * 3)]
     vectors = frame(spark, [*crowd, (200, [900.0, 900.0]), (201, [900.0, 901.0]), *longer], VECTORS)
