@@ -27,6 +27,9 @@ _OPEN, _ROLE_END, _CLOSE = "### ", ":\n", "</turn>\n"
 _TEXT_ESCAPES = {"\\": r"\b", "###": r"\h", "</turn>": r"\e"}
 _ROLE_ESCAPES = {**_TEXT_ESCAPES, "\n": r"\n"}
 
+# The most examples of one conversation that a task makes.
+BLOCK_SIZE = 64
+
 # SQL for a row as a value that sorts in the order of the conversation.
 _TURN = """struct(
     turn IS NULL AS unnumbered, turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"""
@@ -37,7 +40,7 @@ def prefix_examples(
     *,
     trained_role: str = "assistant",
     keep_unanswered: bool | Column = False,
-    block_size: int = 64,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Expand rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one example per reply.
 
@@ -55,46 +58,16 @@ def prefix_examples(
     tasks, that many examples to each. A conversation must fit in one row, since its last example is
     one; where that is not certain, use ``prefix_example_parts``.
     """
-    conversations = _gathered(turns)
-
-    def ending(turn: Column, place: Column) -> Column:
-        reply_length = F.when(turn.role == trained_role, F.length(_escaped(turn.text)))
-        return F.struct(
-            (place + 1).alias("n_turns"),
-            (place + 1 == F.size("turns")).alias("is_whole"),
-            reply_length.alias("reply_length"),
-        )
-
-    endings = F.filter(
-        F.transform("turns", ending),
-        lambda end: end.reply_length.isNotNull() | (end.is_whole & F.lit(keep_unanswered)),
-    )
-    contents = "conv_id", F.transform("turns", _written).alias("written"), endings.alias("endings")
-    is_long = F.size("turns") > block_size
+    conversations, is_long = _gathered(turns), F.size("turns") > block_size
+    short = _with_endings(conversations.where(~is_long), trained_role, keep_unanswered)
     blocks = (
-        conversations.where(is_long)
-        .select(*contents)
+        _with_endings(conversations.where(is_long), trained_role, keep_unanswered)
         .selectExpr("*", f"explode(sequence(0, size(endings), {block_size})) AS skipped")
         .withColumn("endings", F.slice("endings", F.col("skipped") + 1, block_size))
         .repartition("conv_id", "skipped")
         .drop("skipped")
     )
-    loss_length = F.coalesce("reply_length", F.lit(0))
-    return (
-        conversations.where(~is_long)
-        .select(*contents)
-        .union(blocks)
-        .select("conv_id", "written", F.inline("endings"))
-        .withColumn("text", F.concat_ws("", F.slice("written", 1, F.col("n_turns"))))
-        .select(
-            "conv_id",
-            "n_turns",
-            "is_whole",
-            "text",
-            (F.length("text") - len(_CLOSE) - loss_length).alias("loss_start"),
-            loss_length.alias("loss_length"),
-        )
-    )
+    return _expanded(short.union(blocks))
 
 
 def prefix_example_parts(
@@ -112,32 +85,51 @@ def prefix_example_parts(
 
     No task gathers more than one part of a conversation, however many turns it has.
     """
+    short, long = short_and_long_examples(
+        turns, trained_role=trained_role, keep_unanswered=keep_unanswered, part_turns=part_turns
+    )
+    return long.unionByName(short)
 
-    def last_parts(parts: DataFrame) -> DataFrame:
-        closing = F.col("conv_id.is_last") & F.lit(keep_unanswered)
-        examples = prefix_examples(parts, trained_role=trained_role, keep_unanswered=closing)
-        return examples.selectExpr(
-            "conv_id.conversation",
-            f"conv_id.part * {part_turns} + n_turns AS n_turns",
-            "is_whole AND conv_id.is_last AS is_whole",
-            "conv_id.part",
-            "text",
-            "loss_start",
-            "loss_length",
-        )
 
+def short_and_long_examples(
+    turns: DataFrame,
+    *,
+    trained_role: str = "assistant",
+    keep_unanswered: bool = False,
+    part_turns: int = 256,
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``prefix_example_parts``: of conversations that one task expands, and the rest.
+
+    The first are still partitioned by ``conv_id``, which Spark forgets in a union. Grouping them by
+    conversation therefore shuffles nothing.
+    """
     short, long = _parts(turns, part_turns)
+    in_place = _expanded(_with_endings(_gathered(short), trained_role, keep_unanswered))
+
+    closing = F.col("conv_id.is_last") & F.lit(keep_unanswered)
+    examples = prefix_examples(long, trained_role=trained_role, keep_unanswered=closing)
+    last_parts = examples.selectExpr(
+        "conv_id.conversation",
+        f"conv_id.part * {part_turns} + n_turns AS n_turns",
+        "is_whole AND conv_id.is_last AS is_whole",
+        "conv_id.part",
+        "text",
+        "loss_start",
+        "loss_length",
+    )
     text = F.concat_ws("", F.transform("turns", _written)).alias("text")
     texts = _gathered(long).select("conv_id.conversation", "conv_id.part", text)
     earlier_parts = (
-        last_parts(long)
-        .where("part > 0")
+        last_parts.where("part > 0")
         .selectExpr("conversation", "n_turns", "is_whole", "explode(sequence(0, part - 1)) AS part")
         .join(texts, ["conversation", "part"])
         .selectExpr("*", f"length(text) - {len(_CLOSE)} AS loss_start", "0 AS loss_length")
     )
-    rows = last_parts(short.union(long)).unionByName(earlier_parts)
-    return rows.selectExpr("conversation.conv_id", "* EXCEPT (conversation)")
+    dealt = last_parts.unionByName(earlier_parts)
+    return (
+        in_place.withColumns({"n_turns": F.expr("bigint(n_turns)"), "part": F.expr("0L")}),
+        dealt.selectExpr("conversation.conv_id", "* EXCEPT (conversation)"),
+    )
 
 
 def parsed_turns(text: Column) -> Column:
@@ -160,29 +152,62 @@ def _gathered(turns: DataFrame) -> DataFrame:
     return turns.groupBy("conv_id").agg(F.expr(f"sort_array(collect_list({_TURN})) AS turns"))
 
 
+def _with_endings(gathered: DataFrame, role: str, keep_unanswered: bool | Column) -> DataFrame:
+    """Each conversation's ``written`` turns, and the ``endings`` of its examples."""
+
+    def ending(turn: Column, place: Column) -> Column:
+        reply_length = F.when(turn.role == role, F.length(_escaped(turn.text)))
+        return F.struct(
+            (place + 1).alias("n_turns"),
+            (place + 1 == F.size("turns")).alias("is_whole"),
+            reply_length.alias("reply_length"),
+        )
+
+    endings = F.filter(
+        F.transform("turns", ending),
+        lambda end: end.reply_length.isNotNull() | (end.is_whole & F.lit(keep_unanswered)),
+    )
+    written = F.transform("turns", _written)
+    return gathered.select("conv_id", written.alias("written"), endings.alias("endings"))
+
+
+def _expanded(conversations: DataFrame) -> DataFrame:
+    """One example for each ending."""
+    loss_length = F.coalesce("reply_length", F.lit(0))
+    return (
+        conversations.select("conv_id", "written", F.inline("endings"))
+        .withColumn("text", F.concat_ws("", F.slice("written", 1, F.col("n_turns"))))
+        .select(
+            "conv_id",
+            "n_turns",
+            "is_whole",
+            "text",
+            (F.length("text") - len(_CLOSE) - loss_length).alias("loss_start"),
+            loss_length.alias("loss_length"),
+        )
+    )
+
+
 def _parts(turns: DataFrame, part_turns: int) -> tuple[DataFrame, DataFrame]:
-    """The turns of the conversations that have one part, and of those that have more.
+    """The turns of the conversations that fit in one part and one block, and of the longer ones.
 
-    Every part poses as a conversation: its ``conv_id`` holds the real ``conversation``, the number
-    of the ``part``, and whether that ``is_last``. Only long conversations are sorted for this.
+    Only the longer ones are sorted. Each of their parts poses as a conversation: its ``conv_id``
+    holds the real ``conversation``, the number of the ``part``, and whether that ``is_last``.
     """
     rows = turns.selectExpr("struct(conv_id) AS conversation", f"{_TURN} AS said")
     sizes = rows.groupBy("conversation").agg(F.count("*").alias("total"))
-    long_sizes = materialize(sizes.where(F.col("total") > part_turns))
+    long_sizes = materialize(sizes.where(F.col("total") > min(part_turns, BLOCK_SIZE)))
     rows = rows.withColumn("origin", F.spark_partition_id())
     # The origin lets even one row that is repeated very often spread over many tasks.
     rows = lookup(rows, long_sizes, "conversation", spread_by="said, origin")
     long, order = rows.where("total IS NOT NULL"), ["said", "origin"]
     placed = running(long, "sum", F.lit(1), "place", keys=["conversation"], order=order)
 
-    def posing(chosen: DataFrame, part: str, last_part: str) -> DataFrame:
-        conv_id = f"struct(conversation, {part} AS part, {part} = {last_part} AS is_last) conv_id"
-        return chosen.selectExpr(conv_id, "said.turn", "said.role", "said.text")
-
-    return (
-        posing(rows.where("total IS NULL"), "0L", "0L"),
-        posing(placed, f"coalesce(place, 0) DIV {part_turns}", f"(total - 1) DIV {part_turns}"),
-    )
+    said = "said.turn", "said.role", "said.text"
+    part, last_part = f"coalesce(place, 0) DIV {part_turns}", f"(total - 1) DIV {part_turns}"
+    posing = f"struct(conversation, {part} AS part, {part} = {last_part} AS is_last) AS conv_id"
+    short = rows.where("total IS NULL").select("conversation.conv_id", *said)
+    return short, placed.selectExpr(posing, *said)
 
 
 def _written(turn: Column) -> Column:

@@ -5,7 +5,13 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from silverpay.llm.chat import parsed_turns, prefix_example_parts, prefix_examples, trained_text
+from silverpay.llm.chat import (
+    parsed_turns,
+    prefix_example_parts,
+    prefix_examples,
+    short_and_long_examples,
+    trained_text,
+)
 from tests.llm.corpus import frame, prose, with_clashing_columns
 from tests.support import AT_SCALE, plan_of, settings, tuples
 
@@ -93,6 +99,16 @@ def test_bounded_parts_add_up_to_the_whole_examples(spark, keep_unanswered, plan
     assert joined == {example[:3]: example[3:] for example in whole}
 
 
+def test_short_conversations_are_regrouped_without_a_shuffle(spark):
+    sizes = {1: 64, 2: 65, None: 1}
+    rows = [(conv, turn, "assistant", "x") for conv, size in sizes.items() for turn in range(size)]
+    short, long = short_and_long_examples(frame(spark, rows, TURNS))
+    counted = short.groupBy("conv_id").count()
+    assert plan_of(counted).count("Exchange") == plan_of(short).count("Exchange")
+    assert tuples(counted) == [(1, 64), (None, 1)]
+    assert tuples(long.groupBy("conv_id").count()) == [(2, 65)]
+
+
 def test_no_turns_give_no_parts_and_parts_need_no_python(spark, data_dir):
     turns = spark.read.parquet(f"{data_dir}/sf0.001/conversations.parquet")
     assert prefix_example_parts(turns.limit(0)).collect() == []
