@@ -95,6 +95,14 @@ def closest(points: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
     found = np.empty((len(targets), min(count, len(points))), np.int32)
     for start in range(0, len(targets), step):
         apart = lengths - 2 * targets[start : start + step] @ points.T
-        order = apart.argmin(axis=1, keepdims=True) if count == 1 else apart.argsort(kind="stable")
-        found[start : start + step] = order[:, :count]
+        found[start : start + step] = _smallest(apart, found.shape[1])
     return found
+
+
+def _smallest(values: np.ndarray, count: int) -> np.ndarray:
+    """The places of each row's ``count`` smallest values, in order. The rest are not sorted."""
+    if count == 1:
+        return values.argmin(axis=1, keepdims=True)
+    places = np.sort(values.argpartition(count - 1)[:, :count])
+    order = np.take_along_axis(values, places, axis=1).argsort(kind="stable")
+    return np.take_along_axis(places, order, axis=1)
