@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from silverpay.operators.joins import join_list
+from silverpay.operators.joins import join_list, narrowed
 from silverpay.storage.scratch import materialize
 
 # SQL for the hash that tells apart rows with one ``doc_id``, or none, and different texts.
@@ -28,9 +28,15 @@ def survivors(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     )
     keyed = documents.selectExpr("struct(*) AS document", key.format(TEXT_HASH))
     staying = join_list(keyed, removals, "key").where("one_stays IS NULL").select("document")
-    repeated = removals.where("one_stays")
+    repeated = removals.where("one_stays").select("key")
     if not repeated.isEmpty():
-        place = F.expr("row_number() OVER (PARTITION BY key ORDER BY to_json(document))")
-        copies = join_list(keyed, repeated, "key").where("one_stays").withColumn("place", place)
-        staying = staying.union(copies.where("place = 1").select("document"))
+        staying = staying.union(_one_of_each(keyed, materialize(repeated)))
     return staying.select("document.*")
+
+
+def _one_of_each(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """One document for each of these keys. A task sends on one copy, however many it holds."""
+    place = F.expr("row_number() OVER (PARTITION BY key ORDER BY to_json(document))")
+    firsts = narrowed(keyed, keys, ["key"]).withColumn("place", place).where("place = 1")
+    # Spark would move a semi join below the window, and so shuffle every copy.
+    return firsts.join(keys, "key").select("document")

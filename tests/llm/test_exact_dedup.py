@@ -7,7 +7,7 @@ from silverpay.llm import exact_dedup
 from silverpay.llm.exact_dedup import DigestCollision, drop_exact_duplicates, exact_duplicates
 from silverpay.llm.queries import EXACT_DUPLICATE_GROUPS_SQL, exact_duplicate_groups
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
-from tests.support import AT_SCALE, assert_same, settings, tuples
+from tests.support import AT_SCALE, assert_same, plan_of, settings, tuples
 
 CONSTANT_DIGEST = "unhex(sha2('', 256))"
 
@@ -42,6 +42,17 @@ def test_one_whole_row_of_each_text_stays(spark):
     assert tuples(kept, "doc_id") == [(doc_id,) for doc_id in ids]
 
 
+def test_a_row_that_is_repeated_very_often_is_folded_before_it_moves(spark, silver):
+    rows = [*ODD_ROWS, *[(7, "crowd")] * 3000, *((n, str(n)) for n in range(10, 20))]
+    given = silver.save("documents", documents(spark, rows)).rows()
+    with settings(spark, AT_SCALE):
+        kept = drop_exact_duplicates(given)
+        ids = [-(2**63), 1, 3, 4, 5, 6, 6, 7, *range(10, 20), None]
+        _, folded, before_folding = plan_of(kept).partition("row_number(), 1, Partial")
+        assert folded and "Exchange" not in before_folding.partition("FileScan")[0]
+        assert tuples(kept, "doc_id") == [(doc_id,) for doc_id in ids]
+
+
 def test_witnesses_keep_texts_with_one_digest_apart(spark, monkeypatch):
     monkeypatch.setitem(exact_dedup._IDENTITY, "digest", CONSTANT_DIGEST)
     found = exact_duplicates(documents(spark, [(1, "a"), (2, "b"), (3, "a"), (4, "b")]))
