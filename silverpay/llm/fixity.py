@@ -153,7 +153,7 @@ def _realigned(leaves: DataFrame) -> DataFrame:
 
 def _tree(file: BinaryIO) -> Iterator[_Node]:
     """All nodes of one file. Leaves stream by; only the ranges above them are held."""
-    nodes = (_leaf(file, record) for record in records(file))
+    nodes = (_leaf(file, record) for record in records(file, with_blocks=False))
     for level, span in enumerate(_RANGE_BYTES, start=1):
         hashes, damaged = defaultdict(hashlib.sha256), set()
         for node in nodes:

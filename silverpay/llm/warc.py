@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import string
 import uuid
 import zlib
 from collections.abc import Iterator
-from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -29,6 +29,13 @@ _HTTP_OK = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _HTTP_NO_CONTENT = b"HTTP/1.1 204 No Content\r\n\r\n"
 _READ_BYTES = 1 << 14
 
+# The algorithms whose block digests are verified. A record with another or none is taken on trust.
+_DIGESTS = ("md5", "sha1", "sha256", "sha512")
+
+
+class _Damaged(Exception):
+    """The bytes at some offset are no whole record."""
+
 
 @dataclass(frozen=True)
 class Record:
@@ -95,11 +102,20 @@ def warc_files(spark: SparkSession, path: str) -> DataFrame:
     return listed.selectExpr("path", "substring_index(path, '/', -1) AS file")
 
 
-def records(file: BinaryIO) -> Iterator[Record]:
-    """Stretches that cover a whole file. After damage, reading resumes at the next gzip header."""
+def records(file: BinaryIO, *, with_blocks: bool = True) -> Iterator[Record]:
+    """Stretches that cover a whole file. After damage, reading resumes at the next gzip header.
+
+    A record is readable if its gzip member is whole and its block has the stated length and digest.
+    Without ``with_blocks``, blocks are verified as they stream by and never held in memory.
+    """
     offset, size = 0, file.seek(0, 2)
     while offset < size:
-        record = _read_record(file, offset) or Record(offset, _next_start(file, offset) - offset)
+        file.seek(offset)
+        try:
+            headers, block = _parsed(_inflated(file), with_blocks)
+            record = Record(offset, file.tell() - offset, headers, block)
+        except (zlib.error, _Damaged):
+            record = Record(offset, _next_start(file, offset) - offset)
         yield record
         offset += record.length
 
@@ -136,22 +152,53 @@ def _member(place: str, date: str, page_id: int | None, url: str | None, html: s
     return zlib.compress(head + _BLANK_LINE + block + _BLANK_LINE, wbits=_GZIP_FRAMING)
 
 
-def _read_record(file: BinaryIO, offset: int) -> Record | None:
-    """The record in the gzip member at this offset, if both are whole."""
-    file.seek(offset)
-    inflater, content = zlib.decompressobj(_GZIP_FRAMING), bytearray()
-    with suppress(zlib.error):
-        while not inflater.eof and (stored := file.read(_READ_BYTES)):
-            content += inflater.decompress(stored)
-    if not inflater.eof or not content.startswith(b"WARC/"):
-        return None
-    head, _, rest = bytes(content).partition(_BLANK_LINE)
+def _inflated(file: BinaryIO) -> Iterator[bytes]:
+    """The content of the next gzip member, piece by piece. The file is left just behind it."""
+    inflater = zlib.decompressobj(_GZIP_FRAMING)
+    while not inflater.eof:
+        if not (stored := file.read(_READ_BYTES)):
+            raise _Damaged
+        yield inflater.decompress(stored)
+    file.seek(-len(inflater.unused_data), 1)
+
+
+def _parsed(pieces: Iterator[bytes], with_block: bool) -> tuple[dict[str, str], bytes]:
+    """A record's headers and, if wanted, its block."""
+    headers, rest = _headers(pieces)
+    label, _, stated = headers.get("warc-block-digest", "").partition(":")
+    algorithm = label.lower().replace("-", "")
+    digest = hashlib.new(algorithm) if algorithm in _DIGESTS else None
+    block, unread = [], int(headers["content-length"])
+    for piece in chain([rest], pieces):
+        inside, unread = piece[: max(unread, 0)], unread - len(piece)
+        if digest:
+            digest.update(inside)
+        if with_block:
+            block.append(inside)
+    if unread not in (0, -len(_BLANK_LINE)) or (digest and not _spells(stated, digest.digest())):
+        raise _Damaged
+    return headers, b"".join(block)
+
+
+def _headers(pieces: Iterator[bytes]) -> tuple[dict[str, str], bytes]:
+    """The header fields by their lower-case names, and what was read beyond them."""
+    start = b""
+    for piece in pieces:
+        start += piece
+        if _BLANK_LINE in start or not b"WARC/".startswith(start[:5]):
+            break
+    head, _, rest = start.partition(_BLANK_LINE)
     fields = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
     headers = {name.lower(): value.strip() for name, _, value in fields}
-    block = rest.removesuffix(_BLANK_LINE)
-    if headers.get("content-length") != str(len(block)):
-        return None
-    return Record(offset, file.tell() - len(inflater.unused_data) - offset, headers, block)
+    if not head.startswith(b"WARC/") or not headers.get("content-length", "").isdecimal():
+        raise _Damaged
+    return headers, rest
+
+
+def _spells(stated: str, digest: bytes) -> bool:
+    """Whether a text is this digest in base 16, 32 or 64, as archives use all three."""
+    spellings = base64.b16encode(digest), base64.b32encode(digest), base64.b64encode(digest)
+    return stated.encode().rstrip(b"=").lower() in (each.rstrip(b"=").lower() for each in spellings)
 
 
 def _next_start(file: BinaryIO, offset: int) -> int:

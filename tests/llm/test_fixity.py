@@ -1,7 +1,11 @@
 """WARC files and the audit of their replicas. Pages and damage are made up for the tests."""
 
+import base64
 import gzip
+import hashlib
+import io
 import shutil
+import tracemalloc
 from collections import Counter
 from datetime import datetime
 
@@ -40,6 +44,11 @@ def flipped(*offsets):
     return lambda content: bytes(byte ^ (at in offsets) for at, byte in enumerate(content))
 
 
+def member(block, digest="", length=None):
+    head = f"WARC/1.0\r\nWARC-Block-Digest: {digest}\r\nContent-Length: {length or len(block)}"
+    return gzip.compress(head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n", 0, mtime=0)
+
+
 def faults(spark, *replicas):
     return tuples(audit_replicas(spark, replicas), "replica", "offset", "fault", "repair_from")
 
@@ -64,6 +73,34 @@ def test_files_are_ordinary_gzip(archive):
     assert len({record.headers["warc-record-id"] for record in archive[1]}) == 300
 
 
+@pytest.mark.parametrize("algorithm", ["sha1", "SHA-256"])
+@pytest.mark.parametrize("encode", [base64.b16encode, base64.b32encode, base64.b64encode])
+def test_a_block_must_have_its_stated_length_and_digest(algorithm, encode):
+    digest = f"{algorithm}:{encode(hashlib.new(algorithm, b'page').digest()).decode()}"
+    sound = member(b"page", digest), member(b"page"), member(b"page", "unheard-of:00")
+    damaged = member(b"cage", digest), member(b"page", length=3), member(b"page", length="-4")
+    found = records(io.BytesIO(b"".join([*damaged, gzip.compress(b"other", mtime=0), *sound])))
+    assert [record.headers and record.block for record in found] == [None] * 4 + [b"page"] * 3
+
+
+def test_a_large_record_is_verified_without_being_held():
+    block = bytes(20 << 20)
+    file = io.BytesIO(member(block, f"sha256:{hashlib.sha256(block).hexdigest()}"))
+    tracemalloc.start()
+    [record] = records(file, with_blocks=False)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert record.headers and peak < 1 << 20
+
+
+def test_the_block_digest_decides_between_two_whole_copies(spark, tmp_path):
+    digest = f"sha256:{hashlib.sha256(b'page').hexdigest()}"
+    for name, block in (("a", b"cage"), ("b", b"page")):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "one.warc.gz").write_bytes(member(block, digest))
+    assert faults(spark, f"{tmp_path}/a", f"{tmp_path}/b") == [(0, 0, "unreadable", 1)]
+
+
 def test_sound_and_empty_replicas_have_no_faults(spark, archive, tmp_path):
     assert faults(spark, str(archive[0]), replica(archive, tmp_path / "same")) == []
     assert write_warc(frame(spark, [], PAGES), f"{tmp_path}/none", CAPTURED).collect() == []
