@@ -5,24 +5,25 @@ a membership too, a certain one. At some rate, a document adds rate x tokens x m
 group's expected tokens. The rates are fitted by accelerated projected gradient descent on the
 squared gaps between those totals and their targets, starting from one rate for all.
 
-The gradient for a document is its membership times one short vector. Rates are therefore never
-stored: a pass replays the short vectors of the earlier steps, and returns only the groups' totals.
+The gradient for a document is a term of its source, plus one short vector times the distance of its
+posteriors from that source's mean. Rates are therefore never stored: a pass replays the earlier
+steps. The sources' terms stay in a table that is joined to the documents, however many there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from silverpay.llm import tasks
 from silverpay.llm.classifier import Classifier, Training, draw_examples, train_classifier
 from silverpay.llm.tokens import Vocabulary
+from silverpay.operators.joins import lookup
 from silverpay.storage.scratch import materialize
 
 _PROFILES = "doc_id long, source string, draw double, tokens long, posteriors array<double>"
@@ -30,6 +31,17 @@ _PROFILES = "doc_id long, source string, draw double, tokens long, posteriors ar
 # SQL for a number from 0 to 1 that a document always gets, and that decides its last copy.
 _DRAW = "shiftrightunsigned(xxhash64(bigint(doc_id), coalesce(text, '')), 11) / pow(2, 53)"
 
+# SQL for a key by which the null source, too, finds its row in a join.
+_SOURCE_KEY = "coalesce(concat('=', string(source)), '') AS source_key"
+
+# A source's tokens in the corpus and in a mix as large, its mean posteriors, its term of each step,
+# its tokens before and after the last step, and what unequal rates within it add to each domain.
+_SOURCES = (
+    "source_key string, held long, wanted double, centre array<double>, terms array<double>,"
+    " before double, expected double, shift array<double>"
+)
+_SOURCES_PER_TASK = 20_000
+
 
 @dataclass(frozen=True)
 class Targets:
@@ -38,40 +50,45 @@ class Targets:
     Weights are relative, and share out what their groups hold together. A group that is not listed,
     such as the null source, keeps its share; a listed one without tokens is passed over. The mix
     has ``size`` times the tokens of the corpus, and no document's rate exceeds ``max_rate``.
+    Sources may be given as a table, with one row of ``source`` and ``weight`` for each.
     """
 
     domains: Mapping[str, float] = field(default_factory=dict)
-    sources: Mapping[str, float] = field(default_factory=dict)
+    sources: Mapping[str, float] | DataFrame = field(default_factory=dict)
     size: float = 1.0
     max_rate: float = 4.0
 
 
+@dataclass(frozen=True, eq=False)
+class Descent:
+    """What all documents share of the steps: a momentum, and a term for each domain."""
+
+    start: float
+    max_rate: float
+    steps: tuple[tuple[float, np.ndarray], ...] = ()
+
+    def rates(self, centred: np.ndarray, source_terms: np.ndarray) -> np.ndarray:
+        """Replay each step: keep some momentum, go down the gradient, project onto the bounds."""
+        rates = before = np.full(len(centred), self.start)
+        for (momentum, domain_terms), own in zip(self.steps, source_terms.T):
+            moved = rates + momentum * (rates - before) + centred @ domain_terms + own
+            before, rates = rates, np.clip(moved, 0, self.max_rate)
+        return rates
+
+
 @dataclass(frozen=True, eq=False)
 class Mixture:
     """Fitted rates, as the steps that lead to them, and the tokens ``wanted`` and ``expected``.
 
-    Those have one place for each domain, each listed source, and all other sources together.
+    Those have one place for each domain. ``sources`` has a row for each source, the null one too.
     """
 
     model: Classifier
     targets: Targets
-    steps: tuple[tuple[float, np.ndarray], ...] = ()
-    wanted: np.ndarray | None = None
-    expected: np.ndarray | None = None
-
-    def memberships(self, posteriors: np.ndarray, sources: pa.Array) -> np.ndarray:
-        listed = pa.array(list(self.targets.sources), pa.string())
-        places = pc.index_in(sources, listed).fill_null(len(listed)).to_numpy()
-        return np.hstack([posteriors, places[:, None] == np.arange(len(listed) + 1)], dtype=float)
-
-    def rates(self, memberships: np.ndarray) -> np.ndarray:
-        """Replay each step: keep some momentum, go down the gradient, project onto the bounds."""
-        highest = self.targets.max_rate
-        rates = before = np.full(len(memberships), float(min(self.targets.size, highest)))
-        for momentum, descent in self.steps:
-            moved = rates + momentum * (rates - before) + memberships @ descent
-            before, rates = rates, np.clip(moved, 0, highest)
-        return rates
+    descent: Descent
+    sources: DataFrame
+    wanted: np.ndarray
+    expected: np.ndarray
 
 
 def train_domain_model(
@@ -113,11 +130,10 @@ def profile_documents(
     return materialize(tasks.map_batches(tasks.widened(texts), profile, _PROFILES))
 
 
-def tempered_sources(profiles: DataFrame, exponent: float, largest: int = 256) -> dict[str, float]:
-    """Weights that even out the ``largest`` sources: their tokens to a power below one."""
-    sizes = profiles.groupBy("source").agg(F.sum("tokens").alias("size"))
-    top = sizes.where("source IS NOT NULL").orderBy(F.desc("size"), "source").take(largest)
-    return {source: size**exponent for source, size in top}
+def tempered_sources(profiles: DataFrame, exponent: float) -> DataFrame:
+    """A ``weight`` for every ``source`` that evens them out: its tokens to a power below one."""
+    named = profiles.where("source IS NOT NULL")
+    return named.groupBy("source").agg(F.pow(F.sum("tokens"), exponent).alias("weight"))
 
 
 def fit_mixture(
@@ -126,37 +142,59 @@ def fit_mixture(
     targets: Targets,
     *,
     tolerance: float = 1e-3,
+    source_tolerance: float = 1e-2,
     max_steps: int = 60,
 ) -> Mixture:
     """Fit rates until every group's expected share is within ``tolerance`` of its target.
 
+    A small source would pass that test at any rate, so each source's gap must also be within
+    ``source_tolerance`` times its own share of the corpus.
+
     Targets that the bounds on the rates put out of reach give the least-squares compromise. Gaps
     are weighed by the inverse of the memberships' Gram matrix, which makes 1 the safe step length
-    and lets small and overlapping groups converge as fast as large ones.
+    and lets small and overlapping groups converge as fast as large ones. With posteriors centred
+    on their source's mean, that matrix is a block for the domains and a diagonal for the sources.
     """
-    mixture = Mixture(model, targets)
-    domains, groups = len(model.labels), len(model.labels) + len(targets.sources) + 1
-    gram = _summed(profiles, mixture, _gram, groups * groups).reshape(groups, groups)
-    natural = gram[domains:].sum(axis=0)
-    wanted = targets.size * np.append(
-        _shared_out(natural[:domains], [targets.domains.get(name) for name in model.labels]),
-        _shared_out(natural[domains:], [*targets.sources.values(), None]),
-    )
-    weighing = np.linalg.pinv(gram, rcond=1e-9, hermitian=True)
-    close = tolerance * wanted[domains:].sum()
-
-    expected = before = min(targets.size, targets.max_rate) * natural
+    domains = len(model.labels)
+    sources = _source_targets(profiles, targets.sources, domains)
+    corpus = sources.select(
+        F.expr("count(*) AS sources"),
+        F.expr("coalesce(sum(held), 0) AS tokens"),
+        _sums("held * centre[{at}]", domains).alias("natural"),
+        _sums("wanted * centre[{at}]", domains).alias("by_sources_alone"),
+    ).first()
+    natural = np.array(corpus.natural)
+    wanted = _shared_out(natural, [targets.domains.get(name) for name in model.labels])
+    wanted_shift = wanted - corpus.by_sources_alone
+    partitions = tasks.group_count(corpus.sources, _SOURCES_PER_TASK)
+
+    size = targets.size
+    descent = Descent(float(min(size, targets.max_rate)), targets.max_rate)
+    at_start = F.col("held") * descent.start
+    sources = sources.withColumns({"before": at_start, "expected": at_start})
+    weighing = _inverse(_gram(profiles, sources, domains), negligible=1e-9 * corpus.tokens)
+
+    shift, expected = np.zeros(domains), descent.start * natural
     streak, loss = 0, np.inf
-    while len(mixture.steps) < max_steps and np.abs(wanted - expected).max() > close:
+    while True:
+        totals = _totals(sources, size, domains)
+        earlier_shift, shift = shift, np.array(totals.shift)
+        before, expected = expected, np.array(totals.expected)
+        close = size * np.array([tolerance * corpus.tokens] * (domains + 1) + [source_tolerance])
+        met = (np.abs([*(size * wanted - expected), *totals.gaps]) <= close).all()
+        stalled = (np.abs([*(expected - before), *totals.moves]) < close / 100).all()
+        if met or (descent.steps and stalled) or len(descent.steps) >= max_steps:
+            return Mixture(model, targets, descent, sources, size * wanted, expected)
+        if descent.steps:
+            gap = size * wanted_shift - shift
+            earlier_loss, loss = loss, gap @ weighing @ gap + totals.loss
+            streak = streak + 1 if loss < earlier_loss else 0
+
         momentum = streak / (streak + 3)
-        descent = weighing @ (wanted - expected - momentum * (expected - before))
-        mixture = replace(mixture, steps=(*mixture.steps, (momentum, descent)))
-        before, expected = expected, _summed(profiles, mixture, _expected_tokens, groups)
-        if np.abs(expected - before).max() < close / 100:
-            break
-        earlier_loss, loss = loss, (wanted - expected) @ weighing @ (wanted - expected)
-        streak = streak + 1 if loss < earlier_loss else 0
-    return replace(mixture, wanted=wanted, expected=expected)
+        domain_terms = weighing @ (size * wanted_shift - shift - momentum * (shift - earlier_shift))
+        descent = replace(descent, steps=(*descent.steps, (momentum, domain_terms)))
+        stepped = _measured(profiles, _with_next_term(sources, size, momentum), descent, domains)
+        sources = materialize(stepped.coalesce(partitions))
 
 
 def document_rates(profiles: DataFrame, mixture: Mixture) -> DataFrame:
@@ -165,37 +203,38 @@ def document_rates(profiles: DataFrame, mixture: Mixture) -> DataFrame:
     Posteriors are in the order of the model's labels. Copies are the rate, rounded up or down by a
     hash of the id and text, so repeated rows get the same number.
     """
-    shared = profiles.sparkSession.sparkContext.broadcast(mixture)
+    descent, columns = mixture.descent, profiles.columns
 
     def rated(batches: tasks.Batches) -> tasks.Batches:
         for batch in batches:
-            rates = shared.value.rates(_memberships(shared.value, batch))
-            yield batch.append_column("rate", pa.array(rates))
+            rates = descent.rates(_centred(batch), tasks.as_matrix(batch["terms"]))
+            yield batch.select(columns).append_column("rate", pa.array(rates))
 
-    rows = tasks.map_batches(profiles, rated, f"{_PROFILES}, rate double")
+    joined = _with_source(profiles, mixture.sources.select("source_key", "centre", "terms"))
+    rows = tasks.map_batches(joined, rated, f"{_PROFILES}, rate double")
     return rows.withColumn("copies", _copies()).drop("draw")
 
 
 def resample(documents: DataFrame, mixture: Mixture) -> DataFrame:
     """Each row unchanged, as many times as ``document_rates`` gives it copies.
 
-    Rates follow from text and source alone, so they are worked out again where the texts lie
-    rather than joined to them.
+    Rates follow from text and source alone, so they are worked out again from each text, and only
+    the sources' terms are joined to the documents.
     """
     tasks.ship_library(documents.sparkSession)
-    shared = documents.sparkSession.sparkContext.broadcast(mixture)
+    shared, descent = documents.sparkSession.sparkContext.broadcast(mixture.model), mixture.descent
 
-    def rate(texts: pa.Array, sources: pa.Array) -> pa.Array:
-        posteriors = _posteriors(shared.value.model, texts)
-        return pa.array(shared.value.rates(shared.value.memberships(posteriors, sources)))
+    def rate(texts: pa.Array, centres: pa.Array, terms: pa.Array) -> pa.Array:
+        centred = _posteriors(shared.value, texts) - tasks.as_matrix(centres)
+        return pa.array(descent.rates(centred, tasks.as_matrix(terms)))
 
     # Marked so that the optimizer does not repeat the call for each use of its result.
     rate_of = F.arrow_udf(rate, "double").asNondeterministic()
-    rated = tasks.widened(documents).select(
-        F.struct("*").alias("document"),
-        rate_of("text", F.col("source").cast("string")).alias("rate"),
-        F.expr(f"{_DRAW} AS draw"),
+    rows = tasks.widened(documents).select(
+        F.struct("*").alias("document"), "source", F.expr(f"{_DRAW} AS draw")
     )
+    joined = _with_source(rows, mixture.sources.select("source_key", "centre", "terms"))
+    rated = joined.withColumn("rate", rate_of("document.text", "centre", "terms"))
     return rated.select(F.inline(F.array_repeat("document", _copies())))
 
 
@@ -214,8 +253,18 @@ def _posteriors(model: Classifier, texts: pa.Array) -> np.ndarray:
     return np.array(found).reshape(len(texts), len(model.labels))
 
 
-def _memberships(mixture: Mixture, profiles: pa.RecordBatch) -> np.ndarray:
-    return mixture.memberships(tasks.as_matrix(profiles["posteriors"]), profiles["source"])
+def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    return lookup(rows.selectExpr("*", _SOURCE_KEY), sources, "source_key", spread_by="draw")
+
+
+def _centred(batch: pa.RecordBatch) -> np.ndarray:
+    return tasks.as_matrix(batch["posteriors"]) - tasks.as_matrix(batch["centre"])
+
+
+def _sums(value: str, domains: int) -> Column:
+    """For each domain, the sum of some SQL in which ``{at}`` stands for the domain's place."""
+    sums = (F.expr(f"coalesce(sum({value.format(at=at)}), 0)") for at in range(domains))
+    return F.array(*sums).cast("array<double>")
 
 
 def _shared_out(natural: np.ndarray, weights: list[float | None]) -> np.ndarray:
@@ -229,28 +278,102 @@ def _shared_out(natural: np.ndarray, weights: list[float | None]) -> np.ndarray:
     return wanted
 
 
-def _gram(_: Mixture, memberships: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return (memberships.T * tokens) @ memberships
-
-
-def _expected_tokens(mixture: Mixture, memberships: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return (mixture.rates(memberships) * tokens) @ memberships
+def _source_targets(
+    profiles: DataFrame, weights: Mapping[str, float] | DataFrame, domains: int
+) -> DataFrame:
+    """Every source before the first step, with its tokens dealt out as in ``_shared_out``."""
+    if not isinstance(weights, DataFrame):
+        pairs = [(source, float(weight)) for source, weight in weights.items()]
+        weights = profiles.sparkSession.createDataFrame(pairs, "source string, weight double")
+    sizes = profiles.groupBy("source").agg(
+        F.sum("tokens").alias("held"), _sums("tokens * posteriors[{at}]", domains).alias("parts")
+    )
+    weighed = materialize(sizes.join(weights.select("source", "weight"), "source", "left"))
+    listed = weighed.where("weight IS NOT NULL")
+    tokens, total, least = listed.selectExpr("sum(held)", "sum(weight)", "min(weight)").first()
+    if (least or 0) < 0:
+        raise ValueError("target weights must not be negative")
+    dealt = F.col("weight") * F.lit(tokens / total if total else None)
+    return weighed.select(
+        F.expr(_SOURCE_KEY),
+        "held",
+        F.coalesce(dealt, "held").cast("double").alias("wanted"),
+        F.expr("transform(parts, part -> part / held) AS centre"),
+        F.array().cast("array<double>").alias("terms"),
+        F.array_repeat(F.lit(0.0), domains).alias("shift"),
+    )
 
 
-def _summed(profiles: DataFrame, mixture: Mixture, measure: Callable, size: int) -> np.ndarray:
-    """Add up ``size`` numbers over all documents, first in each task and then across tasks."""
-    mixture = replace(mixture, model=None)
+def _gram(profiles: DataFrame, sources: DataFrame, domains: int) -> np.ndarray:
+    """The Gram matrix of the centred posteriors, added up in each task and then across tasks."""
+    size = domains * domains
 
     def measured(batches: tasks.Batches) -> tasks.Batches:
         sums = np.zeros(size)
         for batch in batches:
-            tokens = batch["tokens"].to_numpy()
-            sums += measure(mixture, _memberships(mixture, batch), tokens).ravel()
+            centred = _centred(batch)
+            sums += ((centred.T * batch["tokens"].to_numpy()) @ centred).ravel()
         yield pa.record_batch({"place": np.flatnonzero(sums), "value": sums[sums != 0]})
 
-    needed = profiles.select("source", "tokens", "posteriors")
+    needed = _with_source(profiles, sources).select("tokens", "posteriors", "centre")
     parts = tasks.map_batches(needed, measured, "place long, value double")
     sums = np.zeros(size)
     for place, value in parts.groupBy("place").sum("value").coalesce(1 + size // 1024).collect():
         sums[place] = value
-    return sums
+    return sums.reshape(domains, domains)
+
+
+def _inverse(gram: np.ndarray, negligible: float) -> np.ndarray:
+    """A pseudo-inverse with an absolute threshold: uniform sources leave only rounding errors."""
+    values, vectors = np.linalg.eigh(gram)
+    kept = values > negligible
+    return (vectors[:, kept] / values[kept]) @ vectors[:, kept].T
+
+
+def _with_next_term(sources: DataFrame, size: float, momentum: float) -> DataFrame:
+    gap = size * F.col("wanted") - F.col("expected") - momentum * F.expr("expected - before")
+    return sources.withColumn("terms", F.array_append("terms", gap / F.col("held")))
+
+
+def _measured(profiles: DataFrame, sources: DataFrame, descent: Descent, domains: int) -> DataFrame:
+    """The sources after the newest step. Each batch is added up by source before the shuffle."""
+    carried = ["held", "wanted", "centre", "terms", "before"]
+
+    def measured(batches: tasks.Batches) -> tasks.Batches:
+        for batch in batches:
+            centred, terms = _centred(batch), tasks.as_matrix(batch["terms"])
+            tokens = batch["tokens"].to_numpy()
+            drawn = descent.rates(centred, terms) * tokens
+            places = batch["source_key"].dictionary_encode().indices.to_numpy()
+            order = np.argsort(places, kind="stable")
+            starts = np.flatnonzero(np.diff(places[order], prepend=-1))
+            shifts = np.add.reduceat((drawn[:, None] * centred)[order], starts)
+            found = batch.select(["source_key", *carried]).take(order[starts])
+            found = found.append_column("expected", pa.array(np.bincount(places, drawn)))
+            yield found.append_column("shift", tasks.as_lists(shifts))
+
+    known = sources.withColumn("before", F.col("expected")).select("source_key", *carried)
+    needed = _with_source(profiles, known).select(*known.columns, "tokens", "posteriors")
+    parts = tasks.map_batches(needed, measured, _SOURCES)
+    return parts.groupBy("source_key").agg(
+        *(F.first(name).alias(name) for name in carried),
+        F.sum("expected").alias("expected"),
+        _sums("shift[{at}]", domains).alias("shift"),
+    )
+
+
+def _totals(sources: DataFrame, size: float, domains: int) -> Row:
+    """The domains' totals, and the sources' widest gap and last move, as tokens and as a rate."""
+
+    def widest(tokens: Column) -> Column:
+        both = (F.abs(tokens), F.abs(tokens) / F.col("held"))
+        return F.array(*(F.coalesce(F.max(each), F.lit(0.0)) for each in both))
+
+    gap = size * F.col("wanted") - F.col("expected")
+    return sources.select(
+        _sums("shift[{at}]", domains).alias("shift"),
+        _sums("shift[{at}] + expected * centre[{at}]", domains).alias("expected"),
+        widest(gap).alias("gaps"),
+        widest(F.expr("expected - before")).alias("moves"),
+        F.sum(gap * gap / F.col("held")).alias("loss"),
+    ).first()

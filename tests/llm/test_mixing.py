@@ -69,7 +69,8 @@ def test_unreachable_targets_get_as_close_as_the_bounds_allow(corpus):
 def test_resampling_repeats_whole_rows_as_their_rates_say(corpus):
     given, model, profiles = corpus
     weights = tempered_sources(profiles, exponent=0.5)
-    assert weights["hot"] / weights["small"] == pytest.approx(2**0.5, rel=0.01)
+    by_source = dict(weights.collect())
+    assert by_source["hot"] / by_source["small"] == pytest.approx(2**0.5, rel=0.01)
     mixture = fit_mixture(profiles, model, Targets({"de": 1, "es": 1}, weights))
     rates, mixed = document_rates(profiles, mixture).collect(), resample(given, mixture)
     assert mixed.dtypes == given.dtypes
@@ -80,6 +81,49 @@ def test_resampling_repeats_whole_rows_as_their_rates_say(corpus):
     assert sum(row.copies for row in rates) == pytest.approx(sum(r.rate for r in rates), rel=0.05)
 
 
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "shuffled"])
+def either_join(request, spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, request.param)
+    yield
+    spark.conf.set(setting, earlier)
+
+
+def source_tokens(rows):
+    """Each source's tokens in the corpus, and those expected in the mix."""
+    held, drawn = Counter(), Counter()
+    for row in rows:
+        held[row.source] += row.tokens
+        drawn[row.source] += row.rate * row.tokens
+    return held, drawn
+
+
+def test_each_of_a_thousand_sources_meets_its_target(spark, corpus, either_join):
+    names = [f"small{n // 2}" for n in range(1998)] + ["hot"] * 999
+    given = documents(spark, [(n, text_of(n), None, name) for n, name in enumerate(names)])
+    profiles = profile_documents(given, corpus[1])
+    targets = Targets({"de": 2, "es": 1}, tempered_sources(profiles, exponent=0.5))
+    mixture = fit_mixture(profiles, corpus[1], targets)
+    rows = document_rates(profiles, mixture).collect()
+
+    held, drawn = source_tokens(rows)
+    scale = held.total() / sum(tokens**0.5 for tokens in held.values())
+    met = sum(drawn[name] == pytest.approx(scale * held[name] ** 0.5, rel=0.01) for name in held)
+    assert met == 1000
+    assert share(rows, lambda row: row.posteriors[1]) == pytest.approx(1 / 3, abs=1e-3)
+    copies = Counter(row.doc_id for row in resample(given, mixture).collect())
+    assert copies == Counter({row.doc_id: row.copies for row in rows})
+
+
+def test_sources_too_small_to_move_any_share_meet_their_targets(spark, corpus):
+    rows = [(1, prose(1, 50_000), None, None), (2, "zu", None, ""), (3, "zu", None, "b")]
+    profiles = profile_documents(documents(spark, rows), corpus[1])
+    mixture = fit_mixture(profiles, corpus[1], Targets(sources={"": 1, "b": 3}))
+    rates = {row.source: row.rate for row in document_rates(profiles, mixture).collect()}
+    assert rates == pytest.approx({None: 1, "": 0.5, "b": 1.5})
+
+
 def test_a_vocabulary_counts_the_tokens_that_training_will_see(
     spark, corpus, vocabulary, plain_ids
 ):
