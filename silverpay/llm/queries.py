@@ -60,7 +60,7 @@ def training_mixture(
 ) -> tuple[DataFrame, mixing.Mixture]:
     """The documents' profiles, and rates that favour clean text and even out the sources."""
     model = mixing.train_domain_model(documents, labels.selectExpr("doc_id", _DOMAIN))
-    profiles = mixing.profile_documents(documents, model)
+    profiles = mixing.profile_documents(documents, model, corpus_vocabulary())
     sources = mixing.tempered_sources(profiles, SOURCE_EXPONENT)
     targets = mixing.Targets(DOMAIN_WEIGHTS, sources, size, max_rate)
     return profiles, mixing.fit_mixture(profiles, model, targets)

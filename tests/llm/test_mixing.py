@@ -13,6 +13,7 @@ from silverpay.llm.mixing import (
     tempered_sources,
     train_domain_model,
 )
+from silverpay.llm.queries import DOMAIN_WEIGHTS, mixing_rates, read_table
 from tests.llm.corpus import ODD_ROWS, documents, frame, prose, with_clashing_columns
 
 LABELS = "doc_id long, domain string"
@@ -132,6 +133,19 @@ def test_a_vocabulary_counts_the_tokens_that_training_will_see(
     assert Counter((row.doc_id, row.tokens) for row in profiles.collect()) == Counter(expected)
 
 
+def test_the_training_mix_meets_its_weights_in_token_ids(spark, data_dir, plain_ids):
+    folder = f"{data_dir}/sf0.01"
+    texts = dict(read_table(spark, folder, "documents").select("doc_id", "text").collect())
+    rows = mixing_rates(spark, folder).collect()
+    ids = [len(plain_ids(texts[row.doc_id])) for row in rows]
+    shares = {
+        name: sum(row.rate * count * row[f"p_{name}"] for row, count in zip(rows, ids)) / sum(ids)
+        for name in DOMAIN_WEIGHTS
+    }
+    assert shares == pytest.approx(DOMAIN_WEIGHTS, abs=1e-3)
+    assert [row.tokens for row in rows] == ids
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []])
 @pytest.mark.parametrize("labels", [[(1, "de"), (5, "en"), (5, "en"), (6, "de")], []])
 def test_odd_rows_and_missing_labels(spark, rows, labels):
