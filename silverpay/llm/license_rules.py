@@ -20,6 +20,9 @@ LEGAL_WORDS = (
     "advertising",
     "domain",
     "under",
+    "governed",
+    "terms",
+    "gpl",
 )
 
 # An unknown sentence is reported, and interrupts a rule, if it matches this.

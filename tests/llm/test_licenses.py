@@ -66,6 +66,22 @@ def test_notices(scanned, case):
     assert scanned[case] == (case, *CASES[case][1:])
 
 
+def test_every_wording_of_a_grant_is_found_with_a_short_name(spark):
+    verbs = "licensed, released, distributed, published, available, provided, modify it".split(", ")
+    wordings = [f"{verb} under" for verb in verbs]
+    wordings += ["subject to the terms of", "license identifier", "governed by"]
+    names = {"the GPLv3": "GPL-3.0", "CC BY-NC 4.0": "CC-BY-NC-4.0", "MIT": "MIT"}
+    grants = {f"This file: {words} {name}.": [names[name]] for words in wordings for name in names}
+    found = scan_licenses(documents(spark, list(enumerate(grants))))
+    licenses = dict(tuples(found, "doc_id", "licenses"))
+    assert [text for n, text in enumerate(grants) if licenses[n] != grants[text]] == []
+
+
+def test_a_later_version_clause_alone_is_reported(spark):
+    found = scan_licenses(documents(spark, [(1, "GPL-2.0-or-later")]))
+    assert tuples(found, "usage", "sentence_ids") == [("unknown", ["OrLater"])]
+
+
 def test_rules_use_known_sentences_and_none_hides_a_later_one():
     sequences = [rule.sentences.split() for rule in RULES]
     assert {name for sequence in sequences for name in sequence} <= set(SENTENCES)
