@@ -17,8 +17,8 @@ from silverpay.llm.queries import SEQUENCE_TOKENS, corpus_pieces, read_table, tr
 from silverpay.llm.simhash import drop_near_duplicates
 from silverpay.storage.scratch import materialize
 
-# The share of the deduplicated tokens that goes into the mix. It leaves room to reach the target
-# weights by leaving documents out, without repeating any that deduplication has just made unique.
+# The least share of the deduplicated tokens that the mix aims at. Without it, one tiny source or a
+# scarce domain would have nearly the whole corpus thrown away for the sake of its own target.
 MIX_SIZE = 0.6
 
 
@@ -44,10 +44,11 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out large sources, and text that resembles what ``labels`` calls poor or toxic.
 
+    The mix is as large as its targets allow without repeating what deduplication has made unique.
     Documents without a source keep their share. Without any label, only the sources are mixed.
     """
     labels = read_table(spark, sf_dir, "labels")
-    _, mixture = training_mixture(docs, labels, size=MIX_SIZE, max_rate=1.0)
+    _, mixture = training_mixture(docs, labels, size=MIX_SIZE, max_rate=1.0, grow=True)
     return resample(docs, mixture)
 
 

@@ -35,13 +35,17 @@ _DRAW = "shiftrightunsigned(xxhash64(bigint(doc_id), coalesce(text, '')), 11) /
 _SOURCE_KEY = "coalesce(concat('=', string(source)), '') AS source_key"
 
 # A source's tokens in the corpus and in a mix as large, its mean posteriors, its term of each step,
-# its tokens before and after the last step, and what unequal rates within it add to each domain.
+# its tokens before and after the last step, what unequal rates within it add to each domain, and
+# the tokens that the last gradient would add to the documents whose rates it raises.
 _SOURCES = (
     "source_key string, held long, wanted double, centre array<double>, terms array<double>,"
-    " before double, expected double, shift array<double>"
+    " before double, expected double, shift array<double>, lift double"
 )
 _SOURCES_PER_TASK = 20_000
 
+# A growing mix takes this much of the largest size; at that size itself, hundreds of steps are due.
+_NEARLY = 0.97
+
 
 @dataclass(frozen=True)
 class Targets:
@@ -51,12 +55,16 @@ class Targets:
     such as the null source, keeps its share; a listed one without tokens is passed over. The mix
     has ``size`` times the tokens of the corpus, and no document's rate exceeds ``max_rate``.
     Sources may be given as a table, with one row of ``source`` and ``weight`` for each.
+
+    With ``grow``, ``size`` is only the least size: the mix takes the largest at which all targets
+    can be met, to within 3%, if that is more.
     """
 
     domains: Mapping[str, float] = field(default_factory=dict)
     sources: Mapping[str, float] | DataFrame = field(default_factory=dict)
     size: float = 1.0
     max_rate: float = 4.0
+    grow: bool = False
 
 
 @dataclass(frozen=True, eq=False)
@@ -81,10 +89,12 @@ class Mixture:
     """Fitted rates, as the steps that lead to them, and the tokens ``wanted`` and ``expected``.
 
     Those have one place for each domain. ``sources`` has a row for each source, the null one too.
+    ``size`` is the one that the rates were fitted for.
     """
 
     model: Classifier
     targets: Targets
+    size: float
     descent: Descent
     sources: DataFrame
     wanted: np.ndarray
@@ -160,6 +170,7 @@ def fit_mixture(
     corpus = sources.select(
         F.expr("count(*) AS sources"),
         F.expr("coalesce(sum(held), 0) AS tokens"),
+        F.expr("coalesce(min(try_divide(held, wanted)), 0) AS supply"),
         _sums("held * centre[{at}]", domains).alias("natural"),
         _sums("wanted * centre[{at}]", domains).alias("by_sources_alone"),
     ).first()
@@ -168,7 +179,8 @@ def fit_mixture(
     wanted_shift = wanted - corpus.by_sources_alone
     partitions = tasks.group_count(corpus.sources, _SOURCES_PER_TASK)
 
-    size = targets.size
+    supply = min([corpus.supply, *(natural[wanted > 0] / wanted[wanted > 0])])
+    size = _size_within(supply, targets)
     descent = Descent(float(min(size, targets.max_rate)), targets.max_rate)
     at_start = F.col("held") * descent.start
     sources = sources.withColumns({"before": at_start, "expected": at_start})
@@ -183,8 +195,11 @@ def fit_mixture(
         close = size * np.array([tolerance * corpus.tokens] * (domains + 1) + [source_tolerance])
         met = (np.abs([*(size * wanted - expected), *totals.gaps]) <= close).all()
         stalled = (np.abs([*(expected - before), *totals.moves]) < close / 100).all()
-        if met or (descent.steps and stalled) or len(descent.steps) >= max_steps:
-            return Mixture(model, targets, descent, sources, size * wanted, expected)
+        next_size = min(size, _size_within(_supply(descent, wanted_shift, totals), targets))
+        stuck = descent.steps and stalled and next_size == size
+        if met or stuck or len(descent.steps) >= max_steps:
+            return Mixture(model, targets, size, descent, sources, size * wanted, expected)
+        size = next_size
         if descent.steps:
             gap = size * wanted_shift - shift
             earlier_loss, loss = loss, gap @ weighing @ gap + totals.loss
@@ -301,6 +316,7 @@ def _source_targets(
         F.expr("transform(parts, part -> part / held) AS centre"),
         F.array().cast("array<double>").alias("terms"),
         F.array_repeat(F.lit(0.0), domains).alias("shift"),
+        F.lit(0.0).alias("lift"),
     )
 
 
@@ -330,6 +346,23 @@ def _inverse(gram: np.ndarray, negligible: float) -> np.ndarray:
     return (vectors[:, kept] / values[kept]) @ vectors[:, kept].T
 
 
+def _size_within(supply: float, targets: Targets) -> float:
+    """The size to aim at, if rates of at most 1 cannot meet the targets beyond size ``supply``."""
+    if not targets.grow:
+        return targets.size
+    return max(targets.size, float(_NEARLY * targets.max_rate * supply))
+
+
+def _supply(descent: Descent, wanted_shift: np.ndarray, totals: Row) -> float:
+    """A size beyond which no rates of at most 1 meet the targets, as the last gradient shows.
+
+    Along any direction, no mix gets further than the one that takes just the documents pointing
+    that way, while the targets demand a distance in proportion to the size.
+    """
+    demand = descent.steps[-1][1] @ wanted_shift + totals.demand if descent.steps else 0
+    return totals.lift / demand if demand > 0 else np.inf
+
+
 def _with_next_term(sources: DataFrame, size: float, momentum: float) -> DataFrame:
     gap = size * F.col("wanted") - F.col("expected") - momentum * F.expr("expected - before")
     return sources.withColumn("terms", F.array_append("terms", gap / F.col("held")))
@@ -344,13 +377,15 @@ def _measured(profiles: DataFrame, sources: DataFrame, descent: Descent, domains
             centred, terms = _centred(batch), tasks.as_matrix(batch["terms"])
             tokens = batch["tokens"].to_numpy()
             drawn = descent.rates(centred, terms) * tokens
+            lifts = np.maximum(centred @ descent.steps[-1][1] + terms[:, -1], 0) * tokens
             places = batch["source_key"].dictionary_encode().indices.to_numpy()
             order = np.argsort(places, kind="stable")
             starts = np.flatnonzero(np.diff(places[order], prepend=-1))
             shifts = np.add.reduceat((drawn[:, None] * centred)[order], starts)
             found = batch.select(["source_key", *carried]).take(order[starts])
             found = found.append_column("expected", pa.array(np.bincount(places, drawn)))
-            yield found.append_column("shift", tasks.as_lists(shifts))
+            found = found.append_column("shift", tasks.as_lists(shifts))
+            yield found.append_column("lift", pa.array(np.bincount(places, lifts)))
 
     known = sources.withColumn("before", F.col("expected")).select("source_key", *carried)
     needed = _with_source(profiles, known).select(*known.columns, "tokens", "posteriors")
@@ -359,6 +394,7 @@ def _measured(profiles: DataFrame, sources: DataFrame, descent: Descent, domains
         *(F.first(name).alias(name) for name in carried),
         F.sum("expected").alias("expected"),
         _sums("shift[{at}]", domains).alias("shift"),
+        F.sum("lift").alias("lift"),
     )
 
 
@@ -376,4 +412,6 @@ def _totals(sources: DataFrame, size: float, domains: int) -> Row:
         widest(gap).alias("gaps"),
         widest(F.expr("expected - before")).alias("moves"),
         F.sum(gap * gap / F.col("held")).alias("loss"),
+        F.expr("sum(lift) AS lift"),
+        F.expr("sum(wanted * try_element_at(terms, -1)) AS demand"),
     ).first()

@@ -56,13 +56,13 @@ def corpus_pieces(documents: DataFrame) -> DataFrame:
 
 
 def training_mixture(
-    documents: DataFrame, labels: DataFrame, *, size: float, max_rate: float
+    documents: DataFrame, labels: DataFrame, *, size: float, max_rate: float, grow: bool = False
 ) -> tuple[DataFrame, mixing.Mixture]:
     """The documents' profiles, and rates that favour clean text and even out the sources."""
     model = mixing.train_domain_model(documents, labels.selectExpr("doc_id", _DOMAIN))
     profiles = mixing.profile_documents(documents, model, corpus_vocabulary())
     sources = mixing.tempered_sources(profiles, SOURCE_EXPONENT)
-    targets = mixing.Targets(DOMAIN_WEIGHTS, sources, size, max_rate)
+    targets = mixing.Targets(DOMAIN_WEIGHTS, sources, size, max_rate, grow)
     return profiles, mixing.fit_mixture(profiles, model, targets)
 
 

@@ -67,6 +67,25 @@ def test_unreachable_targets_get_as_close_as_the_bounds_allow(corpus):
         fitted(corpus, Targets({"de": -1}))
 
 
+def test_a_growing_mix_is_nearly_the_largest_that_meets_its_targets(corpus):
+    rows = fitted(corpus, Targets({"de": 3, "es": 7}, size=0.1, max_rate=1, grow=True))
+    largest = surplus = 0
+    for row in sorted(rows, key=lambda row: -row.posteriors[1]):
+        surplus += row.tokens * (row.posteriors[1] - 0.7)
+        largest += row.tokens * (surplus >= 0)
+    assert 0.96 <= sum(row.rate * row.tokens for row in rows) / largest <= 1.01
+    size = share(rows, lambda row: 1)
+    assert share(rows, lambda row: row.posteriors[1]) / size == pytest.approx(0.7, abs=2e-3)
+
+
+def test_a_tiny_source_does_not_shrink_a_growing_mix_below_its_size(spark, corpus):
+    rows = [(1, prose(1, 50_000), None, "large"), (2, "zu", None, "tiny")]
+    profiles = profile_documents(documents(spark, rows), corpus[1])
+    targets = Targets({}, tempered_sources(profiles, 0.5), size=0.6, max_rate=1, grow=True)
+    found = document_rates(profiles, fit_mixture(profiles, corpus[1], targets)).collect()
+    assert {r.source: r.rate for r in found} == pytest.approx({"large": 0.6, "tiny": 1}, abs=0.01)
+
+
 def test_resampling_repeats_whole_rows_as_their_rates_say(corpus):
     given, model, profiles = corpus
     weights = tempered_sources(profiles, exponent=0.5)

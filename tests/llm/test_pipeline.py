@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 import pytest
 
-from corpus_pipeline import MIX_SIZE, STAGES, run
+from corpus_pipeline import MIX_SIZE, STAGES, mix, run
 from silverpay.llm.queries import read_table
 from silverpay.storage.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
@@ -39,6 +39,15 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir, p
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
 
 
+def test_the_mix_drops_little_more_than_its_targets_need(spark, data_dir, tmp_path):
+    labels = read_table(spark, f"{data_dir}/sf0.001", "labels")
+    labels.limit(0).write.parquet(f"{tmp_path}/labels.parquet")
+    rows = [(n, prose(n), None, "large" if n % 3 else "small") for n in range(3000)]
+    mixed = mix(spark, documents(spark, rows), str(tmp_path))
+    kept = dict(mixed.groupBy("source").count().collect())
+    assert kept == pytest.approx({"small": 1000, "large": 1000 * 2**0.5}, rel=0.06)
+
+
 @pytest.mark.parametrize("name", dict(STAGES))
 def test_each_stage_takes_odd_rows(spark, data_dir, name):
     given = with_clashing_columns(documents(spark, ODD_ROWS))
