@@ -162,7 +162,8 @@ def upserted(
     """The unpublished snapshot with typed records merged in, and ``removed`` stored rows gone.
 
     Every fact load goes through here, so each records the overlong text that it takes in. ``usage``
-    may give the rows that the records were picked from, which are cheaper to search.
+    may give the rows that the records were picked from. They are cheaper to search, and the picking
+    then moves only the columns that decide it.
     """
 
     def merge() -> Snapshot:
@@ -170,7 +171,10 @@ def upserted(
         if removed is not None:
             gone = removed.withColumn("is_absent", F.lit(True))
             rows = rows.unionByName(gone, allowMissingColumns=True)
-        return merged_fact(stored, fact, rows)
+        if usage is None:
+            return merged_fact(stored, fact, rows)
+        versions = with_defaults(_with_list_ids(silver, fact, usage), fact.table, load_time)
+        return merged_fact(stored, fact, rows, versions)
 
     def report() -> None:
         present = records.where(f"NOT ({fact.absent_if})")
@@ -195,27 +199,36 @@ def with_ids(
     return rows.withColumn("is_absent", F.expr(fact.absent_if))
 
 
-def merged_fact(stored: Snapshot, fact: Fact, rows: DataFrame) -> Snapshot:
+def merged_fact(
+    stored: Snapshot, fact: Fact, rows: DataFrame, versions: DataFrame | None = None
+) -> Snapshot:
     """Merge the output of ``with_ids``; a row flagged ``is_absent`` removes the stored one.
 
     A lower version never wins. ``etl_created`` is kept, and ``etl_modified`` moves only if the
     content changed. A higher version is stored even if it changes nothing, since it must fend off
-    the versions below it.
+    the versions below it. For ``versions``, see ``merged``.
     """
     compared = ["fingerprint", *(dimension.key for dimension in dimensions_of(fact))]
     differs = " OR ".join(f"new.{name} IS DISTINCT FROM old.{name}" for name in compared)
     same_version = "new.row_version = old.row_version"
-    stamped = rows.withColumn("changed_in", F.lit(stored.version + 1).cast("bigint"))
+    stamp = {"changed_in": F.lit(stored.version + 1).cast("bigint")}
+    columns = list(fact.table.columns)
+    if versions is not None:
+        versions = versions.withColumns(stamp)
+        versions = versions.selectExpr(*(name for name in columns if name in versions.columns))
+        audited = (fact.table.key, "row_version", "etl_created", "etl_modified")
+        columns = [name for name in columns if name in (*audited, *compared, *stored.layout)]
     return merged(
         stored,
         fact.table,
-        stamped.selectExpr(*fact.table.columns, "is_absent"),
+        rows.withColumns(stamp).selectExpr(*columns, "is_absent"),
         replace_if=f"{IS_NEWER} OR ({same_version} AND ({differs} OR new.is_absent))",
         on_replace={
             "etl_created": "old.etl_created",
             "etl_modified": f"IF({differs}, new.etl_modified, old.etl_modified)",
         },
         remove_if="new.is_absent",
+        versions=versions,
     )
 
 

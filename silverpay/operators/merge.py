@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from silverpay.model.spec import Table
@@ -24,6 +24,7 @@ def merged(
     replace_if: str,
     on_replace: Mapping[str, str] | None = None,
     remove_if: str = "false",
+    versions: DataFrame | None = None,
 ) -> Snapshot:
     """Return the unpublished snapshot of a table with ``incoming`` merged in.
 
@@ -32,18 +33,24 @@ def merged(
     the columns that are not simply taken from the new row. A new row that meets ``remove_if`` is
     never stored, so it removes the row it replaces. Stored rows without a partner stay.
 
+    ``versions`` may hold the rows that the incoming ones were picked from, where rows equal in key
+    and ``row_version`` are copies. ``incoming`` then needs only those two, the layout's columns,
+    what the SQL reads, and what ``versions`` lacks. All other columns are shuffled just once.
+
     If two incoming rows would be written under one key, the audit fails the merge.
     """
     if stored.is_empty:
-        return with_rows(stored, table, incoming.alias("new").where(f"NOT ({remove_if})"))
+        return _inserted(stored, table, incoming.alias("new").where(f"NOT ({remove_if})"), versions)
 
     key, old = table.key, stored.tagged_rows()
     same_key, known = f"new.{key} = old.{key}", f"old.{key} IS NOT NULL"
-    values = {name: f"new.{name}" for name in table.columns}
+    place = _place(stored, table, versions)
+    fetched = set() if versions is None else set(versions.columns) - set(place)
+    values = {name: f"new.{name}" for name in table.columns if name not in fetched}
     for name, value in (on_replace or {}).items():
         values[name] = f"IF({known}, {value}, new.{name})"
     # A column that was added to the stored table keeps its value.
-    values |= {f"`{name}`": f"old.`{name}`" for name in stored.columns if name not in values}
+    values |= {f"`{name}`": f"old.`{name}`" for name in stored.columns if name not in table.columns}
 
     with sized(incoming, against=old):
         changes = (
@@ -53,15 +60,18 @@ def merged(
             .selectExpr(
                 *(f"{value} AS {name}" for name, value in values.items()),
                 f"{remove_if} AS _removed",
+                f"struct({', '.join(f'old.{name}' for name in place)}) AS _vacated",
                 "old._partition",
                 "old._file",
             )
         )
         with cached(changes):
-            return _rewritten(stored, table, changes)
+            return _rewritten(stored, table, changes, versions)
 
 
-def _rewritten(stored: Snapshot, table: Table, changes: DataFrame) -> Snapshot:
+def _rewritten(
+    stored: Snapshot, table: Table, changes: DataFrame, versions: DataFrame | None
+) -> Snapshot:
     """Write the changes, and the other rows of the files they outdate. An insert outdates none.
 
     One row per outdated file is collected, so never more than the batch has changed rows.
@@ -70,6 +80,56 @@ def _rewritten(stored: Snapshot, table: Table, changes: DataFrame) -> Snapshot:
     if not tags:
         return stored
     outdated = stored.tagged_files(tags)
-    kept = outdated.rows().join(changes.where("_file IS NOT NULL"), table.key, "left_anti")
-    written = changes.where("NOT _removed").drop("_removed", "_partition", "_file")
-    return with_rows(stored.minus(outdated), table, kept.unionByName(written))
+    written = changes.where("NOT _removed").drop("_removed", "_vacated", "_partition", "_file")
+    if outdated.is_empty:
+        return _inserted(stored, table, written, versions)
+
+    old = outdated.rows().selectExpr("*", "true AS _is_old")
+    new = written.selectExpr("*", "false AS _is_old")
+    marks = changes.where("_file IS NOT NULL").selectExpr("_vacated.*", "true AS _is_old")
+    stays = "NOT _marked"
+    if versions is not None:
+        marks = marks.unionByName(new, allowMissingColumns=True)
+        new, stays = versions.selectExpr("*", "false AS _is_old"), "_marked <> _is_old"
+    rows = old.unionByName(new, allowMissingColumns=True)
+    marked = _marked(stored, rows, marks, [*_place(stored, table, versions), "_is_old"])
+    return with_rows(stored.minus(outdated), table, marked.where(stays), is_arranged=True)
+
+
+def _inserted(
+    stored: Snapshot, table: Table, inserts: DataFrame, versions: DataFrame | None
+) -> Snapshot:
+    """Write rows whose keys are not stored."""
+    if versions is None:
+        return with_rows(stored, table, inserts)
+    place = _place(stored, table, versions)
+    lacking = (name for name in table.columns if name not in versions.columns)
+    marked = _marked(stored, versions, inserts.select(*place, *lacking), place)
+    return with_rows(stored, table, marked.where("_marked"), is_arranged=True)
+
+
+def _place(stored: Snapshot, table: Table, versions: DataFrame | None) -> list[str]:
+    """The columns that single out a row, or one of its versions, in the order of the files."""
+    identity = [table.key] if versions is None else [table.key, "row_version"]
+    return list(dict.fromkeys([*stored.layout, *identity]))
+
+
+def _marked(stored: Snapshot, rows: DataFrame, marks: DataFrame, place: list[str]) -> DataFrame:
+    """Arrange rows for writing, and flag one row at the place of each mark as ``_marked``.
+
+    That row also takes the mark's other columns. A join would shuffle the rows by hash, and the
+    write again by range. Here each mark is sorted in just ahead of its row, in the one shuffle.
+    """
+    told = {name: f"`{name}`" for name in marks.columns if name not in place}
+    both = rows.selectExpr("*", "true AS _is_row").unionByName(
+        marks.selectExpr("*", "false AS _is_row"), allowMissingColumns=True
+    )
+    marks_first = Window.partitionBy(*place).orderBy("_is_row")
+    values = {name: F.expr(f"IF(_marked, _ahead.{sql}, {sql})") for name, sql in told.items()}
+    return (
+        stored.arranged(both, place)
+        .withColumn("_ahead", F.lag(F.struct("_is_row", *told.values())).over(marks_first))
+        .where("_is_row")
+        .withColumn("_marked", F.expr("_ahead._is_row IS FALSE"))
+        .withColumns(values)
+    )

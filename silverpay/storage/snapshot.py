@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 import zlib
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -43,6 +43,11 @@ class Snapshot:
     def is_empty(self) -> bool:
         return not self.parts
 
+    @property
+    def layout(self) -> list[str]:
+        """The columns that decide which file a row is written to."""
+        return [*filter(None, [self.partition_by]), *self.cluster_by]
+
     def paths(self) -> list[str]:
         return [self.root.url(self._data(part)) for part in self.parts]
 
@@ -59,8 +64,23 @@ class Snapshot:
         tags = f"{self.partition_by or 0} AS _partition", "crc32(_metadata.file_name) AS _file"
         return self.rows().selectExpr("*", *tags)
 
-    def write(self, rows: DataFrame) -> Snapshot:
-        """Write rows in this table's layout, and return a copy that holds only those rows."""
+    def arranged(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Give each task a range of rows, in an ``order`` that begins with the ``layout``.
+
+        Finding range bounds computes the rows twice. That is spared where all their input would fit
+        in one task, since each partition is then one sorted file anyway.
+        """
+        task_size = rows.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        utilities = getattr(rows.sparkSession._jvm, "org.apache.spark.network.util.JavaUtils")
+        if input_bytes(rows) > utilities.byteStringAsBytes(task_size):
+            return rows.repartitionByRange(*order)
+        return rows.repartition(self.partition_by or 1)
+
+    def write(self, rows: DataFrame, *, is_arranged: bool = False) -> Snapshot:
+        """Write rows in this table's layout, and return a copy that holds only those rows.
+
+        Rows that still lie where ``arranged`` put them are not shuffled again.
+        """
         given = {name.lower(): f"`{name}`" for name in rows.columns}
         rows = rows.selectExpr(
             *(
@@ -71,8 +91,9 @@ class Snapshot:
         if not self.partition_by:
             rows = rows.selectExpr("*", f"0 AS {_CONSTANT_PARTITION}")
         partition = self.partition_by or _CONSTANT_PARTITION
-        if self.cluster_by:
-            rows = _clustered(rows, partition, self.cluster_by)
+        if self.cluster_by or is_arranged:
+            rows = rows if is_arranged else self.arranged(rows, self.layout)
+            rows = rows.sortWithinPartitions(partition, *self.cluster_by)
         elif self.partition_by:
             # Rebalancing spreads a crowded partition over many tasks and packs the small ones.
             rows = rows.hint("rebalance", partition)
@@ -141,19 +162,6 @@ class Snapshot:
         return f"{self.name}/data/{part}".rstrip("/")
 
 
-def _clustered(rows: DataFrame, partition: str, order: list[str]) -> DataFrame:
-    """Sort rows so that the files of each partition hold separate ranges.
-
-    Finding range bounds computes the rows twice. That is spared where all their input would fit in
-    one task, since each partition is then one sorted file anyway.
-    """
-    task_size = rows.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    utilities = getattr(rows.sparkSession._jvm, "org.apache.spark.network.util.JavaUtils")
-    if input_bytes(rows) <= utilities.byteStringAsBytes(task_size):
-        return rows.repartition(partition).sortWithinPartitions(partition, *order)
-    return rows.repartitionByRange(partition, *order).sortWithinPartitions(partition, *order)
-
-
 def _part(file_url: str) -> str:
     return "/".join(file_url.split("/")[-3:])
 
