@@ -99,7 +99,8 @@ def payment_writer(
 def apply_lines(silver: TableStore, batch: DataFrame, load_time: datetime) -> None:
     """Merge one batch of payroll rows, after adding the comments that they need."""
     add_comments(silver, batch)
-    _merge(silver, PAYROLL_DETAILS, latest_versions(batch, "payroll_detail_id"), load_time)
+    rows = typed_rows(silver, PAYROLL_DETAILS, batch)
+    _merge(silver, PAYROLL_DETAILS, latest_versions(rows, "payroll_detail_id"), rows, load_time)
 
 
 def apply_payments(silver: TableStore, batch: DataFrame, load_time: datetime) -> None:
@@ -125,7 +126,8 @@ def apply_payments(silver: TableStore, batch: DataFrame, load_time: datetime) ->
             lambda: silver.publish(merged(noted, PAYMENT_VERSIONS, versions, replace_if=IS_NEWER)),
             lambda: add_comments(silver, batch),
         )
-        sides = (partial(_merge, silver, s, payments, load_time) for s in (PAY_SIDES, BILL_SIDES))
+        typed = {side: typed_rows(silver, side, payments) for side in (PAY_SIDES, BILL_SIDES)}
+        sides = (partial(_merge, silver, s, rows, rows, load_time) for s, rows in typed.items())
         run_together(silver.spark, *sides)
 
 
@@ -148,6 +150,8 @@ def _after_lists(
     return run
 
 
-def _merge(silver: TableStore, fact: Fact, records: DataFrame, load_time: datetime) -> None:
+def _merge(
+    silver: TableStore, fact: Fact, records: DataFrame, usage: DataFrame, load_time: datetime
+) -> None:
     stored = repaired_fact(silver, fact, load_time)
-    silver.publish(upserted(silver, stored, fact, typed_rows(silver, fact, records), load_time))
+    silver.publish(upserted(silver, stored, fact, records, load_time, usage=usage))

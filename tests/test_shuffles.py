@@ -7,7 +7,8 @@ from base64 import b64encode
 import pytest
 
 from silverpay import rehearsals
-from tests.support import AT_SCALE, settings, tuples
+from silverpay.streaming.loads import apply_lines
+from tests.support import AT_SCALE, JAN, settings, tuples
 
 LINES, TEXT_LENGTH = 3000, 440
 EARLY, LATE = "2024-01-01", "2025-01-15"
@@ -56,3 +57,10 @@ def test_a_load_and_a_merge_shuffle_the_rows_once_each(measured):
     totals, shuffles = measured(query, "sum(amount)", "count_if(outcome = 'updated')")
     assert totals == (3300, 300)
     assert shuffles < 3.5
+
+
+def test_each_streamed_batch_shuffles_the_rows_once(spark, landing, silver):
+    batches = [landing.batch("payroll_details", *wide_lines(range(n, LINES, n), n)) for n in (1, 3)]
+    _, shuffles = table_shuffles(spark, lambda: [apply_lines(silver, b, JAN) for b in batches])
+    assert tuples(silver.read("payroll_details"), "count(*)", "sum(amount)") == [(2999, 4997)]
+    assert shuffles < 4
