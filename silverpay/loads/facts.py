@@ -20,7 +20,7 @@ from silverpay.model.spec import Table
 from silverpay.operators.constraints import with_defaults
 from silverpay.operators.inserts import open_table
 from silverpay.operators.joins import join_list, narrowed, sparse_lookup
-from silverpay.operators.merge import IS_NEWER, merged
+from silverpay.operators.merge import IS_NEWER, Amendment, merged
 from silverpay.operators.versions import latest_versions, latest_versions_where, not_superseded
 from silverpay.session import run_together
 from silverpay.sources.bronze import Bronze
@@ -64,7 +64,10 @@ def refresh_fact(bronze: Bronze, silver: TableStore, fact: Fact, load_time: date
     The dimensions are to be refreshed first. Stored rows whose status or line type has been added
     since get its id. Overlong text and repeated timecard ids are reported; see ``findings``.
     """
-    draft, key = repaired_fact(silver, fact, load_time), fact.table.key
+    draft, key = open_table(silver, fact.table), fact.table.key
+    lists = _list_versions(silver, fact)
+    if draft.is_empty:
+        draft = draft.with_properties(inputs=lists)
     taken = draft.properties.get("receipts", {})
     receipts = write_receipts(bronze, silver, [fact.source])
     if receipts != taken:
@@ -79,19 +82,27 @@ def refresh_fact(bronze: Bronze, silver: TableStore, fact: Fact, load_time: date
             # An absent side has no stored version to fend off an older one that lands late.
             records = not_superseded(records, history(), key)
         present = records.where(f"NOT ({fact.absent_if})")
-        jobs = [partial(upserted, silver, draft, fact, present, load_time, usage=rows)]
+        upsert = partial(upserted, silver, draft, fact, present, load_time, usage=rows)
+        if draft.properties.get("inputs") != lists:
+            # The files that the merge rewrites are repaired on the way, and not a second time.
+            repair = partial(_with_late_ids, silver, fact, load_time, draft.version + 1)
+            upsert = partial(upsert, on_rewrite=repair)
+        jobs = [upsert]
         if fact == TIMECARDS:
             jobs.append(lambda: record_repeated_timecards(silver, history() if taken else arrived))
         draft, *_ = run_together(silver.spark, *jobs)
-    silver.publish(draft, receipts=receipts)
+    silver.publish(repaired_fact(silver, fact, load_time, draft), receipts=receipts)
 
 
-def repaired_fact(silver: TableStore, fact: Fact, load_time: datetime) -> Snapshot:
+def repaired_fact(
+    silver: TableStore, fact: Fact, load_time: datetime, draft: Snapshot | None = None
+) -> Snapshot:
     """The unpublished snapshot in which rows have the ids of statuses and types added after them.
 
     Bronze is not read. Only rows that gain an id change, and only in that and ``etl_modified``.
+    A ``draft`` is repaired in place of the published table.
     """
-    stored = open_table(silver, fact.table)
+    stored = draft or open_table(silver, fact.table)
     seen = stored.properties.get("inputs", {})
     stored = stored.with_properties(inputs=_list_versions(silver, fact))
     if stored.is_empty or stored.properties["inputs"] == seen:
@@ -99,11 +110,7 @@ def repaired_fact(silver: TableStore, fact: Fact, load_time: datetime) -> Snapsh
 
     ids = [dimension.key for dimension in _lists_of(fact)]
     lacking = stored.rows().where(" OR ".join(f"{name} IS NULL" for name in ids))
-    earlier = lacking.withColumnsRenamed({name: f"earlier_{name}" for name in ids})
-    gaining = _with_list_ids(silver, fact, earlier).where(
-        " OR ".join(f"(earlier_{name} IS NULL AND {name} IS NOT NULL)" for name in ids)
-    )
-    rows = with_defaults(gaining.drop("etl_modified"), fact.table, load_time)
+    rows = _with_late_ids(silver, fact, load_time, stored.version + 1, lacking).where("_gains_id")
     return merged_fact(stored, fact, rows.withColumn("is_absent", F.lit(False)))
 
 
@@ -158,6 +165,7 @@ def upserted(
     *,
     usage: DataFrame | None = None,
     removed: DataFrame | None = None,
+    on_rewrite: Amendment | None = None,
 ) -> Snapshot:
     """The unpublished snapshot with typed records merged in, and ``removed`` stored rows gone.
 
@@ -171,10 +179,10 @@ def upserted(
         if removed is not None:
             gone = removed.withColumn("is_absent", F.lit(True))
             rows = rows.unionByName(gone, allowMissingColumns=True)
-        if usage is None:
-            return merged_fact(stored, fact, rows)
-        versions = with_defaults(_with_list_ids(silver, fact, usage), fact.table, load_time)
-        return merged_fact(stored, fact, rows, versions)
+        versions = None
+        if usage is not None:
+            versions = with_defaults(_with_list_ids(silver, fact, usage), fact.table, load_time)
+        return merged_fact(stored, fact, rows, versions, on_rewrite)
 
     def report() -> None:
         present = records.where(f"NOT ({fact.absent_if})")
@@ -200,13 +208,17 @@ def with_ids(
 
 
 def merged_fact(
-    stored: Snapshot, fact: Fact, rows: DataFrame, versions: DataFrame | None = None
+    stored: Snapshot,
+    fact: Fact,
+    rows: DataFrame,
+    versions: DataFrame | None = None,
+    on_rewrite: Amendment | None = None,
 ) -> Snapshot:
     """Merge the output of ``with_ids``; a row flagged ``is_absent`` removes the stored one.
 
     A lower version never wins. ``etl_created`` is kept, and ``etl_modified`` moves only if the
     content changed. A higher version is stored even if it changes nothing, since it must fend off
-    the versions below it. For ``versions``, see ``merged``.
+    the versions below it. For ``versions`` and ``on_rewrite``, see ``merged``.
     """
     compared = ["fingerprint", *(dimension.key for dimension in dimensions_of(fact))]
     differs = " OR ".join(f"new.{name} IS DISTINCT FROM old.{name}" for name in compared)
@@ -229,6 +241,7 @@ def merged_fact(
         },
         remove_if="new.is_absent",
         versions=versions,
+        on_rewrite=on_rewrite,
     )
 
 
@@ -252,5 +265,21 @@ def _with_list_ids(silver: TableStore, fact: Fact, rows: DataFrame) -> DataFrame
     return rows
 
 
+def _with_late_ids(
+    silver: TableStore, fact: Fact, load_time: datetime, version: int, rows: DataFrame
+) -> DataFrame:
+    """Look up the list ids of stored rows again. Only a row that ``_gains_id`` is changed."""
+    ids = [dimension.key for dimension in _lists_of(fact)]
+    earlier = {name: f"earlier_{name}" for name in (*ids, "etl_modified", "changed_in")}
+    gains = " OR ".join(f"({earlier[name]} IS NULL AND {name} IS NOT NULL)" for name in ids)
+    found = _with_list_ids(silver, fact, rows.withColumnsRenamed(earlier))
+    return (
+        with_defaults(found, fact.table, load_time)
+        .withColumns({"changed_in": F.lit(version), "_gains_id": F.expr(gains)})
+        .withColumns({new: F.expr(f"IF(_gains_id, {new}, {old})") for new, old in earlier.items()})
+        .drop(*earlier.values())
+    )
+
+
 def _list_versions(silver: TableStore, fact: Fact) -> dict[str, int]:
     return {table.name: open_table(silver, table).version for table in _lists_of(fact)}

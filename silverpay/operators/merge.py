@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ from silverpay.storage.snapshot import Snapshot
 
 IS_NEWER = "new.row_version > old.row_version"
 
+# Changes stored rows one by one, in neither their key nor the columns of their layout.
+Amendment = Callable[[DataFrame], DataFrame]
+
 
 def merged(
     stored: Snapshot,
@@ -25,13 +28,15 @@ def merged(
     on_replace: Mapping[str, str] | None = None,
     remove_if: str = "false",
     versions: DataFrame | None = None,
+    on_rewrite: Amendment | None = None,
 ) -> Snapshot:
     """Return the unpublished snapshot of a table with ``incoming`` merged in.
 
     The conditions are SQL over the incoming row, ``new``, and the stored one, ``old``. An unknown
     key is inserted. A known key is replaced where ``replace_if`` holds, with ``on_replace`` giving
     the columns that are not simply taken from the new row. A new row that meets ``remove_if`` is
-    never stored, so it removes the row it replaces. Stored rows without a partner stay.
+    never stored, so it removes the row it replaces. Stored rows without a partner stay; those that
+    share a file with a changed row pass through ``on_rewrite`` as they are written again.
 
     ``versions`` may hold the rows that the incoming ones were picked from, where rows equal in key
     and ``row_version`` are copies. ``incoming`` then needs only those two, the layout's columns,
@@ -66,11 +71,15 @@ def merged(
             )
         )
         with cached(changes):
-            return _rewritten(stored, table, changes, versions)
+            return _rewritten(stored, table, changes, versions, on_rewrite)
 
 
 def _rewritten(
-    stored: Snapshot, table: Table, changes: DataFrame, versions: DataFrame | None
+    stored: Snapshot,
+    table: Table,
+    changes: DataFrame,
+    versions: DataFrame | None,
+    on_rewrite: Amendment | None,
 ) -> Snapshot:
     """Write the changes, and the other rows of the files they outdate. An insert outdates none.
 
@@ -84,7 +93,8 @@ def _rewritten(
     if outdated.is_empty:
         return _inserted(stored, table, written, versions)
 
-    old = outdated.rows().selectExpr("*", "true AS _is_old")
+    old = on_rewrite(outdated.rows()) if on_rewrite else outdated.rows()
+    old = old.selectExpr("*", "true AS _is_old")
     new = written.selectExpr("*", "false AS _is_old")
     marks = changes.where("_file IS NOT NULL").selectExpr("_vacated.*", "true AS _is_old")
     stays = "NOT _marked"

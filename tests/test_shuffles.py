@@ -7,8 +7,10 @@ from base64 import b64encode
 import pytest
 
 from silverpay import rehearsals
+from silverpay.loads.dimensions import refresh_line_types
+from silverpay.loads.facts import PAYROLL_DETAILS, refresh_fact
 from silverpay.streaming.loads import apply_lines
-from tests.support import AT_SCALE, JAN, settings, tuples
+from tests.support import AT_SCALE, FEB, JAN, settings, tuples
 
 LINES, TEXT_LENGTH = 3000, 440
 EARLY, LATE = "2024-01-01", "2025-01-15"
@@ -64,3 +66,27 @@ def test_each_streamed_batch_shuffles_the_rows_once(spark, landing, silver):
     _, shuffles = table_shuffles(spark, lambda: [apply_lines(silver, b, JAN) for b in batches])
     assert tuples(silver.read("payroll_details"), "count(*)", "sum(amount)") == [(2999, 4997)]
     assert shuffles < 4
+
+
+def test_a_file_that_is_both_repaired_and_merged_into_is_written_once(spark, landing, silver):
+    columns = "id row_version line_item_type_id created_at"
+    one_day = [(1, 1, 8, EARLY), (2, 1, 8, EARLY), (3, 5, 8, EARLY), (4, 1, 9, EARLY)]
+    landing.table("payroll_details", columns, *one_day, (5, 1, 8, LATE))
+    refresh_fact(landing.bronze, silver, PAYROLL_DETAILS, JAN)
+    before = silver.snapshot("payroll_details").version
+    landing.add("line_item_types", {"id": 8, "description": "Standby"})
+    landing.table("payroll_details", columns, (1, 2, 8, EARLY), (3, 4, 9, EARLY))
+    refresh_line_types(landing.bronze, silver)
+
+    _, written = stage_total(
+        spark, "outputRecords", lambda: refresh_fact(landing.bronze, silver, PAYROLL_DETAILS, FEB)
+    )
+    shown = "payroll_detail_id", "line_type_id", "etl_modified", f"changed_in > {before}"
+    assert tuples(silver.read("payroll_details"), *shown) == [
+        (1, 1, FEB, True),
+        (2, 1, FEB, True),
+        (3, 1, FEB, True),
+        (4, None, JAN, False),
+        (5, 1, FEB, True),
+    ]
+    assert written == 5
