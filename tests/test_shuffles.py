@@ -90,3 +90,10 @@ def test_a_file_that_is_both_repaired_and_merged_into_is_written_once(spark, lan
         (5, 1, FEB, True),
     ]
     assert written == 5
+
+
+def test_the_refreshes_behind_the_views_shuffle_the_rows_once_each(landing, measured):
+    landing.add("payroll_details", *wide_lines(range(5, LINES, 10), 3), at="2024-10-15")
+    totals, shuffles = measured(rehearsals.silver_sql_views, "max(row_count)", "sum(amount)")
+    assert totals == (3000, 3900)
+    assert shuffles < 4.3
