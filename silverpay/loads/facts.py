@@ -181,7 +181,8 @@ def upserted(
             rows = rows.unionByName(gone, allowMissingColumns=True)
         versions = None
         if usage is not None:
-            versions = with_defaults(_with_list_ids(silver, fact, usage), fact.table, load_time)
+            storable = usage.where(f"NOT ({fact.absent_if})")
+            versions = with_defaults(_with_list_ids(silver, fact, storable), fact.table, load_time)
         return merged_fact(stored, fact, rows, versions, on_rewrite)
 
     def report() -> None:

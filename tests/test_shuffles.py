@@ -97,3 +97,9 @@ def test_the_refreshes_behind_the_views_shuffle_the_rows_once_each(landing, meas
     totals, shuffles = measured(rehearsals.silver_sql_views, "max(row_count)", "sum(amount)")
     assert totals == (3000, 3900)
     assert shuffles < 4.3
+
+
+def test_each_reload_shuffles_the_rows_once(measured):
+    totals, shuffles = measured(rehearsals.silver_full_reload, "count(first_id)", "sum(amount)")
+    assert totals == (3000, 3300)
+    assert shuffles < 4
