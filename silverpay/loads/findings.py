@@ -74,8 +74,9 @@ def record_overlong_text(
         # Counting gives Spark their size, so that only their records' versions are shuffled.
         breaches.count()
         ids = broadcast_if_small(breaches.select(table.key))
+        # Unlike a semi join, this filter is applied before the records are picked.
         incoming, known = (
-            rows.select(version).join(ids, table.key, "left_semi")
+            rows.select(version).where(F.col(table.key).isin(ids))
             for rows in (records, stored.rows())
         )
         found = breaches.distinct().join(not_superseded(incoming, known, table.key), version)

@@ -103,3 +103,10 @@ def test_each_reload_shuffles_the_rows_once(measured):
     totals, shuffles = measured(rehearsals.silver_full_reload, "count(first_id)", "sum(amount)")
     assert totals == (3000, 3300)
     assert shuffles < 4
+
+
+def test_loads_that_log_overlong_text_shuffle_the_rows_once_each(landing, measured):
+    landing.add("payroll_details", {"id": 7, "row_version": 3, "processed_by": "u" * 451}, at=LATE)
+    totals, shuffles = measured(rehearsals.fact_load_findings, "count(*)", "max(stored_length)")
+    assert totals == (1, 451)
+    assert shuffles < 3.5
