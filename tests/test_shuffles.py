@@ -105,6 +105,12 @@ def test_each_reload_shuffles_the_rows_once(measured):
     assert shuffles < 4
 
 
+def test_a_load_and_a_rebuild_shuffle_the_rows_once_each(measured):
+    totals, shuffles = measured(rehearsals.silver_drop_rebuild, "count_if(old_id = new_id)")
+    assert totals == (3000,)
+    assert shuffles < 4.3
+
+
 def test_loads_that_log_overlong_text_shuffle_the_rows_once_each(landing, measured):
     landing.add("payroll_details", {"id": 7, "row_version": 3, "processed_by": "u" * 451}, at=LATE)
     totals, shuffles = measured(rehearsals.fact_load_findings, "count(*)", "max(stored_length)")
