@@ -27,10 +27,12 @@ def payroll_change_log(spark: SparkSession, bronze_path: str) -> DataFrame:
     versions = running_by_counter(
         rows.distinct(),
         "max",
-        F.expr(f"struct(row_version, {', '.join(watched)})"),
+        # With changed_at, a version and its predecessor need the same columns, and share a shuffle.
+        F.expr(f"struct(row_version, {', '.join(watched)}, changed_at)"),
         "previous",
         key="payroll_detail_id",
         counter="row_version",
+        usage=rows,
     )
     changed = ", ".join(f"IF({name} <=> previous.{name}, NULL, '{name}')" for name in watched)
     now = "IF(is_deleted, 0, coalesce(amount, 0))"

@@ -81,20 +81,44 @@ def band_of(counter: str) -> Column:
 
 
 def running_by_counter(
-    rows: DataFrame, aggregate: str, value: Column, name: str, *, key: str, counter: str
+    rows: DataFrame,
+    aggregate: str,
+    value: Column,
+    name: str,
+    *,
+    key: str,
+    counter: str,
+    usage: DataFrame | None = None,
 ) -> DataFrame:
     """``running`` for rows whose filled key never repeats a value of an integer ``counter``.
 
     The blocks are bands of the counter, which bounds them without a sort or a checkpoint.
+
+    ``usage`` may give rows that hold all the keys and counters and are cheap to read. Only the keys
+    that lie in several bands then send a summary on, which pays where the value is wide.
     """
     block = [key, "_block"]
-    blocks = rows.withColumns({"_value": value, "_block": band_of(counter)}).repartition(*block)
-    carried = (
-        blocks.groupBy(*block)
-        .agg(F.expr(f"{aggregate}(_value) AS _value"))
-        .select(*block, _over_earlier(aggregate, [key], ["_block"]).alias("_carried"))
-        .where("_carried IS NOT NULL")
-    )
+    banded = rows.withColumn("_block", band_of(counter))
+    blocks = banded.repartition(*block).withColumn("_value", value)
+    if usage is None:
+        summaries = blocks.groupBy(*block).agg(F.expr(f"{aggregate}(_value) AS _value"))
+    else:
+        bands = usage.select(key, band_of(counter).alias("_block")).distinct()
+        spread = bands.selectExpr("*", f"count(*) OVER (PARTITION BY {key}) > 1 AS _spread")
+        # The key comes out of the aggregate, so that Spark pushes no filter on it below the shuffle
+        # of the blocks, and can read that one shuffle both here and for the rows.
+        summaries = (
+            blocks.join(spread.where("_spread"), block, "left")
+            .groupBy(*block)
+            .agg(
+                F.expr(f"{aggregate}(IF(_spread, _value, NULL)) AS _value"),
+                F.expr(f"max(IF(_spread, {key}, NULL)) AS _key"),
+            )
+            .where("_key IS NOT NULL")
+            .selectExpr(f"_key AS {key}", "_block", "_value")
+        )
+    earlier = _over_earlier(aggregate, [key], ["_block"]).alias("_carried")
+    carried = summaries.select(*block, earlier).where("_carried IS NOT NULL")
     return (
         blocks.withColumn("_inside", _over_earlier(aggregate, block, [counter]))
         .join(carried, block, "left")

@@ -6,7 +6,7 @@ from base64 import b64encode
 
 import pytest
 
-from silverpay import rehearsals
+from silverpay import audits, rehearsals
 from silverpay.loads.dimensions import refresh_line_types
 from silverpay.loads.facts import PAYROLL_DETAILS, refresh_fact
 from silverpay.streaming.loads import apply_lines
@@ -92,6 +92,21 @@ def test_a_file_that_is_both_repaired_and_merged_into_is_written_once(spark, lan
     assert written == 5
 
 
+def test_the_change_log_shuffles_the_versions_twice(measured):
+    query = audits.payroll_change_log
+    totals, shuffles = measured(query, "count(changed_at)", "max(changed_columns)")
+    assert totals == (300, "amount,processed_by")
+    assert shuffles < 3
+
+
+def test_the_change_log_follows_versions_that_lie_far_apart(spark, landing):
+    rows = [(1, -5, "1"), (1, 2, "3"), (1, 2, "3"), (1, 7, "7"), (1, 10**9, "15"), (2, 10**9, "1")]
+    landing.table("payroll_details", "id row_version amount", *rows)
+    log = audits.payroll_change_log(spark, landing.path)
+    found = tuples(log, "row_version", "previous_version", "amount_change")
+    assert found == [(2, -5, 2), (7, 2, 4), (10**9, 7, 8)]
+
+
 def test_the_refreshes_behind_the_views_shuffle_the_rows_once_each(landing, measured):
     landing.add("payroll_details", *wide_lines(range(5, LINES, 10), 3), at="2024-10-15")
     totals, shuffles = measured(rehearsals.silver_sql_views, "max(row_count)", "sum(amount)")
