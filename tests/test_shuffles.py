@@ -131,3 +131,10 @@ def test_loads_that_log_overlong_text_shuffle_the_rows_once_each(landing, measur
     totals, shuffles = measured(rehearsals.fact_load_findings, "count(*)", "max(stored_length)")
     assert totals == (1, 451)
     assert shuffles < 3.5
+
+
+def test_loads_that_keep_the_timecard_list_shuffle_the_rows_once_each(landing, measured):
+    landing.add("timecards", {"id": 10}, {"id": 11}, at=LATE)
+    totals, shuffles = measured(rehearsals.timecard_lines_lookup, "count(*)", "sum(amount)")
+    assert totals == (2, 3)
+    assert shuffles < 3.7
