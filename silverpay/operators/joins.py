@@ -19,9 +19,10 @@ LIST_BROADCAST_BYTES = 8 << 20
 ROWS_PER_SLICE = 10_000
 SLICES_PER_TABLE = 100_000
 
-# A Bloom filter is a table of at most 2 ** _FILTER_WORD_BITS words of 64 bits, which bounds its
-# broadcast. Of the keys that a batch of four million lacks, it lets one in a hundred through.
-_FILTER_WORD_BITS = 20
+# A Bloom filter is a table of 64-bit words, whose number follows the batch up to a bound on the
+# broadcast. At four keys a word, it lets through one in a hundred of the keys that the batch lacks.
+_KEYS_PER_WORD = 4
+_FEWEST_WORDS, _MOST_WORDS = 1 << 15, 1 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -56,15 +57,18 @@ def narrowed(table: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFr
     if spark_will_broadcast(table):
         return table
     wanted = probes.select(*keys)
+    size, are_few = _MOST_WORDS, True
     for key in (name for name, kind in wanted.dtypes if kind == "bigint"):
-        low, high = wanted.agg(F.min(key), F.max(key)).first()
+        low, high, count = wanted.agg(F.min(key), F.max(key), F.count(key)).first()
         table = table.where(F.col(key).between(F.lit(low), F.lit(high)))
-    if spark_will_broadcast(wanted):
+        size = min(size, max(count // _KEYS_PER_WORD, _FEWEST_WORDS))
+        are_few = size == _FEWEST_WORDS
+    if are_few and spark_will_broadcast(wanted):
         return table.join(F.broadcast(wanted), list(keys), "left_semi")
 
     kinds = dict(table.dtypes)
     digest = f"xxhash64({', '.join(f'CAST({key} AS {kinds[key]})' for key in keys)})"
-    word = F.expr(f"shiftrightunsigned({digest}, {64 - _FILTER_WORD_BITS})").alias("_word")
+    word = F.expr(f"shiftrightunsigned({digest}, 18) % {size}").alias("_word")
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (0, 6, 12))
     words = F.broadcast(wanted.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits")))
     passing = table.select("*", word).join(words, "_word").where(f"({bits}) & ~_bits = 0")

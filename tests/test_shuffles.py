@@ -9,6 +9,7 @@ import pytest
 from silverpay import audits, rehearsals
 from silverpay.loads.dimensions import refresh_line_types
 from silverpay.loads.facts import PAYROLL_DETAILS, refresh_fact
+from silverpay.operators.joins import narrowed
 from silverpay.streaming.loads import apply_lines
 from tests.support import AT_SCALE, FEB, JAN, settings, tuples
 
@@ -107,6 +108,14 @@ def test_the_change_log_follows_versions_that_lie_far_apart(spark, landing):
     assert found == [(2, -5, 2), (7, 2, 4), (10**9, 7, 8)]
 
 
+def test_a_large_batch_sends_the_driver_a_few_bytes_a_key(spark):
+    table, probes = spark.range(2_000_000), spark.range(0, 2_000_000, 5)
+    passed, size = stage_total(spark, "resultSize", lambda: narrowed(table, probes, ["id"]).count())
+    assert 400_000 <= passed < 425_000
+    assert size < 6 * 400_000
+    assert probes.exceptAll(narrowed(table, probes, ["id"])).isEmpty()
+
+
 def test_the_refreshes_behind_the_views_shuffle_the_rows_once_each(landing, measured):
     landing.add("payroll_details", *wide_lines(range(5, LINES, 10), 3), at="2024-10-15")
     totals, shuffles = measured(rehearsals.silver_sql_views, "max(row_count)", "sum(amount)")
