@@ -52,13 +52,19 @@ class Training:
         """The hashed n-grams of a whole text, and how often each occurs."""
         text = text.lower() if self.fold_case else text
         if len(text) <= _WINDOW:
-            return np.unique(self._ngrams(text, 0), return_counts=True)
+            return _runs(np.sort(self._ngrams(text, 0)))
         counts = sum(
             np.bincount(self._ngrams(text, start), minlength=1 << self.feature_bits)
             for start in range(0, len(text), _WINDOW)
         )
         return np.flatnonzero(counts), counts[counts > 0]
 
+    def ngrams_held(self, text: str) -> np.ndarray:
+        """The hashed n-grams of a whole text, in any order and perhaps repeated."""
+        if len(folded := text.lower() if self.fold_case else text) > _WINDOW:
+            return self.ngram_counts(text)[0]
+        return self._ngrams(folded, 0).astype(np.intp)
+
     def _ngrams(self, text: str, start: int) -> np.ndarray:
         """The features of the n-grams that begin in one window."""
         window = text[start : start + _WINDOW + self.longest_ngram - 1]
@@ -84,7 +90,7 @@ class Classifier:
     def vector(self, text: str) -> SparseVector:
         """A text's TF-IDF values, with logarithmic counts and a length of one."""
         features, counts = self.training.ngram_counts(text)
-        values = (1 + np.log(counts, dtype=np.float32)) * self.idf[features]
+        values = (1 + np.log(counts, dtype=np.float32)) * self.idf.take(features)
         return features, values / (np.sqrt(values @ values) or 1)
 
     def posteriors(self, text: str) -> np.ndarray:
@@ -93,7 +99,7 @@ class Classifier:
             return np.empty(0)
         features, values = self.vector(text)
         rows, padded = self._weight_rows
-        logits = values @ padded.take(rows[features], axis=0)
+        logits = values @ padded.take(rows.take(features), axis=0)
         return _softmax(logits / self.temperature + self.intercepts)
 
     @cached_property
@@ -162,7 +168,9 @@ def _inverse_document_frequencies(corpus: DataFrame, training: Training) -> np.n
         for batch in tasks.text_slices(batches):
             holders[size] += len(batch)
             for text in batch["text"].to_pylist():
-                holders[training.ngram_counts(text)[0]] += 1
+                # A repeated n-gram is assigned the same number again, so it counts once, unsorted.
+                held = training.ngrams_held(text)
+                holders[held] = holders.take(held) + 1
         yield pa.record_batch({"feature": np.flatnonzero(holders), "texts": holders[holders > 0]})
 
     texts = tasks.widened(corpus.select("text").where("text IS NOT NULL"))
@@ -248,6 +256,14 @@ def _temperature(logits: np.ndarray, classes: np.ndarray) -> float:
     return float(_TEMPERATURES[np.argmax((targets * log_posteriors).sum(axis=(1, 2)))])
 
 
+def _runs(ordered: np.ndarray) -> SparseVector:
+    """The distinct values of a sorted array, as indices, and how often each occurs."""
+    is_edge = np.ones(len(ordered) + 1, bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_edge[1:-1])
+    (edges,) = is_edge.nonzero()
+    return ordered.take(edges[:-1]).astype(np.intp), edges[1:] - edges[:-1]
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max())
     return odds / odds.sum()

@@ -9,17 +9,21 @@ import os
 import re
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import batched, chain, pairwise
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 TOKEN = np.dtype("<u4")
 
-# The most words whose ids a worker remembers; about 100 MB.
+# The most words whose ids a worker remembers.
 _REMEMBERED_WORDS = 600_000
 
+# A plain word begins with a space or a line break, and ends in a visible character.
+_PLAIN_WORD = r"(?s)^[ \n].*[!-~\p{L}\p{N}]$"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -65,7 +69,7 @@ class _WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
+        self._forget()
         spellings = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(spellings.values()) + 1, np.int64)
         self._token_bytes[list(spellings.values())] = list(map(len, spellings))
@@ -88,29 +92,42 @@ class _WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, words_through = _words(texts)
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        self._learn([word for word in distinct if word not in self._known])
-        spelled = pa.array([self._known[word] for word in distinct], pa.large_binary())
-        content, bounds = _content(spelled.take(coded.indices))
+        content, bounds = _content(self._spellings(coded.dictionary).take(coded.indices))
         return content.view(TOKEN), bounds[words_through] // TOKEN.itemsize
 
-    def _learn(self, words: list[str]) -> None:
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_binary())
+
+    def _spellings(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each of these distinct words."""
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._forget()
+        # The known words are looked up among the fewer distinct ones, whose table is quick to make.
+        among = pc.index_in(self._known, value_set=distinct)
+        places = np.full(len(distinct), -1)
+        places[among.drop_null().to_numpy()] = np.flatnonzero(among.is_valid())
+        new = np.flatnonzero(places < 0)
+        is_plain = np.asarray(pc.match_substring_regex(distinct.take(new), _PLAIN_WORD))
+        plain, other = new[is_plain], new[~is_plain]
+        places[np.append(plain, other)] = len(self._known) + np.arange(len(new))
+        self._learn(distinct.take(plain), distinct.take(other))
+        return self._known_ids.take(places)
+
+    def _learn(self, plain: pa.Array, other: pa.Array) -> None:
         """Encode words, and tell their ids apart by the bytes that they spell.
 
         Plain words are run together, which is quicker and makes no token that spans two of them.
         """
-        plain, other = [], []
-        for word in words:
-            (plain if word[0] == " " and word[-1].isalnum() else other).append(word)
-        words, runs = plain + other, [*map("".join, batched(plain, 64)), *other]
+        joined = map("".join, batched(plain.to_numpy(zero_copy_only=False), 64))
+        runs = chain(joined, other.to_numpy(zero_copy_only=False))
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(encode([run])[0].ids for run in runs), TOKEN)
-        word_ends = np.cumsum([len(word.encode()) for word in words])
-        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
-        packed, bounds = ids.tobytes(), [0, *(ends * TOKEN.itemsize).tolist()]
-        self._known.update(zip(words, [packed[start:end] for start, end in pairwise(bounds)]))
+        words = pa.concat_arrays([plain, other])
+        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), _content(words)[1], side="right")
+        spelled = as_binary(ids, np.diff(ends)).cast(pa.large_binary())
+        self._known = pa.concat_arrays([self._known, words])
+        self._known_ids = pa.concat_arrays([self._known_ids, spelled])
 
 
 @lru_cache(maxsize=1)

@@ -39,6 +39,15 @@ def test_the_whole_text_counts(model, monkeypatch):
     assert np.array_equal(in_windows, model.training.ngram_counts(text))
 
 
+@pytest.mark.parametrize("window", [4, 1000])
+@pytest.mark.parametrize("text", ["", "a", "aaaAAAaaa", "İstanbul 😀 İstanbul"])
+def test_held_ngrams_are_the_counted_ones(monkeypatch, text, window):
+    monkeypatch.setattr(classifier, "_WINDOW", window)
+    features, counts = Training().ngram_counts(text)
+    assert np.array_equal(np.unique(Training().ngrams_held(text)), features)
+    assert counts.sum() == sum(max(0, len(text.lower()) - further) for further in range(3))
+
+
 def test_odd_rows(spark, model):
     given = with_clashing_columns(documents(spark, [*ODD_ROWS, (7, "12 ²_😀 !?")]))
     found = identify_languages(given, model).collect()

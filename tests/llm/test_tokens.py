@@ -1,6 +1,7 @@
 """Encoding word by word gives exactly the tokenizer's ids."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,15 @@ def test_forgetting_words_changes_nothing(vocabulary, plain_ids, monkeypatch):
         assert encoded(vocabulary, [text]) == [plain_ids(text)]
 
 
+def test_words_after_a_line_break_or_before_a_sign_share_calls(vocabulary, plain_ids):
+    tokenizer = Mock(wraps=Tokenizer.from_file(vocabulary.path))
+    encoder = tokens._WordEncoder(tokenizer)
+    text = "".join(f"\nline{number} said{number}!" for number in range(320))
+    for _ in range(2):
+        assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(text)[:-1]
+    assert tokenizer.encode_batch_fast.call_count == 10
+
+
 def test_a_tokenizer_that_normalises_gets_whole_texts(vocabulary):
     path = str(Path(vocabulary.path).with_name("word_bpe_49k.json"))
     texts, tokenizer = ["Two  Words\n", "", prose(1)], Tokenizer.from_file(path)
