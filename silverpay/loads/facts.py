@@ -19,7 +19,7 @@ from silverpay.model import tables
 from silverpay.model.spec import Table
 from silverpay.operators.constraints import with_defaults
 from silverpay.operators.inserts import open_table
-from silverpay.operators.joins import join_list, narrowed, sparse_lookup
+from silverpay.operators.joins import join_list, narrowed, sparse_lookup, used_part
 from silverpay.operators.merge import IS_NEWER, Amendment, merged
 from silverpay.operators.versions import latest_versions, latest_versions_where, not_superseded
 from silverpay.session import run_together
@@ -203,6 +203,8 @@ def with_ids(
     """Give typed records their defaults and dimension ids, null where nothing matches."""
     if tables.COMMENTS in dimensions_of(fact):
         texts = _id_map(silver, tables.COMMENTS)
+        if usage is not None:
+            texts = used_part(texts, usage, "comment_hash")
         rows = sparse_lookup(rows, texts, "comment_hash", row_id=fact.table.key, usage=usage)
     rows = with_defaults(_with_list_ids(silver, fact, rows), fact.table, load_time)
     return rows.withColumn("is_absent", F.expr(fact.absent_if))

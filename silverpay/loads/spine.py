@@ -90,9 +90,8 @@ def merge_pay_details(
     spine = open_table(silver, SPINE).rows()
     if not stored.is_empty:
         spine = narrowed(spine, entries, ENTRY_KEY)
-    numbered = entries.join(spine, ENTRY_KEY)
     weeks = open_table(silver, WORK_WEEKS).rows()
-    rows = with_week(numbered, weeks, "processed_at", "pull_week_id")
+    rows = with_week(entries, weeks, "processed_at", "pull_week_id").join(spine, ENTRY_KEY)
     draft = merged(
         stored,
         PAY_DETAILS,

@@ -29,12 +29,14 @@ def open_table(store: TableStore, table: Table) -> Snapshot:
 
 
 def with_rows(
-    stored: Snapshot, table: Table, rows: DataFrame, *, is_arranged: bool = False
+    stored: Snapshot, table: Table, *batches: DataFrame, is_arranged: bool = False
 ) -> Snapshot:
     """Write and audit rows, and return the unpublished snapshot that adds them to ``stored``."""
     if missing := table.columns.keys() - map(str.lower, stored.columns):
         raise ValueError(f"{table.name} is stored without {', '.join(sorted(missing))}")
-    written = stored.write(rows, is_arranged=is_arranged)
+    written = stored.emptied()
+    for rows in batches:
+        written = written.plus(stored.write(rows, is_arranged=is_arranged))
     if not written.is_empty:
         audit(written.rows(), table)
     return stored.plus(written)

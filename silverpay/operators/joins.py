@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silverpay.storage.folders import input_bytes
@@ -66,13 +66,27 @@ def narrowed(table: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFr
     if are_few and spark_will_broadcast(wanted):
         return table.join(F.broadcast(wanted), list(keys), "left_semi")
 
-    kinds = dict(table.dtypes)
+    word, words, passes = _bloom_filter(table, wanted, size)
+    return table.select("*", word).join(words, "_word").where(passes).drop("_word", "_bits")
+
+
+def sifted(table: DataFrame, probes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split a table, without a shuffle, into the rows that may have a probe's key and the rest."""
+    size = min(max(probes.count() // _KEYS_PER_WORD, 1), _MOST_WORDS)
+    word, words, passes = _bloom_filter(table, probes.select(*keys), size)
+    tested = table.select("*", word).join(words, "_word", "left")
+    passing, others = tested.where(passes), tested.where(f"({passes}) IS NOT TRUE")
+    return passing.drop("_word", "_bits"), others.drop("_word", "_bits")
+
+
+def _bloom_filter(table: DataFrame, wanted: DataFrame, size: int) -> tuple[Column, DataFrame, str]:
+    """A row's ``_word``, the words of the wanted keys, and SQL for whether a joined row passes."""
+    kinds, keys = dict(table.dtypes), wanted.columns
     digest = f"xxhash64({', '.join(f'CAST({key} AS {kinds[key]})' for key in keys)})"
     word = F.expr(f"shiftrightunsigned({digest}, 18) % {size}").alias("_word")
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (0, 6, 12))
     words = F.broadcast(wanted.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits")))
-    passing = table.select("*", word).join(words, "_word").where(f"({bits}) & ~_bits = 0")
-    return passing.drop("_word", "_bits")
+    return word, words, f"({bits}) & ~_bits = 0"
 
 
 @contextmanager
@@ -135,6 +149,18 @@ def lookup(
     return joined.drop("_slice")
 
 
+def used_part(dimension: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Narrow a dimension for a ``lookup``, if rows of large files use under half of its keys.
+
+    The lookup itself goes by the size of the files, which does not show how few keys they hold.
+    """
+    if spark_will_broadcast(dimension) or input_bytes(rows) < input_bytes(dimension) / 2:
+        return dimension
+    keyed = rows.where(f"{key} IS NOT NULL")
+    used = keyed.agg(F.approx_count_distinct(key)).first()[0]
+    return narrowed(dimension, keyed, [key]) if used < dimension.count() / 2 else dimension
+
+
 def sparse_lookup(
     rows: DataFrame, dimension: DataFrame, key: str, *, row_id: str, usage: DataFrame | None = None
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from silverpay.model.spec import Table
 from silverpay.operators.inserts import with_rows
-from silverpay.operators.joins import narrowed, sized
+from silverpay.operators.joins import narrowed, sifted, sized
 from silverpay.storage.scratch import cached
 from silverpay.storage.snapshot import Snapshot
 
@@ -83,7 +83,9 @@ def _rewritten(
 ) -> Snapshot:
     """Write the changes, and the other rows of the files they outdate. An insert outdates none.
 
-    One row per outdated file is collected, so never more than the batch has changed rows.
+    One row per outdated file is collected, so never more than the batch has changed rows. A large
+    file is copied without a shuffle, less the rows that may have changed. Those go with the
+    changes, and so do small files, which are thereby packed together.
     """
     tags = changes.select("_partition", "_file").distinct().collect()
     if not tags:
@@ -93,17 +95,22 @@ def _rewritten(
     if outdated.is_empty:
         return _inserted(stored, table, written, versions)
 
-    old = on_rewrite(outdated.rows()) if on_rewrite else outdated.rows()
-    old = old.selectExpr("*", "true AS _is_old")
-    new = written.selectExpr("*", "false AS _is_old")
+    amended = on_rewrite or (lambda rows: rows)
     marks = changes.where("_file IS NOT NULL").selectExpr("_vacated.*", "true AS _is_old")
+    large = outdated.large_files()
+    old, copied = outdated.minus(large).rows(), []
+    if not large.is_empty:
+        suspects, untouched = sifted(large.rows_by_file(), marks, [table.key])
+        old, copied = old.unionByName(suspects), [amended(untouched)]
+    old = amended(old).selectExpr("*", "true AS _is_old")
+    new = written.selectExpr("*", "false AS _is_old")
     stays = "NOT _marked"
     if versions is not None:
         marks = marks.unionByName(new, allowMissingColumns=True)
         new, stays = versions.selectExpr("*", "false AS _is_old"), "_marked <> _is_old"
     rows = old.unionByName(new, allowMissingColumns=True)
     marked = _marked(stored, rows, marks, [*_place(stored, table, versions), "_is_old"])
-    return with_rows(stored.minus(outdated), table, marked.where(stays), is_arranged=True)
+    return with_rows(stored.minus(outdated), table, marked.where(stays), *copied, is_arranged=True)
 
 
 def _inserted(

@@ -8,9 +8,10 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from silverpay.functions.literals import ddl, no_rows
+from silverpay.session import session_with
 from silverpay.storage.folders import Folder, file_details, input_bytes, input_files
 
 # Spark's folder name for the partition of nulls.
@@ -20,6 +21,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # no folder for an empty write, and emptiness can be told from the manifest alone.
 _CONSTANT_PARTITION = "whole_table"
 
+# A file is worth a task of its own unless more than this many like it would fit in one.
+_FILES_PER_TASK = 64
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -59,6 +63,12 @@ class Snapshot:
         rows = reader.load(self.paths(), "parquet", basePath=self.root.url(self._data()))
         return rows.selectExpr(*(f"`{name}`" for name in self.columns))
 
+    def rows_by_file(self) -> DataFrame:
+        """The rows with one file to a task, so that they lie as ``arranged`` once put them."""
+        split = self.root.spark.conf.get("spark.sql.files.maxPartitionBytes")
+        session = session_with(self.root.spark, {"spark.sql.files.openCostInBytes": split})
+        return replace(self, root=Folder(session, self.root.url())).rows()
+
     def tagged_rows(self) -> DataFrame:
         """The rows of a table that has some, with the ``_partition`` and ``_file`` they lie in."""
         tags = f"{self.partition_by or 0} AS _partition", "crc32(_metadata.file_name) AS _file"
@@ -70,9 +80,7 @@ class Snapshot:
         Finding range bounds computes the rows twice. That is spared where all their input would fit
         in one task, since each partition is then one sorted file anyway.
         """
-        task_size = rows.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-        utilities = getattr(rows.sparkSession._jvm, "org.apache.spark.network.util.JavaUtils")
-        if input_bytes(rows) > utilities.byteStringAsBytes(task_size):
+        if input_bytes(rows) > _task_bytes(rows.sparkSession):
             return rows.repartitionByRange(*order)
         return rows.repartition(self.partition_by or 1)
 
@@ -122,6 +130,13 @@ class Snapshot:
         small = file_details(self.root.spark, self.paths()).where(f"length < {size}")
         return replace(self, parts=sorted(_part(file.path) for file in small.collect()))
 
+    def large_files(self) -> Snapshot:
+        """Only the files that are worth a task each: none, if one task could take them all."""
+        task_bytes = _task_bytes(self.root.spark)
+        if input_bytes(self.rows()) <= task_bytes:
+            return self.emptied()
+        return self.minus(self.files_under(task_bytes // _FILES_PER_TASK))
+
     def leftovers(self) -> Snapshot:
         """What else lies in the table's folder: the files of other versions and stopped writes."""
         return self._of_writes(self.root.names(self._data())).minus(self)
@@ -162,6 +177,11 @@ class Snapshot:
         return f"{self.name}/data/{part}".rstrip("/")
 
 
+def _task_bytes(spark: SparkSession) -> int:
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(size)
+
+
 def _part(file_url: str) -> str:
     return "/".join(file_url.split("/")[-3:])
 

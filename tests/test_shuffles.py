@@ -7,7 +7,7 @@ from base64 import b64encode
 import pytest
 
 from silverpay import audits, rehearsals
-from silverpay.loads.dimensions import refresh_line_types
+from silverpay.loads.dimensions import refresh_comments, refresh_line_types
 from silverpay.loads.facts import PAYROLL_DETAILS, refresh_fact
 from silverpay.operators.joins import narrowed
 from silverpay.streaming.loads import apply_lines
@@ -147,3 +147,34 @@ def test_loads_that_keep_the_timecard_list_shuffle_the_rows_once_each(landing, m
     totals, shuffles = measured(rehearsals.timecard_lines_lookup, "count(*)", "sum(amount)")
     assert totals == (2, 3)
     assert shuffles < 3.7
+
+
+def test_a_merge_copies_the_unchanged_rows_of_large_files_unshuffled(spark, landing, silver):
+    first, later = wide_lines(range(LINES), 1), wide_lines(range(0, LINES + 100, 50), 2)
+    landing.add("payroll_details", *first)
+    refresh_fact(landing.bronze, silver, PAYROLL_DETAILS, JAN)
+    landing.add("payroll_details", {**later[0], "created_at": LATE}, *later[1:])
+
+    _, shuffles = table_shuffles(
+        spark, lambda: refresh_fact(landing.bronze, silver, PAYROLL_DETAILS, FEB)
+    )
+    names = {line["id"]: line["processed_by"] for line in first + later}
+    stored = tuples(silver.read("payroll_details"), "payroll_detail_id", "processed_by")
+    assert sorted(stored) == sorted(names.items())
+    assert shuffles < 0.3
+
+
+def test_a_batch_with_few_comments_leaves_the_dictionary_unshuffled(spark, landing, silver):
+    texts = [line["processed_by"][:9] for line in wide_lines(range(LINES), 1)]
+    landing.add("other_payments", *({"id": i, "comments": text} for i, text in enumerate(texts)))
+    landing.add("payroll_details", {"id": 1, "comments": texts[0]}, at=EARLY)
+    landing.add("payroll_details", *wide_lines(range(LINES), 2), at=LATE)
+    refresh_comments(landing.bronze, silver)
+
+    early = landing.bronze.landed_before(FEB)
+    _, size = stage_total(
+        spark, "shuffleWriteRecords", lambda: refresh_fact(early, silver, PAYROLL_DETAILS, FEB)
+    )
+    found = silver.read("payroll_details").join(silver.read("comments"), "comment_id")
+    assert tuples(found, "payroll_detail_id", "comments") == [(1, texts[0])]
+    assert size < LINES / 10
