@@ -153,7 +153,9 @@ def typed_rows(silver: TableStore, fact: Fact, rows: DataFrame) -> DataFrame:
     """Type source rows, and hash their comments the way the stored dictionary does."""
     if tables.COMMENTS not in dimensions_of(fact):
         return fact.typed(rows)
-    return fact.typed(rows).withColumn("comment_hash", comment_key(hash_encoding(silver)))
+    # An absent record is never stored, so its comment need not be looked up.
+    digest = F.when(~F.expr(fact.absent_if), comment_key(hash_encoding(silver)))
+    return fact.typed(rows).withColumn("comment_hash", digest)
 
 
 def upserted(

@@ -17,6 +17,7 @@ from silverpay.operators.constraints import with_defaults
 from silverpay.operators.inserts import open_table, record_findings, with_missing, with_rows
 from silverpay.operators.joins import narrowed
 from silverpay.operators.merge import merged
+from silverpay.storage.scratch import cached
 from silverpay.storage.snapshot import Snapshot
 from silverpay.storage.store import TableStore
 
@@ -123,16 +124,16 @@ def repointed_pay_details(silver: TableStore, id_map: DataFrame, spine_version:
     """The unpublished pay details, moved from ``old_id`` to ``new_id`` or else set aside."""
     stored = open_table(silver, PAY_DETAILS)
     draft = stored.with_properties(inputs={}, **{STALE_SPINE: None})
-    if not stored.is_empty:
-        moves = id_map.selectExpr("old_id AS pay_bill_id", "new_id")
-        moved = stored.rows().join(moves, "pay_bill_id", "left")
+    if stored.is_empty:
+        return draft
+    moves = id_map.selectExpr("old_id AS pay_bill_id", "new_id")
+    with cached(stored.rows().join(moves, "pay_bill_id", "left")) as moved:
         reason = f"'entry is not in spine version {spine_version}' AS reason"
         gone = moved.where("new_id IS NULL").selectExpr(*stored.columns, reason, "true AS rejected")
         record_findings(silver, PAY_DETAILS, gone)
         kept = moved.where("new_id IS NOT NULL").drop("pay_bill_id")
         kept = kept.withColumnRenamed("new_id", "pay_bill_id")
-        draft = with_rows(draft.emptied(), PAY_DETAILS, kept)
-    return draft
+        return with_rows(draft.emptied(), PAY_DETAILS, kept)
 
 
 def require_finished_rebuild(silver: TableStore) -> None:

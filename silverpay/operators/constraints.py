@@ -71,17 +71,21 @@ def screen(candidates: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
     return candidates.where(f"NOT ({rejected})"), findings
 
 
-def count_violations(rows: DataFrame, table: Table, rules: list[RowRule]) -> DataFrame:
+def count_violations(
+    rows: DataFrame, table: Table, rules: list[RowRule], *, by_hash: bool = False
+) -> DataFrame:
     """For each of these rules and each unique key, a row of ``rule`` and its ``violations``.
 
     One pass serves all keys. An integer key is checked as one bit of a 64-bit word, so for ids that
-    lie close together only a small fraction of the rows is shuffled.
+    lie close together only a small fraction of the rows is shuffled. With ``by_hash``, any other
+    key travels as a 64-bit hash, which misses no repeat but may count one too many.
     """
     words, groups, counts = {}, [], {}
     for number, key in enumerate(table.unique_keys):
         word, (*prefix, last) = f"_word{number}", key
         is_integer = table.field(last).kind.endswith("int")
-        words[word] = F.expr(f"shiftright({last}, 6)" if is_integer else last)
+        whole = f"xxhash64({last})" if by_hash else last
+        words[word] = F.expr(f"shiftright({last}, 6)" if is_integer else whole)
         groups.append([*prefix, word])
         bit = f"shiftleft(1L, int({last} & 63))" if is_integer else "1L"
         filled = " AND ".join(f"{name} IS NOT NULL" for name in key)
@@ -101,7 +105,14 @@ def count_violations(rows: DataFrame, table: Table, rules: list[RowRule]) -> Dat
 
 
 def audit(rows: DataFrame, table: Table) -> None:
-    """Raise ``ConstraintViolation`` if a key is repeated or a row should have been rejected."""
-    counts = count_violations(rows, table, [rule for rule in row_rules(table) if rule.rejects])
-    if broken := {rule: count for rule, count in counts.collect() if count}:
-        raise ConstraintViolation(table.name, broken)
+    """Raise ``ConstraintViolation`` if a key is repeated or a row should have been rejected.
+
+    Long keys are compared by their hashes first, and whole only if that finds a fault.
+    """
+    rules = [rule for rule in row_rules(table) if rule.rejects]
+    for by_hash in (True, False):
+        counts = count_violations(rows, table, rules, by_hash=by_hash)
+        broken = {rule: count for rule, count in counts.collect() if count}
+        if not broken:
+            return
+    raise ConstraintViolation(table.name, broken)

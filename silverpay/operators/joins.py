@@ -135,18 +135,23 @@ def lookup(
         return rows.join(dimension, key, "left")
 
     usage = (rows if usage is None else usage).select(key)
-    slices = F.broadcast(key_slices(usage, key))
+    crowd = F.col(key)
+    if usage.dtypes[0][1] == "binary":
+        # Digests do not compress, so a short hash is counted. Keys that share one are dealt alike.
+        crowd = F.when(crowd.isNotNull(), F.hash(key))
+    slices = F.broadcast(key_slices(usage.select(crowd.alias("_crowd")), "_crowd"))
+    in_crowd = crowd == F.col("_crowd")
     slice_count = f"coalesce(_slices, IF({key} IS NULL, {SLICES_PER_TABLE}, 1))"
-    dealt = rows.join(slices, key, "left").withColumn(
+    dealt = rows.join(slices, in_crowd, "left").withColumn(
         "_slice", F.expr(f"pmod(xxhash64({spread_by}), {slice_count})")
     )
     if input_bytes(usage) < input_bytes(dimension) / 2:
         dimension = narrowed(dimension, rows, [key])
-    repeated = dimension.join(slices, key, "left").withColumn(
+    repeated = dimension.join(slices, in_crowd, "left").withColumn(
         "_slice", F.expr("explode(sequence(0L, coalesce(_slices, 1) - 1))")
     )
-    joined = dealt.drop("_slices").join(repeated.drop("_slices"), [key, "_slice"], "left")
-    return joined.drop("_slice")
+    dealt, repeated = (side.drop("_crowd", "_slices") for side in (dealt, repeated))
+    return dealt.join(repeated, [key, "_slice"], "left").drop("_slice")
 
 
 def used_part(dimension: DataFrame, rows: DataFrame, key: str) -> DataFrame:

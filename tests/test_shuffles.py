@@ -9,7 +9,11 @@ import pytest
 from silverpay import audits, rehearsals
 from silverpay.loads.dimensions import refresh_comments, refresh_line_types
 from silverpay.loads.facts import PAYROLL_DETAILS, refresh_fact
-from silverpay.operators.joins import narrowed
+from silverpay.loads.spine import repointed_pay_details
+from silverpay.model.tables import COMMENTS, PAY_DETAILS
+from silverpay.operators.constraints import ConstraintViolation, audit, with_defaults
+from silverpay.operators.inserts import open_table, with_rows
+from silverpay.operators.joins import lookup, narrowed
 from silverpay.streaming.loads import apply_lines
 from tests.support import AT_SCALE, FEB, JAN, settings, tuples
 
@@ -178,3 +182,46 @@ def test_a_batch_with_few_comments_leaves_the_dictionary_unshuffled(spark, landi
     found = silver.read("payroll_details").join(silver.read("comments"), "comment_id")
     assert tuples(found, "payroll_detail_id", "comments") == [(1, texts[0])]
     assert size < LINES / 10
+
+
+def test_pay_details_meet_their_new_ids_in_one_join(spark, silver):
+    details = spark.range(LINES).selectExpr("id AS pay_bill_id", "id % 3 AS pull_week_id")
+    details = with_defaults(details, PAY_DETAILS, JAN)
+    silver.publish(with_rows(open_table(silver, PAY_DETAILS), PAY_DETAILS, details))
+    id_map = spark.range(1, LINES).selectExpr("id AS old_id", "nullif(id + 5, 7) AS new_id")
+
+    moved, size = stage_total(
+        spark, "shuffleWriteRecords", lambda: repointed_pay_details(silver, id_map, 2)
+    )
+    found = tuples(moved.rows(), "pay_bill_id", "pull_week_id")
+    assert sorted(found) == [(old + 5, old % 3) for old in range(1, LINES) if old != 2]
+    assert tuples(silver.read("pay_details_findings"), "pay_bill_id") == [(0,), (2,)]
+    assert size < 3.5 * LINES
+
+
+def digests(spark, count):
+    rows = spark.range(count).selectExpr("id AS comment_id", "string(id) AS comments")
+    return rows.selectExpr("*", "unhex(sha2(comments, 256)) AS comment_hash")
+
+
+def test_an_audit_finds_repeated_digests_without_shuffling_them_whole(spark):
+    rows = digests(spark, 50_000)
+    _, size = stage_total(spark, "shuffleWriteBytes", lambda: audit(rows, COMMENTS))
+    assert size < 24 * 50_000
+    again = rows.where("comment_id = 7").selectExpr("-1L", "comments", "comment_hash")
+    with pytest.raises(ConstraintViolation) as refused:
+        audit(rows.union(again), COMMENTS)
+    assert refused.value.broken == {"comment_hash is repeated": 1}
+
+
+def test_a_lookup_by_digest_shuffles_each_side_once(spark):
+    entries = digests(spark, 50_000)
+    rows, ids = entries.drop("comment_id"), entries.drop("comments")
+
+    def matches():
+        found = lookup(rows, ids, "comment_hash", spread_by="comments")
+        return tuples(found, "count(*)", "count_if(string(comment_id) = comments)")
+
+    totals, size = stage_total(spark, "shuffleWriteBytes", matches)
+    assert totals == [(50_000, 50_000)]
+    assert size < 110 * 50_000
