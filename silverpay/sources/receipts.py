@@ -37,10 +37,12 @@ def unread_rows(
         return bronze.read(source, files)
     receipt = silver.root.read_json(_file(receipts[source]))
     known = {path for path, stamp in files.items() if receipt["files"].get(path) == stamp}
-    rows = bronze.read(source, files.keys() - known)
+    new = files.keys() - known
     if receipt["visible"] in ("true", bronze.visible):
-        return rows
-    return rows.union(bronze.read(source, known).where(f"NOT ({receipt['visible']})"))
+        return bronze.read(source, new)
+    hidden = bronze.read(source, known).where(f"NOT ({receipt['visible']})")
+    # After a union with an empty side, Spark repeats shuffles that it would otherwise reuse.
+    return bronze.read(source, new).union(hidden) if new else hidden
 
 
 def _write_receipt(bronze: Bronze, silver: TableStore, source: str) -> str:

@@ -8,12 +8,14 @@ import pytest
 
 from silverpay import audits, rehearsals
 from silverpay.loads.dimensions import refresh_comments, refresh_line_types
-from silverpay.loads.facts import PAYROLL_DETAILS, refresh_fact
+from silverpay.loads.facts import PAYROLL_DETAILS, refresh_fact, typed_rows, with_ids
 from silverpay.loads.spine import repointed_pay_details
 from silverpay.model.tables import COMMENTS, PAY_DETAILS
 from silverpay.operators.constraints import ConstraintViolation, audit, with_defaults
 from silverpay.operators.inserts import open_table, with_rows
 from silverpay.operators.joins import lookup, narrowed
+from silverpay.operators.versions import latest_versions
+from silverpay.sources.receipts import unread_rows, write_receipts
 from silverpay.streaming.loads import apply_lines
 from tests.support import AT_SCALE, FEB, JAN, settings, tuples
 
@@ -225,3 +227,20 @@ def test_a_lookup_by_digest_shuffles_each_side_once(spark):
     totals, size = stage_total(spark, "shuffleWriteBytes", matches)
     assert totals == [(50_000, 50_000)]
     assert size < 110 * 50_000
+
+
+def test_rows_that_an_earlier_load_did_not_see_are_picked_in_one_shuffle(spark, landing, silver):
+    source, lines = "payroll_details", wide_lines(range(1, LINES), 1)
+    landing.add(source, {"id": 0, "comments": "Night shift"}, *lines, at=LATE)
+    refresh_comments(landing.bronze, silver)
+    taken = write_receipts(landing.bronze.landed_before(FEB), silver, [source])
+    rows = typed_rows(silver, PAYROLL_DETAILS, unread_rows(landing.bronze, silver, source, taken))
+
+    def picked():
+        records = latest_versions(rows, "payroll_detail_id")
+        found = with_ids(silver, PAYROLL_DETAILS, records, FEB, usage=rows)
+        return tuples(found, "payroll_detail_id", "row_version", "comment_id")
+
+    found, size = stage_total(spark, "shuffleWriteRecords", picked)
+    assert sorted(found) == [(0, 1, 1), *((line["id"], 1, None) for line in lines)]
+    assert size < 1.5 * LINES
